@@ -342,3 +342,30 @@ def evaluate(
             *carried,
         )
     )
+
+
+def status_under(policy: Policy) -> str:
+    """The status that an exception has under ``policy``, or null if that policy would not raise it.
+
+    The exception must come from a policy with limits as tight or tighter and an as-of date as late or
+    later, and must carry ``psp_fx_rate_variance_ratio``. One evaluation then answers for many policies.
+    """
+    beyond_tolerance = f"exception_amount_eur > {literal(policy.amount_tolerance)}"
+    stands_if = {
+        "SETTLEMENT_TOTAL_MISMATCH": beyond_tolerance,
+        "BANK_AMOUNT_MISMATCH": beyond_tolerance,
+        "LEDGER_AMOUNT_MISMATCH": beyond_tolerance,
+        "UNBALANCED_JOURNAL": beyond_tolerance,
+        "FX_RATE_OUTLIER": event_flags(policy)["is_fx_rate_outlier"],
+        "LATE_SETTLEMENT": (
+            f"age_days > {policy.settlement_days} AND business_date + age_days <= {literal(policy.as_of)}"
+        ),
+    }
+    aged = {
+        "MISSING_SETTLEMENT": _aging("business_date", policy.settlement_days, policy)["status"],
+        "MISSING_BANK_RECEIPT": _aging("business_date", policy.bank_days, policy)["status"],
+    }
+    return only_if(
+        f"coalesce({case_of('exception_code', aged)}, exception_status)",
+        f"business_date <= {literal(policy.as_of)} AND coalesce({case_of('exception_code', stands_if)}, true)",
+    )

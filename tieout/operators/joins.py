@@ -25,9 +25,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast") if is_small(table) else table
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, by column name. With ``fill_missing``, a column that one lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), parts)
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, which counts for nothing but keeps a report's fixed groups when ``rows`` is empty."""
+    blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    return rows.unionByName(blank, allowMissingColumns=True)
 
 
 def summary_join(parents: DataFrame, summary: DataFrame, key: str, summary_key: str | None = None) -> DataFrame:

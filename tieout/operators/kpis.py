@@ -6,7 +6,7 @@ from tieout.functions.aggregates import total, whole_total
 from tieout.functions.dates import month_start
 from tieout.functions.money import ratio
 from tieout.functions.sql import case_of, first_label, literal, named
-from tieout.operators.joins import lookup_join, summary_join
+from tieout.operators.joins import lookup_join, summary_join, with_blank_row
 from tieout.operators.matching.payments import IS_REVERSAL
 from tieout.policy import Policy
 
@@ -162,7 +162,7 @@ def combine_daily(invoices: DataFrame, payments: DataFrame, exceptions: DataFram
 
 # The headline figures of any set of daily rows.
 _HEADLINES = {
-    "daily_row_count": "count(*)",
+    "daily_row_count": "count(business_date)",
     "below_full_rate_count": "count_if(amount_reconciliation_rate < 1)",
     "capture_count": whole_total("capture_count"),
     "unvalued_capture_count": whole_total("unvalued_capture_count"),
@@ -180,24 +180,20 @@ def kpi_totals(daily: DataFrame) -> DataFrame:
 def kpi_rollup(daily: DataFrame) -> DataFrame:
     """Headline figures by month and family, by each alone, and in total.
 
-    The rate of a group is worked out from its sums; it is not an average of daily rates. ``daily`` is read
-    twice, because the grand total must exist even when there are no rows to group.
+    The rate of a group is worked out from its sums; it is not an average of daily rates.
     """
-    levels = {0: "'MONTH_FAMILY'", 1: "'MONTH'", 2: "'FAMILY'"}
-    grouped = (
-        daily.selectExpr("*", f"{month_start('business_date')} AS month_start")
-        .groupingSets(
-            [["month_start", "product_family"], ["month_start"], ["product_family"]],
+    levels = {0: "'MONTH_FAMILY'", 1: "'MONTH'", 2: "'FAMILY'", 3: "'TOTAL'"}
+    return (
+        with_blank_row(daily)
+        .selectExpr("*", f"{month_start('business_date')} AS month_start")
+        .cube("month_start", "product_family")
+        .agg(*named(rollup_level=case_of("grouping_id()", levels), **_HEADLINES))
+        .where("daily_row_count > 0 OR rollup_level = 'TOTAL'")
+        .selectExpr(
+            "rollup_level",
             "month_start",
             "product_family",
+            *_HEADLINES,
+            f"{RECONCILIATION_RATE} AS amount_reconciliation_rate",
         )
-        .agg(*named(rollup_level=case_of("grouping_id()", levels), **_HEADLINES))
-    )
-    overall = kpi_totals(daily).selectExpr("*", "'TOTAL' AS rollup_level")
-    return grouped.unionByName(overall, allowMissingColumns=True).selectExpr(
-        "rollup_level",
-        "month_start",
-        "product_family",
-        *_HEADLINES,
-        f"{RECONCILIATION_RATE} AS amount_reconciliation_rate",
     )

@@ -1,6 +1,6 @@
 """The reconciliation of one set of source tables under one policy, as a graph of lazy DataFrames."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +32,6 @@ def _model(build: Callable[["Books"], DataFrame]) -> cached_property:
 class Books:
     """Every model of the reconciliation, as a property. Only the tables that a model needs are opened.
 
-    A job that has stored a model can assign it back (``books.events_with_fx = stored``); models that are
-    first asked for afterwards read the stored table instead of computing it again.
-
     The wide models add their columns to one stream of rows rather than joining finished models to each
     other, with all joins on the row's own id first. Events are therefore shuffled three times at most: by
     id, by payout and by invoice.
@@ -54,6 +51,17 @@ class Books:
             self._staged[name] = stage(name, self.sources[name])
         return self._staged[name]
 
+    def adopt(self, stored: Mapping[str, DataFrame]) -> None:
+        """Read the given models from where a job has stored them, instead of computing them again."""
+        for name in SHAPES.keys() & stored.keys():
+            setattr(self, name, stored[name])
+        if "reconciliation_exceptions" in stored:
+            self.queue = self.reconciliation_exceptions
+        if "payment_reconciliation" in stored:
+            self.judged_captures = kpis.with_status(
+                self.payment_reconciliation, "capture_id", self.queue, self.sources["financial_events"]
+            )
+
     # Matching models
 
     @_model
@@ -223,11 +231,15 @@ class Books:
             .transform(payments.captures_of)
         )
 
+    @cached_property
+    def linked_captures(self) -> DataFrame:
+        """Captures with the ids of their invoice and payout, not valued."""
+        itemized = payouts.with_items(self.sources["financial_events"], self.sources["settlement_items"])
+        return payments.captures_of(itemized)
+
     @_model
     def capture_status(self) -> DataFrame:
-        events = self.sources["financial_events"]
-        captures = payments.captures_of(payouts.with_items(events, self.sources["settlement_items"]))
-        return kpis.with_status(captures, "capture_id", self.queue, events)
+        return kpis.with_status(self.linked_captures, "capture_id", self.queue, self.sources["financial_events"])
 
     @cached_property
     def invoice_daily(self) -> DataFrame:

@@ -1,0 +1,336 @@
+"""One fault for each of the sixteen exception codes: where it can be planted and what it edits.
+
+Every choice is made on the untouched tables. The faults come in five families, which can be planted alone or,
+sharing one :class:`Picker`, all together.
+"""
+
+from collections.abc import Callable, Iterator
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
+
+from tieout.functions.aggregates import consensus, only_if
+from tieout.functions.dates import utc_date
+from tieout.functions.money import RATE, variance_ratio
+from tieout.functions.sql import literal, named, one_of
+from tieout.operators import controls
+from tieout.operators.faults.edits import Edit, Fault
+from tieout.operators.faults.picker import Picker, Target
+from tieout.operators.joins import broadcast_if_small, lookup_join, orphans, summary_join
+from tieout.operators.matching import payments, payouts
+from tieout.operators.matching.ledger import IS_POSTED
+from tieout.plans.books import Books
+
+# The day to which an event is moved to leave it without a rate.
+BEFORE_ANY_RATE = date(2020, 1, 1)
+
+
+def _in_time(day: str, books: Books) -> str:
+    return f"{day} <= {literal(books.policy.as_of)}"
+
+
+def _inflated(minor_units: str, books: Books) -> str:
+    """One unit more, or more still if the tolerance would swallow that."""
+    return f"{minor_units} + {max(100, int(books.policy.amount_tolerance * 200) + 1)}"
+
+
+def _fault(code: str, entity_type: str, row: Row | None, entity: str, edits: Callable[[], list[Edit]]) -> Fault:
+    return Fault(code, entity_type) if row is None else Fault(code, entity_type, row[entity], edits())
+
+
+def _childless(captures: DataFrame, key: str, books: Books) -> DataFrame:
+    parents = books.sources["financial_events"].where(payments.IS_REVERSAL).select("original_capture_id")
+    return orphans(captures, parents.distinct(), key, "original_capture_id")
+
+
+def _invoices_with_collected_capture(books: Books) -> DataFrame:
+    """Invoices with the number of captures that their attempts led to, and the fields of the first one."""
+    attempts = books.sources["payment_attempts"].selectExpr("payment_attempt_id", "invoice_id AS collected_for")
+    first = (
+        "min(struct(financial_event_id AS capture_id, payment_attempt_id, invoice_id AS named_invoice_id, "
+        f"{utc_date('event_at')} AS capture_date, currency AS capture_currency, amount_minor))"
+    )
+    collected = (
+        lookup_join(books.sources["financial_events"].where(payments.IS_CAPTURE), attempts, "payment_attempt_id")
+        .groupBy("collected_for")
+        .agg(*named(collected_count="count(*)", capture=first))
+        .selectExpr("collected_for", "collected_count", "capture.*")
+    )
+    return summary_join(books.sources["invoices"], collected, "invoice_id", "collected_for")
+
+
+_PAID_ONCE = "invoice_status = 'PAID' AND collected_count = 1"
+
+
+def _invoice_faults(books: Books, picker: Picker) -> Iterator[Fault]:
+    candidates = (
+        payments.with_capture_count(_invoices_with_collected_capture(books), books.sources["financial_events"])
+        .transform(payments.with_product, books.sources["products"])
+        .transform(picker.with_codes, "invoice_id", "INVOICE")
+        .transform(picker.with_codes, "capture_id", "CAPTURE", name="capture_codes")
+    )
+    pool = picker.pool(
+        candidates,
+        ["invoice_id", "capture_id"],
+        MISSING_CAPTURE=Target(
+            "invoice_status = 'UNCOLLECTIBLE' AND collected_count IS NULL",
+            f"capture_count = 0 AND {_in_time('invoice_date', books)}",
+        ),
+        CAPTURE_AMOUNT_MISMATCH=Target(
+            f"{_PAID_ONCE} AND capture_currency = currency AND amount_minor = total_minor",
+            f"named_invoice_id = invoice_id AND {_in_time('capture_date', books)}",
+            codes="capture_codes",
+        ),
+        UNMAPPED_PRODUCT=Target(f"{_PAID_ONCE} AND is_product_mapped", _in_time("invoice_date", books)),
+    )
+
+    def plant(code: str, entity_type: str, entity: str, field: str, value: str) -> Fault:
+        row = picker.take(pool.where(code), "invoice_id", invoice=["invoice_id"], event=["capture_id"])
+        return _fault(code, entity_type, row, entity, lambda: [Edit("invoices", "invoice_id", row.invoice_id, field, value)])
+
+    yield plant("MISSING_CAPTURE", "INVOICE", "invoice_id", "invoice_status", "'PAID'")
+    yield plant("CAPTURE_AMOUNT_MISMATCH", "CAPTURE", "capture_id", "total_minor", _inflated("total_minor", books))
+    yield plant("UNMAPPED_PRODUCT", "INVOICE", "invoice_id", "product_id", "'PROD-UNMAPPED'")
+
+
+def _edit_event(event_id: str, field: str, value: str) -> Edit:
+    return Edit("financial_events", "financial_event_id", event_id, field, value)
+
+
+def _duplicate_capture(books: Books, picker: Picker) -> Fault:
+    """Move a capture to another invoice that was paid with the same amount, and write off its own."""
+    candidates = (
+        _childless(_invoices_with_collected_capture(books), "capture_id", books)
+        .transform(picker.with_codes, "invoice_id", "INVOICE")
+        .selectExpr("*", "struct(capture_currency, amount_minor) AS price")
+    )
+    movable = f"{_PAID_ONCE} AND capture_currency IS NOT NULL AND amount_minor IS NOT NULL"
+    pool = picker.pool(
+        candidates,
+        ["invoice_id", "capture_id", "payment_attempt_id", "price"],
+        DUPLICATE_CAPTURE=Target(movable, f"named_invoice_id = invoice_id AND {_in_time('invoice_date', books)}"),
+        PARTNER=Target(movable, "true"),
+    )
+    claims = {"invoice": ["invoice_id"], "event": ["capture_id"]}
+    repeated = picker.free(pool, **claims).groupBy("price").count().where("count > 1")
+    paired = lookup_join(pool.where("DUPLICATE_CAPTURE"), repeated, "price", how="left_semi")
+    host = picker.take(paired, "capture_id", **claims)
+
+    def edits() -> list[Edit]:
+        currency, amount = host.price
+        same_price = f"price.capture_currency = {literal(currency)} AND price.amount_minor = {amount}"
+        partner = picker.take(pool.where(same_price), "capture_id", **claims)
+        return [
+            _edit_event(partner.capture_id, "payment_attempt_id", literal(host.payment_attempt_id)),
+            _edit_event(partner.capture_id, "invoice_id", literal(host.invoice_id)),
+            Edit("payment_attempts", "payment_attempt_id", partner.payment_attempt_id, "status", "'DECLINED'"),
+            Edit("invoices", "invoice_id", partner.invoice_id, "invoice_status", "'UNCOLLECTIBLE'"),
+        ]
+
+    return _fault("DUPLICATE_CAPTURE", "INVOICE", host, "invoice_id", edits)
+
+
+def _capture_faults(books: Books, picker: Picker) -> Iterator[Fault]:
+    yield _duplicate_capture(books, picker)
+
+    key = "financial_event_id"
+    events = books.sources["financial_events"]
+    refunds = payments.with_refund_validity(events.where(payments.IS_REFUND), events)
+    captures = _childless(events.where(payments.IS_CAPTURE), key, books)
+    in_time = _in_time(utc_date("event_at"), books)
+    pool = picker.pool(
+        picker.with_codes(refunds.unionByName(captures, allowMissingColumns=True), key, "CAPTURE", "FINANCIAL_EVENT"),
+        [key, "original_capture_id", "currency", "amount_minor"],
+        INVALID_REFUND=Target(f"{payments.IS_REFUND} AND is_orphan_refund IS NULL", in_time),
+        OVER_REFUND=Target(payments.IS_CAPTURE, in_time),
+        MOVABLE_REFUND=Target(payments.IS_REFUND, "true"),
+    )
+    with_parent = {"event": [key, "original_capture_id"]}
+
+    orphaned = picker.take(pool.where("INVALID_REFUND"), key, **with_parent)
+    yield _fault(
+        "INVALID_REFUND",
+        "FINANCIAL_EVENT",
+        orphaned,
+        key,
+        lambda: [_edit_event(orphaned[key], "original_capture_id", "concat('EVT-UNKNOWN-', original_capture_id)")],
+    )
+
+    # A refund exceeds some capture exactly when it exceeds the smallest, so the two are never paired up.
+    hosts = picker.free(pool.where("OVER_REFUND"), event=[key])
+    smallest = hosts.groupBy("currency").agg(*named(smallest="min(amount_minor)"))
+    large_enough = lookup_join(pool.where("MOVABLE_REFUND"), smallest, "currency").where("amount_minor > smallest")
+    refund = picker.take(large_enough, key, **with_parent)
+    host = refund and picker.take(
+        hosts.where(f"currency = {literal(refund.currency)} AND amount_minor < {refund.amount_minor}"), key, event=[key]
+    )
+    yield _fault(
+        "OVER_REFUND", "CAPTURE", host, key, lambda: [_edit_event(refund[key], "original_capture_id", literal(host[key]))]
+    )
+
+
+def _event_faults(books: Books, picker: Picker) -> Iterator[Fault]:
+    key, policy = "financial_event_id", books.policy
+    first_rates = books.sources["fx_rates"].groupBy("currency").agg(*named(first_rate_date="min(rate_date)"))
+    candidates = (
+        _childless(books.event_settlement_mapping.where(payments.IS_CAPTURE), key, books)
+        .transform(lookup_join, broadcast_if_small(first_rates), "currency")
+        .transform(picker.with_codes, key, "FINANCIAL_EVENT")
+    )
+    raised_rate = f"CAST(psp_fx_rate * 1.10BD AS {RATE})"
+    pool = picker.pool(
+        candidates,
+        [key, "settlement_delay_days"],
+        MISSING_SETTLEMENT=Target("settlement_item_count = 1", _in_time("event_date", books)),
+        LATE_SETTLEMENT=Target(
+            "currency = 'EUR' AND settlement_item_count = 1 "
+            f"AND settlement_delay_days BETWEEN 0 AND {policy.settlement_days}",
+            _in_time("settlement_date", books),
+        ),
+        MISSING_FX_RATE=Target(
+            "currency != 'EUR' AND event_at IS NOT NULL",
+            f"(first_rate_date <= {literal(BEFORE_ANY_RATE)}) IS NOT TRUE",
+        ),
+        FX_RATE_OUTLIER=Target(
+            "currency != 'EUR' AND settlement_item_count = 1 AND psp_fx_rate > 0",
+            f"abs({variance_ratio(raised_rate, 'reference_fx_rate')}) > {literal(policy.fx_ratio)} "
+            f"AND {_in_time('event_date', books)}",
+        ),
+    )
+
+    def plant(code: str, table: str, field: str, value: Callable[[Row], str]) -> Fault:
+        row = picker.take(pool.where(code), key, event=[key])
+        return _fault(code, "FINANCIAL_EVENT", row, key, lambda: [Edit(table, key, row[key], field, value(row))])
+
+    def moved_by(days: str | int) -> str:
+        return f"timestampadd(HOUR, 24 * ({days}), event_at)"
+
+    to_early_day = f"datediff({literal(BEFORE_ANY_RATE)}, {utc_date('event_at')})"
+    yield plant("MISSING_SETTLEMENT", "settlement_items", key, lambda _: f"concat('EVT-UNKNOWN-', {key})")
+    yield plant(
+        "LATE_SETTLEMENT",
+        "financial_events",
+        "event_at",
+        lambda row: moved_by(row.settlement_delay_days - policy.settlement_days - 1),
+    )
+    yield plant("MISSING_FX_RATE", "financial_events", "event_at", lambda _: moved_by(to_early_day))
+    yield plant("FX_RATE_OUTLIER", "settlement_items", "psp_fx_rate", lambda _: raised_rate)
+
+
+def _payout_faults(books: Books, picker: Picker) -> Iterator[Fault]:
+    key = "settlement_id"
+    items, statement = books.sources["settlement_items"], books.sources["statement_transactions"]
+    first_item = "min(struct(settlement_item_id, financial_event_id, settlement_gross_eur_minor))"
+    first_items = items.groupBy(key).agg(*named(item=first_item)).selectExpr(key, "item.*")
+    amounts = statement.groupBy("payment_reference").agg(*named(lines_with_amount="count(amount_minor)"))
+    candidates = (
+        summary_join(books.staged("settlements"), first_items, key)
+        .where("settlement_item_id IS NOT NULL")
+        .transform(payouts.with_receipt, statement)
+        .transform(lookup_join, amounts, "bank_reference", "payment_reference")
+        .transform(picker.with_codes, key, "SETTLEMENT")
+    )
+    in_time = _in_time("settlement_date", books)
+    pool = picker.pool(
+        candidates,
+        [key, "settlement_item_id", "financial_event_id", "bank_reference"],
+        SETTLEMENT_TOTAL_MISMATCH=Target(
+            "settlement_gross_eur_minor IS NOT NULL", f"gross_amount IS NOT NULL AND {in_time}"
+        ),
+        MISSING_BANK_RECEIPT=Target("bank_reference_match_count = 1", f"settlement_status = 'PAID' AND {in_time}"),
+        BANK_AMOUNT_MISMATCH=Target(
+            "bank_reference_match_count = 1 AND lines_with_amount = 1",
+            f"bank_minus_settlement_amount IS NOT NULL AND {in_time}",
+        ),
+    )
+
+    def plant(code: str, table: str, where: str, named_by: str, field: str, value: str) -> Fault:
+        rows = pool.where(code)
+        if taken := picker.taken["settlement"]:
+            their_events = items.where(one_of(key, taken)).select("financial_event_id").distinct()
+            entangled = lookup_join(items, their_events, "financial_event_id", how="left_semi")
+            rows = orphans(rows, entangled.select(key).distinct(), key, key)
+        edits_event = ["financial_event_id"] if table == "settlement_items" else []
+        row = picker.take(rows, key, settlement=[key], event=edits_event)
+        return _fault(code, "SETTLEMENT", row, key, lambda: [Edit(table, where, row[named_by], field, value)])
+
+    gross = "settlement_gross_eur_minor"
+    item_id = "settlement_item_id"
+    yield plant("SETTLEMENT_TOTAL_MISMATCH", "settlement_items", item_id, item_id, gross, _inflated(gross, books))
+    yield plant("MISSING_BANK_RECEIPT", "settlements", key, key, "bank_reference", f"concat('BANK-MISSING-', {key})")
+    yield plant(
+        "BANK_AMOUNT_MISMATCH",
+        "statement_transactions",
+        "payment_reference",
+        "bank_reference",
+        "amount_minor",
+        _inflated("amount_minor", books),
+    )
+
+
+def _ledger_faults(books: Books, picker: Picker) -> Iterator[Fault]:
+    key = "financial_event_id"
+    entries = (
+        books.sources["journal_lines"]
+        .where("journal_entry_id IS NOT NULL")
+        .groupBy("journal_entry_id")
+        .agg(
+            *named(
+                financial_event_id=consensus("source_reference"),
+                is_simple=(
+                    "bool_and(source_reference_type <=> 'FINANCIAL_EVENT' AND source_reference IS NOT NULL) "
+                    "AND count_if(debit_eur_minor > 0) = 1 AND count_if(credit_eur_minor > 0) = 1"
+                ),
+                is_posted=f"bool_and({IS_POSTED})",
+                debited=f"min({only_if('account_code', 'debit_eur_minor > 0')})",
+                credited=f"min({only_if('account_code', 'credit_eur_minor > 0')})",
+            )
+        )
+        .where(f"is_simple AND {key} IS NOT NULL")
+        .transform(picker.with_codes, key, "FINANCIAL_EVENT")
+    )
+    if picker.only_detectable:
+        entries = lookup_join(entries, books.event_accounting_context, key)
+    is_the_posting = f"is_posted AND posted_journal_entry_count = 1 AND {_in_time('event_date', books)}"
+    is_compared = (
+        "event_amount_eur IS NOT NULL "
+        "AND (debited = expected_debit_account_code OR credited = expected_credit_account_code)"
+    )
+    pool = picker.pool(
+        entries,
+        ["journal_entry_id", key],
+        MISSING_LEDGER_POSTING=Target("true", is_the_posting),
+        LEDGER_AMOUNT_MISMATCH=Target("true", f"{is_the_posting} AND {is_compared}"),
+        UNBALANCED_JOURNAL=Target("true", is_the_posting),
+    )
+
+    def plant(code: str, **values: str) -> Fault:
+        row = picker.take(pool.where(code), "journal_entry_id", event=[key])
+        return _fault(
+            code,
+            "FINANCIAL_EVENT",
+            row,
+            key,
+            lambda: [Edit("journal_lines", "journal_entry_id", row.journal_entry_id, *edit) for edit in values.items()],
+        )
+
+    debit, credit = (f"IF({side} > 0, {_inflated(side, books)}, {side})" for side in ("debit_eur_minor", "credit_eur_minor"))
+    yield plant("MISSING_LEDGER_POSTING", source_reference="concat('EVT-ORPHANED-LEDGER-', source_reference)")
+    yield plant("LEDGER_AMOUNT_MISMATCH", debit_eur_minor=debit, credit_eur_minor=credit)
+    yield plant("UNBALANCED_JOURNAL", debit_eur_minor=debit)
+
+
+class Family(NamedTuple):
+    """Faults that are chosen together, and the controls that should catch them."""
+
+    choose: Callable[[Books, Picker], Iterator[Fault]]
+    controls: tuple[controls.Control, ...]
+
+
+INVOICE_FAULTS = Family(_invoice_faults, (controls.INVOICE_CAPTURES, controls.CAPTURE_AMOUNTS, controls.PRODUCT_MAPPING))
+CAPTURE_FAULTS = Family(_capture_faults, (controls.INVOICE_CAPTURES, controls.REFUNDS))
+EVENT_FAULTS = Family(_event_faults, (controls.SETTLEMENT_TIMING, controls.FX_RATES))
+PAYOUT_FAULTS = Family(_payout_faults, (controls.SETTLEMENT_TOTALS, controls.BANK_RECEIPTS))
+LEDGER_FAULTS = Family(_ledger_faults, (controls.EVENT_LEDGER,))
+FAMILIES = (INVOICE_FAULTS, CAPTURE_FAULTS, EVENT_FAULTS, PAYOUT_FAULTS, LEDGER_FAULTS)

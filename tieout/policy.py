@@ -75,3 +75,4 @@ class Period:
 
 DEFAULT_POLICY = Policy()
 DEFAULT_TERMS = Terms()
+CLOSING_MONTH = Period(DEFAULT_POLICY.as_of.replace(day=1), DEFAULT_POLICY.as_of)

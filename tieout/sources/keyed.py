@@ -1,0 +1,51 @@
+"""A stored table that takes upserts and removals without being rewritten each time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.sql import all_of
+from tieout.operators.joins import broadcast_if_small
+from tieout.operators.merge import one_per_key
+from tieout.sources.store import TableStore
+
+# After this many merges the changes are folded into the table, which bounds what a read has to resolve.
+MERGES_PER_REWRITE = 16
+
+
+class KeyedTable:
+    """A table in a store, plus the changes made since it was last written whole. Null is a key like any other."""
+
+    def __init__(self, store: TableStore, name: str, key: Sequence[str]):
+        self.store = store
+        self.key = key
+        self._base = f"{name}_base"
+        self._changes = f"{name}_changes"
+
+    def exists(self) -> bool:
+        return self._base in self.store
+
+    def read(self) -> DataFrame:
+        base = self.store[self._base]
+        if self._changes not in self.store:
+            return base
+        changes = self.store[self._changes]
+        changed_keys = broadcast_if_small(changes.selectExpr(*(f"{column} AS _{column}" for column in self.key)))
+        same_key = F.expr(all_of(f"{column} <=> _{column}" for column in self.key))
+        latest = one_per_key(changes, self.key, ["_merge_no"], last=True).where("NOT _is_removed")
+        return base.join(changed_keys, same_key, "left_anti").unionByName(latest.selectExpr(*base.columns))
+
+    def replace(self, rows: DataFrame) -> None:
+        self.store.replace(self._base, rows)
+        self.store.forget(self._changes)
+
+    def merge(self, rows: DataFrame, remove_if: str = "false") -> None:
+        """Insert or replace ``rows``, one per key. A row that meets ``remove_if`` removes its key instead."""
+        if not self.exists():
+            self.replace(rows.where(f"NOT ({remove_if})"))
+            return
+        merge_no = len(self.store.folders(self._changes)) + 1 if self._changes in self.store else 1
+        self.store.append(self._changes, rows.selectExpr("*", f"{merge_no} AS _merge_no", f"{remove_if} AS _is_removed"))
+        if merge_no >= MERGES_PER_REWRITE:
+            self.replace(self.read())

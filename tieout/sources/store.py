@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.errors import ConcurrentRunError
 from tieout.parallel import map_concurrently
 from tieout.sources.files import SharedPath
+from tieout.sources.scratch import output_folder
 
 # Inner quotes are doubled and white space is kept, so that any text survives a write and a read.
 _FORMAT_OPTIONS = {
@@ -53,6 +54,11 @@ class TableStore(Mapping[str, DataFrame]):
         self._tables: dict[str, dict] = record.get("tables", {})
         self.notes: dict = record.get("notes", {})
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> "TableStore":
+        """The store in ``output_dir``, or a new one in the shared checkpoint folder if that is ``None``."""
+        return cls(spark, output_folder(spark, output_dir, job))
+
     def _latest_version(self) -> int:
         records = (self.root / "_versions").names()
         return int(records[-1].removesuffix(".json")) if records else 0
@@ -100,6 +106,10 @@ class TableStore(Mapping[str, DataFrame]):
         """Add ``rows`` to a table without rewriting it, and return the added rows as stored."""
         return self._write(name, rows, "parquet", keep=self._tables[name]["folders"] if name in self else [])
 
+    def forget(self, name: str) -> None:
+        """Leave a table out of the next version. Its files stay, for readers of earlier versions."""
+        self._tables.pop(name, None)
+
     def commit(self, **notes: object) -> None:
         """Publish everything written so far as the next version."""
         self.notes |= notes
