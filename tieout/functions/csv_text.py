@@ -6,6 +6,8 @@ time without a zone for an instant. A load must refuse those, so the spelling is
 The patterns use possessive quantifiers, which never backtrack and need no stack however long a field is.
 """
 
+from collections.abc import Iterable
+
 from tieout.functions.money import RATE
 from tieout.functions.sql import literal
 
@@ -16,6 +18,7 @@ _FIELD_IN_FILE = rf"(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOURS_MINUTES = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_TIME_AND_ZONE = rf"[T ]{_HOURS_MINUTES}:[0-5][0-9](?:\.[0-9]++)?(?:Z|[+-]{_HOURS_MINUTES})"
 PLAIN_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 
 # How a value of each SQL type must be spelled.
@@ -23,10 +26,23 @@ _SPELLINGS = {
     "BIGINT": r"[+-]?[0-9]++",
     "BOOLEAN": r"(?i:true|false)",
     "DATE": _DATE,
-    "TIMESTAMP": rf"{_DATE}[T ]{_HOURS_MINUTES}:[0-5][0-9](?:\.[0-9]++)?(?:Z|[+-]{_HOURS_MINUTES})",
+    "TIMESTAMP": _DATE + _TIME_AND_ZONE,
     RATE: PLAIN_NUMBER,
 }
 
+# The everyday spellings, which are valid without a cast: no leap day, no number near its type's limit.
+_EVERYDAY_DATE = (
+    r"[12][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_EVERYDAY_SPELLINGS = {
+    "STRING": r'[^,"]++',
+    "BIGINT": r"-?[0-9]{1,18}+",
+    "BOOLEAN": _SPELLINGS["BOOLEAN"],
+    "DATE": _EVERYDAY_DATE,
+    "TIMESTAMP": _EVERYDAY_DATE + _TIME_AND_ZONE,
+    RATE: r"[0-9]{1,9}+\.[0-9]++",
+}
+
 
 def matches(text: str, pattern: str) -> str:
     """Whether all of ``text`` fits the regular expression."""
@@ -49,6 +65,12 @@ def split_fields(record: str) -> str:
     )
 
 
+def first_field(record: str) -> str:
+    """The first of :func:`split_fields`, without splitting the rest."""
+    quoted = f"regexp_extract({record}, {literal(_QUOTED)}, 0)"
+    return f"""IF(startswith({record}, '"'), {quoted}, substring_index({record}, ',', 1))"""
+
+
 def unquote(field: str) -> str:
     """The text of one of :func:`split_fields`; null if it is empty."""
     return (
@@ -73,6 +95,12 @@ def is_readable(text: str, kind: str) -> str:
     return f"IF({matches(text, _SPELLINGS[kind])}, {parse(text, kind)} IS NOT NULL, false)"
 
 
+def is_plainly_readable(record: str, kinds: Iterable[str]) -> str:
+    """A cheap screen: true only for a record with a first field whose fields are all readable as ``kinds``."""
+    first, *others = (_EVERYDAY_SPELLINGS[kind] for kind in kinds)
+    return matches(record, ",".join([first, *(f"(?:{spelling})?+" for spelling in others)]))
+
+
 def render(value: str, kind: str) -> str:
     """A value as its one canonical field. Instants need the session's time zone to be UTC."""
     if kind == "STRING":

@@ -12,7 +12,8 @@ from tieout.operators.insights.queue import side_by_side
 from tieout.operators.joins import union_all
 from tieout.operators.quality import invariants
 from tieout.operators.quality.findings import violations
-from tieout.plans.books import Books
+from tieout.operators.quality.totals import row_count_gaps
+from tieout.plans.books import RECONCILED_TABLES, Books
 from tieout.plans.fault_plans import FAMILIES, Family
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
@@ -39,8 +40,8 @@ def seed_family(books: Books, store: TableStore, family: Family) -> DataFrame:
 def prove_controls(books: Books, store: TableStore) -> DataFrame:
     """Plant all sixteen faults in one copy, reconcile it, and return one row per exception code.
 
-    Publishes the edited tables (the others are unchanged and not copied), the ``fault_log``, the ``coverage``
-    that is returned, and the ``impact`` of the faults on the valued and reconciled EUR.
+    Publishes the faulty copy of the tables, the ``fault_log``, the ``coverage`` that is returned, and the
+    ``impact`` of the faults on the valued and reconciled EUR.
 
     Raises:
         DataTestError: A fault changed no value, a table changed size, or a detected exception has the wrong
@@ -48,7 +49,7 @@ def prove_controls(books: Books, store: TableStore) -> DataFrame:
     """
     picker = Picker(books.queue, only_detectable=True)
     faults = [fault for family in FAMILIES for fault in family.choose(books, picker)]
-    edited = apply_faults(books.sources, faults)
+    edited = {name: books.sources[name] for name in RECONCILED_TABLES} | apply_faults(books.sources, faults)
     copy = store.replace_all(edited | {"fault_log": fault_log(store.spark, books.sources, faults)})
     log = copy.pop("fault_log")
     seeded = Books(ChainMap(copy, books.sources), books.policy)
@@ -73,7 +74,7 @@ def prove_controls(books: Books, store: TableStore) -> DataFrame:
         }
     )
     if (flaw := results["findings"].first()) is not None:
-        raise DataTestError(f"{flaw.record_key} fails {flaw.check_name}")
+        raise DataTestError(f"{flaw.record_key or flaw.model_name} fails {flaw.check_name}")
     store.commit()
     return results["coverage"]
 
@@ -81,17 +82,11 @@ def prove_controls(books: Books, store: TableStore) -> DataFrame:
 def _flaws(books: Books, copy: dict[str, DataFrame], caught: DataFrame, log: DataFrame) -> DataFrame:
     logged = log.selectExpr("exception_code", "true AS is_logged").distinct()
     off_policy = {check: f"is_detected AND ({test})" for check, test in invariants.exception_policy(books.policy).items()}
-    flaws = [
-        violations(
-            caught.join(logged, "exception_code", "left"),
-            "coverage",
-            ["exception_code"],
-            nothing_changed="entity_id IS NOT NULL AND is_logged IS NULL",
-            **off_policy,
-        )
-    ]
-    for name, rows in copy.items():
-        sizes = rows.selectExpr("1 AS weight").union(books.sources[name].selectExpr("-1"))
-        growth = sizes.selectExpr(f"{literal(name)} AS table_name", "sum(weight) AS growth")
-        flaws.append(violations(growth, name, ["table_name"], row_count_differs="growth != 0"))
-    return union_all(flaws)
+    unsound = violations(
+        caught.join(logged, "exception_code", "left"),
+        "coverage",
+        ["exception_code"],
+        nothing_changed="entity_id IS NOT NULL AND is_logged IS NULL",
+        **off_policy,
+    )
+    return unsound.unionByName(row_count_gaps(copy, books.sources))

@@ -4,20 +4,17 @@ Each layer is written, read back and tested before it is committed. Next to its
 ``findings``, the rows that failed a test, and ``summary``, its control totals.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
 from tieout.errors import DataTestError
-from tieout.functions.aggregates import total
-from tieout.functions.money import MONEY, money
-from tieout.functions.sql import literal, named, rows_of
 from tieout.operators.joins import union_all
 from tieout.operators.matching.payments import IS_CAPTURE
-from tieout.operators.quality import findings, gate, invariants, tables
+from tieout.operators.quality import findings, gate, invariants, tables, totals
 from tieout.operators.staging import AMOUNT_NAMES
 from tieout.plans.books import Books
-from tieout.plans.shapes import SHAPES
+from tieout.shapes import SHAPES
 from tieout.sources.catalog import TABLES
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
@@ -25,6 +22,20 @@ from tieout.sources.tables import require_declared_schemas
 
 Layer = Callable[[Books, TableStore], None]
 
+# The matching models, each with the column whose sum is its control total.
+_CONTROL_COLUMNS = {
+    "events_with_fx": "signed_event_amount_eur",
+    "capture_lifecycle": "net_capture_amount_eur",
+    "invoice_payment_summary": "net_payment_amount_eur",
+    "event_settlement_mapping": "settlement_net_eur_amount",
+    "settlement_bank_context": "bank_minus_settlement_amount",
+    "journal_entries": "journal_balance_difference_eur",
+    "source_reference_summary": "posted_journal_balance_difference_eur",
+    "event_accounting_context": "ledger_debit_minus_expected_amount_eur",
+    "settlement_accounting_context": "ledger_bank_minus_expected_amount_eur",
+}
+_FACTS = ("payment_reconciliation", "settlement_reconciliation")
+
 
 def publish(
     layer: Layer, books: Books, store: TableStore, stop_on_failure: bool = False, built_from: str | None = None
@@ -42,9 +53,10 @@ def publish(
         raise DataTestError(
             f"{failure.model_name} fails {failure.check_name}; all findings are in {store.folders('findings')[0]}"
         )
-    if not is_current:
+    if is_current:
+        books.adopt(store)
+    else:
         store.commit(built_from=built_from)
-    books.adopt(store)
     return store["summary"]
 
 
@@ -57,215 +69,98 @@ def publish_model(books: Books, name: str, output_dir: str | None) -> DataFrame:
     return stored
 
 
-def _violations(store: TableStore, checks: invariants.Invariants) -> Iterator[DataFrame]:
-    for name, conditions in checks.items():
-        key = SHAPES[name].key if name in SHAPES else TABLES[name].key_columns
-        yield findings.violations(store[name], name, key, **conditions)
-
-
 def staging(books: Books, store: TableStore) -> None:
     """The ten source tables, staged. A missing table, a wrong type or an oversized amount stops the job."""
     sources = books.sources
     require_declared_schemas(store.spark, sources)
     staged = store.replace_all({name: books.staged(name) for name in TABLES})
-
-    def tally(rows: DataFrame, name: str, weight: int) -> DataFrame:
-        return rows.selectExpr(f"{literal(name)} AS table_name", f"{weight} AS weight")
-
     rates = sources["fx_rates"]
-    expected = {name: sources[name] for name in TABLES} | {
-        "fx_rates": rates.where("currency != 'EUR'").select("rate_date").union(rates.select("rate_date").distinct())
-    }
-    surplus = (
-        union_all([*(tally(staged[name], name, 1) for name in TABLES), *(tally(expected[name], name, -1) for name in TABLES)])
-        .groupBy("table_name")
-        .agg(*named(row_count="abs(sum(weight))"))
-    )
-
-    def failed(rows: DataFrame, check: str, value: str = "NULL", count: str = "row_count") -> DataFrame:
-        return rows.where(f"{count} > 0").select(
-            *named(model_name="table_name", check_name=check, record_key=f"CAST({value} AS STRING)", row_count=count)
-        )
-
-    def totals(name: str) -> DataFrame:
-        amounts = [column for column, kind in staged[name].dtypes if kind.upper() == MONEY]
-        measures = {
-            amount: (
-                f"named_struct('null_count', count_if({amount} IS NULL), "
-                f"'negative_count', count_if({amount} < 0), 'control_total', {total(amount)})"
-            )
-            for amount in amounts
-        }
-        return (
-            staged[name]
-            .agg(*named(row_count="count(*)", **measures))
-            .selectExpr("row_count", rows_of(*({"column_name": literal(amount), "measures": amount} for amount in amounts)))
-            .selectExpr(f"{literal(name)} AS table_name", "column_name", "row_count", "measures.*")
-        )
-
-    store.replace_all(
-        {
-            "findings": union_all(
-                [
-                    failed(surplus, "'row_count_differs'"),
-                    failed(tables.required_values(sources), "concat('null_in:', column_name)", count="null_count"),
-                    failed(tables.unaccepted_values(sources), "concat('unaccepted:', column_name)", "bad_value"),
-                    failed(tables.duplicate_keys(sources), "concat('repeated:', key_name)", "key_value"),
-                    *_violations(store, invariants.STAGING),
-                ]
-            ),
-            "summary": union_all(map(totals, AMOUNT_NAMES)),
-        }
-    )
-
-
-# The column whose sum is each matching model's control total.
-_CONTROL_COLUMNS = {
-    "events_with_fx": "signed_event_amount_eur",
-    "journal_entries": "journal_balance_difference_eur",
-    "capture_lifecycle": "net_capture_amount_eur",
-    "invoice_payment_summary": "net_payment_amount_eur",
-    "event_settlement_mapping": "settlement_net_eur_amount",
-    "settlement_bank_context": "bank_minus_settlement_amount",
-    "source_reference_summary": "posted_journal_balance_difference_eur",
-    "event_accounting_context": "ledger_debit_minus_expected_amount_eur",
-    "settlement_accounting_context": "ledger_bank_minus_expected_amount_eur",
-}
-
-
-def _driving_keys(books: Books) -> dict[str, DataFrame]:
-    """The keys that each model should have, taken from the rows that drive it."""
-    events, settlements = books.sources["financial_events"], books.sources["settlements"].select("settlement_id")
-    event_ids, capture_ids = events.select("financial_event_id"), events.where(IS_CAPTURE).select("financial_event_id")
-    return {
-        "events_with_fx": event_ids,
-        "journal_entries": books.sources["journal_lines"].select("journal_entry_id"),
-        "capture_lifecycle": capture_ids,
-        "invoice_payment_summary": books.sources["invoices"].select("invoice_id"),
-        "event_settlement_mapping": event_ids,
-        "settlement_bank_context": settlements,
-        "source_reference_summary": books.entry_totals.select("source_reference_type", "source_reference").dropna(),
-        "event_accounting_context": event_ids,
-        "settlement_accounting_context": settlements,
-        "payment_reconciliation": capture_ids,
-        "settlement_reconciliation": settlements,
-    }
-
-
-def _key_census(books: Books, models: Mapping[str, DataFrame]) -> DataFrame:
-    driving = _driving_keys(books)
-    return union_all(findings.key_census(rows, name, SHAPES[name].key, driving[name]) for name, rows in models.items())
-
-
-def _store_models(books: Books, store: TableStore, *names: str) -> dict[str, DataFrame]:
-    stored = store.replace_all({name: getattr(books, name) for name in names})
-    books.adopt(stored)
-    return stored
+    one_per_rate_and_day = rates.where("currency != 'EUR'").unionByName(rates.dropDuplicates(["rate_date"]))
+    expected = {name: sources[name] for name in TABLES} | {"fx_rates": one_per_rate_and_day}
+    failures = [
+        totals.row_count_gaps(staged, expected),
+        tables.all_findings(sources),
+        _violations(store, invariants.STAGING),
+    ]
+    _report(store, failures, union_all(totals.amount_totals(staged[name], name) for name in AMOUNT_NAMES))
 
 
 def matching(books: Books, store: TableStore) -> None:
     """The nine matching models. Valued events and entries are stored first, because the others read them."""
-    models = _store_models(books, store, "events_with_fx", "journal_entries")
-    models |= _store_models(books, store, *(name for name in _CONTROL_COLUMNS if name not in models))
-    census = materialize(_key_census(books, models))
-    totals = union_all(
-        models[name].selectExpr(
-            f"{literal(name)} AS model_name",
-            "count(*) AS row_count",
-            f"count_if({column} IS NULL) AS null_count",
-            f"{total(column)} AS control_total",
-        )
-        for name, column in _CONTROL_COLUMNS.items()
-    )
-    keys = census.groupBy("model_name").agg(
-        *named(driving="sum(driving_key_count)", differing="count_if(check_name IN ('key_lost', 'key_invented'))")
-    )
-    store.replace_all(
-        {
-            "findings": union_all(
-                [
-                    findings.key_findings(census),
-                    invariants.skipped_rates(models["events_with_fx"], books.staged("fx_rates")),
-                    *_violations(store, invariants.MATCHING),
-                ]
-            ),
-            "summary": totals.join(keys, "model_name", "left").selectExpr(
-                "model_name",
-                "row_count",
-                "coalesce(driving, 0) AS source_key_count",
-                "coalesce(differing, 0) AS key_difference_count",
-                "null_count",
-                "control_total",
-            ),
-        }
-    )
+    first = ("events_with_fx", "journal_entries")
+    _store_models(books, store, first)
+    _store_models(books, store, (name for name in _CONTROL_COLUMNS if name not in first))
+    census = materialize(_key_census(books, _CONTROL_COLUMNS))
+    failures = [
+        findings.key_findings(census),
+        invariants.skipped_rates(books.events_with_fx, books.staged("fx_rates")),
+        _violations(store, invariants.MATCHING),
+    ]
+    _report(store, failures, totals.model_totals(store, _CONTROL_COLUMNS, census))
 
 
 def marts(books: Books, store: TableStore) -> None:
     """The two fact tables, the exception queue and the daily figures, tied back to their sources."""
-    built = _store_models(books, store, "payment_reconciliation", "settlement_reconciliation", "reconciliation_exceptions")
-    queue = built.pop("reconciliation_exceptions")
-    daily = _store_models(books, store, "finance_daily")["finance_daily"]
-    store.replace_all(
-        {
-            "findings": union_all(
-                [
-                    findings.key_findings(_key_census(books, built)),
-                    findings.repeated_keys(queue, "reconciliation_exceptions", ["exception_id"]),
-                    findings.repeated_keys(daily, "finance_daily", SHAPES["finance_daily"].key),
-                    *_violations(store, invariants.marts(books.policy)),
-                ]
-            ),
-            "summary": _conservation(books),
-        }
-    )
-    store.append("findings", findings.violations(store["summary"], "marts", ["measure_name"], not_conserved="NOT is_conserved"))
-
-
-def _conservation(books: Books) -> DataFrame:
-    """Six totals, each taken once before and once after the step that should preserve it."""
-
-    def measure(rows: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
-        values = {f"{side}_{name}": money(f"coalesce({value}, 0)") for name, (side, value) in aggregates.items()}
-        listed = (
-            {"measure_name": literal(name), "side": literal(side), "value": f"{side}_{name}"}
-            for name, (side, _) in aggregates.items()
-        )
-        return rows.agg(*named(**values)).selectExpr(rows_of(*listed))
-
-    as_of = literal(books.policy.as_of)
-    summed = ("invoice_count", "capture_count", "valued_capture_amount_eur", "exception_count")
-    measured = [
-        measure(books.sources["financial_events"], payment_rows=("source", f"count_if({IS_CAPTURE})")),
-        measure(books.sources["settlements"], settlement_rows=("source", "count(*)")),
-        measure(books.sources["invoices"], invoice_count=("source", f"count_if(invoice_date <= {as_of})")),
-        measure(
-            books.payment_reconciliation,
-            payment_rows=("mart", "count(*)"),
-            capture_count=("source", f"count_if(capture_date <= {as_of})"),
-            valued_capture_amount_eur=("source", total("capture_amount_eur", f"capture_date <= {as_of}")),
+    books.share_ledger()
+    _store_models(books, store, [*_FACTS, "reconciliation_exceptions"])
+    _store_models(books, store, ["finance_daily"])
+    failures = [
+        findings.key_findings(_key_census(books, _FACTS)),
+        *(
+            findings.repeated_keys(store[name], name, SHAPES[name].key)
+            for name in ("reconciliation_exceptions", "finance_daily")
         ),
-        measure(books.settlement_reconciliation, settlement_rows=("mart", "count(*)")),
-        measure(books.reconciliation_exceptions, exception_count=("source", "count(*)")),
-        measure(books.finance_daily, **{name: ("mart", f"sum({name})") for name in summed}),
+        _violations(store, invariants.marts(books.policy)),
     ]
-    return (
-        union_all(measured)
-        .groupBy("measure_name")
-        .agg(*named(source_value=total("value", "side = 'source'"), mart_value=total("value", "side = 'mart'")))
-        .selectExpr("*", "abs(source_value - mart_value) <= 0.01 AS is_conserved")
-    )
+    _report(store, failures, totals.conservation(books.sources, store, books.policy))
+    leaks = findings.violations(store["summary"], "marts", ["measure_name"], not_conserved="NOT is_conserved")
+    store.append("findings", leaks)
 
 
 def close_gate(books: Books, store: TableStore) -> None:
     """The nine checks of a clean close; ``findings`` holds the key of every row that fails one."""
-    # Entries come first: building them stores the entry totals, which the other models then share.
+    # Entries come first: building them shares the ledger with the models that are planned afterwards.
     names = ["journal_entries", *(check.model for check in gate.CHECKS.values())]
     models = {name: books.queue if name == "reconciliation_exceptions" else getattr(books, name) for name in names}
     outcomes = materialize(gate.outcomes(models))
-    store.replace_all({"findings": gate.failing_keys(outcomes), "summary": gate.scorecard(outcomes)})
+    _report(store, [gate.failing_keys(outcomes)], gate.scorecard(outcomes))
 
 
 def is_clean(scorecard: DataFrame) -> bool:
     """The verdict of :func:`close_gate`, from its summary."""
     return scorecard.where("NOT is_passed").isEmpty()
+
+
+def _store_models(books: Books, store: TableStore, names: Iterable[str]) -> None:
+    books.adopt(store.replace_all({name: getattr(books, name) for name in names}))
+
+
+def _report(store: TableStore, failures: Iterable[DataFrame], summary: DataFrame) -> None:
+    store.replace_all({"findings": union_all(failures), "summary": summary})
+
+
+def _violations(store: TableStore, checks: invariants.Invariants) -> DataFrame:
+    def key(name: str) -> tuple[str, ...]:
+        return SHAPES[name].key if name in SHAPES else TABLES[name].key_columns
+
+    return union_all(findings.violations(store[name], name, key(name), **checks[name]) for name in checks)
+
+
+def _key_census(books: Books, models: Iterable[str]) -> DataFrame:
+    return union_all(
+        findings.key_census(getattr(books, name), name, SHAPES[name].key, _driving_keys(books, SHAPES[name].key))
+        for name in models
+    )
+
+
+def _driving_keys(books: Books, key: tuple[str, ...]) -> DataFrame:
+    """The values that a model with this key should have, taken from the rows that drive it."""
+    match key:
+        case ("capture_id",):
+            return books.sources["financial_events"].where(IS_CAPTURE).select("financial_event_id")
+        case ("journal_entry_id",):
+            return books.sources["journal_lines"].select(*key)
+        case ("source_reference_type", "source_reference"):
+            return books.journal_entries.select(*key).dropna()
+    (source,) = (name for name, table in TABLES.items() if table.key_columns == key)
+    return books.sources[source].select(*key)

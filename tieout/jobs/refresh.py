@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tieout.jobs.rates import newest_extract
 from tieout.operators.insights import queue
 from tieout.parallel import map_concurrently
-from tieout.plans.books import Books
+from tieout.plans.books import RECONCILED_TABLES, Books
 from tieout.plans.intake import Intake
 from tieout.sources.catalog import DELIVERED
 from tieout.sources.keyed import KeyedTable
@@ -15,9 +15,6 @@ from tieout.sources.rate_files import validate_rate_files
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
-# No control reads subscriptions.
-_RECONCILED_TABLES = tuple(table for table in DELIVERED if table.name != "subscriptions")
-
 
 def stored_queue(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "reconciliation_exceptions", ["exception_id"])
@@ -37,12 +34,11 @@ def refresh_queue(books: Books, records: DataFrame, rate_files: DataFrame, store
         return table.read()
 
     def later() -> DataFrame:
-        intake = Intake(records, _RECONCILED_TABLES)
-        loaded = {source.name: intake.merged(source, books.sources[source.name]) for source in _RECONCILED_TABLES}
+        intake = Intake(records, [source for source in DELIVERED if source.name in RECONCILED_TABLES])
+        loaded = intake.preview(books.sources)
         if (rates := newest_extract(rate_files, validate_rate_files(rate_files))) is not None:
-            loaded["fx_rates"] = rates
-        stored = map_concurrently(store.spark, lambda name: materialize(loaded[name]), loaded)
-        return Books(ChainMap(stored, books.sources), books.policy).reconciliation_exceptions
+            loaded["fx_rates"] = materialize(rates)
+        return Books(ChainMap(loaded, books.sources), books.policy).reconciliation_exceptions
 
     sides = {"before": earlier, "after": later}
     pairs = materialize(queue.pair_up(**map_concurrently(store.spark, lambda side: sides[side](), sides)))

@@ -297,6 +297,7 @@ CONTROLS = (
     BANK_RECEIPTS,
     SETTLEMENT_LEDGER,
 )
+CODES = tuple(sorted({rule.code for control in CONTROLS for rule in control.rules(Policy())}))
 
 
 def rules_about(subject: Subject, policy: Policy) -> list[Rule]:

@@ -7,7 +7,6 @@ from tieout.functions.aggregates import whole_total
 from tieout.functions.money import scale_minor
 from tieout.functions.sql import case_of, first_label, literal, named, rows_of
 from tieout.operators.joins import lookup_join
-from tieout.operators.matching.ledger import IS_POSTED
 from tieout.policy import Terms
 
 _PAYOUT_OBSTACLE = first_label(
@@ -81,7 +80,7 @@ def corrections(expected: DataFrame, lines: DataFrame, entries: DataFrame) -> Da
     entry = "struct(journal_entry_id) AS entry"
     posted = lookup_join(
         lines.selectExpr(entry, "account_code", f"{net} AS posted"),
-        entries.where(IS_POSTED).selectExpr(entry, reference),
+        entries.where("is_posted").selectExpr(entry, reference),
         "entry",
         how="inner",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tieout.functions.aggregates import total, whole_total
 from tieout.functions.dates import month_start
 from tieout.functions.money import ratio
-from tieout.functions.sql import case_of, first_label, literal, named
+from tieout.functions.sql import case_of, first_label, literal, named, rows_of
 from tieout.operators.joins import lookup_join, summary_join, with_blank_row
 from tieout.operators.matching.payments import IS_REVERSAL
 from tieout.policy import Policy
@@ -37,6 +37,28 @@ def with_owning_capture(exceptions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def exception_links(captures: DataFrame, exceptions: DataFrame, events: DataFrame) -> DataFrame:
+    """Each pair of a capture and an exception that touches it: the evidence behind :func:`with_status`.
+
+    A payout or an invoice has a handful of codes at most, so the result is linear in captures and exceptions.
+    """
+    details = ["exception_id", "exception_code", "exception_status", "severity", "entity_type", "entity_id"]
+    through_event = with_owning_capture(exceptions, events).selectExpr("'EVENT' AS route", "capture_id AS via", *details)
+    through_parent = exceptions.where("entity_type IN ('INVOICE', 'SETTLEMENT')").selectExpr(
+        "entity_type AS route", "entity_id AS via", *details
+    )
+    routes = rows_of(
+        {"route": "'EVENT'", "via": "capture_id"},
+        {"route": "'INVOICE'", "via": "invoice_id"},
+        {"route": "'SETTLEMENT'", "via": "settlement_id"},
+    )
+    return (
+        captures.selectExpr("capture_id", routes)
+        .join(through_event.union(through_parent), ["route", "via"])
+        .selectExpr("capture_id", *details)
+    )
+
+
 def with_status(captures: DataFrame, key: str, exceptions: DataFrame, events: DataFrame) -> DataFrame:
     """Add the counts of the exceptions that touch each capture, and the status that follows from them.
 

@@ -74,6 +74,7 @@ def entry_totals(lines: DataFrame) -> DataFrame:
             journal_line_count="count(*)",
             debit_line_count="count_if(debit_eur_minor > 0)",
             credit_line_count="count_if(credit_eur_minor > 0)",
+            is_posted=f"bool_and({IS_POSTED})",
             leg_totals=f"array({', '.join(legs)})",
             lines_disagree=f"coalesce({any_of(f'min({name}) < max({name})' for name in _SHARED)}, false)",
             first_created_at="min(created_at)",
@@ -119,21 +120,21 @@ def posting_summary(entries: DataFrame, reference_type: str | None = None) -> Da
     """
     keys = ["source_reference"] if reference_type else ["source_reference_type", "source_reference"]
     of_type = f"= {literal(reference_type)}" if reference_type else "IS NOT NULL"
-    posted_date = only_if("posting_date", IS_POSTED)
+    posted_date = only_if("posting_date", "is_posted")
     return (
         entries.where(f"source_reference IS NOT NULL AND source_reference_type {of_type}")
         .groupBy(*keys)
         .agg(
             *named(
                 journal_entry_match_count="count(*)",
-                posted_journal_entry_count=f"count_if({IS_POSTED})",
-                posted_journal_entry_id=sole_match("journal_entry_id", IS_POSTED),
-                posted_posting_date=sole_match("posting_date", IS_POSTED),
+                posted_journal_entry_count="count_if(is_posted)",
+                posted_journal_entry_id=sole_match("journal_entry_id", "is_posted"),
+                posted_posting_date=sole_match("posting_date", "is_posted"),
                 first_posted_date=f"min({posted_date})",
                 last_posted_date=f"max({posted_date})",
-                posted_journal_balance_difference_eur=from_minor(f"sum({only_if(_BALANCE, IS_POSTED)})"),
+                posted_journal_balance_difference_eur=from_minor(f"sum({only_if(_BALANCE, 'is_posted')})"),
                 **{
-                    leg.posted_column: from_minor(whole_total(f"leg_totals[{place}]", IS_POSTED))
+                    leg.posted_column: from_minor(whole_total(f"leg_totals[{place}]", "is_posted"))
                     for place, leg in enumerate(_LEGS)
                 },
             )

@@ -11,7 +11,7 @@ from tieout.operators.joins import union_all
 from tieout.operators.matching.ledger import EVENT_GAPS, SETTLEMENT_GAPS
 from tieout.operators.matching.payouts import HEADER_GAPS
 from tieout.operators.quality.findings import key_text
-from tieout.plans.shapes import SHAPES
+from tieout.shapes import SHAPES
 
 
 class Check(NamedTuple):

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.sql import any_of, case_of, literal
+from tieout.functions.sql import any_of, case_of, literal, one_of
+from tieout.operators.controls import CODES
 from tieout.operators.joins import broadcast_if_small
 from tieout.operators.kpis import CAPTURE_STATUSES
 from tieout.operators.matching.ledger import EVENT_GAPS, SETTLEMENT_GAPS
@@ -93,6 +94,8 @@ def exception_policy(policy: Policy) -> dict[str, str]:
         ),
         "age_wrong": case_of("exception_code", {code: f"({age}) IS NOT TRUE" for code, age in sound_age.items()}),
         "not_dated_by_as_of": f"(business_date <= {literal(policy.as_of)}) IS NOT TRUE",
+        "code_unknown": f"({one_of('exception_code', CODES)}) IS NOT TRUE",
+        "entity_missing": "entity_type IS NULL OR entity_id IS NULL",
         "exposure_negative": "exception_amount_eur < 0",
     }
 

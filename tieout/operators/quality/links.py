@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tieout.functions.sql import literal, named, rows_of
 from tieout.operators.joins import lookup_join, orphans, union_all
-from tieout.operators.matching.ledger import IS_POSTED
 from tieout.operators.matching.payments import IS_CAPTURE, IS_REVERSAL
 from tieout.operators.matching.payouts import IS_RECEIPT
 from tieout.sources.catalog import TABLES
@@ -107,7 +106,7 @@ def ambiguous_matches(sources: Sources, entries: DataFrame) -> DataFrame:
         )
     )
     by_postings = (
-        entries.where(IS_POSTED)
+        entries.where("is_posted")
         .groupBy(*named(entity_type="source_reference_type", entity_id="source_reference"))
         .agg(*named(finding="'SEVERAL_POSTINGS'", matches=_matches("journal_entry_id")))
     )

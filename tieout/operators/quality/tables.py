@@ -107,3 +107,20 @@ def freshness(sources: Sources, checked_at: datetime) -> DataFrame:
         "error_hours",
         f"{verdict} AS freshness",
     )
+
+
+def all_findings(sources: Sources) -> DataFrame:
+    """The failures of the null, vocabulary and key tests, in the common form of a finding."""
+
+    def as_findings(rows: DataFrame, check: str, value: str, count: str = "row_count") -> DataFrame:
+        return rows.where(f"{count} > 0").select(
+            *named(model_name="table_name", check_name=check, record_key=f"CAST({value} AS STRING)", row_count=count)
+        )
+
+    return union_all(
+        [
+            as_findings(required_values(sources), "concat('null_in:', column_name)", "NULL", "null_count"),
+            as_findings(unaccepted_values(sources), "concat('unaccepted:', column_name)", "bad_value"),
+            as_findings(duplicate_keys(sources), "concat('repeated:', key_name)", "key_value"),
+        ]
+    )

@@ -12,12 +12,15 @@ from tieout.operators.flags import event_flags, settlement_flags
 from tieout.operators.matching import ledger, payments, payouts
 from tieout.operators.matching.valuation import with_eur_value
 from tieout.operators.staging import stage
-from tieout.plans.shapes import SHAPES
+from tieout.shapes import SHAPES
 from tieout.policy import DEFAULT_POLICY, Policy
-from tieout.sources.catalog import LINEAGE
+from tieout.sources.catalog import LINEAGE, TABLES
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Sources, open_sources
 
+# The source tables that exceptions can depend on.
+RECONCILED_TABLES = tuple(name for name in TABLES if name != "subscriptions")
+
 
 def _model(build: Callable[["Books"], DataFrame]) -> cached_property:
     """A property that is planned once and cut to the published shape of the same name."""
@@ -41,6 +44,7 @@ class Books:
         self.sources = sources
         self.policy = policy
         self._staged: dict[str, DataFrame] = {}
+        self._is_ledger_stored = False
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY) -> "Books":
@@ -62,6 +66,12 @@ class Books:
                 self.payment_reconciliation, "capture_id", self.queue, self.sources["financial_events"]
             )
 
+    def share_ledger(self) -> None:
+        """Roll the journal up now and store it, for callers that run several plans over it."""
+        if not self._is_ledger_stored:
+            self.entry_totals = materialize(self.entry_totals)
+            self._is_ledger_stored = True
+
     # Matching models
 
     @_model
@@ -112,7 +122,7 @@ class Books:
 
     @_model
     def journal_entries(self) -> DataFrame:
-        self.entry_totals = materialize(self.entry_totals)
+        self.share_ledger()
         return ledger.describe_entries(self.entry_totals, self.sources["journal_lines"])
 
     @_model

@@ -7,11 +7,6 @@ from tieout.plans.books import Books
 from tieout.policy import DEFAULT_POLICY, Policy
 
 
-def stage_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Published rates as units per EUR and EUR per unit, with EUR = 1 added for every published day."""
-    return Books.open(spark, source_dir).staged("fx_rates")
-
-
 def events_with_fx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every provider event, valued in EUR at the last rate published on or before its UTC date."""
     return Books.open(spark, source_dir).events_with_fx

@@ -18,6 +18,12 @@ def capture_status(spark: SparkSession, source_dir: str, *, policy: Policy = DEF
     return Books.open(spark, source_dir, policy).capture_status
 
 
+def capture_exception_links(spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Which exceptions touch which capture, to explain why a capture is not reconciled."""
+    books = Books.open(spark, source_dir, policy)
+    return kpis.exception_links(books.linked_captures, books.queue, books.sources["financial_events"])
+
+
 def invoice_daily(spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per day, product and currency: invoices issued, paid, written off and captured."""
     return Books.open(spark, source_dir, policy).invoice_daily

@@ -9,5 +9,5 @@ reach(capture_id, entity_type, entity_id) AS (
     FROM captures c JOIN financial_events k ON k.original_capture_id = c.financial_event_id
     WHERE k.event_type IN ('REFUND', 'CHARGEBACK')
 )
-SELECT DISTINCT capture_id, exception_id, exception_status, severity
+SELECT DISTINCT capture_id, exception_id, exception_code, exception_status, severity, entity_type, entity_id
 FROM reach JOIN reconciliation_exceptions USING (entity_type, entity_id)

@@ -13,8 +13,10 @@ _REQUIRED = {
 
 # Only speed depends on these, so a value that the cluster or the caller has set is left alone.
 _PREFERRED = {
-    # Split a hot join key even when that costs the next operator a shuffle.
+    # Split a hot join key early, and even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams keep a total for every journal entry, which would not fit on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +24,14 @@ _PREFERRED = {
     ),
 }
 
+# These cannot be changed once a session runs.
+_AT_START = {
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One reconciliation generates more classes than the default of 100, and its jobs share many of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session and return it."""
@@ -35,9 +45,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``, which names the cluster."""
-    builder = SparkSession.builder.appName("tieout")
-    # Recording the Python call site of every column expression makes building a plan several times slower.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = SparkSession.builder.appName("tieout").config(map=_AT_START)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())

@@ -75,7 +75,8 @@ def match_settlements(
         affected, their_items = store["events"], store["items"]
         if states.exists():
             newly_dated = _among(their_items, "settlement_id", new["headers"].select("settlement_id"))
-            touched = materialize(union_all(rows.select(key) for rows in (new["events"], new["items"], newly_dated)))
+            mentions = union_all(rows.select(key) for rows in (new["events"], new["items"], newly_dated))
+            touched = materialize(mentions.distinct())
             affected, their_items = _among(affected, key, touched), narrow_to(their_items, touched, key)
         matched = payouts.with_payout(payouts.with_items(affected, their_items), store["headers"])
         states.merge(
@@ -110,7 +111,8 @@ def match_receipts(
         if earlier is not None:
             credited = _among(earlier, "bank_reference", new["receipts"].select("payment_reference"))
             affected = materialize(affected.unionByName(credited))
-            receipts = narrow_to(receipts, affected.selectExpr("bank_reference AS payment_reference"), "payment_reference")
+            references = affected.selectExpr("bank_reference AS payment_reference").distinct()
+            receipts = narrow_to(receipts, references, "payment_reference")
         states.merge(
             payouts.with_receipt(affected, receipts).selectExpr(
                 "settlement_id",
