@@ -146,6 +146,7 @@ class Business:
         )
         value = int(rounded(cents * rate))
         debit, credit = EVENT_POSTINGS[event_type]
+        payout_legs = [("1100", gross - fee, 0), ("6100", fee, 0), ("1200", 0, gross)]
         return SimpleNamespace(
             event=event,
             item=item,
@@ -154,9 +155,7 @@ class Business:
             event_lines=self.post(
                 "FINANCIAL_EVENT", event["financial_event_id"], day, (debit, value, 0), (credit, 0, value)
             ),
-            payout_lines=self.post(
-                "SETTLEMENT", payout["settlement_id"], day, ("1100", gross - fee, 0), ("6100", fee, 0), ("1200", 0, gross)
-            ),
+            payout_lines=self.post("SETTLEMENT", payout["settlement_id"], day, *payout_legs),
         )
 
     def credit(self, cents, day, reference):
@@ -174,7 +173,8 @@ class Business:
 
     def copy_of(self, name, row, **changes):
         """The same row again under a new id."""
-        return self.add(name, **{column: value for column, value in row.items() if column != TABLES[name].key} | changes)
+        values = {column: value for column, value in row.items() if column != TABLES[name].key}
+        return self.add(name, **values | changes)
 
     def write(self, folder):
         return write_tables(folder, **self.tables)
@@ -253,7 +253,7 @@ def _tangled_runs(business, chance):
                     row["created_at"] = row["created_at"].astimezone(timezone(-timedelta(hours=5, minutes=30)))
         runs[f"RUN-{number}"] = run_files(**rows)
     runs["RUN-1"]["psp/financial_events.csv"][1] += ",surplus"
-    runs["RUN-3"]["billing/invoices.csv"][2] = ",,,,2026-02-30,2026-02,,1e3,+7,9223372036854775808,,2026-02-11T08:15:00,"
+    runs["RUN-3"]["billing/invoices.csv"][2] = f",,,,2026-02-30,2026-02,,1e3,+7,{2**63},,2026-02-11T08:15:00,"
     del runs["RUN-4"]["_manifest.json"]
     del runs["RUN-6"]["psp/settlements.csv"][-1]
     return delivery_records(**runs)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tieout.queries import sql
-from tieout.sources.catalog import DELIVERED, SCHEMAS, TABLES
+from tieout.sources.catalog import DELIVERED, SCHEMAS
 
 _ARROW_TYPES = {
     "STRING": pa.string(),
@@ -80,7 +80,7 @@ def expected_rows(folder, name):
 
 def assert_matches_sql(rows, folder, name):
     actual, expected = rows.toArrow(), duck(folder, sql.statement(name))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(actual) == bag(expected)
 
 
@@ -111,7 +111,3 @@ def delivery_records(**runs):
         for path, records in files.items()
         for number, text in enumerate(records)
     ]
-
-
-def business_columns(rows, name):
-    return rows.select(*TABLES[name].columns)

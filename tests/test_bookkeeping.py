@@ -19,7 +19,8 @@ def subscribe(business, key, started, cancelled=None, product=None):
 
 def test_a_shortened_billing_day_stays_short(spark, tmp_path):
     business = Business()
-    yearly, weekly = (business.copy_of("products", business.product, billing_interval=unit) for unit in ("YEAR", "WEEK"))
+    yearly = business.copy_of("products", business.product, billing_interval="YEAR")
+    weekly = business.copy_of("products", business.product, billing_interval="WEEK")
     subscribe(business, "new", "2028-01-31")
     subscribe(business, "old", "2023-01-31")
     subscribe(business, "autumn", "2027-10-31")

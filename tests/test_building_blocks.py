@@ -62,7 +62,8 @@ def test_asof_join_finds_the_latest_earlier_observation(spark, monkeypatch, broa
         frame(spark, rows, "k STRING, day DATE"), frame(spark, series, "k STRING, seen DATE"), "k", "day", "seen"
     )
     assert bag(joined) == Counter(
-        (key, day, max((seen for k, seen in series if k == key and day and seen <= day), default=None)) for key, day in rows
+        (key, day, max((seen for k, seen in series if k == key and day and seen <= day), default=None))
+        for key, day in rows
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.scenarios import Business
 from tests.support import bag, delivery_records, dicts, expected_rows, run_files
-from tieout import Books
+from tieout import Books, Policy
 from tieout.errors import DataTestError, SchemaError
 from tieout.jobs import close, layers
 from tieout.jobs.exports import compare_report
@@ -19,6 +19,8 @@ from tieout.queries import builds, reporting
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
+INVARIANTS = invariants.STAGING | invariants.MATCHING | invariants.marts(Policy())
+
 
 def sound_business():
     business = Business()
@@ -89,7 +91,7 @@ def sound_models(spark, tmp_path_factory):
     business.sale().item["financial_event_id"] = None
     books = Books.open(spark, business.write(tmp_path_factory.mktemp("sound")))
     models = {name: books.staged(name) for name in invariants.STAGING}
-    return models | {name: materialize(getattr(books, name)) for name in invariants.MATCHING | invariants.marts(books.policy)}
+    return models | {name: materialize(getattr(books, name)) for name in INVARIANTS if name not in models}
 
 
 # For every invariant, a column to overwrite and the wrong value that must trip it.
@@ -125,7 +127,6 @@ BREAKAGES = {
     ("finance_daily", "rate_out_of_bounds"): ("amount_reconciliation_rate", "1.000001"),
     ("finance_daily", "rate_wrong"): ("amount_reconciliation_rate", "0.99"),
 }
-INVARIANTS = invariants.STAGING | invariants.MATCHING | invariants.marts(Books({}).policy)
 
 
 @pytest.mark.parametrize(("model", "check"), [(model, check) for model in INVARIANTS for check in INVARIANTS[model]])

@@ -75,6 +75,7 @@ def captured_twice(business):
 
 EVENT_LEGS = (("event_lines", 0, "debit_eur_minor"), ("event_lines", 1, "credit_eur_minor"))
 PAYOUT_LEGS = (("payout_lines", 0, "debit_eur_minor"), ("payout_lines", 2, "credit_eur_minor"))
+ONE_SIDE_OFF = {"LEDGER_AMOUNT_MISMATCH": OPEN, "UNBALANCED_JOURNAL": OPEN}
 IN_EUR = {"cents": 1000, "currency": "EUR"}
 
 # Per case: how it is built, the status of each code that it must raise, and the status of its capture.
@@ -124,15 +125,15 @@ CASES = {
     "posted twice": (doubled("journal_lines", "event_lines", journal_entry_id="again"), {}, "RECONCILED"),
     "entry a cent off": (off_by(1, *EVENT_LEGS), {}, "RECONCILED"),
     "entry two cents off": (off_by(2, *EVENT_LEGS), {"LEDGER_AMOUNT_MISMATCH": OPEN}, OPEN),
-    "debit off": (off_by(100, EVENT_LEGS[0]), {"LEDGER_AMOUNT_MISMATCH": OPEN, "UNBALANCED_JOURNAL": OPEN}, OPEN),
+    "debit off": (off_by(100, EVENT_LEGS[0]), ONE_SIDE_OFF, OPEN),
     "entry in draft": (lines_changed("event_lines", journal_status="DRAFT"), {"MISSING_LEDGER_POSTING": OPEN}, OPEN),
     "mixed status": (lines_changed("event_lines", 1, journal_status="DRAFT"), {"MISSING_LEDGER_POSTING": OPEN}, OPEN),
     "one status missing": (lines_changed("event_lines", 1, journal_status=None), {}, "RECONCILED"),
     "payout not posted": (lines_changed("payout_lines", source_reference="x"), {"MISSING_LEDGER_POSTING": OPEN}, OPEN),
     "payout entry inflated": (off_by(2, *PAYOUT_LEGS), {"LEDGER_AMOUNT_MISMATCH": OPEN}, OPEN),
-    "payout credit off": (off_by(2, PAYOUT_LEGS[1]), {"LEDGER_AMOUNT_MISMATCH": OPEN, "UNBALANCED_JOURNAL": OPEN}, OPEN),
+    "payout credit off": (off_by(2, PAYOUT_LEGS[1]), ONE_SIDE_OFF, OPEN),
     "rate at the limit": (changed("item", IN_EUR, psp_fx_rate=Decimal("1.03")), {}, "RECONCILED"),
-    "rate past the limit": (changed("item", IN_EUR, psp_fx_rate=Decimal("0.96999999")), {"FX_RATE_OUTLIER": OPEN}, OPEN),
+    "rate too low": (changed("item", IN_EUR, psp_fx_rate=Decimal("0.96999999")), {"FX_RATE_OUTLIER": OPEN}, OPEN),
     "EUR before any rate": (changed("item", IN_EUR | {"day": date(2025, 11, 30)}), {"MISSING_FX_RATE": OPEN}, OPEN),
 }
 
@@ -180,7 +181,8 @@ def test_a_currency_mismatch_has_no_exposure(outcomes):
 def test_a_saturday_sale_by_hand(spark, tmp_path):
     business = Business()
     business.sale(1099, "USD", date(2026, 1, 10))
-    (fact,) = dicts(Books.open(spark, business.write(tmp_path)).payment_reconciliation)
+    Books.open(spark, business.write(tmp_path)).create_views("payment_reconciliation")
+    (fact,) = dicts(spark.sql("SELECT * FROM payment_reconciliation"))
     expected = {
         "reference_fx_rate_date": date(2026, 1, 9),
         "reference_fx_rate": Decimal("0.92485"),

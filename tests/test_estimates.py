@@ -32,7 +32,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_root):
 
 def test_customer_counts_are_within_five_percent(spark, data_root):
     folder = str(data_root / "sf0.01")
-    status = {row["capture_id"]: row["capture_reconciliation_status"] for row in expected_rows(folder, "capture_status")}
+    judged = expected_rows(folder, "capture_status")
+    status = {row["capture_id"]: row["capture_reconciliation_status"] for row in judged}
     months = defaultdict(list)
     for row in expected_rows(folder, "payment_reconciliation"):
         if row["capture_date"] and row["capture_date"] <= date(2026, 1, 31):
@@ -56,7 +57,8 @@ def test_the_fee_schedule_is_the_least_squares_line(spark, tmp_path):
             sale.attempt["payment_method_type"] = method
             business.reversal(sale, 1)
             points[method].append((cents, sale.item["fee_eur_minor"]))
-    fits = {row.pop("payment_method_type"): row for row in dicts(insights.fee_schedule_fit(spark, business.write(tmp_path)))}
+    fitted = insights.fee_schedule_fit(spark, business.write(tmp_path))
+    fits = {row.pop("payment_method_type"): row for row in dicts(fitted)}
     assert list(fits.pop("PAYPAL").values()) == [2, None, None]
     assert set(fits) == {"CARD", None}
     for method, fit in fits.items():
@@ -94,9 +96,8 @@ def test_late_payout_risk_beats_the_late_share_of_its_corridor_on_later_events(s
 
 
 def unbanked(business, key, net, day, reference=None):
-    business.add(
-        "settlements", settlement_id=key, settlement_date=day, net_payout_minor=net, status="PAID", bank_reference=reference
-    )
+    values = {"settlement_date": day, "net_payout_minor": net, "status": "PAID", "bank_reference": reference}
+    business.add("settlements", settlement_id=key, **values)
 
 
 def test_split_receipts_by_hand(spark, tmp_path):

@@ -75,7 +75,8 @@ def test_records_split_as_a_strict_csv_reader_does(spark):
 
     expected = {text: strictly(text) for text in texts}
     csv.field_size_limit(limit)
-    assert evaluate(spark, texts, f"transform({csv_text.split_fields('text')}, f -> {csv_text.unquote('f')})") == expected
+    fields = f"transform({csv_text.split_fields('text')}, field -> {csv_text.unquote('field')})"
+    assert evaluate(spark, texts, fields) == expected
 
 
 def test_any_text_survives_as_a_literal(spark):
@@ -110,8 +111,9 @@ def test_verification_reports_the_first_fault_of_a_file(spark):
 
 def test_every_bad_field_of_a_record_is_listed(spark):
     records = ["header", '"",n,f,i,"1,5",EUR,yes,,', 'p,"unclosed,f,i,1,EUR,true,,', "p,short", "p,,,,,,,,"]
-    rows = frame(spark, delivery_records(run={"billing/products.csv": records, "other.csv": records}), "delivery_records")
-    assert {(row["record_no"], row["column_name"], row["raw_value"], row["reason"]) for row in dicts(find_rejects(rows))} == {
+    landed = delivery_records(run={"billing/products.csv": records, "other.csv": records})
+    rejects = find_rejects(frame(spark, landed, "delivery_records"))
+    assert set(bag(rejects.select("record_no", "column_name", "raw_value", "reason"))) == {
         (1, "product_id", None, "MISSING_KEY"),
         (1, "list_price_minor", "1,5", "INTEGER"),
         (1, "is_active", "yes", "BOOLEAN"),

@@ -46,7 +46,8 @@ def final_plan_of(rows):
     ids=lambda query: query.__name__,
 )
 def test_no_plan_leaves_the_jvm_pairs_all_rows_or_uses_one_partition(large_cluster, sample_dir, query):
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(query(large_cluster, sample_dir)))
+    plan = plan_of(query(large_cluster, sample_dir))
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 def test_the_queue_scans_the_ledger_once(large_cluster, sample_dir):

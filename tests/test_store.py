@@ -36,6 +36,22 @@ def test_the_second_of_two_concurrent_commits_fails(spark, tmp_path):
         second.commit()
 
 
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.sources.store.FOLDERS_PER_MERGE", 2)
+    store = TableStore(spark, tmp_path)
+    for number in range(6):
+        assert bag(store.append("t", spark.range(number, number + 1))) == {(number,): 1}
+    assert bag(store["t"]) == bag(spark.range(6))
+    assert len(store.folders("t")) == 3
+
+
+def test_a_table_laid_out_by_month_reads_back_unchanged(spark, tmp_path):
+    rows = spark.range(0, 70, numPartitions=1).selectExpr("DATE'2026-01-01' + CAST(nullif(id, 0) AS INT) AS day")
+    stored = TableStore(spark, tmp_path).replace("t", rows, by_month_of="day")
+    assert bag(stored) == bag(rows)
+    assert len(stored.inputFiles()) == 4
+
+
 def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MERGES_PER_REWRITE", 3)
     table, model, chance = keyed.KeyedTable(TableStore(spark, tmp_path), "t", ["k"]), {}, random.Random(1)

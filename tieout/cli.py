@@ -20,7 +20,15 @@ from tieout.session import start_session
 
 Command = Callable[..., DataFrame]
 
-_PARSERS = {int: int, str: str, type(None): str, Decimal: Decimal, date: date.fromisoformat, datetime: datetime.fromisoformat}
+# How an option's text is read, by the type of its default.
+_PARSERS = {
+    type(None): str,
+    str: str,
+    int: int,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def commands() -> dict[str, Command]:
@@ -54,7 +62,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per command. A policy, terms or period becomes one option for each of its fields."""
-    parser = argparse.ArgumentParser(prog="tieout", description="Tie out payments across billing, provider, bank and ledger.")
+    parser = argparse.ArgumentParser(prog="tieout", description="Tie out billing, provider, bank and ledger.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in sorted(commands().items()):
         summary = inspect.getdoc(command).splitlines()[0]
@@ -64,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
                 subparser.add_argument(parameter.name, nargs=None if parameter.annotation is str else "+")
             else:
                 _add_option(subparser, parameter.name, parameter.default)
-        subparser.add_argument("--save-to", help="write the whole result to this new folder instead of showing its start")
+        subparser.add_argument("--save-to", help="write the result to this new folder instead of showing its start")
     return parser
 
 

@@ -5,16 +5,18 @@ from collections import ChainMap
 from pyspark.sql import DataFrame
 
 from tieout.errors import DataTestError
+from tieout.functions.aggregates import total
 from tieout.functions.sql import literal, named
 from tieout.operators.faults.edits import apply_faults, detections, fault_log
 from tieout.operators.faults.picker import Picker
 from tieout.operators.insights.queue import side_by_side
 from tieout.operators.joins import union_all
-from tieout.operators.quality import invariants
 from tieout.operators.quality.findings import violations
+from tieout.operators.quality.invariants import exception_policy
 from tieout.operators.quality.totals import row_count_gaps
 from tieout.plans.books import RECONCILED_TABLES, Books
-from tieout.plans.fault_plans import FAMILIES, Family
+from tieout.plans.faults import FAMILIES, Family, choose_faults
+from tieout.policy import Policy
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
@@ -30,11 +32,12 @@ def seed_family(books: Books, store: TableStore, family: Family) -> DataFrame:
         return union_all(map(of.run_control, family.controls), fill_missing=True)
 
     baseline = materialize(exceptions(books).select("exception_code", "entity_type", "entity_id"))
-    faults = list(family.choose(books, Picker(baseline, only_detectable=False)))
+    faults = choose_faults([family], books, Picker(baseline, only_detectable=False))
     store.replace("fault_log", fault_log(store.spark, books.sources, faults))
     store.commit()
     seeded = Books(ChainMap(apply_faults(books.sources, faults), books.sources), books.policy)
-    return detections(faults, exceptions(seeded)).select("exception_code", "entity_id", "is_detected", "exception_amount_eur")
+    caught = detections(faults, exceptions(seeded))
+    return caught.select("exception_code", "entity_id", "is_detected", "exception_amount_eur")
 
 
 def prove_controls(books: Books, store: TableStore) -> DataFrame:
@@ -47,30 +50,25 @@ def prove_controls(books: Books, store: TableStore) -> DataFrame:
         DataTestError: A fault changed no value, a table changed size, or a detected exception has the wrong
             status or severity. The run would then prove nothing, and is not published.
     """
-    picker = Picker(books.queue, only_detectable=True)
-    faults = [fault for family in FAMILIES for fault in family.choose(books, picker)]
+    books.share_ledger()
+    faults = choose_faults(FAMILIES, books, Picker(books.queue, only_detectable=True))
     edited = {name: books.sources[name] for name in RECONCILED_TABLES} | apply_faults(books.sources, faults)
     copy = store.replace_all(edited | {"fault_log": fault_log(store.spark, books.sources, faults)})
     log = copy.pop("fault_log")
-    seeded = Books(ChainMap(copy, books.sources), books.policy)
+    seeded = Books(copy, books.policy)
     caught = detections(faults, seeded.queue)
-
-    def impact(of: Books, name: str) -> DataFrame:
-        sums = {column: f"sum({column})" for column in ("valued_capture_amount_eur", "reconciled_capture_amount_eur")}
-        return of.payment_daily.agg(*named(books=literal(name), **sums))
-
-    coverage = caught.join(side_by_side(baseline=books.queue, seeded=seeded.queue), "exception_code", "left").selectExpr(
-        "exception_code",
-        "entity_id",
-        "coalesce(baseline_count, 0) AS baseline_count",
-        "coalesce(seeded_count, 0) AS seeded_count",
-        "is_detected",
-    )
+    counts = side_by_side(baseline=books.queue, seeded=seeded.queue)
     results = store.replace_all(
         {
-            "coverage": coverage,
-            "impact": impact(books, "baseline").union(impact(seeded, "seeded")),
-            "findings": _flaws(books, copy, caught, log),
+            "coverage": caught.join(counts, "exception_code", "left").selectExpr(
+                "exception_code",
+                "entity_id",
+                "coalesce(baseline_count, 0) AS baseline_count",
+                "coalesce(seeded_count, 0) AS seeded_count",
+                "is_detected",
+            ),
+            "impact": _reconciled(books, "baseline").union(_reconciled(seeded, "seeded")),
+            "findings": _unsound_faults(caught, log, books.policy).unionByName(row_count_gaps(copy, books.sources)),
         }
     )
     if (flaw := results["findings"].first()) is not None:
@@ -79,14 +77,17 @@ def prove_controls(books: Books, store: TableStore) -> DataFrame:
     return results["coverage"]
 
 
-def _flaws(books: Books, copy: dict[str, DataFrame], caught: DataFrame, log: DataFrame) -> DataFrame:
+def _reconciled(books: Books, name: str) -> DataFrame:
+    sums = {column: total(column) for column in ("valued_capture_amount_eur", "reconciled_capture_amount_eur")}
+    return books.payment_daily.agg(*named(books=literal(name), **sums))
+
+
+def _unsound_faults(caught: DataFrame, log: DataFrame, policy: Policy) -> DataFrame:
     logged = log.selectExpr("exception_code", "true AS is_logged").distinct()
-    off_policy = {check: f"is_detected AND ({test})" for check, test in invariants.exception_policy(books.policy).items()}
-    unsound = violations(
+    return violations(
         caught.join(logged, "exception_code", "left"),
         "coverage",
         ["exception_code"],
         nothing_changed="entity_id IS NOT NULL AND is_logged IS NULL",
-        **off_policy,
+        **{check: f"is_detected AND ({test})" for check, test in exception_policy(policy).items()},
     )
-    return unsound.unionByName(row_count_gaps(copy, books.sources))

@@ -13,7 +13,7 @@ from tieout.functions.dates import within
 from tieout.functions.sql import literal, named
 from tieout.operators import merge
 from tieout.operators.expected import billing, postings, pricing
-from tieout.parallel import map_concurrently
+from tieout.parallel import run_concurrently
 from tieout.plans.books import Books
 from tieout.policy import Period, Terms
 from tieout.sources.catalog import TABLES
@@ -29,8 +29,7 @@ def rated_events(books: Books) -> DataFrame:
 def _issue(store: TableStore, name: str, rows: DataFrame, key: str, errors: DataFrame) -> DataFrame:
     """Add the rows whose key has not been issued yet, replace the errors, and return all that is issued."""
     new_rows = merge.unseen(rows, store[name], key) if name in store else rows
-    writes = {name: lambda: store.append(name, new_rows), "errors": lambda: store.replace("errors", errors)}
-    map_concurrently(store.spark, lambda table: writes[table](), writes)
+    run_concurrently(store.spark, lambda: store.append(name, new_rows), lambda: store.replace("errors", errors))
     store.commit()
     return store[name]
 

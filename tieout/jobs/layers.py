@@ -13,6 +13,7 @@ from tieout.operators.joins import union_all
 from tieout.operators.matching.payments import IS_CAPTURE
 from tieout.operators.quality import findings, gate, invariants, tables, totals
 from tieout.operators.staging import AMOUNT_NAMES
+from tieout.parallel import map_concurrently
 from tieout.plans.books import Books
 from tieout.shapes import SHAPES
 from tieout.sources.catalog import TABLES
@@ -34,7 +35,9 @@ _CONTROL_COLUMNS = {
     "event_accounting_context": "ledger_debit_minus_expected_amount_eur",
     "settlement_accounting_context": "ledger_bank_minus_expected_amount_eur",
 }
-_FACTS = ("payment_reconciliation", "settlement_reconciliation")
+
+# The fact tables, each with the date by whose month it is laid out.
+_FACTS = {"payment_reconciliation": "capture_date", "settlement_reconciliation": "settlement_date"}
 
 
 def publish(
@@ -132,7 +135,12 @@ def is_clean(scorecard: DataFrame) -> bool:
 
 
 def _store_models(books: Books, store: TableStore, names: Iterable[str]) -> None:
-    books.adopt(store.replace_all({name: getattr(books, name) for name in names}))
+    models = {name: getattr(books, name) for name in names}
+
+    def write(name: str) -> DataFrame:
+        return store.replace(name, models[name], by_month_of=_FACTS.get(name))
+
+    books.adopt(map_concurrently(store.spark, write, models))
 
 
 def _report(store: TableStore, failures: Iterable[DataFrame], summary: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tieout.jobs.rates import newest_extract
 from tieout.operators.insights import queue
-from tieout.parallel import map_concurrently
+from tieout.parallel import run_concurrently
 from tieout.plans.books import RECONCILED_TABLES, Books
 from tieout.plans.intake import Intake
 from tieout.sources.catalog import DELIVERED
@@ -40,8 +40,7 @@ def refresh_queue(books: Books, records: DataFrame, rate_files: DataFrame, store
             loaded["fx_rates"] = materialize(rates)
         return Books(ChainMap(loaded, books.sources), books.policy).reconciliation_exceptions
 
-    sides = {"before": earlier, "after": later}
-    pairs = materialize(queue.pair_up(**map_concurrently(store.spark, lambda side: sides[side](), sides)))
+    pairs = materialize(queue.pair_up(*run_concurrently(store.spark, earlier, later)))
     table.merge(pairs.selectExpr("exception_id", "after.*"), remove_if="exception_code IS NULL")
     store.commit()
     return queue.material_changes(pairs)

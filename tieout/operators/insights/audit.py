@@ -25,9 +25,10 @@ def monetary_unit_sample(valued_events: DataFrame, policy: Policy, size: int) ->
     def points_up_to(cents: str) -> str:
         return f"((CAST({cents} AS DECIMAL(20,0)) * {2 * size} + grand_total) DIV (2 * grand_total))"
 
-    population = valued_events.where(
-        f"{IS_CAPTURE} AND event_date <= {literal(policy.as_of)} AND event_amount_eur > 0"
-    ).selectExpr("financial_event_id", "event_at", "event_amount_eur", "CAST(event_amount_eur * 100 AS BIGINT) AS cents")
+    is_audited = f"{IS_CAPTURE} AND event_date <= {literal(policy.as_of)} AND event_amount_eur > 0"
+    population = valued_events.where(is_audited).selectExpr(
+        "financial_event_id", "event_at", "event_amount_eur", "CAST(event_amount_eur * 100 AS BIGINT) AS cents"
+    )
     return (
         with_running_total(population, "cents", ["event_at", "financial_event_id"])
         .select(

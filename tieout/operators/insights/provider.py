@@ -103,10 +103,11 @@ def with_payment_method(events: DataFrame, attempts: DataFrame) -> DataFrame:
 def fit_fee_schedule(items: DataFrame, events: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per payment method, the least squares line of the fee on the gross of the captures' items."""
     gross, fee = "settlement_gross_eur_minor", "fee_eur_minor"
-    methods = with_payment_method(events.where(IS_CAPTURE), attempts).select("financial_event_id", "payment_method_type")
+    captures = with_payment_method(events.where(IS_CAPTURE), attempts)
+    methods = captures.select("financial_event_id", "payment_method_type")
     has_slope = f"min({gross}) < max({gross})"
     return (
-        lookup_join(items.where(f"{gross} IS NOT NULL AND {fee} IS NOT NULL"), methods, "financial_event_id", how="inner")
+        lookup_join(items.dropna(subset=[gross, fee]), methods, "financial_event_id", how="inner")
         .groupBy("payment_method_type")
         .agg(
             *named(

@@ -140,7 +140,7 @@ def _propose(payouts: DataFrame, credits: DataFrame, max_days: int) -> DataFrame
     # One credit for the whole, or two equal halves.
     shares = rows_of(
         {"net_payout_minor": "amount_minor", "parts": "array(amount_minor)"},
-        {"net_payout_minor": "IF(size(days) > 1, 2 * amount_minor, NULL)", "parts": "array(amount_minor, amount_minor)"},
+        {"net_payout_minor": "IF(size(days) > 1, 2 * amount_minor, NULL)", "parts": "array_repeat(amount_minor, 2)"},
     )
     even = payouts.join(offers.selectExpr("settlement_date", shares), ["settlement_date", "net_payout_minor"])
     payout = ["settlement_id", "settlement_date", "net_payout_minor"]
@@ -152,7 +152,8 @@ def _propose(payouts: DataFrame, credits: DataFrame, max_days: int) -> DataFrame
         .selectExpr(*payout, "parts", "posexplode(parts) AS (place, amount_minor)")
         .selectExpr("*", "struct(settlement_date, amount_minor) AS offer")
     )
-    return lookup_join(chosen, offers.selectExpr("struct(settlement_date, amount_minor) AS offer", "days"), "offer").selectExpr(
+    days = offers.selectExpr("struct(settlement_date, amount_minor) AS offer", "days")
+    return lookup_join(chosen, days, "offer").selectExpr(
         *payout,
         "CAST(size(parts) AS BIGINT) AS part_count",
         "place",

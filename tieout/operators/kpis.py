@@ -43,7 +43,9 @@ def exception_links(captures: DataFrame, exceptions: DataFrame, events: DataFram
     A payout or an invoice has a handful of codes at most, so the result is linear in captures and exceptions.
     """
     details = ["exception_id", "exception_code", "exception_status", "severity", "entity_type", "entity_id"]
-    through_event = with_owning_capture(exceptions, events).selectExpr("'EVENT' AS route", "capture_id AS via", *details)
+    through_event = with_owning_capture(exceptions, events).selectExpr(
+        "'EVENT' AS route", "capture_id AS via", *details
+    )
     through_parent = exceptions.where("entity_type IN ('INVOICE', 'SETTLEMENT')").selectExpr(
         "entity_type AS route", "entity_id AS via", *details
     )

@@ -101,4 +101,5 @@ def scorecard(checked: DataFrame) -> DataFrame:
         {"check_name": literal(name), "checked_count": f"{name}_checked", "failed_count": f"{name}_failed"}
         for name in CHECKS
     )
-    return checked.agg(*named(**counts)).selectExpr(rows_of(*per_check)).selectExpr("*", "failed_count = 0 AS is_passed")
+    scores = checked.agg(*named(**counts)).selectExpr(rows_of(*per_check))
+    return scores.selectExpr("*", "failed_count = 0 AS is_passed")

@@ -7,13 +7,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Run ``action`` for every name and wait for all of them. The jobs inherit the caller's job group."""
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run ``action`` for every item and wait for all of them. The jobs inherit the caller's job group."""
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
-    return {name: job.result() for name, job in running.items()}
+        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: job.result() for item, job in running.items()}
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions side by side and return their results in order."""
+    return list(map_concurrently(spark, lambda action: action(), actions).values())

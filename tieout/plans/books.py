@@ -12,8 +12,8 @@ from tieout.operators.flags import event_flags, settlement_flags
 from tieout.operators.matching import ledger, payments, payouts
 from tieout.operators.matching.valuation import with_eur_value
 from tieout.operators.staging import stage
-from tieout.shapes import SHAPES
 from tieout.policy import DEFAULT_POLICY, Policy
+from tieout.shapes import SHAPES
 from tieout.sources.catalog import LINEAGE, TABLES
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Sources, open_sources
@@ -72,6 +72,11 @@ class Books:
             self.entry_totals = materialize(self.entry_totals)
             self._is_ledger_stored = True
 
+    def create_views(self, *models: str) -> None:
+        """Make the named models available to ``spark.sql`` under their own names."""
+        for name in models:
+            getattr(self, name).createOrReplaceTempView(name)
+
     # Matching models
 
     @_model

@@ -24,7 +24,8 @@ WITH targets(target, id) AS (
     FROM bank_receipts
     UNION ALL
     SELECT 'journal_lines', journal_line_id, 'source_reference', source_reference,
-        CASE source_reference_type WHEN 'FINANCIAL_EVENT' THEN 'financial_events' WHEN 'SETTLEMENT' THEN 'settlements' END
+        CASE source_reference_type WHEN 'FINANCIAL_EVENT' THEN 'financial_events'
+            WHEN 'SETTLEMENT' THEN 'settlements' END
     FROM journal_lines
 )
 SELECT * EXCLUDE (target) FROM links l ANTI JOIN targets t ON l.target = t.target AND missing_value = id

@@ -46,6 +46,7 @@ class KeyedTable:
             self.replace(rows.where(f"NOT ({remove_if})"))
             return
         merge_no = len(self.store.folders(self._changes)) + 1 if self._changes in self.store else 1
-        self.store.append(self._changes, rows.selectExpr("*", f"{merge_no} AS _merge_no", f"{remove_if} AS _is_removed"))
+        changes = rows.selectExpr("*", f"{merge_no} AS _merge_no", f"{remove_if} AS _is_removed")
+        self.store.append(self._changes, changes)
         if merge_no >= MERGES_PER_REWRITE:
             self.replace(self.read())

@@ -15,13 +15,16 @@ import json
 from collections.abc import Iterator, Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tieout.errors import ConcurrentRunError
+from tieout.functions.dates import month_start
 from tieout.parallel import map_concurrently
 from tieout.sources.files import SharedPath
 from tieout.sources.scratch import output_folder
 
+FOLDERS_PER_MERGE = 32
+
 # Inner quotes are doubled and white space is kept, so that any text survives a write and a read.
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -84,27 +87,54 @@ class TableStore(Mapping[str, DataFrame]):
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
-        reader = self.spark.read.schema(table["schema"]).options(**_FORMAT_OPTIONS[table["format"]])
-        return reader.format(table["format"]).load(folders)
+        reader = self.spark.read.schema(table["schema"]).format(table["format"])
+        return reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS[table["format"]]).load(folders)
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, keep: list[str]) -> DataFrame:
+    def _write(self, name: str, writer: DataFrameWriter, file_format: str = "parquet") -> str:
         folder = f"{name}/{self.version + 1:06d}-{uuid4().hex}"
-        rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(str(self.root / folder))
-        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        self._tables[name] = {"format": file_format, "schema": schema, "folders": [*keep, folder]}
-        return self._read(name, [str(self.root / folder)])
-
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._write(name, rows, file_format, keep=[])
+        writer.format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(str(self.root / folder))
+        return folder
+
+    def replace(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", by_month_of: str | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored.
+
+        With ``by_month_of``, each month of that date column gets files of its own, so a reader that filters
+        on the date skips the other months by their Parquet statistics.
+        """
+        writer = rows.write
+        if by_month_of:
+            writer = rows.selectExpr("*", f"{month_start(by_month_of)} AS month").write.partitionBy("month")
+        self._tables[name] = {
+            "format": file_format,
+            "schema": ", ".join(f"{column} {kind}" for column, kind in rows.dtypes),
+            "folders": [self._write(name, writer, file_format)],
+            "appends": 0,
+        }
+        return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """:meth:`replace` several tables side by side."""
         return map_concurrently(self.spark, lambda name: self.replace(name, tables[name], file_format), tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table without rewriting it, and return the added rows as stored."""
-        return self._write(name, rows, "parquet", keep=self._tables[name]["folders"] if name in self else [])
+        """Add ``rows`` to a Parquet table without rewriting it, and return the added rows as stored.
+
+        Appended folders are merged like the digits of a counter, so their number grows only logarithmically.
+        """
+        if name not in self:
+            return self.replace(name, rows)
+        table = self._tables[name]
+        table["folders"].append(self._write(name, rows.write))
+        table["appends"] += 1
+        added = self._read(name, self.folders(name)[-1:])
+        carry = table["appends"]
+        while carry % FOLDERS_PER_MERGE == 0:
+            merged = self._read(name, self.folders(name)[-FOLDERS_PER_MERGE:])
+            table["folders"][-FOLDERS_PER_MERGE:] = [self._write(name, merged.write)]
+            carry //= FOLDERS_PER_MERGE
+        return added
 
     def forget(self, name: str) -> None:
         """Leave a table out of the next version. Its files stay, for readers of earlier versions."""

@@ -7,7 +7,7 @@ again just the rows that it can have changed, with the same operators as the bat
 
 from pyspark.sql import DataFrame
 
-from tieout.functions.sql import first_label, literal, named
+from tieout.functions.sql import first_label, literal
 from tieout.operators.joins import broadcast_if_small, lookup_join, union_all
 from tieout.operators.matching import payouts
 from tieout.operators.merge import narrow_to
@@ -51,12 +51,18 @@ def _awaited(day: str, allowance: int, policy: Policy) -> str:
 
 
 def match_settlements(
-    events: DataFrame, items: DataFrame, settlements: DataFrame, output_dir: str, policy: Policy, every: str | None = None
+    events: DataFrame,
+    items: DataFrame,
+    settlements: DataFrame,
+    output_dir: str,
+    policy: Policy,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each event's settlement state current as events, payout items and payout headers arrive."""
     key = "financial_event_id"
+    is_due = f"event_date <= {literal(policy.as_of)}"
     stream = _interleave(
-        events=stage("financial_events", events).where(f"event_date <= {literal(policy.as_of)}").select(key, "event_date"),
+        events=stage("financial_events", events).where(is_due).select(key, "event_date"),
         items=items.drop("settlement_item_id", "transaction_currency", "_loaded_at", "_batch_id"),
         headers=stage("settlements", settlements),
     )
@@ -79,11 +85,8 @@ def match_settlements(
             touched = materialize(mentions.distinct())
             affected, their_items = _among(affected, key, touched), narrow_to(their_items, touched, key)
         matched = payouts.with_payout(payouts.with_items(affected, their_items), store["headers"])
-        states.merge(
-            matched.select(
-                key, "event_date", "settlement_count", "settlement_id", "settlement_delay_days", *named(settlement_state=state)
-            )
-        )
+        shown = (key, "event_date", "settlement_count", "settlement_id", "settlement_delay_days")
+        states.merge(matched.selectExpr(*shown, f"{state} AS settlement_state"))
 
     return settlement_states_table(run_into_store(stream, output_dir, apply, every)).read()
 
@@ -93,7 +96,9 @@ def match_receipts(
 ) -> DataFrame:
     """Keep each paid payout's cash state current as payouts and bank statement lines arrive."""
     is_due = f"settlement_status = 'PAID' AND settlement_date <= {literal(policy.as_of)}"
-    stream = _interleave(payouts=stage("settlements", settlements).where(is_due), receipts=statement.where(payouts.IS_RECEIPT))
+    stream = _interleave(
+        payouts=stage("settlements", settlements).where(is_due), receipts=statement.where(payouts.IS_RECEIPT)
+    )
     state = first_label(
         PENDING=f"receipt_count = 0 AND {_awaited('settlement_date', policy.bank_days, policy)}",
         MISSING="receipt_count = 0",

@@ -50,17 +50,13 @@ def track_daily_volume(events: DataFrame, fx_rates: DataFrame, output_dir: str,
 
 def watch_journal_balance(lines: DataFrame, output_dir: str, policy: Policy, every: str | None = None) -> DataFrame:
     """Keep the list of entries that a stream of journal lines leaves unbalanced."""
-    entries = (
-        lines.groupBy("journal_entry_id")
-        .agg(*named(line_count="count(*)", debit=whole_total("debit_eur_minor"), credit=whole_total("credit_eur_minor")))
-        .select(
-            "journal_entry_id",
-            "line_count",
-            *named(
-                total_debit_eur_amount=from_minor("debit"),
-                total_credit_eur_amount=from_minor("credit"),
-                journal_balance_difference_eur=from_minor("debit - credit"),
-            ),
+    debit, credit = whole_total("debit_eur_minor"), whole_total("credit_eur_minor")
+    entries = lines.groupBy("journal_entry_id").agg(
+        *named(
+            line_count="count(*)",
+            total_debit_eur_amount=from_minor(debit),
+            total_credit_eur_amount=from_minor(credit),
+            journal_balance_difference_eur=from_minor(f"{debit} - {credit}"),
         )
     )
     balances = f"abs(journal_balance_difference_eur) <= {literal(policy.amount_tolerance)}"
