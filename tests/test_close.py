@@ -50,6 +50,8 @@ def test_a_close_resumes_publishes_when_clean_and_withholds_when_not(spark, tmp_
     (totals,) = dicts(builds.reconciliation_run(spark, clean_dir, stop_on_failure=True, output_dir=output))
     assert [TableStore(spark, output / stage).version for stage in ("staging", "matching", "marts")] == [1, 1, 1]
     assert [str(value) for value in totals.values()] == "1 1 220 2 3 0 2 20.15 20.15 0 True".split()
+    (empty_queue,) = Path(TableStore(spark, output / "report").folders("exception_queue")[0]).glob("*.csv")
+    assert empty_queue.read_text().startswith("exception_id,exception_code,")
 
     # A second receipt for a payout raises no exception, but the gate must notice it.
     runs["3"] = run_files(statement_transactions=[late_receipt | {"bank_transaction_id": "again"}])

@@ -9,7 +9,7 @@ The patterns use possessive quantifiers, which never backtrack and need no stack
 from collections.abc import Iterable
 
 from tieout.functions.money import RATE
-from tieout.functions.sql import literal
+from tieout.functions.sql import any_of, literal
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^,"][^,]*+|)'
@@ -35,7 +35,7 @@ _EVERYDAY_DATE = (
     r"[12][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 )
 _EVERYDAY_SPELLINGS = {
-    "STRING": r'[^,"]++',
+    "STRING": rf'[^,"]++|{_QUOTED}',
     "BIGINT": r"-?[0-9]{1,18}+",
     "BOOLEAN": _SPELLINGS["BOOLEAN"],
     "DATE": _EVERYDAY_DATE,
@@ -96,16 +96,15 @@ def is_readable(text: str, kind: str) -> str:
 
 
 def is_plainly_readable(record: str, kinds: Iterable[str]) -> str:
-    """A cheap screen: true only for a record with a first field whose fields are all readable as ``kinds``."""
-    first, *others = (_EVERYDAY_SPELLINGS[kind] for kind in kinds)
-    return matches(record, ",".join([first, *(f"(?:{spelling})?+" for spelling in others)]))
+    """A cheap screen: true only if the first field is filled and every field is empty or readable as its kind."""
+    return matches(record, '(?=[^,"])' + ",".join(f"(?:{_EVERYDAY_SPELLINGS[kind]})?+" for kind in kinds))
 
 
 def render(value: str, kind: str) -> str:
     """A value as its one canonical field. Instants need the session's time zone to be UTC."""
     if kind == "STRING":
-        needs_quotes = literal(r'[,"\r\n]')
-        text = f"""IF({value} RLIKE {needs_quotes}, concat('"', replace({value}, '"', '""'), '"'), {value})"""
+        needs_quotes = any_of(f"contains({value}, {literal(special)})" for special in ',"\r\n')
+        text = f"""IF({needs_quotes}, concat('"', replace({value}, '"', '""'), '"'), {value})"""
     elif kind == "TIMESTAMP":
         pattern = literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         text = f"replace(date_format({value}, {pattern}), '.000000', '')"

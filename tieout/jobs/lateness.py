@@ -10,6 +10,7 @@ from tieout.functions.sql import literal
 from tieout.operators.insights import lateness
 from tieout.plans.books import Books
 from tieout.policy import Period
+from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
 
@@ -20,7 +21,8 @@ def stored_model(store: TableStore) -> PipelineModel:
 
 def score_period(books: Books, store: TableStore, period: Period) -> DataFrame:
     """Publish a model of the events before ``period``, and score those in it with the published model."""
-    events = lateness.describe_events(books.event_settlement_mapping, books.sources["payment_attempts"], books.policy)
+    mapping = books.event_settlement_mapping.where(f"event_date <= {literal(period.end)}")
+    events = materialize(lateness.describe_events(mapping, books.sources["payment_attempts"], books.policy))
     folder = f"model/{uuid4().hex}"
     lateness.train(events.where(f"event_date < {literal(period.start)}")).save(str(store.root / folder))
     store.commit(model=folder, trained_before=str(period.start))

@@ -4,15 +4,15 @@ A rule is data: a condition on one matched row, and the measures to report when
 rules about the same subject are evaluated in one pass, and no rule suppresses another.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tieout.functions.aggregates import only_if
 from tieout.functions.money import MONEY, convert, largest_gap
-from tieout.functions.sql import any_of, case_of, literal, named
+from tieout.functions.sql import any_of, case_of, literal, named, rows_of
 from tieout.operators.flags import event_flags, settlement_flags
 from tieout.operators.matching.ledger import EVENT_GAPS, SETTLEMENT_GAPS
 from tieout.operators.matching.payments import IS_CAPTURE
@@ -345,28 +345,31 @@ def evaluate(
     )
 
 
-def status_under(policy: Policy) -> str:
-    """The status that an exception has under ``policy``, or null if that policy would not raise it.
+def restate(exceptions: DataFrame, scenarios: Iterable[tuple[Policy, Mapping[str, str]]]) -> DataFrame:
+    """Repeat each exception for every policy, with the ``status`` that it has there; null if it is not raised.
 
-    The exception must come from a policy with limits as tight or tighter and an as-of date as late or
-    later, and must carry ``psp_fx_rate_variance_ratio``. One evaluation then answers for many policies.
+    The exceptions must come from a policy with limits as tight or tighter and an as-of date as late or later,
+    and must carry ``psp_fx_rate_variance_ratio``. One evaluation of the rules then answers for many policies.
+    Each policy comes with further columns, as SQL by name, that label its rows.
     """
-    beyond_tolerance = f"exception_amount_eur > {literal(policy.amount_tolerance)}"
+    limits = [
+        {**labels, **{name: literal(value) for name, value in asdict(policy).items()}} for policy, labels in scenarios
+    ]
+    beyond_tolerance = "exception_amount_eur > amount_tolerance"
     stands_if = {
         "SETTLEMENT_TOTAL_MISMATCH": beyond_tolerance,
         "BANK_AMOUNT_MISMATCH": beyond_tolerance,
         "LEDGER_AMOUNT_MISMATCH": beyond_tolerance,
         "UNBALANCED_JOURNAL": beyond_tolerance,
-        "FX_RATE_OUTLIER": event_flags(policy)["is_fx_rate_outlier"],
-        "LATE_SETTLEMENT": (
-            f"age_days > {policy.settlement_days} AND business_date + age_days <= {literal(policy.as_of)}"
-        ),
+        "FX_RATE_OUTLIER": "abs(psp_fx_rate_variance_ratio) > fx_ratio",
+        "LATE_SETTLEMENT": "age_days > settlement_days AND business_date + age_days <= as_of",
     }
     aged = {
-        "MISSING_SETTLEMENT": _aging("business_date", policy.settlement_days, policy)["status"],
-        "MISSING_BANK_RECEIPT": _aging("business_date", policy.bank_days, policy)["status"],
+        code: f"IF(business_date + {allowance} >= as_of, 'PENDING', 'OPEN_BREAK')"
+        for code, allowance in (("MISSING_SETTLEMENT", "settlement_days"), ("MISSING_BANK_RECEIPT", "bank_days"))
     }
-    return only_if(
+    status = only_if(
         f"coalesce({case_of('exception_code', aged)}, exception_status)",
-        f"business_date <= {literal(policy.as_of)} AND coalesce({case_of('exception_code', stands_if)}, true)",
+        f"business_date <= as_of AND coalesce({case_of('exception_code', stands_if)}, true)",
     )
+    return exceptions.selectExpr("*", rows_of(*limits)).selectExpr("*", f"{status} AS status")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from tieout.functions.aggregates import only_if, total, whole_total
 from tieout.functions.dates import month_start
-from tieout.functions.sql import first_label, literal, named, rows_of
-from tieout.operators.controls import status_under
+from tieout.functions.sql import first_label, literal, named
+from tieout.operators.controls import restate
 from tieout.operators.graph import connected_components
 from tieout.operators.joins import lookup_join, summary_join, with_blank_row
 from tieout.operators.kpis import with_owning_capture
@@ -71,8 +71,8 @@ def top_exposures(exceptions: DataFrame, per_code: int) -> DataFrame:
 
 def roll_forward(closing: DataFrame, opening: Policy) -> DataFrame:
     """Count the exceptions of a closing date by the status that they had under the earlier ``opening``."""
-    paired = closing.selectExpr(
-        "*", f"coalesce({status_under(opening)}, 'ABSENT') AS opening_status", "exception_status AS closing_status"
+    paired = restate(closing, [(opening, {})]).selectExpr(
+        "*", "coalesce(status, 'ABSENT') AS opening_status", "exception_status AS closing_status"
     )
     return summarize(paired, "exception_code", "opening_status", "closing_status")
 
@@ -85,17 +85,15 @@ def strictest(policy: Policy, settings: Settings) -> Policy:
 def sensitivity(exceptions: DataFrame, policy: Policy, settings: Settings) -> DataFrame:
     """The size of the queue with one policy value changed at a time, from the :func:`strictest` queue."""
     scenarios = (
-        {
-            "parameter_name": literal(name),
-            "setting": f"CAST({literal(value)} AS DECIMAL(18,6))",
-            "status": status_under(replace(policy, **{name: value})),
-        }
+        (
+            replace(policy, **{name: value}),
+            {"parameter_name": literal(name), "setting": f"CAST({literal(value)} AS DECIMAL(18,6))"},
+        )
         for name, values in settings.items()
         for value in values
     )
     return (
-        with_blank_row(exceptions)
-        .selectExpr("exception_amount_eur", rows_of(*scenarios))
+        restate(with_blank_row(exceptions), scenarios)
         .groupBy("parameter_name", "setting")
         .agg(
             *named(

@@ -64,12 +64,14 @@ def stage(name: str, source: DataFrame) -> DataFrame:
 def stage_fx_rates(fx_rates: DataFrame) -> DataFrame:
     """Published rates in both orientations, plus a derived EUR = 1 row for every published day.
 
-    The EUR row carries the greatest lineage values of its day.
+    The EUR row carries the greatest lineage values of its day. A currency has one row per calendar day at most,
+    so the rates are partitioned by currency alone, as the lookup of the latest rate needs them.
     """
     return (
         fx_rates.selectExpr(
             "rate_date", "explode(array(currency, 'EUR')) AS currency", "units_per_eur", "_loaded_at", "_batch_id"
         )
+        .repartition("currency")
         .groupBy("rate_date", "currency")
         .agg(
             *named(

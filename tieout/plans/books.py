@@ -35,6 +35,9 @@ def _model(build: Callable[["Books"], DataFrame]) -> cached_property:
 class Books:
     """Every model of the reconciliation, as a property. Only the tables that a model needs are opened.
 
+    Properties only plan, with two exceptions that run a job when they are first asked for: ``journal_entries``,
+    and ``queue``, which the capture status and the daily figures are built on.
+
     The wide models add their columns to one stream of rows rather than joining finished models to each
     other, with all joins on the row's own id first. Events are therefore shuffled three times at most: by
     id, by payout and by invoice.

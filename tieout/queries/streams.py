@@ -1,6 +1,7 @@
 """Run a streaming job over the files that are in ``source_dir`` now, and return its table.
 
-Called again with the same ``output_dir``, a job reads only the files that have landed since.
+Called again with the same ``output_dir``, a job reads only the files that have landed since. Given an interval
+such as ``every="5 minutes"``, it keeps looking for new files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,54 +14,69 @@ from tieout.streaming import matching, totals
 from tieout.streaming.ingest import ingest
 
 
-def _ingest(spark: SparkSession, source_dir: str, name: str, output_dir: str | None) -> DataFrame:
+def _ingest(spark: SparkSession, source_dir: str, name: str, output_dir: str | None, every: str | None) -> DataFrame:
     sources = SourceFolder(spark, source_dir)
     output = output_folder(spark, output_dir, name)
-    return ingest(sources.stream("delivery_records"), TABLES[name], sources[name], output).drop("_loaded_at")
+    return ingest(sources.stream("delivery_records"), TABLES[name], sources[name], output, every).drop("_loaded_at")
 
 
-def stream_event_ingest(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_event_ingest(
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """The events that landing files add to the stored ones. The first record of an id stands."""
-    return _ingest(spark, source_dir, "financial_events", output_dir)
+    return _ingest(spark, source_dir, "financial_events", output_dir, every)
 
 
 def stream_invoice_upsert(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The invoice table, kept current from landing snapshots. The newest run stands, whenever it lands."""
-    return _ingest(spark, source_dir, "invoices", output_dir)
+    return _ingest(spark, source_dir, "invoices", output_dir, every)
 
 
 def stream_daily_eur_volume(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Running daily totals of events in their currency and in EUR, with the part that came late."""
     sources = SourceFolder(spark, source_dir)
     output = output_folder(spark, output_dir, "volume")
-    return totals.track_daily_volume(sources.stream("financial_events"), sources["fx_rates"], output)
+    return totals.track_daily_volume(sources.stream("financial_events"), sources["fx_rates"], output, every)
 
 
 def stream_journal_balance(
-    spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """The ledger entries that do not balance, going by the lines that have arrived."""
     lines = SourceFolder(spark, source_dir).stream("journal_lines")
-    return totals.watch_journal_balance(lines, output_folder(spark, output_dir, "balance"), policy)
+    return totals.watch_journal_balance(lines, output_folder(spark, output_dir, "balance"), policy, every)
 
 
 def stream_settlement_matching(
-    spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Whether each event is pending, missing, settled, late, undated or ambiguous at the provider."""
-    sources = SourceFolder(spark, source_dir)
-    streams = map(sources.stream, ("financial_events", "settlement_items", "settlements"))
-    return matching.match_settlements(*streams, output_folder(spark, output_dir, "settling"), policy)
+    streams = map(SourceFolder(spark, source_dir).stream, ("financial_events", "settlement_items", "settlements"))
+    return matching.match_settlements(*streams, output_folder(spark, output_dir, "settling"), policy, every)
 
 
 def stream_bank_matching(
-    spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Whether each paid payout's cash is pending, missing, received, mismatched, unchecked or ambiguous."""
-    sources = SourceFolder(spark, source_dir)
-    streams = map(sources.stream, ("settlements", "statement_transactions"))
-    return matching.match_receipts(*streams, output_folder(spark, output_dir, "cash"), policy)
+    streams = map(SourceFolder(spark, source_dir).stream, ("settlements", "statement_transactions"))
+    return matching.match_receipts(*streams, output_folder(spark, output_dir, "cash"), policy, every)

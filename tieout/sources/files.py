@@ -1,5 +1,7 @@
 """Small control files (manifests, version records, leases) on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -66,9 +68,19 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.location)
 
-    def new_temporary_folder(self, prefix: str) -> "SharedPath":
+    def folder_until_exit(self, prefix: str) -> "SharedPath":
         """Make a uniquely named folder inside this one, which goes away when the application ends."""
         folder = self / f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator["SharedPath"]:
+        """Make a uniquely named folder inside this one, which goes away when the block ends."""
+        folder = self / f"{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)

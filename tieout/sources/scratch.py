@@ -2,6 +2,9 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from tieout.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
 
+_short_lived_area: ContextVar[SharedPath | None] = ContextVar("short_lived_area", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -27,7 +32,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _scratch_area(spark: SparkSession, folder: str) -> SharedPath:
-    return SharedPath(spark, folder).new_temporary_folder("tieout-scratch")
+    return SharedPath(spark, folder).folder_until_exit("tieout-scratch")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard what this thread materializes inside the block when the block ends."""
+    with SharedPath(spark, shared_folder(spark)).temporary_folder("tieout-scratch") as area:
+        token = _short_lived_area.set(area)
+        try:
+            yield
+        finally:
+            _short_lived_area.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,7 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     application ends.
     """
     spark = rows.sparkSession
-    path = str(_scratch_area(spark, shared_folder(spark)) / uuid4().hex)
+    area = _short_lived_area.get() or _scratch_area(spark, shared_folder(spark))
+    path = str(area / uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -48,11 +48,9 @@ class SourceFolder(Mapping[str, DataFrame]):
         """A table with the schema of its files instead of the declared one."""
         return self.spark.read.parquet(str(self._path(name)))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that are in it or land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
+        """A table as a stream of the files that are in it or land in it. A backlog is read in several batches."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
         path = self._path(name)
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern that only it fits.
         return reader.parquet(str(self.folder / f"{{{path.name}}}" if path.is_file() else path))

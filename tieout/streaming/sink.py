@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tieout.sources.scratch import short_lived_scratch
 from tieout.sources.store import TableStore
 
 ApplyBatch = Callable[[DataFrame, TableStore], None]
@@ -19,11 +20,12 @@ def run_into_store(stream: DataFrame, output_dir: str, apply: ApplyBatch, every:
         every: An interval such as ``"5 minutes"`` at which to keep looking for new files. By default the
             stream ends once it has read what is there, and the next call goes on from that point.
     """
+    store = TableStore(stream.sparkSession, output_dir)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        store = TableStore(stream.sparkSession, output_dir)
         if batch_no > store.notes.get("last_batch_no", -1):
-            apply(batch, store)
+            with short_lived_scratch(store.spark):
+                apply(batch, store)
             store.commit(last_batch_no=batch_no)
         else:
             # A stateful stream saves its state only when the batch is consumed.
@@ -41,7 +43,6 @@ def run_into_store(stream: DataFrame, output_dir: str, apply: ApplyBatch, every:
         query.awaitTermination()
     finally:
         query.stop()
-    store = TableStore(stream.sparkSession, output_dir)
     if "last_batch_no" not in store.notes:
         # No file has landed yet. An empty batch still gives readers tables with the right columns.
         apply(stream.sparkSession.createDataFrame([], stream.schema), store)
