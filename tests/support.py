@@ -103,6 +103,14 @@ def run_files(**rows):
     return files | {"_manifest.json": [json.dumps({"row_counts": counts}, indent=2)]}
 
 
+def write_run(folder, files, ending="\n"):
+    """Write :func:`run_files` to disk."""
+    for path, records in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(ending.join([*records, ""]).encode())
+    return str(folder)
+
+
 def delivery_records(**runs):
     """The delivery records of :func:`run_files` by run id."""
     return [

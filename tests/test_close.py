@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.scenarios import Business
-from tests.support import bag, delivery_records, dicts, expected_rows, run_files
+from tests.support import bag, delivery_records, dicts, expected_rows, run_files, write_run
 from tieout import Books, Policy
 from tieout.errors import DataTestError, SchemaError
 from tieout.jobs import close, layers
-from tieout.jobs.exports import compare_report
+from tieout.jobs.exports import export_stored_marts
 from tieout.operators.quality import findings, invariants
+from tieout.operators.reports import compare_report
 from tieout.queries import builds, reporting
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
@@ -54,12 +55,13 @@ def test_a_close_resumes_publishes_when_clean_and_withholds_when_not(spark, tmp_
     assert empty_queue.read_text().startswith("exception_id,exception_code,")
 
     # A second receipt for a payout raises no exception, but the gate must notice it.
-    runs["3"] = run_files(statement_transactions=[late_receipt | {"bank_transaction_id": "again"}])
-    business.tables["delivery_records"] = delivery_records(**runs)
-    (later,) = dicts(builds.reconciliation_run(spark, business.write(tmp_path / "ambiguous"), output_dir=output))
+    resent = write_run(tmp_path / "3", run_files(statement_transactions=[late_receipt | {"bank_transaction_id": "b"}]))
+    (tmp_path / "no extracts").mkdir()
+    (later,) = dicts(close.close_from_files(spark, [resent], tmp_path / "no extracts", output))
     assert later == totals | {"accepted_run_count": 2, "failed_check_count": 2, "is_published": False}
     assert TableStore(spark, output / "report").version == 1
     assert set(bag(TableStore(spark, output / "gate")["findings"].select("record_key"))) == {("settlements-0002",)}
+    assert export_stored_marts(spark, output / "marts", tmp_path / "ungated").first().is_faithful
 
 
 def test_staging_stops_on_structural_faults(spark, tmp_path):
@@ -121,9 +123,8 @@ BREAKAGES = {
     ("reconciliation_exceptions", "age_wrong"): ("age_days", "age_days + 1"),
     ("reconciliation_exceptions", "not_dated_by_as_of"): ("business_date", "as_of_date + 1"),
     ("reconciliation_exceptions", "code_unknown"): ("exception_code", "'OTHER'"),
-    ("reconciliation_exceptions", "entity_missing"): ("entity_id", "NULL"),
+    ("reconciliation_exceptions", "entity_type_unknown"): ("entity_type", "NULL"),
     ("reconciliation_exceptions", "exposure_negative"): ("exception_amount_eur", "-1"),
-    ("finance_daily", "currency_missing"): ("currency", "NULL"),
     ("finance_daily", "status_counts_wrong"): ("pending_capture_count", "1"),
     ("finance_daily", "status_amounts_wrong"): ("pending_capture_amount_eur", "1"),
     ("finance_daily", "rate_out_of_bounds"): ("amount_reconciliation_rate", "1.000001"),
@@ -139,6 +140,10 @@ def test_an_invariant_holds_until_the_model_is_broken(sound_models, model, check
     assert not rows.withColumn(column, F.expr(wrong)).where(condition).isEmpty()
 
 
+def test_a_daily_row_may_lack_a_product_but_not_a_currency():
+    assert list(invariants.missing_values("finance_daily")) == ["null_in:business_date", "null_in:currency"]
+
+
 def test_a_stale_or_missing_rate_is_noticed(sound_models):
     events, rates = sound_models["events_with_fx"], sound_models["fx_rates"]
     assert invariants.skipped_rates(events, rates).isEmpty()

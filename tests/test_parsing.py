@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import RECEIVED_AT, by_key, csv_record, delivery_records, dicts, frame, run_files
+from tests.support import RECEIVED_AT, bag, by_key, csv_record, delivery_records, dicts, frame, run_files
 from tieout.functions import csv_text
 from tieout.functions.sql import literal
 from tieout.sources.deliveries import find_rejects, verify_deliveries

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from tieout import queries
 from tieout.errors import TieoutError
+from tieout.jobs.close import close_from_files
+from tieout.jobs.exports import export_stored_marts
 from tieout.jobs.loading import load_run_folders
 from tieout.jobs.rates import extract_rate_files, load_rate_file
 from tieout.session import start_session
@@ -32,8 +34,8 @@ _PARSERS = {
 
 
 def commands() -> dict[str, Command]:
-    """The three jobs that read files from disk, and every query."""
-    found = [load_run_folders, extract_rate_files, load_rate_file]
+    """The jobs that start from files or from stored marts, and every query."""
+    found = [load_run_folders, extract_rate_files, load_rate_file, export_stored_marts, close_from_files]
     for info in pkgutil.iter_modules(queries.__path__):
         if not info.ispkg:
             module = import_module(f"{queries.__name__}.{info.name}")

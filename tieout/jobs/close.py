@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,13 @@ from tieout.jobs.loading import load_runs
 from tieout.jobs.rates import load_rates
 from tieout.operators.joins import union_all
 from tieout.plans.books import Books
-from tieout.policy import Policy
+from tieout.policy import DEFAULT_POLICY, Policy
+from tieout.session import configure
 from tieout.sources.catalog import TABLES
 from tieout.sources.files import SharedPath
+from tieout.sources.rate_files import read_rate_files
+from tieout.sources.run_folders import read_runs
+from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 from tieout.sources.tables import Sources
 
@@ -69,6 +73,24 @@ def run_close(
     return _totals(books, load_log, rates, scorecard)
 
 
+def close_from_files(
+    spark: SparkSession,
+    run_folders: Sequence[str],
+    extracts_dir: str,
+    output_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    stop_on_failure: bool = False,
+) -> DataFrame:
+    """Run the whole close on run folders of CSV files and a folder of rate extracts."""
+    configure(spark)
+    inputs = {
+        "delivery_records": materialize(read_runs(spark, run_folders)),
+        "fx_files": read_rate_files(spark, extracts_dir, "EXTRACT"),
+    }
+    return run_close(spark, inputs, output_dir, policy, stop_on_failure)
+
+
 def _with_retries(name: str, work: Callable[[], Result]) -> Result:
     for attempt in range(1, RETRIES + 1):
         try:

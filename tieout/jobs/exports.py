@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import DataTestError
-from tieout.functions.sql import all_of, named
 from tieout.operators.joins import union_all
-from tieout.operators.kpis import kpi_totals
-from tieout.operators.reports import DAILY_SUMMARY, EXCEPTION_QUEUE
+from tieout.operators.reports import DAILY_SUMMARY, EXCEPTION_QUEUE, compare_report
 from tieout.parallel import map_concurrently
 from tieout.policy import Period
+from tieout.session import configure
 from tieout.sources.catalog import DELIVERED, TABLES
 from tieout.sources.deliveries import MANIFEST_FILE
 from tieout.sources.files import SharedPath
@@ -19,9 +18,6 @@ from tieout.sources.run_folders import canonical_records, write_records
 from tieout.sources.store import TableStore
 from tieout.sources.tables import Sources
 
-_EXACT_FIGURES = ("daily_row_count", "exception_row_count", "codes", "exception_count", "unvalued_capture_count")
-_EUR_FIGURES = ("valued_capture_amount_eur", "reconciled_capture_amount_eur")
-
 
 def export_report(daily: DataFrame, exceptions: DataFrame, store: TableStore) -> DataFrame:
     """Publish the marts as the CSV tables ``daily_summary`` and ``exception_queue``, and return their totals.
@@ -42,35 +38,10 @@ def export_report(daily: DataFrame, exceptions: DataFrame, store: TableStore) ->
     return totals
 
 
-def compare_report(summary: DataFrame, queue: DataFrame, daily: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """One row with a report's totals, and ``is_faithful`` if the marts have the same."""
-
-    def figures(days: DataFrame, rows: DataFrame, side: str) -> DataFrame:
-        counted = rows.agg(*named(exception_row_count="count(*)", codes="sort_array(collect_set(exception_code))"))
-        both = kpi_totals(days).unionByName(counted, allowMissingColumns=True)
-        return both.selectExpr(f"struct({', '.join(f'max({name}) AS {name}' for name in both.columns)}) AS {side}")
-
-    is_faithful = all_of(
-        [
-            *(f"report.{name} = marts.{name}" for name in _EXACT_FIGURES),
-            *(f"abs(report.{name} - marts.{name}) <= 0.01" for name in _EUR_FIGURES),
-        ]
-    )
-    return (
-        figures(summary, queue, "report")
-        .unionByName(figures(daily, exceptions, "marts"), allowMissingColumns=True)
-        .selectExpr("max(report) AS report", "max(marts) AS marts")
-        .selectExpr(
-            "report.daily_row_count",
-            "report.exception_row_count",
-            "CAST(size(report.codes) AS BIGINT) AS exception_code_count",
-            "report.exception_count",
-            "report.unvalued_capture_count",
-            *(f"report.{name}" for name in _EUR_FIGURES),
-            "report.below_full_rate_count",
-            f"{is_faithful} AS is_faithful",
-        )
-    )
+def export_stored_marts(spark: SparkSession, marts_dir: str, output_dir: str) -> DataFrame:
+    """Publish the report from marts that were built earlier, and return its totals as read back."""
+    marts = TableStore(configure(spark), marts_dir)
+    return export_report(marts["finance_daily"], marts["reconciliation_exceptions"], TableStore(spark, output_dir))
 
 
 def export_run(spark: SparkSession, sources: Sources, run_folder: str, period: Period, as_of: date) -> DataFrame:

@@ -38,6 +38,7 @@ _CONTROL_COLUMNS = {
 
 # The fact tables, each with the date by whose month it is laid out.
 _FACTS = {"payment_reconciliation": "capture_date", "settlement_reconciliation": "settlement_date"}
+_SUMMARIES = ("reconciliation_exceptions", "finance_daily")
 
 
 def publish(
@@ -83,7 +84,10 @@ def staging(books: Books, store: TableStore) -> None:
     failures = [
         totals.row_count_gaps(staged, expected),
         tables.all_findings(sources),
-        _violations(store, invariants.STAGING),
+        *(
+            findings.violations(staged[name], name, TABLES[name].key_columns, **checks)
+            for name, checks in invariants.STAGING.items()
+        ),
     ]
     _report(store, failures, union_all(totals.amount_totals(staged[name], name) for name in AMOUNT_NAMES))
 
@@ -97,7 +101,7 @@ def matching(books: Books, store: TableStore) -> None:
     failures = [
         findings.key_findings(census),
         invariants.skipped_rates(books.events_with_fx, books.staged("fx_rates")),
-        _violations(store, invariants.MATCHING),
+        _violations(store, _CONTROL_COLUMNS, invariants.MATCHING),
     ]
     _report(store, failures, totals.model_totals(store, _CONTROL_COLUMNS, census))
 
@@ -109,11 +113,8 @@ def marts(books: Books, store: TableStore) -> None:
     _store_models(books, store, ["finance_daily"])
     failures = [
         findings.key_findings(_key_census(books, _FACTS)),
-        *(
-            findings.repeated_keys(store[name], name, SHAPES[name].key)
-            for name in ("reconciliation_exceptions", "finance_daily")
-        ),
-        _violations(store, invariants.marts(books.policy)),
+        *(findings.repeated_keys(store[name], name, SHAPES[name].key) for name in _SUMMARIES),
+        _violations(store, [*_FACTS, *_SUMMARIES], invariants.marts(books.policy)),
     ]
     _report(store, failures, totals.conservation(books.sources, store, books.policy))
     leaks = findings.violations(store["summary"], "marts", ["measure_name"], not_conserved="NOT is_conserved")
@@ -147,11 +148,12 @@ def _report(store: TableStore, failures: Iterable[DataFrame], summary: DataFrame
     store.replace_all({"findings": union_all(failures), "summary": summary})
 
 
-def _violations(store: TableStore, checks: invariants.Invariants) -> DataFrame:
-    def key(name: str) -> tuple[str, ...]:
-        return SHAPES[name].key if name in SHAPES else TABLES[name].key_columns
+def _violations(store: TableStore, models: Iterable[str], checks: invariants.Invariants) -> DataFrame:
+    def of_model(name: str) -> DataFrame:
+        conditions = invariants.missing_values(name) | checks.get(name, {})
+        return findings.violations(store[name], name, SHAPES[name].key, **conditions)
 
-    return union_all(findings.violations(store[name], name, key(name), **checks[name]) for name in checks)
+    return union_all(map(of_model, models))
 
 
 def _key_census(books: Books, models: Iterable[str]) -> DataFrame:

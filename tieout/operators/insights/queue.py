@@ -1,4 +1,4 @@
-"""Size up, rank, compare and group the exception queue."""
+"""Size up, rank and compare exception queues."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -10,11 +10,8 @@ from tieout.functions.aggregates import only_if, total, whole_total
 from tieout.functions.dates import month_start
 from tieout.functions.sql import first_label, literal, named
 from tieout.operators.controls import restate
-from tieout.operators.graph import connected_components
-from tieout.operators.joins import lookup_join, summary_join, with_blank_row
-from tieout.operators.kpis import with_owning_capture
+from tieout.operators.joins import with_blank_row
 from tieout.policy import Policy
-from tieout.sources.scratch import materialize
 
 IS_OPEN = "exception_status = 'OPEN_BREAK'"
 
@@ -137,61 +134,6 @@ def material_changes(pairs: DataFrame) -> DataFrame:
     ).where("change_kind IS NOT NULL")
 
 
-def _node(entity_type: str, key: str) -> str:
-    """A graph node. Payouts sort first, so that most cases are stars around their payout from the start."""
-    rank = ("SETTLEMENT", "INVOICE", "FINANCIAL_EVENT").index(entity_type)
-    return f"concat('{rank}', {key})"
-
-
-def group_into_cases(exceptions: DataFrame, captures: DataFrame, events: DataFrame) -> DataFrame:
-    """Give each open exception the case that it forms with all those that share a capture with it.
-
-    ``captures`` need their ``invoice_id`` and ``settlement_id``. Whatever is wrong with a capture or its
-    reversals belongs to that one capture, and so to its broken payout or invoice if it has one. Only broken
-    payouts and invoices can tie captures together, so only they enter the search for components.
-    """
-    open_breaks = exceptions.where(IS_OPEN).select("exception_id", "entity_type", "entity_id", "exception_amount_eur")
-    about_events = with_owning_capture(open_breaks, events)
-
-    def about(entity_type: str) -> DataFrame:
-        rows = open_breaks.where(f"entity_type = {literal(entity_type)}")
-        return rows.selectExpr("*", f"{_node(entity_type, 'entity_id')} AS node")
-
-    def broken(entity_type: str, name: str) -> DataFrame:
-        return about(entity_type).selectExpr("entity_id", f"node AS {name}").distinct()
-
-    own = about_events.groupBy("capture_id").agg(*named(has_own_break="true"))
-    touched = materialize(
-        summary_join(captures, own, "capture_id")
-        .transform(lookup_join, broken("SETTLEMENT", "payout"), "settlement_id", "entity_id")
-        .transform(lookup_join, broken("INVOICE", "invoice"), "invoice_id", "entity_id")
-        .where("has_own_break OR (payout IS NOT NULL AND invoice IS NOT NULL)")
-        .select("capture_id", "payout", "invoice")
-    )
-    components = connected_components(
-        touched.where("payout IS NOT NULL AND invoice IS NOT NULL").selectExpr("invoice AS node", "payout AS neighbour")
-    )
-    anchors = touched.selectExpr(
-        "capture_id", f"coalesce(payout, invoice, {_node('FINANCIAL_EVENT', 'capture_id')}) AS anchor"
-    )
-    placed = lookup_join(about_events, anchors, "capture_id").selectExpr(
-        *open_breaks.columns, f"coalesce(anchor, {_node('FINANCIAL_EVENT', 'entity_id')}) AS node"
-    )
-    members = materialize(
-        lookup_join(placed.union(about("INVOICE")).union(about("SETTLEMENT")), components, "node").selectExpr(
-            "exception_id", "exception_amount_eur", "coalesce(component, node) AS component"
-        )
-    )
-    cases = members.groupBy("component").agg(
-        *named(
-            case_id="min(exception_id)",
-            case_exception_count="count(*)",
-            case_amount_eur=total("exception_amount_eur"),
-        )
-    )
-    return lookup_join(members, cases, "component").drop("component", "exception_amount_eur")
-
-
 def affected_customers(captures: DataFrame, policy: Policy) -> DataFrame:
     """Estimated paying customers, and those touched by an open break, per month and (null month) overall.
 

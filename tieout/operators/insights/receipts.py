@@ -3,23 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tieout.functions.aggregates import only_if, whole_total
-from tieout.functions.sql import case_of, named, rows_of
-from tieout.operators.joins import lookup_join, orphans, union_all
+from tieout.functions.sql import case_of, named
+from tieout.operators.joins import lookup_join, orphans
 from tieout.operators.matching.payouts import IS_RECEIPT
-from tieout.operators.ordering import with_row_number
-from tieout.sources.scratch import materialize
-
-# Amounts are searched in bands of this many cents, which bounds the arrays that a task holds.
-_BAND = 8192
-_MATCH_COLUMNS = (
-    "settlement_id",
-    "bank_transaction_id",
-    "match_kind",
-    "part_count",
-    "booking_date",
-    "amount_minor",
-    "net_payout_minor",
-)
 
 
 def _loosely(reference: str) -> str:
@@ -93,123 +79,3 @@ def suggest_receipts(payouts: DataFrame, credits: DataFrame, max_days: int) -> D
             case_of("best.kind", {0: "'REFERENCE'", 1: "'AMOUNT_DATE'"}) + " AS match_kind",
         )
     )
-
-
-def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int) -> DataFrame:
-    """Explain unmatched payouts by unclaimed credits that add up to their net; one row per credit used.
-
-    ``REFERENCE`` matches are all the credits that loosely quote the payout, however many and whenever
-    booked. The rest are ``AMOUNT_DATE`` matches: one or two credits booked within ``max_days`` of the payout.
-    Without a reference, three or more amounts add up to almost anything by chance, so they are no evidence.
-
-    No credit is used twice, and when this returns, no payout can be explained in one or two parts by what is
-    left. In each step every open payout proposes one explanation and the credits are handed out in a fixed
-    order, so at least one proposal succeeds; in practice nearly all do.
-    """
-    payouts = materialize(payouts.where("net_payout_minor > 0"))
-    credits = materialize(credits.where("amount_minor > 0"))
-    matches = [materialize(_match_by_reference(payouts, credits))]
-    while True:
-        used = union_all(matches)
-        payouts = payouts.join(used.select("settlement_id").distinct(), "settlement_id", "left_anti")
-        free = credits.join(used, "bank_transaction_id", "left_anti")
-        if payouts.isEmpty():
-            return used
-        requests = materialize(_propose(payouts, free, max_days))
-        matches.append(materialize(_hand_out(requests, free)))
-        payouts = requests.select("settlement_id", "settlement_date", "net_payout_minor").distinct()
-
-
-def _match_by_reference(payouts: DataFrame, credits: DataFrame) -> DataFrame:
-    groups = credits.groupBy("reference").agg(*named(part_count="count(*)", net_payout_minor="sum(amount_minor)"))
-    claimants = payouts.groupBy("reference", "net_payout_minor").agg(*named(settlement_id="min(settlement_id)"))
-    explained = groups.join(claimants, ["reference", "net_payout_minor"]).selectExpr("*", "'REFERENCE' AS match_kind")
-    return lookup_join(credits, explained, "reference", how="inner").selectExpr(*_MATCH_COLUMNS)
-
-
-def _propose(payouts: DataFrame, credits: DataFrame, max_days: int) -> DataFrame:
-    """One explanation per payout that has any, as one request per part for a booking date and amount."""
-    # What a payout of each date can draw on: every amount once, with the days of up to two credits each.
-    offers = (
-        credits.groupBy("booking_date", "amount_minor")
-        .agg(*named(days="array_repeat(booking_date, CAST(least(count(*), 2) AS INT))"))
-        .selectExpr("*", f"explode(sequence(booking_date - {max_days}, booking_date)) AS settlement_date")
-        .groupBy("settlement_date", "amount_minor")
-        .agg(*named(days="sort_array(flatten(collect_list(days)))"))
-    )
-    # One credit for the whole, or two equal halves.
-    shares = rows_of(
-        {"net_payout_minor": "amount_minor", "parts": "array(amount_minor)"},
-        {"net_payout_minor": "IF(size(days) > 1, 2 * amount_minor, NULL)", "parts": "array_repeat(amount_minor, 2)"},
-    )
-    even = payouts.join(offers.selectExpr("settlement_date", shares), ["settlement_date", "net_payout_minor"])
-    payout = ["settlement_id", "settlement_date", "net_payout_minor"]
-    chosen = (
-        even.select(*payout, "parts")
-        .union(_uneven_pairs(payouts, offers).select(*payout, "parts"))
-        .groupBy(*payout)
-        .agg(*named(parts="min_by(parts, struct(size(parts), xxhash64(settlement_id, parts)))"))
-        .selectExpr(*payout, "parts", "posexplode(parts) AS (place, amount_minor)")
-        .selectExpr("*", "struct(settlement_date, amount_minor) AS offer")
-    )
-    days = offers.selectExpr("struct(settlement_date, amount_minor) AS offer", "days")
-    return lookup_join(chosen, days, "offer").selectExpr(
-        *payout,
-        "CAST(size(parts) AS BIGINT) AS part_count",
-        "place",
-        "days[IF(amount_minor = parts[0], place, 0)] AS booking_date",
-        "amount_minor",
-    )
-
-
-def _uneven_pairs(payouts: DataFrame, offers: DataFrame) -> DataFrame:
-    """Two different amounts that add up to a payout's net: at most one pair per band of the smaller one.
-
-    The amounts of a band travel as one array, and the partners of a whole band lie in two other bands, so
-    the search is an array intersection and no payout is ever paired with each credit. Which pair a payout
-    takes depends on its id, so that payouts rarely ask for the same credit.
-    """
-    bands = offers.groupBy("settlement_date", *named(band=f"amount_minor DIV {_BAND}")).agg(
-        *named(amounts="sort_array(collect_list(amount_minor))")
-    )
-    banded = payouts.selectExpr("*", f"net_payout_minor DIV {_BAND} AS net_band")
-    tiles = (
-        banded.select("settlement_date", "net_band")
-        .distinct()
-        .join(bands, "settlement_date")
-        .where("2 * band <= net_band")
-        .selectExpr(
-            "settlement_date",
-            "net_band",
-            "amounts AS smaller",
-            "explode(array(net_band - band - 1, net_band - band)) AS band",
-        )
-        .join(bands.selectExpr("settlement_date", "band", "amounts AS larger"), ["settlement_date", "band"])
-    )
-    fitting = "array_intersect(smaller, transform(larger, part -> net_payout_minor - part))"
-    pick = "get(fits, CAST(try_mod(abs(xxhash64(settlement_id) DIV 2), size(fits)) AS INT))"
-    return (
-        banded.join(tiles, ["settlement_date", "net_band"])
-        .selectExpr("*", f"explode(array(filter({fitting}, part -> 2 * part < net_payout_minor))) AS fits")
-        .where("size(fits) > 0")
-        .selectExpr("*", f"array({pick}, net_payout_minor - {pick}) AS parts")
-    )
-
-
-def _hand_out(requests: DataFrame, credits: DataFrame) -> DataFrame:
-    """Give the n-th request for a day and amount the n-th such credit; keep the payouts that got all theirs."""
-    slot = ["booking_date", "amount_minor"]
-    wanted = credits.select(*slot, "bank_transaction_id").join(requests.select(*slot).distinct(), slot, "left_semi")
-    in_line = with_row_number(
-        requests.unionByName(wanted, allowMissingColumns=True).selectExpr("*", "settlement_id IS NULL AS is_credit"),
-        order=["part_count", "settlement_id", "place", "bank_transaction_id"],
-        within=[*slot, "is_credit"],
-    )
-    return (
-        in_line.where("NOT is_credit")
-        .drop("bank_transaction_id")
-        .join(in_line.where("is_credit").select(*slot, "row_no", "bank_transaction_id"), [*slot, "row_no"])
-        .selectExpr("*", "count(*) OVER (PARTITION BY settlement_id) AS granted", "'AMOUNT_DATE' AS match_kind")
-        .where("granted = part_count")
-        .selectExpr(*_MATCH_COLUMNS)
-    )

@@ -18,6 +18,7 @@ from tieout.operators.matching.payments import IS_CAPTURE, IS_REVERSAL
 from tieout.operators.matching.payouts import HEADER_GAPS
 from tieout.operators.quality.findings import violations
 from tieout.policy import Policy
+from tieout.shapes import SHAPES
 
 Invariants = dict[str, dict[str, str]]
 
@@ -51,6 +52,22 @@ MATCHING: Invariants = {
     },
 }
 
+# The columns besides its key that a model should always fill.
+_ALSO_REQUIRED = {
+    "events_with_fx": ("event_date", "currency"),
+    "event_settlement_mapping": ("settlement_item_count", "settlement_count"),
+    "payment_reconciliation": ("invoice_id",),
+    "settlement_reconciliation": ("settlement_date",),
+    "reconciliation_exceptions": ("entity_id", "business_date", "as_of_date"),
+}
+
+
+def missing_values(model: str) -> dict[str, str]:
+    """A check for each column of a matching model or mart that should never be null."""
+    required = (*SHAPES[model].key, *_ALSO_REQUIRED.get(model, ()))
+    # Exceptions about payouts have no product, and neither have the daily rows that count them.
+    return {f"null_in:{column}": f"{column} IS NULL" for column in required if column != "product_id"}
+
 
 def skipped_rates(valued_events: DataFrame, rates: DataFrame) -> DataFrame:
     """A finding for each event for which the rate after the one it used, or the first, was already out."""
@@ -95,7 +112,7 @@ def exception_policy(policy: Policy) -> dict[str, str]:
         "age_wrong": case_of("exception_code", {code: f"({age}) IS NOT TRUE" for code, age in sound_age.items()}),
         "not_dated_by_as_of": f"(business_date <= {literal(policy.as_of)}) IS NOT TRUE",
         "code_unknown": f"({one_of('exception_code', CODES)}) IS NOT TRUE",
-        "entity_missing": "entity_type IS NULL OR entity_id IS NULL",
+        "entity_type_unknown": "(entity_type IN ('INVOICE', 'CAPTURE', 'FINANCIAL_EVENT', 'SETTLEMENT')) IS NOT TRUE",
         "exposure_negative": "exception_amount_eur < 0",
     }
 
@@ -142,7 +159,6 @@ def marts(policy: Policy) -> Invariants:
         },
         "reconciliation_exceptions": exception_policy(policy),
         "finance_daily": {
-            "currency_missing": "currency IS NULL",
             "status_counts_wrong": f"{over_statuses('capture_count')} != capture_count",
             "status_amounts_wrong": f"{over_statuses('capture_amount_eur')} != valued_capture_amount_eur",
             "rate_out_of_bounds": "amount_reconciliation_rate NOT BETWEEN 0 AND 1",

@@ -147,7 +147,7 @@ class Books:
 
     # Facts
 
-    def _fully_matched(self, events: DataFrame, *invoice_columns: str, invoices: DataFrame) -> DataFrame:
+    def _fully_matched(self, events: DataFrame, invoices: DataFrame, *invoice_columns: str) -> DataFrame:
         return (
             self._with_items(events)
             .transform(ledger.with_event_postings, self.entry_totals)
@@ -162,9 +162,7 @@ class Books:
     @_model
     def payment_reconciliation(self) -> DataFrame:
         return (
-            self._fully_matched(
-                self._capture_events, "capture_count AS invoice_capture_count", invoices=self._counted_invoices
-            )
+            self._fully_matched(self._capture_events, self._counted_invoices, "capture_count AS invoice_capture_count")
             .transform(payments.with_product, self.sources["products"])
             .select("*", *named(capture_currency="currency", **event_flags(self.policy)))
             .transform(payments.captures_of)
@@ -177,6 +175,12 @@ class Books:
 
     # Exceptions
 
+    @cached_property
+    def _events_with_kin(self) -> DataFrame:
+        """Valued events with their reversals, and with whether they are refunds without a parent."""
+        reversed_events = payments.with_reversals(self.events_with_fx, self.events_with_fx)
+        return payments.with_refund_validity(reversed_events, self.sources["financial_events"])
+
     def _evidence(self, control: Control) -> DataFrame:
         """The least that must be matched to evaluate one control."""
         match control:
@@ -187,8 +191,7 @@ class Books:
             case controls.CAPTURE_AMOUNTS:
                 return payments.with_invoice(self.events_with_fx, self.staged("invoices"))
             case controls.REFUNDS:
-                reversed_events = payments.with_reversals(self.events_with_fx, self.events_with_fx)
-                return payments.with_refund_validity(reversed_events, self.sources["financial_events"])
+                return self._events_with_kin
             case controls.SETTLEMENT_TIMING:
                 return payouts.with_payout(self.itemized_events, self.staged("settlements"))
             case controls.FX_RATES:
@@ -216,7 +219,7 @@ class Books:
             rules = controls.rules_about(subject, self.policy)
             return controls.evaluate(matched, subject, rules, self.policy, [*carried, *LINEAGE])
 
-        events = self._fully_matched(self._evidence(controls.REFUNDS), invoices=self.staged("invoices"))
+        events = self._fully_matched(self._events_with_kin, self.staged("invoices"))
         invoices = payments.with_product(self.invoice_payment_summary, self.sources["products"])
         return (
             evaluate(events, controls.EVENT, "product_id", "psp_fx_rate_variance_ratio")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.jobs.layers import publish_model
 from tieout.jobs.refresh import refresh_queue
 from tieout.operators import controls
-from tieout.operators.insights import queue
+from tieout.operators.insights import cases, queue
 from tieout.plans.books import Books
 from tieout.policy import DEFAULT_POLICY, Policy
 from tieout.sources.store import TableStore
@@ -111,7 +111,7 @@ def top_open_exposures(
 def exception_cases(spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Open exceptions grouped into cases that concern the same money, so that one person takes each."""
     books = Books.open(spark, source_dir, policy)
-    return queue.group_into_cases(books.queue, books.linked_captures, books.sources["financial_events"])
+    return cases.group_into_cases(books.queue, books.linked_captures, books.sources["financial_events"])
 
 
 def exception_rollforward(

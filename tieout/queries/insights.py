@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.lateness import score_period
-from tieout.operators.insights import audit, cash, provider, receipts
+from tieout.operators.insights import audit, cash, provider, receipts, split_receipts
 from tieout.plans.books import Books
 from tieout.policy import CLOSING_MONTH, DEFAULT_POLICY, Period, Policy
 from tieout.sources.store import TableStore
@@ -53,7 +53,7 @@ def split_receipt_matching(spark: SparkSession, source_dir: str, *, max_days: in
 
     ``max_days`` is longer than the bank's usual allowance, because a second instalment follows the first.
     """
-    return receipts.match_split_receipts(*_loose_ends(spark, source_dir), max_days)
+    return split_receipts.match_split_receipts(*_loose_ends(spark, source_dir), max_days)
 
 
 def fx_spread_cost(spark: SparkSession, source_dir: str) -> DataFrame:
