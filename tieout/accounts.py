@@ -21,6 +21,8 @@ ACCOUNT_NAMES = {
 
 
 class Posting(NamedTuple):
+    """The accounts that an entry debits and credits."""
+
     debit: str
     credit: str
 

@@ -86,6 +86,7 @@ def _value(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tieout").setLevel(logging.INFO)

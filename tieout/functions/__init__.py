@@ -2,4 +2,7 @@
 
 Each function takes and returns SQL text, so expressions nest with f-strings and reach Spark through
 ``selectExpr``, ``where`` or :func:`tieout.functions.sql.named`. Everything is built in: no row enters Python.
+
+Text is used rather than chained ``Column`` calls because the models have hundreds of columns: each such call is a
+trip to the JVM, while a whole expression in text takes one.
 """

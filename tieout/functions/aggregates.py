@@ -4,6 +4,7 @@ from tieout.functions.money import money, or_zero
 
 
 def only_if(value: str, condition: str | None) -> str:
+    """``value`` where the condition holds and null elsewhere, which aggregates skip."""
     return f"IF({condition}, {value}, NULL)" if condition else value
 
 

@@ -11,7 +11,8 @@ from collections.abc import Iterable
 from tieout.functions.money import RATE
 from tieout.functions.sql import any_of, literal
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_UNCLOSED = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = _UNCLOSED + '"'
 _FIELD = rf'(?:{_QUOTED}|[^,"][^,]*+|)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _FIELD_IN_FILE = rf"(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
@@ -50,6 +51,11 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {literal(anchored)})"
 
 
+def ends_inside_quotes(text: str) -> str:
+    """Whether text that begins a record stops within a quoted field. Only a field's first character opens one."""
+    return matches(text, rf'(?:(?:{_QUOTED}[^,]*+|[^,"][^,]*+|),)*+{_UNCLOSED}')
+
+
 def split_records(file_text: str) -> str:
     """The non-empty records of a whole file, as an array. A quoted line break does not end a record."""
     record = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"

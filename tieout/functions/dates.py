@@ -10,6 +10,7 @@ def utc_date(instant: str) -> str:
 
 
 def month_start(day: str) -> str:
+    """The first day of a date's month."""
     return f"trunc({day}, 'MONTH')"
 
 
@@ -19,6 +20,7 @@ def month_number(day: str) -> str:
 
 
 def within(day: str, period: Period) -> str:
+    """Whether a date lies in the period."""
     return f"({day} >= {literal(period.start)} AND {day} <= {literal(period.end)})"
 
 

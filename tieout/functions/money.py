@@ -19,6 +19,7 @@ def money(value: str) -> str:
 
 
 def or_zero(amount: str) -> str:
+    """An amount with null read as zero."""
     return money(f"coalesce({amount}, 0)")
 
 
@@ -33,6 +34,7 @@ def scale_minor(minor_units: str, factor: str) -> str:
 
 
 def basis_points(points: int) -> str:
+    """Hundredths of a percent as an exact factor."""
     return literal(Decimal(points).scaleb(-4))
 
 
@@ -42,6 +44,7 @@ def signed(amount: str, event_type: str = "event_type") -> str:
 
 
 def convert(amount: str, rate: str) -> str:
+    """An amount times a rate, rounded once to cents."""
     return money(f"({amount}) * {rate}")
 
 
@@ -51,6 +54,7 @@ def ratio(numerator: str, denominator: str, places: int) -> str:
 
 
 def invert_rate(rate: str) -> str:
+    """A rate in the other direction, to eight places; null for zero."""
     return ratio("1BD", rate, 8)
 
 

@@ -43,10 +43,12 @@ def one_of(value: str, options: Iterable[str]) -> str:
 
 
 def any_of(conditions: Iterable[str]) -> str:
+    """The conditions joined by OR; false if there are none."""
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
 
 
 def all_of(conditions: Iterable[str]) -> str:
+    """The conditions joined by AND; true if there are none."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
 
 

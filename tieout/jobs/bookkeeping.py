@@ -23,6 +23,7 @@ from tieout.sources.tables import Sources
 
 
 def rated_events(books: Books) -> DataFrame:
+    """The books' events with the rate at which to price and post them."""
     return pricing.with_booking_rate(books.sources["financial_events"], books.staged("fx_rates"))
 
 

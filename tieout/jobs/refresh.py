@@ -17,6 +17,7 @@ from tieout.sources.store import TableStore
 
 
 def stored_queue(store: TableStore) -> KeyedTable:
+    """The queue that :func:`refresh_queue` keeps in a store."""
     return KeyedTable(store, "reconciliation_exceptions", ["exception_id"])
 
 

@@ -301,6 +301,7 @@ CODES = tuple(sorted({rule.code for control in CONTROLS for rule in control.rule
 
 
 def rules_about(subject: Subject, policy: Policy) -> list[Rule]:
+    """The rules of all controls that judge one subject."""
     return [rule for control in CONTROLS if control.subject == subject for rule in control.rules(policy)]
 
 

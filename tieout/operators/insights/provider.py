@@ -97,6 +97,7 @@ def capture_quantiles(mapping: DataFrame) -> DataFrame:
 
 
 def with_payment_method(events: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add the ``payment_method_type`` of each event's attempt; null without one."""
     return lookup_join(events, attempts.select("payment_attempt_id", "payment_method_type"), "payment_attempt_id")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tieout.functions.sql import named, rows_of
-from tieout.operators.joins import lookup_join, union_all
+from tieout.operators.joins import lookup_join, orphans, union_all
 from tieout.operators.ordering import with_row_number
 from tieout.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int)
     matches = [materialize(_match_by_reference(payouts, credits))]
     while True:
         used = union_all(matches)
-        payouts = payouts.join(used.select("settlement_id").distinct(), "settlement_id", "left_anti")
+        payouts = orphans(payouts, used.select("settlement_id").distinct(), "settlement_id", "settlement_id")
         free = credits.join(used, "bank_transaction_id", "left_anti")
         if payouts.isEmpty():
             return used
@@ -123,17 +123,19 @@ def _uneven_pairs(payouts: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _hand_out(requests: DataFrame, credits: DataFrame) -> DataFrame:
     """Give the n-th request for a day and amount the n-th such credit; keep the payouts that got all theirs."""
-    slot = ["booking_date", "amount_minor"]
-    wanted = credits.select(*slot, "bank_transaction_id").join(requests.select(*slot).distinct(), slot, "left_semi")
+    slot = "struct(booking_date, amount_minor) AS slot"
+    asking = requests.selectExpr("*", slot, "false AS is_credit")
+    offered = credits.selectExpr("bank_transaction_id", slot, "true AS is_credit")
+    wanted = lookup_join(offered, asking.select("slot").distinct(), "slot", how="left_semi")
     in_line = with_row_number(
-        requests.unionByName(wanted, allowMissingColumns=True).selectExpr("*", "settlement_id IS NULL AS is_credit"),
+        asking.unionByName(wanted, allowMissingColumns=True),
         order=["part_count", "settlement_id", "place", "bank_transaction_id"],
-        within=[*slot, "is_credit"],
+        within=["slot", "is_credit"],
     )
     return (
         in_line.where("NOT is_credit")
         .drop("bank_transaction_id")
-        .join(in_line.where("is_credit").select(*slot, "row_no", "bank_transaction_id"), [*slot, "row_no"])
+        .join(in_line.where("is_credit").select("slot", "row_no", "bank_transaction_id"), ["slot", "row_no"])
         .selectExpr("*", "count(*) OVER (PARTITION BY settlement_id) AS granted", "'AMOUNT_DATE' AS match_kind")
         .where("granted = part_count")
         .selectExpr(*_MATCH_COLUMNS)

@@ -15,6 +15,8 @@ from tieout.shapes import SHAPES
 
 
 class Check(NamedTuple):
+    """A model, and the conditions of which any one fails a row of it."""
+
     model: str
     fails_if: list[str]
 

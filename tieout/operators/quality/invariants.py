@@ -118,6 +118,7 @@ def exception_policy(policy: Policy) -> dict[str, str]:
 
 
 def marts(policy: Policy) -> Invariants:
+    """The invariants of the four marts, which depend on the policy that built them."""
     def flag_is_wrong(flag: str, gaps: Sequence[str], evaluable: str = "true") -> str:
         exceeded = any_of(f"abs({gap}) > {literal(policy.amount_tolerance)}" for gap in gaps)
         unknown = any_of(f"{gap} IS NULL" for gap in gaps)

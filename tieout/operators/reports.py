@@ -12,6 +12,8 @@ from tieout.operators.ordering import with_row_number
 
 
 class Report(NamedTuple):
+    """A selection of the columns of a mart, and an order without ties."""
+
     columns: tuple[str, ...]
     order: Callable[[], list[str | Column]]
 

@@ -16,6 +16,7 @@ def _bodies() -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether the query of that name is stated in SQL."""
     return name in _bodies()
 
 

@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 
 class Shape(NamedTuple):
+    """The columns that identify a row of a model, and all its columns."""
+
     key: tuple[str, ...]
     columns: tuple[str, ...]
 

@@ -21,6 +21,8 @@ FRESHNESS_HOURS = {
 
 
 class LoadMode(Enum):
+    """What a load does with a key that the table holds already."""
+
     APPEND = "the first write of a key wins"
     UPSERT = "the last write of a key wins"
     REPLACE = "each load replaces the whole table"

@@ -1,0 +1,125 @@
+"""Read CSV files of any size as numbered records, in parallel.
+
+Spark reads a CSV file with quoted line breaks in one task, however large it is. Here the files are read as plain
+lines, split by split. A line starts a record unless it begins inside a quoted field, so all that a split has to
+learn from the earlier ones is whether they end inside one, and how many records they hold.
+
+A line, and likewise a whole split, does one of three things to being inside a quoted field: it leaves that as it
+is, it ``flips`` it, or it ``fixes`` it to 0 or 1 whatever came before. That can be accumulated with windows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.functions.aggregates import only_if
+from tieout.functions.csv_text import ends_inside_quotes
+from tieout.functions.sql import named
+from tieout.operators.joins import broadcast_if_small
+from tieout.sources.scratch import materialize
+
+# A quote that is never closed would glue the rest of a file into one record. Past this size the file is taken
+# line by line instead, and the line that is cut off is rejected when it is parsed.
+LONGEST_QUOTATION_BYTES = 16 * 1024 * 1024
+
+_IN_SPLIT = "PARTITION BY file, split ORDER BY line_no"
+_IN_FILE = "PARTITION BY file"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The files' records (``file``, ``place`` from 0, ``text``, ``modified_at``) and each ``record_count``."""
+    lines = _with_entry_state(materialize(_read_lines(spark, paths)), _IN_SPLIT)
+    splits = materialize(_describe_splits(lines))
+    numbered = (
+        lines.join(broadcast_if_small(splits), ["file", "split"])
+        .select(
+            "*",
+            *named(
+                begins_inside="IF(by_line, 0, (coalesce(anchor, split_state) + parity) % 2)",
+                ends_inside="IF(by_line, 0, coalesce(fixes, (begins_inside + flips) % 2))",
+            ),
+        )
+        .selectExpr("*", f"records_before + count_if(begins_inside = 0) OVER ({_IN_SPLIT}) - 1 AS place")
+    )
+    record = ["file", "place", "has_mark", "modified_at"]
+    whole = numbered.where("begins_inside + ends_inside = 0").selectExpr(*record, "line AS text")
+    pieced = (
+        numbered.where("begins_inside + ends_inside > 0")
+        .groupBy(*record)
+        .agg(*named(text=r"array_join(sort_array(collect_list(struct(split, line_no, line))).line, '\n')"))
+    )
+    as_written = r"concat(IF(has_mark AND place = 0, '\uFEFF', ''), regexp_replace(text, '\r\\z', ''))"
+    return (
+        whole.unionByName(pieced).selectExpr("file", "place", f"{as_written} AS text", "modified_at"),
+        splits.groupBy("file").agg(*named(record_count="sum(records)")),
+    )
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    has_quotes = """contains(value, '"')"""
+    from_outside, from_inside = ends_inside_quotes("value"), ends_inside_quotes("""concat('"', value)""")
+    return (
+        spark.read.text(list(paths), lineSep="\n")
+        .select(
+            *named(
+                file="_metadata.file_path",
+                file_size="_metadata.file_size",
+                modified_at="_metadata.file_modification_time",
+                split="_metadata.file_block_start",
+                line_no="monotonically_increasing_id()",
+                line="value",
+                opens=f"{has_quotes} AND {from_outside}",
+                stays_open=f"NOT {has_quotes} OR {from_inside}",
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (opens, stays_open)",
+            "CAST(opens AND NOT stays_open AS INT) AS flips",
+            "IF(opens = stays_open, CAST(opens AS INT), NULL) AS fixes",
+        )
+    )
+
+
+def _with_entry_state(rows: DataFrame, window: str) -> DataFrame:
+    """Add ``anchor`` and ``parity``, so that a row begins in state ``(coalesce(anchor, start) + parity) % 2``.
+
+    ``start`` is the state in which its window begins. It stops mattering once a row has fixed the state.
+    """
+    return (
+        rows.selectExpr("*", f"sum(flips) OVER ({window}) AS flipped")
+        .selectExpr("*", "(fixes + flipped) % 2 AS sets_anchor", "(flipped - flips) % 2 AS parity")
+        .selectExpr("*", f"last(sets_anchor, true) OVER ({window} {_EARLIER}) AS anchor")
+    )
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """What each split needs to know about the rest of its file."""
+    in_order = f"{_IN_FILE} ORDER BY split"
+    splits = lines.groupBy("file", "split", "file_size").agg(
+        *named(
+            flips="sum(flips)",
+            fixes=f"(max_by(sets_anchor, {only_if('line_no', 'fixes IS NOT NULL')}) + sum(flips)) % 2",
+            starts_if_outside="count_if(coalesce(anchor, 0) = parity)",
+            starts_if_inside="count_if(coalesce(anchor, 1) = parity)",
+            line_count="count(*)",
+            byte_count="sum(octet_length(line) + 1)",
+        )
+    )
+    return (
+        _with_entry_state(splits, in_order)
+        .selectExpr("*", "(coalesce(anchor, 0) + parity) % 2 AS split_state")
+        .selectExpr("*", "IF(split_state = 0, starts_if_outside, starts_if_inside) AS starts")
+        .selectExpr("*", f"sum(IF(starts = 0, byte_count, 0)) OVER ({_IN_FILE}) > {LONGEST_QUOTATION_BYTES} AS by_line")
+        .selectExpr("*", "IF(by_line, line_count, starts) AS records")
+        .selectExpr(
+            "file",
+            "split",
+            "split_state",
+            "by_line",
+            "records",
+            f"sum(records) OVER ({in_order}) - records AS records_before",
+            # The line reader drops a byte order mark silently; its three bytes give it away.
+            f"file_size - sum(byte_count) OVER ({_IN_FILE}) >= 2 AS has_mark",
+        )
+    )

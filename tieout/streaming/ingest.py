@@ -14,6 +14,7 @@ from tieout.streaming.sink import run_into_store
 
 
 def ingested_table(store: TableStore, table: Table) -> KeyedTable:
+    """The table that :func:`ingest` keeps in its output store."""
     return KeyedTable(store, table.name, [table.key])
 
 

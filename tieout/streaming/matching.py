@@ -21,10 +21,12 @@ from tieout.streaming.sink import run_into_store
 
 
 def settlement_states_table(store: TableStore) -> KeyedTable:
+    """The table that :func:`match_settlements` keeps in its output store."""
     return KeyedTable(store, "settlement_states", ["financial_event_id"])
 
 
 def cash_states_table(store: TableStore) -> KeyedTable:
+    """The table that :func:`match_receipts` keeps in its output store."""
     return KeyedTable(store, "cash_states", ["settlement_id"])
 
 

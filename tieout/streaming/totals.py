@@ -17,10 +17,12 @@ _VOLUME_KEY = ("event_date", "currency", "event_type")
 
 
 def daily_volume_table(store: TableStore) -> KeyedTable:
+    """The table that :func:`track_daily_volume` keeps in its output store."""
     return KeyedTable(store, "daily_volume", _VOLUME_KEY)
 
 
 def unbalanced_entries_table(store: TableStore) -> KeyedTable:
+    """The table that :func:`watch_journal_balance` keeps in its output store."""
     return KeyedTable(store, "unbalanced_entries", ["journal_entry_id"])
 
 
