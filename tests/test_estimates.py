@@ -91,8 +91,21 @@ def test_late_payout_risk_beats_the_late_share_of_its_corridor_on_later_events(s
     assert (held_out.late == held_out.is_late).all()
     labels, model = held_out.late.to_numpy(), held_out.late_probability.to_numpy()
     baseline = held_out.corridor.map(past.groupby("corridor").late.mean()).fillna(past.late.mean()).to_numpy()
-    assert area_under_curve(labels, model) >= area_under_curve(labels, baseline)
-    assert np.mean((model - labels) ** 2) <= np.mean((baseline - labels) ** 2)
+    assert area_under_curve(labels, model) > area_under_curve(labels, baseline)
+    assert np.mean((model - labels) ** 2) < np.mean((baseline - labels) ** 2)
+
+
+def test_a_pattern_that_has_not_lasted_leaves_the_plain_shares_in_charge(spark, tmp_path):
+    business = Business()
+    for day, late_amount in ((date(2025, 12, 1), 90_000), (date(2025, 12, 15), 100)):
+        for cents in [90_000, 100] * 40:
+            business.sale(cents, "EUR", day, payout_days=9 if cents == late_amount else 1)
+        for _ in range(20):
+            business.sale(100, "USD", day)
+    for currency in ("EUR", "USD", "GBP"):
+        business.sale(90_000, currency)
+    risks = insights.late_settlement_risk(spark, business.write(tmp_path)).orderBy("financial_event_id")
+    assert [row["late_probability"] for row in dicts(risks)] == [0.5, 0.0, 0.4]
 
 
 def unbanked(business, key, net, day, reference=None):

@@ -1,5 +1,6 @@
-"""Train, store and apply the model of late payouts."""
+"""Choose, train, store and apply the model of late payouts."""
 
+from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
@@ -13,17 +14,34 @@ from tieout.policy import Period
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
+# The last part of the training period, on which the two models are compared.
+_VALIDATION = timedelta(days=28)
 
-def stored_model(store: TableStore) -> PipelineModel:
-    """The model that was last published to the store."""
-    return PipelineModel.load(str(store.root / store.notes["model"]))
+
+def publish_model(described: DataFrame, store: TableStore, before: date) -> None:
+    """Publish the late shares of the events before a date, and the regression too if it has proved better."""
+    past = described.where(f"event_date < {literal(before)}")
+    outcomes = materialize(lateness.count_outcomes(past, recent_from=before - _VALIDATION))
+    store.replace("late_shares", lateness.late_shares(outcomes))
+    folder = None
+    if lateness.regression_proves_better(outcomes):
+        folder = f"regression/{uuid4().hex}"
+        lateness.fit_regression(outcomes).save(str(store.root / folder))
+    store.commit(regression=folder, trained_before=str(before))
+
+
+def score_events(described: DataFrame, store: TableStore) -> DataFrame:
+    """Each event's ``late_probability`` by the model that was last published to the store."""
+    if folder := store.notes["regression"]:
+        scored = lateness.score_by_regression(PipelineModel.load(str(store.root / folder)), described)
+    else:
+        scored = lateness.score_by_shares(store["late_shares"], described)
+    return scored.select("financial_event_id", "is_late", "late_probability")
 
 
 def score_period(books: Books, store: TableStore, period: Period) -> DataFrame:
     """Publish a model of the events before ``period``, and score those in it with the published model."""
     mapping = books.event_settlement_mapping.where(f"event_date <= {literal(period.end)}")
-    events = materialize(lateness.describe_events(mapping, books.sources["payment_attempts"], books.policy))
-    folder = f"model/{uuid4().hex}"
-    lateness.train(events.where(f"event_date < {literal(period.start)}")).save(str(store.root / folder))
-    store.commit(model=folder, trained_before=str(period.start))
-    return lateness.score(stored_model(store), events.where(within("event_date", period)))
+    described = materialize(lateness.describe_events(mapping, books.sources["payment_attempts"], books.policy))
+    publish_model(described, store, before=period.start)
+    return score_events(described.where(within("event_date", period)), store)
