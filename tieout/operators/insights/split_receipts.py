@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tieout.functions.sql import named, rows_of
+from tieout.functions.sql import named
 from tieout.operators.joins import lookup_join, orphans, union_all
 from tieout.operators.ordering import with_row_number
 from tieout.sources.scratch import materialize
@@ -40,7 +40,7 @@ def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int)
         free = credits.join(used, "bank_transaction_id", "left_anti")
         if payouts.isEmpty():
             return used
-        requests = materialize(_propose(payouts, free, max_days))
+        requests = materialize(_propose(payouts, materialize(_offers(free, payouts, max_days))))
         matches.append(materialize(_hand_out(requests, free)))
         payouts = requests.select("settlement_id", "settlement_date", "net_payout_minor").distinct()
 
@@ -52,33 +52,46 @@ def _match_by_reference(payouts: DataFrame, credits: DataFrame) -> DataFrame:
     return lookup_join(credits, explained, "reference", how="inner").selectExpr(*_MATCH_COLUMNS)
 
 
-def _propose(payouts: DataFrame, credits: DataFrame, max_days: int) -> DataFrame:
-    """One explanation per payout that has any, as one request per part for a booking date and amount."""
-    # What a payout of each date can draw on: every amount once, with the days of up to two credits each.
-    offers = (
+def _offers(credits: DataFrame, payouts: DataFrame, max_days: int) -> DataFrame:
+    """What the payouts of each date can draw on: every amount once, with the ``days`` of up to two credits a day."""
+    dates = payouts.groupBy("settlement_date").agg(*named(largest_net="max(net_payout_minor)"))
+    return (
         credits.groupBy("booking_date", "amount_minor")
         .agg(*named(days="array_repeat(booking_date, CAST(least(count(*), 2) AS INT))"))
         .selectExpr("*", f"explode(sequence(booking_date - {max_days}, booking_date)) AS settlement_date")
+        .transform(lookup_join, dates, "settlement_date", how="inner")
+        .where("amount_minor <= largest_net")
         .groupBy("settlement_date", "amount_minor")
         .agg(*named(days="sort_array(flatten(collect_list(days)))"))
     )
-    # One credit for the whole, or two equal halves.
-    shares = rows_of(
-        {"net_payout_minor": "amount_minor", "parts": "array(amount_minor)"},
-        {"net_payout_minor": "IF(size(days) > 1, 2 * amount_minor, NULL)", "parts": "array_repeat(amount_minor, 2)"},
-    )
-    even = payouts.join(offers.selectExpr("settlement_date", shares), ["settlement_date", "net_payout_minor"])
+
+
+def _propose(payouts: DataFrame, offers: DataFrame) -> DataFrame:
+    """One explanation per payout that has any, as one request per part for a booking date and amount."""
+    days = offers.selectExpr("struct(settlement_date, amount_minor) AS offer", "days")
+
+    def with_days(rows: DataFrame, amount: str) -> DataFrame:
+        asking = rows.selectExpr("*", f"struct(settlement_date, {amount} AS amount_minor) AS offer")
+        return lookup_join(asking, days, "offer")
+
     payout = ["settlement_id", "settlement_date", "net_payout_minor"]
-    chosen = (
-        even.select(*payout, "parts")
-        .union(_uneven_pairs(payouts, offers).select(*payout, "parts"))
+    half = "net_payout_minor DIV 2"
+    in_full = with_days(payouts, "net_payout_minor")
+    to_split = in_full.where("days IS NULL").select(*payout)
+    explanations = [
+        in_full.where("days IS NOT NULL").selectExpr(*payout, "array(net_payout_minor) AS parts"),
+        with_days(to_split, half)
+        .where(f"size(days) > 1 AND 2 * ({half}) = net_payout_minor")
+        .selectExpr(*payout, f"array_repeat({half}, 2) AS parts"),
+        _uneven_pairs(to_split, offers).select(*payout, "parts"),
+    ]
+    parts = (
+        union_all(explanations)
         .groupBy(*payout)
-        .agg(*named(parts="min_by(parts, struct(size(parts), xxhash64(settlement_id, parts)))"))
-        .selectExpr(*payout, "parts", "posexplode(parts) AS (place, amount_minor)")
-        .selectExpr("*", "struct(settlement_date, amount_minor) AS offer")
+        .agg(*named(parts="min_by(parts, xxhash64(settlement_id, parts))"))
+        .selectExpr("*", "posexplode(parts) AS (place, amount_minor)")
     )
-    days = offers.selectExpr("struct(settlement_date, amount_minor) AS offer", "days")
-    return lookup_join(chosen, days, "offer").selectExpr(
+    return with_days(parts, "amount_minor").selectExpr(
         *payout,
         "CAST(size(parts) AS BIGINT) AS part_count",
         "place",
