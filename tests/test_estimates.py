@@ -7,6 +7,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.scenarios import Business, days
 from tests.support import dicts, duck, expected_rows
@@ -96,6 +98,8 @@ def test_late_payout_risk_beats_the_late_share_of_its_corridor_on_later_events(s
 
 
 def test_a_pattern_that_has_not_lasted_leaves_the_plain_shares_in_charge(spark, tmp_path):
+    # Other jobs observe metrics, after which a session can no longer travel to tasks inside a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     business = Business()
     for day, late_amount in ((date(2025, 12, 1), 90_000), (date(2025, 12, 15), 100)):
         for cents in [90_000, 100] * 40:

@@ -19,6 +19,7 @@ from tieout.functions.sql import literal, named
 from tieout.operators.insights.provider import with_payment_method
 from tieout.operators.joins import broadcast_if_small, lookup_join
 from tieout.policy import Policy
+from tieout.sources.scratch import scratch_path
 
 _PREDICTORS = {
     "in_currency": "currency",
@@ -113,5 +114,8 @@ def regression_proves_better(outcomes: DataFrame) -> bool:
     def squared_error(scored: DataFrame) -> float:
         return scored.selectExpr("sum(weight * pow(late_probability - label, 2))").first()[0]
 
-    rich, plain = score_by_regression(fit_regression(older), recent), score_by_shares(late_shares(older), recent)
+    # A freshly fitted model holds on to its session, which cannot always be sent to tasks; a loaded one does not.
+    trial = scratch_path(outcomes.sparkSession)
+    fit_regression(older).save(trial)
+    rich, plain = score_by_regression(PipelineModel.load(trial), recent), score_by_shares(late_shares(older), recent)
     return squared_error(rich) < squared_error(plain) and ranking.evaluate(rich) > ranking.evaluate(plain)

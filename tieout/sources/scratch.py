@@ -46,6 +46,12 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_area.reset(token)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for an intermediate result."""
+    area = _short_lived_area.get() or _scratch_area(spark, shared_folder(spark))
+    return str(area / uuid4().hex)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a stored table.
 
@@ -53,8 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     application ends.
     """
     spark = rows.sparkSession
-    area = _short_lived_area.get() or _scratch_area(spark, shared_folder(spark))
-    path = str(area / uuid4().hex)
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
