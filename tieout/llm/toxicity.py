@@ -29,21 +29,27 @@ _STEM_BYTES = (4, 5, 6, 7)
 # chance: its likelihood-ratio statistic reaches the second figure.
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 7
-# The log-odds of a sentence without any known feature, before training.
-_PRIOR_BIAS = -12.0
+# The log-odds to which a sentence's weights are added.
+_BIAS = -8.0
+# The share of labels that are taken to be wrong, so that no chance word is learned to explain them.
+_LABEL_NOISE = 0.003
+# Features whose evidence is beyond doubt are trained with this share of a toxic document's sentences hidden,
+# so that an insult counts even if it has only been seen next to others.
+_DROPOUT = 0.3
+_CERTAIN_EVIDENCE = 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sentence model: a weight for each hashed word or stem in ``features``, and a ``bias``."""
+    """The sentence model: a weight for each hashed word or stem in ``features``."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
 
 class _Sentences:
-    """The sentences of a chunk. Word ``w`` is of kind ``kinds[w]``, whose hashes are a row of ``features``."""
+    """The sentences of a chunk. Word ``w`` is of kind ``kinds[w]``, which has a row of ``features``: the hashes
+    of its stems by length, 0 where it is too short, and last its own."""
 
     def __init__(self, texts: pa.Array):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
@@ -59,7 +65,7 @@ class _Sentences:
         example[self.kinds] = np.arange(len(self.kinds))
         heads, sizes = eight_bytes(words.raw)[words.starts[example]], (words.ends - words.starts)[example]
         stems = (scramble(heads << 64 - 8 * size | size) * (sizes >= size) for size in _STEM_BYTES)
-        self.features = np.column_stack((whole, *stems)).view(np.int64)
+        self.features = np.column_stack((*stems, whole)).view(np.int64)
 
     def lookup(self, known: pd.Index) -> np.ndarray:
         """For each kind of word, the places of its features in ``known``, or -1."""
@@ -73,22 +79,34 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFra
         for toxic in (False, True)
     )
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    return stored(labelled.groupBy("doc_id", "toxic").agg(*named(text="max(text)")).select("toxic", "text").distinct())
+    examples = labelled.groupBy("doc_id", "toxic").agg(*named(text="max(text)")).select("toxic", "text").distinct()
+    return stored(examples.withColumn("example", F.xxhash64("toxic", "text")))
+
+
+def _count_features(examples: pa.RecordBatch) -> pa.RecordBatch:
+    """Per feature: its toxic (``a``) and clean (``b``) examples, a hash of that ``support``, and its ``width``."""
+    found = _Sentences(examples["text"])
+    numbers, features = pd.factorize(found.features.ravel())
+    uses = pd.unique(found.kinds << 32 | found.words.owners)
+    uses = pd.unique((numbers.reshape(found.features.shape)[uses >> 32] << 32 | (uses & 0xFFFFFFFF)[:, None]).ravel())
+    feature, owner = uses >> 32, uses & 0xFFFFFFFF
+    a = np.bincount(feature[np.array(examples["toxic"])[owner]], minlength=len(features))
+    support, width = np.zeros((2, len(features)), np.int64)
+    np.bitwise_xor.at(support, feature, examples["example"].to_numpy()[owner])
+    width[numbers] = np.arange(len(numbers)) % found.features.shape[1]
+    b = np.bincount(feature) - a
+    return pa.record_batch({"feature": features, "a": a, "b": b, "support": support, "width": width})
 
 
 def _candidates(examples: DataFrame, max_features: int) -> pa.Table:
-    """The ``feature`` hashes that lean most clearly towards toxic documents, with their ``evidence``."""
+    """The ``feature`` hashes that lean most clearly towards toxic documents, with their ``evidence``.
+
+    Of features that occur in the very same documents only the most specific stays: "path" does not inherit
+    the weight of "pathetic".
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                found, is_toxic = _Sentences(batch["text"][part]), np.array(batch["toxic"][part])
-                numbers, features = pd.factorize(found.features.ravel())
-                uses = pd.unique(found.kinds << 32 | found.words.owners)
-                uses = numbers.reshape(found.features.shape)[uses >> 32] << 32 | (uses & 0xFFFFFFFF)[:, None]
-                uses = pd.unique(uses.ravel())
-                in_toxic = np.bincount(uses[is_toxic[uses & 0xFFFFFFFF]] >> 32, minlength=len(features))
-                yield pa.record_batch({"feature": features, "a": in_toxic, "b": np.bincount(uses >> 32) - in_toxic})
+        return (_count_features(batch[part]) for batch in batches for part in chunks(batch["text"]))
 
     toxic, clean = (max(n, 1) for n in examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first())
 
@@ -96,12 +114,13 @@ def _candidates(examples: DataFrame, max_features: int) -> pa.Table:
         return f"IF({seen} = 0, 0, {seen} * ln({seen} / (a + b) * {(toxic + clean) / documents!r}D))"
 
     return (
-        examples.mapInArrow(count, "feature long, a long, b long")
+        examples.mapInArrow(count, "feature long, a long, b long, support long, width long")
         .groupBy("feature")
-        .agg(*named(a="sum(a)", b="sum(b)"))
-        .where(f"feature != 0 AND a * {clean} >= {_MIN_LIFT} * b * {toxic}")
-        .selectExpr("feature", f"2 * ({surprise('a', toxic)} + {surprise('b', clean)}) AS evidence")
-        .where(f"evidence >= {_MIN_EVIDENCE}")
+        .agg(*named(a="sum(a)", b="sum(b)", support="bit_xor(support)", width="max(width)"))
+        .selectExpr("*", f"2 * ({surprise('a', toxic)} + {surprise('b', clean)}) AS evidence")
+        .where(f"feature != 0 AND a * {clean} >= {_MIN_LIFT} * b * {toxic} AND evidence >= {_MIN_EVIDENCE}")
+        .groupBy("support", "evidence")
+        .agg(*named(feature="max(struct(width, feature)).feature"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
         .toArrow()
@@ -109,49 +128,44 @@ def _candidates(examples: DataFrame, max_features: int) -> pa.Table:
 
 
 def _bags(examples: DataFrame, known: pd.Index) -> pa.Table:
-    """Each example as its label, its number of sentences and the ``(sentence, feature)`` pairs in it."""
+    """Each example as its label and the ``(sentence, feature)`` pairs in it, in a repeatable order."""
 
-    @per_chunk("n_sentences long, uses array<struct<sentence: long, feature: long>>")
+    @per_chunk("array<struct<sentence: long, feature: long>>")
     def encode(texts: pa.Array) -> pa.Array:
         found = _Sentences(texts)
         places = found.lookup(known)[found.kinds]
         word, which = np.nonzero(places >= 0)
         owners = found.words.owners[word]
         sentence = found.of_word[word] - np.searchsorted(found.owners, owners)
-        uses = lists_of(struct_of(sentence=sentence, feature=places[word, which]), owners, len(texts))
-        return struct_of(n_sentences=np.bincount(found.owners, minlength=len(texts)), uses=uses)
+        return lists_of(struct_of(sentence=sentence, feature=places[word, which]), owners, len(texts))
 
-    bags = examples.select("toxic", F.xxhash64("toxic", "text").alias("order"), encode("text").alias("bag"))
-    return bags.select("toxic", "order", "bag.*").where("n_sentences > 0").toArrow().sort_by("order")
+    return examples.select("example", "toxic", encode("text").alias("uses")).toArrow().sort_by("example")
 
 
-def _fit(bags: pa.Table, evidence: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
+def _fit(bags: pa.Table, evidence: np.ndarray, penalty: float, steps: int) -> np.ndarray:
     """Maximise the noisy-or likelihood by projected Adam. The weaker a feature's evidence, the more it costs."""
     is_toxic, uses = bags["toxic"].to_numpy(), bags["uses"].combine_chunks()
     place, feature = (column.to_numpy() for column in uses.flatten().flatten())
     marked, sentence = np.unique(pc.list_parent_indices(uses).to_numpy() << 32 | place, return_inverse=True)
-    bag = marked >> 32
-    n_plain = bags["n_sentences"].to_numpy() - np.bincount(bag, minlength=len(is_toxic))
-    cost = penalty * _MIN_EVIDENCE / evidence
+    bag, cost = marked >> 32, penalty * (_MIN_EVIDENCE / evidence) ** 2
 
-    values = np.append(np.zeros(len(evidence)), _PRIOR_BIAS)
-    momentum, spread = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, steps + 1):
-        weights, bias = values[:-1], values[-1]
+    def loss_slope(is_shown: np.ndarray | bool) -> np.ndarray:
         # A sentence's hazard is -log(1 - p), so a document's hazard is the sum over its sentences.
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], len(bag)))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag, hazards, len(is_toxic)) + n_plain * plain_hazard
-        by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
-        by_sentence = by_total[bag] * -np.expm1(-hazards)
-        by_bias = by_sentence.sum() - np.expm1(-plain_hazard) * (by_total @ n_plain) + bias - _PRIOR_BIAS
-        slope = np.append(np.bincount(feature, by_sentence[sentence], len(cost)) + cost, by_bias)
+        hazards = np.logaddexp(0, _BIAS + np.bincount(sentence, weights[feature], len(bag))) * is_shown
+        p_clean = np.exp(-np.bincount(bag, hazards, len(is_toxic)))
+        by_hazard = np.where(is_toxic, -p_clean / (1 - p_clean + _LABEL_NOISE), p_clean / (p_clean + _LABEL_NOISE))
+        return np.bincount(feature, (by_hazard[bag] * -np.expm1(-hazards))[sentence], len(cost)) + cost
+
+    chance = np.random.default_rng(0)
+    weights, momentum, spread = np.zeros((3, len(cost)))
+    for step in range(1, steps + 1):
+        with_dropout = loss_slope(~is_toxic[bag] | (chance.random(len(bag)) >= _DROPOUT))
+        slope = np.where(evidence >= _CERTAIN_EVIDENCE, with_dropout, loss_slope(True))
         momentum += 0.1 * (slope - momentum)
         spread += 0.05 * (slope**2 - spread)
         pace = 0.3 * (1 - step / (steps + 1))
-        values -= pace * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-9)
-        values[:-1] = values[:-1].clip(0)
-    return values[:-1], float(values[-1])
+        weights = (weights - pace * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-9)).clip(0)
+    return weights
 
 
 def train_toxicity(
@@ -159,8 +173,8 @@ def train_toxicity(
     labels: DataFrame,
     max_per_label: int = 10_000,
     max_features: int = 4096,
-    penalty: float = 0.1,
-    steps: int = 300,
+    penalty: float = 0.3,
+    steps: int = 200,
 ) -> ToxicityModel:
     """Learn the sentence model from ``labels`` (``doc_id``, ``toxic``) and the whole ``text`` of their documents.
 
@@ -172,9 +186,9 @@ def train_toxicity(
     candidates = _candidates(examples, max_features)
     features = candidates["feature"].to_numpy()
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), -np.inf)
-    weights, bias = _fit(_bags(examples, pd.Index(features)), candidates["evidence"].to_numpy(), penalty, steps)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+        return ToxicityModel(features, np.zeros(0))
+    weights = _fit(_bags(examples, pd.Index(features)), candidates["evidence"].to_numpy(), penalty, steps)
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:
@@ -185,13 +199,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
     cannot make a text toxic, and a text that is null or has no words scores 0. Every row is kept, repeated or
     not, and columns with the names of the results are replaced.
     """
-    known, weights, bias = pd.Index(model.features), np.append(model.weights, 0), model.bias
+    known, weights = pd.Index(model.features), np.append(model.weights, 0)
 
     @per_chunk("score double, offending array<struct<start: int, end: int, score: double>>")
     def noisy_or(texts: pa.Array) -> pa.Array:
         found = _Sentences(texts)
         evidence = np.bincount(found.of_word, weights[found.lookup(known)].sum(axis=1)[found.kinds])
-        hazards = np.logaddexp(0, bias + evidence) * (evidence > 0)
+        hazards = np.logaddexp(0, _BIAS + evidence) * (evidence > 0)
         scores = -np.expm1(-hazards)
         blamed = np.flatnonzero(scores >= min_sentence_score)
         start, end = found.words.spans(found.first[blamed], found.first[blamed] + found.lengths[blamed])
