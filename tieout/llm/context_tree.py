@@ -91,7 +91,8 @@ def _upper_levels(subtrees: DataFrame, depth: int) -> list[np.ndarray]:
         .agg(*named(zeros="sum(zeros)", ones="sum(ones)", children="sum(children)"))
         .toArrow()
     )
-    zeros, ones, children = (np.bincount(sums["node"].to_numpy(), sums[name], 1 << 16) for name in sums.column_names[1:])
+    node, *totals = (column.to_numpy() for column in sums.columns)
+    zeros, ones, children = (np.bincount(node, total, 1 << 16) for total in totals)
     weighted, share = _weigh(zeros, ones, children)
     root_zeros, root_ones, root_children = (level.reshape(256, 256).sum(axis=0) for level in (zeros, ones, weighted))
     root_share = _weigh(root_zeros, root_ones, root_children)[1]

@@ -99,7 +99,7 @@ def _partial_scores(rows: DataFrame, common: pa.Table, depth: int) -> DataFrame:
         (tokens, token_bounds), (grams, gram_bounds) = _tokens(words), _grams(words, depth)
         token_at, gram_at = index.get_indexer(tokens), index.get_indexer(grams)
         rare_tokens, rare_grams = np.flatnonzero(token_at < 0), np.flatnonzero(gram_at < 0)
-        owners = np.hstack((token_bounds.searchsorted(rare_tokens, "right"), gram_bounds.searchsorted(rare_grams, "right")))
+        owners = np.hstack((token_bounds.searchsorted(rare_tokens + 1), gram_bounds.searchsorted(rare_grams + 1))) - 1
         order = owners.argsort(kind="stable")
         return struct_of(
             n_tokens=np.diff(token_bounds),
@@ -107,7 +107,7 @@ def _partial_scores(rows: DataFrame, common: pa.Table, depth: int) -> DataFrame:
             n_known=np.add.reduceat(is_known[token_at], token_bounds[:-1], dtype=np.int64),
             base_score=np.add.reduceat(log10_p[token_at], token_bounds[:-1]),
             score=np.add.reduceat(log10_p[gram_at], gram_bounds[:-1]),
-            rare=lists_of(np.hstack((tokens[rare_tokens], grams[rare_grams]))[order], owners[order] - 1, len(texts)),
+            rare=lists_of(np.hstack((tokens[rare_tokens], grams[rare_grams]))[order], owners[order], len(texts)),
         )
 
     sums = rows.select("doc_id", add_common("text").alias("sums"))
