@@ -30,6 +30,7 @@ LAYOUTS = [
     <div class=a4><div><p>{COMMENT}</div><div><p>{COMMENT}</div></div><div class=a5>All rights reserved</div>""",
     f"<TABLE><TR><TD>{MENU}<TD>{BODY}<TD><A HREF=/buy>Buy now</A></TABLE><CENTER>© Site</CENTER>",
     f"<form id=page><div>{MENU}</div><div>{BODY}<h3>More stories</h3>{MENU}</div></form>",
+    f"<main><article class='post comments-open'>{BODY}</article><article><p>{COMMENT * 3}</p></article></main>",
     f"<article>{BODY}<p hidden>secret<p style='display: none'>secret<!-- <p>secret --></article>",
 ]
 
@@ -66,7 +67,7 @@ def test_odd_pages_have_a_defined_text(spark):
         "": "",
         f"<nav>{MENU}</nav><footer>Only furniture</footer>": "",
         "no markup at all": "no markup at all",
-        "<p>a &lt;b&gt; &amp;amp; &#233;&#x1F600; <i>in</i>line<br>next\n\t line</p>": "a <b> &amp; é😀 inline next line",
+        "<p>a &lt;b&gt; &amp;amp; &#233;&#x1F600; <i>in</i>line<br>new\n\t row</p>": "a <b> &amp; é😀 inline new row",
         "<p title='a > b'>1 < 2</b></span><![broken]><p>cut off <a href='x": "1 < 2 cut off",
         "<p>kept</p><script>never closed <p>": "kept",
         "<div>" * 5000 + "<p>deep</p>": "deep",

@@ -31,11 +31,13 @@ _CONTAINERS = frozenset("article body center div form main section td".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright discussion foot footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo rail recommended related replies reply respond
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A masthead or a form has less unlinked text than this, so one with more is the layout around a story.
+_STORY_LENGTH = 300
 
 
 @dataclass(eq=False)
@@ -118,7 +120,8 @@ def _mark_furniture(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
         element.has_title |= element.tag == "h1"
         element.has_main |= element.role == "main"
-        wraps_page = element.has_main or element.has_title and element.prose > max(page_prose / 2, 200)
+        holds_story = element.has_title or element.tag == "form" and element.prose > page_prose / 2
+        wraps_page = element.has_main or holds_story and (element.prose > _STORY_LENGTH or element.tag == "article")
         element.is_furniture = element.role == "furniture" or element.role == "suspect" and not wraps_page
         if not element.is_furniture:
             element.parent.prose += element.prose
@@ -135,13 +138,16 @@ def _mark_furniture(elements: list[_Element]) -> None:
 def _mark_zones(elements: list[_Element]) -> None:
     """Say of each element whether it lies in the ``core`` of the page, ``near`` it or ``outside``.
 
-    The core is what the page declares as its article or main part. Failing that, it is the container with the
-    most text of its own, and whatever shares an element with that container and the title is near.
+    The core is what the page declares as its article or main part; among several, the one with the title.
+    Failing that, it is the container with the most text of its own, and whatever shares an element with that
+    container and the title is near.
     """
     root, *rest = (element for element in elements if not element.is_furniture)
     for role in ("article", "main"):
-        cores = [element for element in rest if element.role == role]
-        if any(core.has_title for core in cores) or 3 * sum(core.prose for core in cores) > root.prose:
+        declared = [element for element in rest if role in (element.role, element.tag)]
+        titled = [element for element in declared if element.has_title]
+        cores = titled or declared
+        if titled or 3 * sum(core.prose for core in cores) > root.prose:
             break
     else:
         own_prose, container_of = Counter({root: root.prose}), {root: root}
