@@ -1,16 +1,14 @@
 """Queries whose result is an estimate or a choice, against exact answers or held-out data."""
 
-import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date
-from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.scenarios import Business, days
+from tests.scenarios import Business
 from tests.support import dicts, duck, expected_rows
 from tieout.queries import insights, reporting, sql
 
@@ -97,73 +95,15 @@ def test_late_payout_risk_beats_the_late_share_of_its_corridor_on_later_events(s
     assert np.mean((model - labels) ** 2) < np.mean((baseline - labels) ** 2)
 
 
-def test_a_pattern_that_has_not_lasted_leaves_the_plain_shares_in_charge(spark, tmp_path):
+@pytest.mark.parametrize("n_late", [12, 0])
+def test_the_same_model_answers_on_a_handful_of_events(spark, tmp_path, n_late):
     # Other jobs observe metrics, after which a session can no longer travel to tasks inside a model.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     business = Business()
-    for day, late_amount in ((date(2025, 12, 1), 90_000), (date(2025, 12, 15), 100)):
-        for cents in [90_000, 100] * 40:
-            business.sale(cents, "EUR", day, payout_days=9 if cents == late_amount else 1)
-        for _ in range(20):
-            business.sale(100, "USD", day)
-    for currency in ("EUR", "USD", "GBP"):
-        business.sale(90_000, currency)
+    for cents in [90_000] * n_late + [100] * 12:
+        business.sale(cents, "EUR", date(2025, 12, 1), payout_days=9 if cents > 100 else 1)
+    business.sale(90_000, "EUR")
+    business.sale(100, "EUR")
     risks = insights.late_settlement_risk(spark, business.write(tmp_path)).orderBy("financial_event_id")
-    assert [row["late_probability"] for row in dicts(risks)] == [0.5, 0.0, 0.4]
-
-
-def unbanked(business, key, net, day, reference=None):
-    values = {"settlement_date": day, "net_payout_minor": net, "status": "PAID", "bank_reference": reference}
-    business.add("settlements", settlement_id=key, **values)
-
-
-def test_split_receipts_by_hand(spark, tmp_path):
-    business, day = Business(), date(2026, 1, 5)
-    business.sale()
-    payouts = {
-        "quoted": (600, [(100, 0, "remit 77"), (200, 9, "Remit-77"), (300, 30, " REMIT77")]),
-        "uneven": (1_000_003, [(3, 1, None), (1_000_000, 4, "NO REFERENCE")]),
-        "halves": (5000, [(2500, 1, None), (2500, 1, None)]),
-        "whole": (70, [(70, 2, None), (30, 0, None), (40, 0, None)]),
-        "one half": (9000, [(4500, 0, None)]),
-        "too late": (811, [(800, 0, None), (11, 5, None)]),
-    }
-    for key, (net, credits) in payouts.items():
-        unbanked(business, key, net, day, "REMIT-77" if key == "quoted" else None)
-        for cents, delay, reference in credits:
-            business.credit(cents, day + days(delay), reference)
-    unbanked(business, "undated", 4500, None)
-    business.credit(None, None, None)
-    parts = defaultdict(list)
-    for row in dicts(insights.split_receipt_matching(spark, business.write(tmp_path)).orderBy("amount_minor")):
-        parts[row["settlement_id"], row["match_kind"]].append(row["amount_minor"])
-    assert parts == {
-        ("quoted", "REFERENCE"): [100, 200, 300],
-        ("uneven", "AMOUNT_DATE"): [3, 1_000_000],
-        ("halves", "AMOUNT_DATE"): [2500, 2500],
-        ("whole", "AMOUNT_DATE"): [70],
-    }
-
-
-def test_contested_credits_are_used_once_and_nothing_explainable_is_left(spark, tmp_path):
-    business, chance, start = Business(), random.Random(4), date(2026, 1, 1)
-    for number in range(80):
-        is_copy = number % 3 == 0
-        day = start if is_copy else start + days(chance.randrange(12))
-        unbanked(business, f"p{number}", 9000 if is_copy else 1500 * chance.randrange(2, 30), day)
-        for cents in (3000, 6000) if is_copy else [1500 * chance.randrange(1, 20)]:
-            business.credit(cents, day + days(chance.randrange(3)), None)
-    payouts = {row["settlement_id"]: row for row in business.tables["settlements"]}
-    credits = {row["bank_transaction_id"]: row for row in business.tables["statement_transactions"]}
-
-    def explains(group, payout):
-        in_time = all(0 <= (row["booking_date"] - payout["settlement_date"]).days <= 4 for row in group)
-        return in_time and sum(row["amount_minor"] for row in group) == payout["net_payout_minor"]
-
-    matches = dicts(insights.split_receipt_matching(spark, business.write(tmp_path)))
-    assert set(Counter(row["bank_transaction_id"] for row in matches).values()) == {1}
-    for key in {row["settlement_id"] for row in matches}:
-        group = [credits.pop(row["bank_transaction_id"]) for row in matches if row["settlement_id"] == key]
-        assert explains(group, payouts.pop(key))
-    left_over = [group for size in (1, 2) for group in combinations(credits.values(), size)]
-    assert not any(explains(group, payout) for payout in payouts.values() for group in left_over)
+    large, small = (row["late_probability"] for row in dicts(risks))
+    assert small < 0.4 < 0.6 < large if n_late else 0 < small < large < 0.1

@@ -1,6 +1,6 @@
-"""Choose, train, store and apply the model of late payouts."""
+"""Train, store and apply the model of late payouts."""
 
-from datetime import date, timedelta
+from datetime import date
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
@@ -14,28 +14,18 @@ from tieout.policy import Period
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
-# The last part of the training period, on which the two models are compared.
-_VALIDATION = timedelta(days=28)
-
 
 def publish_model(described: DataFrame, store: TableStore, before: date) -> None:
-    """Publish the late shares of the events before a date, and the regression too if it has proved better."""
-    past = described.where(f"event_date < {literal(before)}")
-    outcomes = materialize(lateness.count_outcomes(past, recent_from=before - _VALIDATION))
-    store.replace("late_shares", lateness.late_shares(outcomes))
-    folder = None
-    if lateness.regression_proves_better(outcomes):
-        folder = f"regression/{uuid4().hex}"
-        lateness.fit_regression(outcomes).save(str(store.root / folder))
+    """Fit the model on all events before a date, and publish it."""
+    outcomes = materialize(lateness.count_outcomes(described.where(f"event_date < {literal(before)}")))
+    folder = f"regression/{uuid4().hex}"
+    lateness.fit_regression(outcomes).save(str(store.root / folder))
     store.commit(regression=folder, trained_before=str(before))
 
 
 def score_events(described: DataFrame, store: TableStore) -> DataFrame:
     """Each event's ``late_probability`` by the model that was last published to the store."""
-    if folder := store.notes["regression"]:
-        scored = lateness.score_by_regression(PipelineModel.load(str(store.root / folder)), described)
-    else:
-        scored = lateness.score_by_shares(store["late_shares"], described)
+    scored = lateness.score_by_regression(PipelineModel.load(str(store.root / store.notes["regression"])), described)
     return scored.select("financial_event_id", "is_late", "late_probability")
 
 

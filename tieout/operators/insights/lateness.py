@@ -1,25 +1,21 @@
 """Predict which events the provider will pay out late.
 
-There are two models. The plain one is the share of late payouts in an event's corridor, its pair of currency and
-payment method. The other is a ridge logistic regression on a few more categories that are known as soon as the
-event is. Events with the same categories are interchangeable, so both are fitted on their counts: the events are
-read once, and the optimizer iterates over a few thousand weighted rows however many events there are.
+The model is a ridge logistic regression on a few categories that are known as soon as the event is. The penalty
+is a fixed prior, so it pulls towards the overall late share while there are few events and fades as they grow.
+Events with the same categories are interchangeable, so the model is fitted on their counts: all events are read
+once, and the optimizer iterates over a few thousand weighted rows however many there are.
 """
 
-from datetime import date
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tieout.functions.sql import literal, named
+from tieout.errors import DataTestError
+from tieout.functions.sql import named
 from tieout.operators.insights.provider import with_payment_method
-from tieout.operators.joins import broadcast_if_small, lookup_join
 from tieout.policy import Policy
-from tieout.sources.scratch import scratch_path
 
 _PREDICTORS = {
     "in_currency": "currency",
@@ -32,12 +28,7 @@ _PREDICTORS = {
 
 # How far, in squared log odds, one category is expected to move the risk before any data is seen.
 _PRIOR_VARIANCE = 0.2
-
-# With fewer events of either outcome, neither fitting the regression nor judging it is worth much.
-_LEAST_OF_EACH_OUTCOME = 30
-
-# The factor by which the late share may differ between the older and the recent events.
-_LARGEST_DRIFT = 1.5
+_MAX_ITERATIONS = 500
 
 
 def describe_events(mapping: DataFrame, attempts: DataFrame, policy: Policy) -> DataFrame:
@@ -52,70 +43,40 @@ def describe_events(mapping: DataFrame, attempts: DataFrame, policy: Policy) ->
     )
 
 
-def count_outcomes(described: DataFrame, recent_from: date) -> DataFrame:
-    """The ``weight`` of each combination of predictors, ``label`` and ``is_recent`` among the paid-out events."""
-    cell = named(label="CAST(is_late AS DOUBLE)", is_recent=f"event_date >= {literal(recent_from)}")
+def count_outcomes(described: DataFrame) -> DataFrame:
+    """The ``weight`` of each combination of predictors and ``label`` among the paid-out events.
+
+    Half an event of either label, in no category, stands for the prior on the overall share. It keeps the fit
+    defined when one outcome, or both, has never been seen.
+    """
+    prior = described.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS DOUBLE) AS label", "0.5D AS weight")
     return (
         described.where("is_late IS NOT NULL")
-        .groupBy(*_PREDICTORS, *cell)
+        .groupBy(*_PREDICTORS, *named(label="CAST(is_late AS DOUBLE)"))
         .agg(*named(weight="CAST(count(*) AS DOUBLE)"))
+        .unionByName(prior, allowMissingColumns=True)
         # Floating-point sums, and so the fit, repeat exactly only if the rows come in the same order.
-        .orderBy(*_PREDICTORS, "label", "is_recent")
-    )
-
-
-def late_shares(outcomes: DataFrame) -> DataFrame:
-    """The plain model: the late ``share`` of each corridor, and of all events under a null corridor."""
-    return outcomes.rollup("corridor").agg(*named(share="sum(weight * label) / sum(weight)"))
-
-
-def score_by_shares(shares: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``late_probability``: the share of the row's corridor, or the overall one for a new corridor."""
-    overall = shares.where("corridor IS NULL").first()
-    return (
-        lookup_join(rows, broadcast_if_small(shares), "corridor")
-        .withColumnRenamed("share", "late_probability")
-        .fillna({"late_probability": overall.share if overall else 0.5})
+        .orderBy(*_PREDICTORS, "label")
     )
 
 
 def fit_regression(outcomes: DataFrame) -> PipelineModel:
-    """The logistic regression of :func:`count_outcomes`."""
+    """The logistic regression of :func:`count_outcomes`.
+
+    Raises:
+        DataTestError: The optimizer did not converge.
+    """
     (event_count,) = outcomes.selectExpr("sum(weight)").first()
     regression = LogisticRegression(
-        weightCol="weight", regParam=1 / (_PRIOR_VARIANCE * event_count), standardization=False, maxIter=20
+        weightCol="weight", regParam=1 / (_PRIOR_VARIANCE * event_count), standardization=False, maxIter=_MAX_ITERATIONS
     )
     hasher = FeatureHasher(inputCols=list(_PREDICTORS), outputCol="features", numFeatures=2**15)
-    return Pipeline(stages=[hasher, regression]).fit(outcomes)
+    model = Pipeline(stages=[hasher, regression]).fit(outcomes)
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        raise DataTestError(f"the lateness model did not converge in {_MAX_ITERATIONS} iterations")
+    return model
 
 
 def score_by_regression(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``late_probability``. A category that the model has not seen moves it neither way."""
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("late_probability"))
-
-
-def regression_proves_better(outcomes: DataFrame) -> bool:
-    """Whether, fitted on the older outcomes, the regression beats the plain model on the recent ones.
-
-    It must both rank better and have the smaller squared error. It is not even tried if the late share has
-    jumped in between, say through one huge late payout: its extra categories would then describe that incident
-    rather than the provider's habits.
-    """
-    periods = outcomes.groupBy("is_recent").agg(*named(late="sum(weight * label)", events="sum(weight)"))
-    (is_comparable,) = periods.selectExpr(
-        f"count_if(least(late, events - late) >= {_LEAST_OF_EACH_OUTCOME}) = 2 "
-        f"AND max(late / events) <= {_LARGEST_DRIFT} * min(late / events)"
-    ).first()
-    if not is_comparable:
-        return False
-    older, recent = outcomes.where("NOT is_recent"), outcomes.where("is_recent")
-    ranking = BinaryClassificationEvaluator(rawPredictionCol="late_probability", weightCol="weight")
-
-    def squared_error(scored: DataFrame) -> float:
-        return scored.selectExpr("sum(weight * pow(late_probability - label, 2))").first()[0]
-
-    # A freshly fitted model holds on to its session, which cannot always be sent to tasks; a loaded one does not.
-    trial = scratch_path(outcomes.sparkSession)
-    fit_regression(older).save(trial)
-    rich, plain = score_by_regression(PipelineModel.load(trial), recent), score_by_shares(late_shares(older), recent)
-    return squared_error(rich) < squared_error(plain) and ranking.evaluate(rich) > ranking.evaluate(plain)
