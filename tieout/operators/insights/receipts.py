@@ -13,19 +13,36 @@ def _loosely(reference: str) -> str:
     return f"nullif(upper(regexp_replace({reference}, '[^A-Za-z0-9]+', '')), '')"
 
 
+def reference_words(reference: str) -> str:
+    """The runs of letters and digits in a reference, in upper case."""
+    return f"transform(regexp_extract_all({reference}, '[A-Za-z0-9]+', 0), word -> upper(word))"
+
+
 def unmatched_payouts(settlements: DataFrame, statement: DataFrame) -> DataFrame:
     """The paid payouts that no receipt quotes."""
     quoted = statement.where(IS_RECEIPT).select("payment_reference").distinct()
-    return orphans(settlements.where("status = 'PAID'"), quoted, "bank_reference", "payment_reference").selectExpr(
-        "settlement_id", "settlement_date", "net_payout_minor", f"{_loosely('bank_reference')} AS reference"
+    return orphans(settlements.where("status = 'PAID'"), quoted, "bank_reference", "payment_reference").select(
+        "settlement_id",
+        "settlement_date",
+        "net_payout_minor",
+        *named(reference=_loosely("bank_reference"), reference_words=f"size({reference_words('bank_reference')})"),
     )
 
 
 def unclaimed_credits(settlements: DataFrame, statement: DataFrame) -> DataFrame:
-    """The receipts that quote no payout."""
+    """The receipts that quote no payout. The provider is whoever has sent a receipt that does quote one."""
     issued = settlements.select("bank_reference").distinct()
-    return orphans(statement.where(IS_RECEIPT), issued, "payment_reference", "bank_reference").selectExpr(
-        "bank_transaction_id", "booking_date", "amount_minor", f"{_loosely('payment_reference')} AS reference"
+    payer = r"nullif(upper(regexp_replace(counterparty, r'[^\p{L}\p{N}]+', '')), '') AS payer"
+    receipts = statement.where(IS_RECEIPT).selectExpr("*", payer)
+    claimed = lookup_join(receipts, issued, "payment_reference", "bank_reference", "left_semi")
+    providers = claimed.selectExpr("payer", "true AS is_from_provider").distinct()
+    return lookup_join(orphans(receipts, issued, "payment_reference", "bank_reference"), providers, "payer").selectExpr(
+        "bank_transaction_id",
+        "booking_date",
+        "amount_minor",
+        "payment_reference",
+        f"{_loosely('payment_reference')} AS reference",
+        "is_from_provider",
     )
 
 

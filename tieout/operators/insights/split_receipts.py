@@ -1,155 +1,211 @@
-"""Explain payouts without a receipt by several credits. Both sides come from :mod:`.receipts`."""
+"""Explain payouts without a receipt by groups of credits. Both sides come from :mod:`.receipts`.
+
+Amounts alone add up to almost anything, so a credit is considered for a payout only on evidence:
+
+- ``REFERENCE``: it quotes the payout's reference, in any case or punctuation or inside a longer text;
+- ``CUT_REFERENCE``: it is from the provider, is booked in time and quotes the beginning of that reference;
+- ``PROVIDER_DATE``: it is from the provider, is booked in time and quotes no number at all.
+
+Each kind, together with the stronger ones, gives the payout one group, and sums are searched inside a group.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 
-from tieout.functions.sql import named
-from tieout.operators.joins import lookup_join, orphans, union_all
-from tieout.operators.ordering import with_row_number
+from tieout.functions.sql import case_of, first_label, literal, named
+from tieout.operators.insights.receipts import reference_words
+from tieout.operators.joins import lookup_join, union_all
 from tieout.sources.scratch import materialize
 
-# Amounts are searched in bands of this many cents, which bounds the arrays that a task holds.
-_BAND = 8192
-_MATCH_COLUMNS = (
-    "settlement_id",
-    "bank_transaction_id",
-    "match_kind",
-    "part_count",
-    "booking_date",
-    "amount_minor",
-    "net_payout_minor",
-)
-
-
-def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int) -> DataFrame:
-    """Explain unmatched payouts by unclaimed credits that add up to their net; one row per credit used.
-
-    ``REFERENCE`` matches are all the credits that loosely quote the payout, however many and whenever
-    booked. The rest are ``AMOUNT_DATE`` matches: one or two credits booked within ``max_days`` of the payout.
-    Without a reference, three or more amounts add up to almost anything by chance, so they are no evidence.
-
-    No credit is used twice, and when this returns, no payout can be explained in one or two parts by what is
-    left. In each step every open payout proposes one explanation and the credits are handed out in a fixed
-    order, so at least one proposal succeeds; in practice nearly all do.
-    """
-    payouts = materialize(payouts.where("net_payout_minor > 0"))
-    credits = materialize(credits.where("amount_minor > 0"))
-    matches = [materialize(_match_by_reference(payouts, credits))]
-    while True:
-        used = union_all(matches)
-        payouts = orphans(payouts, used.select("settlement_id").distinct(), "settlement_id", "settlement_id")
-        free = credits.join(used, "bank_transaction_id", "left_anti")
-        if payouts.isEmpty():
-            return used
-        requests = materialize(_propose(payouts, materialize(_offers(free, payouts, max_days))))
-        matches.append(materialize(_hand_out(requests, free)))
-        payouts = requests.select("settlement_id", "settlement_date", "net_payout_minor").distinct()
-
-
-def _match_by_reference(payouts: DataFrame, credits: DataFrame) -> DataFrame:
-    groups = credits.groupBy("reference").agg(*named(part_count="count(*)", net_payout_minor="sum(amount_minor)"))
-    claimants = payouts.groupBy("reference", "net_payout_minor").agg(*named(settlement_id="min(settlement_id)"))
-    explained = groups.join(claimants, ["reference", "net_payout_minor"]).selectExpr("*", "'REFERENCE' AS match_kind")
-    return lookup_join(credits, explained, "reference", how="inner").selectExpr(*_MATCH_COLUMNS)
-
-
-def _offers(credits: DataFrame, payouts: DataFrame, max_days: int) -> DataFrame:
-    """What the payouts of each date can draw on: every amount once, with the ``days`` of up to two credits a day."""
-    dates = payouts.groupBy("settlement_date").agg(*named(largest_net="max(net_payout_minor)"))
-    return (
-        credits.groupBy("booking_date", "amount_minor")
-        .agg(*named(days="array_repeat(booking_date, CAST(least(count(*), 2) AS INT))"))
-        .selectExpr("*", f"explode(sequence(booking_date - {max_days}, booking_date)) AS settlement_date")
-        .transform(lookup_join, dates, "settlement_date", how="inner")
-        .where("amount_minor <= largest_net")
-        .groupBy("settlement_date", "amount_minor")
-        .agg(*named(days="sort_array(flatten(collect_list(days)))"))
+_EVIDENCE = {0: "REFERENCE", 1: "CUT_REFERENCE", 2: "PROVIDER_DATE"}
+_GROUP = ["claim", "rank"]
+
+# This few combinations are worth trying even for a tiny payout.
+_FEW_COMBINATIONS = 64
+
+
+def _clue(rank: str, text: str, day: str = "NULL") -> str:
+    return f"named_struct('rank', {rank}, 'text', {text}, 'day', CAST({day} AS DATE)) AS clue"
+
+
+def _distinct_sizes(rows: DataFrame, size: str) -> str:
+    """The values of a text's length or word count as an array; there are at most as many as the longest has."""
+    sizes = rows.selectExpr(f"{size} AS size").where("size IS NOT NULL").distinct().collect()
+    return f"CAST(array({', '.join(str(row.size) for row in sizes)}) AS ARRAY<INT>)"
+
+
+def _offers(payouts: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each credit once for each ``clue`` by which a payout may ask for it."""
+    widths = _distinct_sizes(payouts, "reference_words")
+    runs = f"flatten(transform({widths}, n -> transform(words, (word, at) -> array_join(slice(words, at + 1, n), ''))))"
+    quoting = (
+        credits.selectExpr("*", f"{reference_words('payment_reference')} AS words")
+        .selectExpr("bank_transaction_id", "amount_minor", f"explode(array_union({runs}, array(reference))) AS quoted")
+        .transform(lookup_join, payouts.select("reference").distinct(), "quoted", "reference", "left_semi")
+    )
+    from_provider = (
+        credits.where("is_from_provider AND booking_date IS NOT NULL")
+        .join(quoting, "bank_transaction_id", "left_anti")
+        .selectExpr("*", "IF(reference RLIKE '[0-9]', reference, '') AS quoted")
+    )
+    dated = _clue("IF(quoted = '', 2, 1)", "quoted", "booking_date")
+    return quoting.selectExpr("bank_transaction_id", "amount_minor", _clue("0", "quoted")).union(
+        from_provider.selectExpr("bank_transaction_id", "amount_minor", dated)
     )
 
 
-def _propose(payouts: DataFrame, offers: DataFrame) -> DataFrame:
-    """One explanation per payout that has any, as one request per part for a booking date and amount."""
-    days = offers.selectExpr("struct(settlement_date, amount_minor) AS offer", "days")
-
-    def with_days(rows: DataFrame, amount: str) -> DataFrame:
-        asking = rows.selectExpr("*", f"struct(settlement_date, {amount} AS amount_minor) AS offer")
-        return lookup_join(asking, days, "offer")
-
-    payout = ["settlement_id", "settlement_date", "net_payout_minor"]
-    half = "net_payout_minor DIV 2"
-    in_full = with_days(payouts, "net_payout_minor")
-    to_split = in_full.where("days IS NULL").select(*payout)
-    explanations = [
-        in_full.where("days IS NOT NULL").selectExpr(*payout, "array(net_payout_minor) AS parts"),
-        with_days(to_split, half)
-        .where(f"size(days) > 1 AND 2 * ({half}) = net_payout_minor")
-        .selectExpr(*payout, f"array_repeat({half}, 2) AS parts"),
-        _uneven_pairs(to_split, offers).select(*payout, "parts"),
-    ]
-    parts = (
-        union_all(explanations)
-        .groupBy(*payout)
-        .agg(*named(parts="min_by(parts, xxhash64(settlement_id, parts))"))
-        .selectExpr("*", "posexplode(parts) AS (place, amount_minor)")
+def _requests(claims: DataFrame, offers: DataFrame, max_days: int) -> DataFrame:
+    """For each claim, the clues under which credits are on offer, with their ``count`` and ``total``."""
+    lengths = _distinct_sizes(offers.where("clue.rank > 0"), "length(clue.text)")
+    dated = (
+        claims.selectExpr("*", f"explode({lengths}) AS cut")
+        .where("cut = 0 OR cut < length(reference)")
+        .selectExpr("*", f"explode(sequence(settlement_date, settlement_date + {max_days})) AS day")
+        .selectExpr("claim", "net", _clue("IF(cut = 0, 2, 1)", "coalesce(left(reference, cut), '')", "day"))
     )
-    return with_days(parts, "amount_minor").selectExpr(
-        *payout,
-        "CAST(size(parts) AS BIGINT) AS part_count",
-        "place",
-        "days[IF(amount_minor = parts[0], place, 0)] AS booking_date",
-        "amount_minor",
+    on_offer = offers.groupBy("clue").agg(*named(count="count(*)", total="sum(amount_minor)"))
+    asked = claims.selectExpr("claim", "net", _clue("0", "reference")).union(dated)
+    return lookup_join(asked, on_offer, "clue", how="inner")
+
+
+def _search(groups: DataFrame, members: DataFrame) -> DataFrame:
+    """Per group, the number of simplest ``solutions``, one of them, and whether all combinations were tried.
+
+    Step ``k`` picks every ``k`` credits of a group. They are a solution if they make up the payout, or if
+    they are strays and all the others do. So a receipt may have any number of parts. A group is settled by its
+    first step with a solution, or once a further step would pass its ``allowance`` of combinations.
+    """
+    picks = groups.select(
+        "*", *named(picked="CAST(array() AS ARRAY<STRING>)", picked_sum="0L", ways="1D", tried="1D")
     )
+    settled = []
+    for size in count():
+        next_ways = f"ways * (credit_count - {size}) / {size + 1}"
+        are_strays = f"picked_sum = total - net AND {2 * size} < credit_count"
+        is_solution = f"picked_sum = net OR {are_strays}"
+        outcomes = materialize(
+            picks.groupBy(*_GROUP).agg(
+                *named(
+                    solutions=f"count_if(picked_sum = net) + count_if({are_strays})",
+                    solution=f"max(IF({is_solution}, struct(picked, {are_strays} AS are_strays), NULL))",
+                    is_exhausted=f"bool_or({2 * (size + 1)} > credit_count OR total < net)",
+                    is_crowded=f"bool_or(tried + 2 * {next_ways} > allowance)",
+                )
+            )
+        )
+        is_settled = "solutions > 0 OR is_exhausted OR is_crowded"
+        settled.append(outcomes.where(is_settled))
+        still_open = outcomes.where(f"NOT ({is_settled})")
+        if still_open.isEmpty():
+            return union_all(settled)
+        picks = materialize(
+            picks.join(still_open, _GROUP, "left_semi")
+            .join(members, _GROUP)
+            .where("bank_transaction_id > element_at(picked, -1)" if size else "true")
+            .selectExpr(
+                *groups.columns,
+                "array_append(picked, bank_transaction_id) AS picked",
+                "picked_sum + amount_minor AS picked_sum",
+                f"{next_ways} AS ways",
+                f"tried + 2 * {next_ways} AS tried",
+            )
+        )
 
 
-def _uneven_pairs(payouts: DataFrame, offers: DataFrame) -> DataFrame:
-    """Two different amounts that add up to a payout's net: at most one pair per band of the smaller one.
+def _contested(used: DataFrame) -> DataFrame:
+    """The claims that need a credit which another claim needs on equal or stronger evidence."""
+    strongest = (
+        used.groupBy("bank_transaction_id", "rank")
+        .agg(*named(claims="sum(claimants)"))
+        .groupBy("bank_transaction_id")
+        .agg(*named(best="min(struct(rank, claims))"))
+    )
+    losing = lookup_join(used, strongest, "bank_transaction_id").where("rank > best.rank OR best.claims > 1")
+    return losing.selectExpr("claim", "true AS is_contested").distinct()
+
 
-    The amounts of a band travel as one array, and the partners of a whole band lie in two other bands, so
-    the search is an array intersection and no payout is ever paired with each credit. Which pair a payout
-    takes depends on its id, so that payouts rarely ask for the same credit.
+def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int, chance_one_in: int = 100) -> DataFrame:
+    """One row per credit that explains an unmatched payout, and one without a credit for each other payout.
+
+    The ``outcome`` is ``MATCHED``, with the weakest evidence that it needs as its ``reason``, or
+
+    - ``AMBIGUOUS``: ``SEVERAL_COMBINATIONS`` fit; another payout needs a ``CONTESTED_CREDIT`` with as good a
+      right; or there are ``TOO_MANY_COMBINATIONS`` for a fit to mean anything. A sum hits a net of ``n`` cents
+      by accident about once in ``n`` tries, and no search goes on where that chance passes ``chance_one_in``;
+    - ``UNEXPLAINED``: there is ``NO_POSITIVE_NET``, ``NO_CREDIT`` with evidence, or ``NO_COMBINATION``.
+
+    No credit is used twice, and no choice is made by id or by chance.
     """
-    bands = offers.groupBy("settlement_date", *named(band=f"amount_minor DIV {_BAND}")).agg(
-        *named(amounts="sort_array(collect_list(amount_minor))")
+    # Payouts that agree in all of these cannot be told apart, and are searched for once.
+    terms = "struct(reference, settlement_date, net_payout_minor AS net) AS terms"
+    payouts = materialize(payouts.selectExpr("*", terms))
+    claims = materialize(
+        payouts.where("net_payout_minor > 0")
+        .groupBy("terms")
+        .agg(*named(claim="min(settlement_id)", claimants="count(*)"))
     )
-    banded = payouts.selectExpr("*", f"net_payout_minor DIV {_BAND} AS net_band")
-    tiles = (
-        banded.select("settlement_date", "net_band")
-        .distinct()
-        .join(bands, "settlement_date")
-        .where("2 * band <= net_band")
+    credits = materialize(credits.where("amount_minor > 0"))
+    offers = materialize(_offers(payouts, credits))
+    requests = materialize(_requests(claims.select("claim", "terms.*"), offers, max_days))
+
+    up_to_rank = "OVER (PARTITION BY claim ORDER BY rank)"
+    groups = materialize(
+        requests.groupBy("claim", "net", *named(rank="clue.rank"))
+        .agg(*named(count="sum(count)", amount="sum(total)"))
         .selectExpr(
-            "settlement_date",
-            "net_band",
-            "amounts AS smaller",
-            "explode(array(net_band - band - 1, net_band - band)) AS band",
+            *_GROUP,
+            "net",
+            f"sum(count) {up_to_rank} AS credit_count",
+            f"sum(amount) {up_to_rank} AS total",
+            f"greatest({_FEW_COMBINATIONS}, net DIV {chance_one_in}) AS allowance",
         )
-        .join(bands.selectExpr("settlement_date", "band", "amounts AS larger"), ["settlement_date", "band"])
     )
-    fitting = "array_intersect(smaller, transform(larger, part -> net_payout_minor - part))"
-    pick = "get(fits, CAST(try_mod(abs(xxhash64(settlement_id) DIV 2), size(fits)) AS INT))"
-    return (
-        banded.join(tiles, ["settlement_date", "net_band"])
-        .selectExpr("*", f"explode(array(filter({fitting}, part -> 2 * part < net_payout_minor))) AS fits")
-        .where("size(fits) > 0")
-        .selectExpr("*", f"array({pick}, net_payout_minor - {pick}) AS parts")
+    members = materialize(
+        groups.where("total = net OR total > net AND 2 * credit_count < allowance")
+        .join(requests.select("claim", "clue"), "claim")
+        .where("clue.rank <= rank")
+        .join(offers, "clue")
+        .select(*_GROUP, "bank_transaction_id", "amount_minor")
     )
-
-
-def _hand_out(requests: DataFrame, credits: DataFrame) -> DataFrame:
-    """Give the n-th request for a day and amount the n-th such credit; keep the payouts that got all theirs."""
-    slot = "struct(booking_date, amount_minor) AS slot"
-    asking = requests.selectExpr("*", slot, "false AS is_credit")
-    offered = credits.selectExpr("bank_transaction_id", slot, "true AS is_credit")
-    wanted = lookup_join(offered, asking.select("slot").distinct(), "slot", how="left_semi")
-    in_line = with_row_number(
-        asking.unionByName(wanted, allowMissingColumns=True),
-        order=["part_count", "settlement_id", "place", "bank_transaction_id"],
-        within=["slot", "is_credit"],
+    verdicts = materialize(
+        _search(groups, members)
+        .groupBy("claim")
+        .agg(
+            *named(
+                best="min(IF(solutions > 0, struct(rank, solutions, solution), NULL))",
+                is_exhausted="bool_and(is_exhausted)",
+            )
+        )
+        .join(claims, "claim")
+        .select("terms", "claim", "claimants", "best.*", "is_exhausted")
+    )
+    used = materialize(
+        verdicts.where("solutions = 1")
+        .join(members, _GROUP)
+        .where("array_contains(solution.picked, bank_transaction_id) != solution.are_strays")
+        .select(*_GROUP, "claimants", "bank_transaction_id")
+    )
+    reason = first_label(
+        NO_POSITIVE_NET="(net_payout_minor > 0) IS NOT TRUE",
+        NO_CREDIT="claim IS NULL",
+        NO_COMBINATION="solutions IS NULL AND is_exhausted",
+        TOO_MANY_COMBINATIONS="solutions IS NULL",
+        SEVERAL_COMBINATIONS="solutions > 1",
+        CONTESTED_CREDIT="is_contested",
+    )
+    judged = lookup_join(payouts, verdicts.join(_contested(used), "claim", "left"), "terms").select(
+        "settlement_id",
+        "net_payout_minor",
+        *named(
+            doubt=reason,
+            outcome=first_label("AMBIGUOUS", MATCHED="doubt IS NULL", UNEXPLAINED="startswith(doubt, 'NO_')"),
+            reason=f"coalesce(doubt, {case_of('rank', {rank: literal(name) for rank, name in _EVIDENCE.items()})})",
+        ),
+    )
+    parts = used.join(credits, "bank_transaction_id").selectExpr(
+        "claim AS settlement_id", "'MATCHED' AS outcome", "bank_transaction_id", "booking_date", "amount_minor"
     )
-    return (
-        in_line.where("NOT is_credit")
-        .drop("bank_transaction_id")
-        .join(in_line.where("is_credit").select("slot", "row_no", "bank_transaction_id"), ["slot", "row_no"])
-        .selectExpr("*", "count(*) OVER (PARTITION BY settlement_id) AS granted", "'AMOUNT_DATE' AS match_kind")
-        .where("granted = part_count")
-        .selectExpr(*_MATCH_COLUMNS)
+    return judged.join(parts, ["settlement_id", "outcome"], "left").select(
+        "settlement_id", "outcome", "reason", "bank_transaction_id", "booking_date", "amount_minor", "net_payout_minor"
     )

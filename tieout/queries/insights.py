@@ -49,7 +49,7 @@ def bank_match_suggestions(
 
 
 def split_receipt_matching(spark: SparkSession, source_dir: str, *, max_days: int = 4) -> DataFrame:
-    """Unclaimed credits that add up to a payout without a receipt, each credit used at most once.
+    """For each payout without a receipt, the unclaimed credits that evidently make it up, or why there are none.
 
     ``max_days`` is longer than the bank's usual allowance, because a second instalment follows the first.
     """
