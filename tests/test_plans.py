@@ -7,6 +7,7 @@ import pytest
 from tieout import Books
 from tieout.operators.joins import broadcast_if_small, lookup_join
 from tieout.queries import exceptions, expected, insights, quality
+from tieout.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -55,6 +56,20 @@ def test_the_queue_scans_the_ledger_once(large_cluster, sample_dir):
     assert len(re.findall(r"FileScan parquet \[journal_entry_id", plan)) == 1
 
 
+def test_the_daily_figures_and_their_queue_scan_the_events_four_times_at_most(large_cluster, sample_dir, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    large_cluster.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    monkeypatch.setattr("tieout.plans.books.materialize", note_plan)
+    plans.append(plan_of(Books.open(large_cluster, sample_dir).finance_daily))
+    assert 0 < "".join(plans).count("financial_events.parquet") <= 4
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", "".join(plans))
+
+
 def test_valuation_does_not_shuffle_the_events(large_cluster, sample_dir):
     plan = plan_of(Books.open(large_cluster, sample_dir).events_with_fx)
     above_events = plan[: plan.index("FileScan parquet [financial_event_id")]

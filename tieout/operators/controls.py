@@ -4,6 +4,7 @@ A rule is data: a condition on one matched row, and the measures to report when
 rules about the same subject are evaluated in one pass, and no rule suppresses another.
 """
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -305,6 +306,12 @@ def rules_about(subject: Subject, policy: Policy) -> list[Rule]:
     return [rule for control in CONTROLS if control.subject == subject for rule in control.rules(policy)]
 
 
+def names_in(subject: Subject, rules: Sequence[Rule]) -> set[str]:
+    """Every word in the SQL of a subject and its rules, among them all the columns that :func:`evaluate` reads."""
+    texts = [*subject, *(text for rule in rules for text in asdict(rule).values() if text)]
+    return {name for text in texts for name in re.findall(r"\w+", text)}
+
+
 def evaluate(
     matched: DataFrame, subject: Subject, rules: Sequence[Rule], policy: Policy, carried: Sequence[str] = ()
 ) -> DataFrame:

@@ -21,6 +21,13 @@ from tieout.sources.tables import Sources, open_sources
 # The source tables that exceptions can depend on.
 RECONCILED_TABLES = tuple(name for name in TABLES if name != "subscriptions")
 
+# What the invoice controls and the daily figures read of a matched event.
+_SHARED_EVENT_COLUMNS = frozenset(
+    """financial_event_id event_type original_capture_id invoice_id settlement_id product_id event_at event_date
+    currency event_amount event_amount_eur refund_event_count refund_amount refund_amount_eur chargeback_event_count
+    chargeback_amount chargeback_amount_eur net_capture_amount net_capture_amount_eur customer_id""".split()
+)
+
 
 def _model(build: Callable[["Books"], DataFrame]) -> cached_property:
     """A property that is planned once and cut to the published shape of the same name."""
@@ -36,7 +43,8 @@ class Books:
     """Every model of the reconciliation, as a property. Only the tables that a model needs are opened.
 
     Properties only plan, with two exceptions that run a job when they are first asked for: ``journal_entries``,
-    and ``queue``, which the capture status and the daily figures are built on.
+    and ``queue``, which the capture status and the daily figures are built on. The queue also stores the
+    matched events, so that the daily figures need not match them again.
 
     The wide models add their columns to one stream of rows rather than joining finished models to each
     other, with all joins on the row's own id first. Events are therefore shuffled three times at most: by
@@ -48,6 +56,7 @@ class Books:
         self.policy = policy
         self._staged: dict[str, DataFrame] = {}
         self._is_ledger_stored = False
+        self._shared_events: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY) -> "Books":
@@ -75,6 +84,14 @@ class Books:
             self.entry_totals = materialize(self.entry_totals)
             self._is_ledger_stored = True
 
+    def _share_events(self) -> None:
+        """Match the events now, and store the columns that both the queue and the daily figures start from."""
+        rules = controls.rules_about(controls.EVENT, self.policy)
+        needed = controls.names_in(controls.EVENT, rules) | _SHARED_EVENT_COLUMNS | set(LINEAGE)
+        matched = self._matched_events
+        self._shared_events = materialize(matched.selectExpr(*(name for name in matched.columns if name in needed)))
+        self._matched_events = self._shared_events
+
     def create_views(self, *models: str) -> None:
         """Make the named models available to ``spark.sql`` under their own names."""
         for name in models:
@@ -97,7 +114,8 @@ class Books:
     @cached_property
     def _captured_invoices(self) -> DataFrame:
         invoices = self.staged("invoices").withColumnRenamed("currency", "invoice_currency")
-        return payments.with_captures(invoices, self.capture_lifecycle)
+        captures = self.capture_lifecycle if self._shared_events is None else payments.captures_of(self._shared_events)
+        return payments.with_captures(invoices, captures)
 
     @_model
     def invoice_payment_summary(self) -> DataFrame:
@@ -155,9 +173,14 @@ class Books:
             .transform(payments.with_invoice, invoices, *invoice_columns)
         )
 
+    @property
+    def _event_links(self) -> DataFrame:
+        """Each event's type, parent and invoice."""
+        return self.sources["financial_events"] if self._shared_events is None else self._shared_events
+
     @cached_property
     def _counted_invoices(self) -> DataFrame:
-        return payments.with_capture_count(self.staged("invoices"), self.sources["financial_events"])
+        return payments.with_capture_count(self.staged("invoices"), self._event_links)
 
     @_model
     def payment_reconciliation(self) -> DataFrame:
@@ -181,6 +204,10 @@ class Books:
         reversed_events = payments.with_reversals(self.events_with_fx, self.events_with_fx)
         return payments.with_refund_validity(reversed_events, self.sources["financial_events"])
 
+    @cached_property
+    def _matched_events(self) -> DataFrame:
+        return self._fully_matched(self._events_with_kin, self.staged("invoices"))
+
     def _evidence(self, control: Control) -> DataFrame:
         """The least that must be matched to evaluate one control."""
         match control:
@@ -219,10 +246,9 @@ class Books:
             rules = controls.rules_about(subject, self.policy)
             return controls.evaluate(matched, subject, rules, self.policy, [*carried, *LINEAGE])
 
-        events = self._fully_matched(self._events_with_kin, self.staged("invoices"))
         invoices = payments.with_product(self.invoice_payment_summary, self.sources["products"])
         return (
-            evaluate(events, controls.EVENT, "product_id", "psp_fx_rate_variance_ratio")
+            evaluate(self._matched_events, controls.EVENT, "product_id", "psp_fx_rate_variance_ratio")
             .unionByName(evaluate(invoices, controls.INVOICE, "product_id"), allowMissingColumns=True)
             .unionByName(evaluate(self.settlement_reconciliation, controls.SETTLEMENT), allowMissingColumns=True)
         )
@@ -238,6 +264,7 @@ class Books:
     @cached_property
     def queue(self) -> DataFrame:
         """The exceptions, computed on first use and stored, for plans that read them more than once."""
+        self._share_events()
         return materialize(self.reconciliation_exceptions)
 
     # Daily figures
@@ -245,12 +272,8 @@ class Books:
     @cached_property
     def judged_captures(self) -> DataFrame:
         """Captures with their reversals, their invoice and their reconciliation status."""
-        return (
-            payouts.with_items(self._capture_events, self.sources["settlement_items"])
-            .transform(kpis.with_status, "financial_event_id", self.queue, self.sources["financial_events"])
-            .transform(payments.with_invoice, self.staged("invoices"))
-            .transform(payments.captures_of)
-        )
+        queue = self.queue
+        return kpis.with_status(payments.captures_of(self._matched_events), "capture_id", queue, self._event_links)
 
     @cached_property
     def linked_captures(self) -> DataFrame:
@@ -272,5 +295,6 @@ class Books:
 
     @_model
     def finance_daily(self) -> DataFrame:
-        combined = kpis.combine_daily(self.invoice_daily, self.payment_daily, kpis.exception_daily(self.queue))
+        exceptions = kpis.exception_daily(self.queue)
+        combined = kpis.combine_daily(self.invoice_daily, self.payment_daily, exceptions)
         return payments.with_product(combined, self.sources["products"])
