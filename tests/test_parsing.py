@@ -39,7 +39,7 @@ READINGS = {
         "0.123456785": Decimal("0.12345679"),
         "-9999999999.5": Decimal("-9999999999.5"),
         ".5": Decimal("0.5"),
-        **dict.fromkeys(["10000000000", "1e-3", "NaN", "."]),
+        **dict.fromkeys(["10000000000", "9999999999.999999999", "1e-3", "NaN", "."]),
     },
 }
 

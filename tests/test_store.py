@@ -1,13 +1,16 @@
 import random
+import re
 import time
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bag, by_key, frame
+from tests.support import bag, frame
 from tieout.errors import ConcurrentRunError, TieoutError
 from tieout.jobs.lease import exclusive_use
-from tieout.sources import keyed
+from tieout.policy import Period
+from tieout.sources.buckets import BucketedTable
 from tieout.sources.files import SharedPath
 from tieout.sources.scratch import materialize, shared_folder
 from tieout.sources.store import TableStore
@@ -36,31 +39,28 @@ def test_the_second_of_two_concurrent_commits_fails(spark, tmp_path):
         second.commit()
 
 
-def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tieout.sources.store.FOLDERS_PER_MERGE", 2)
+def test_a_table_laid_out_by_month_reads_back_unchanged_and_a_period_prunes_it(spark, tmp_path):
+    rows = spark.range(0, 70).selectExpr("DATE'2026-01-01' + CAST(nullif(id, 0) AS INT) AS day").repartition(5)
     store = TableStore(spark, tmp_path)
-    for number in range(6):
-        assert bag(store.append("t", spark.range(number, number + 1))) == {(number,): 1}
-    assert bag(store["t"]) == bag(spark.range(6))
-    assert len(store.folders("t")) == 3
-
-
-def test_a_table_laid_out_by_month_reads_back_unchanged(spark, tmp_path):
-    rows = spark.range(0, 70, numPartitions=1).selectExpr("DATE'2026-01-01' + CAST(nullif(id, 0) AS INT) AS day")
-    stored = TableStore(spark, tmp_path).replace("t", rows, by_month_of="day")
+    stored = store.replace("t", rows, by_month_of="day")
     assert bag(stored) == bag(rows)
     assert len(stored.inputFiles()) == 4
 
+    few_days = store.in_period("t", Period(date(2026, 2, 27), date(2026, 3, 1)))
+    assert [day.day for (day,) in sorted(bag(few_days))] == [27, 28, 1]
+    plan = few_days._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 2026-02-01", plan)
+
 
-def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MERGES_PER_REWRITE", 3)
-    table, model, chance = keyed.KeyedTable(TableStore(spark, tmp_path), "t", ["k"]), {}, random.Random(1)
-    for _ in range(6):
-        changes = {key: chance.randrange(3) for key in chance.sample([None, "", "a", "b", "c", "d"], 4)}
-        table.merge(frame(spark, changes.items(), "k STRING, v BIGINT"), remove_if="v = 0")
+def test_a_bucketed_table_behaves_like_a_dict(spark, tmp_path):
+    store, model, chance = TableStore(spark, tmp_path), {"old-00000": 1}, random.Random(1)
+    store.replace("t", frame(spark, model.items(), "k STRING, v BIGINT"))
+    keys = [None, "", "a-00001", "a-00002", "b-00001", "c-00001"]
+    for _ in range(5):
+        changes = {key: chance.randrange(3) for key in chance.sample(keys, 3)}
+        BucketedTable(store, "t", ["k"]).merge(frame(spark, changes.items(), "k STRING, v BIGINT"), remove_if="v = 0")
         model = {key: value for key, value in (model | changes).items() if value}
-        assert by_key(table.read(), "k", "v") == model
-        assert table.read().count() == len(model)
+        assert bag(store["t"]) == dict.fromkeys(model.items(), 1)
 
 
 def test_a_lease_is_exclusive_renewed_and_released(spark, tmp_path):
@@ -73,6 +73,16 @@ def test_a_lease_is_exclusive_renewed_and_released(spark, tmp_path):
         pass
 
 
+def test_a_failed_renewal_loses_the_lease(spark, tmp_path, monkeypatch):
+    with exclusive_use(SharedPath(spark, tmp_path), lease_seconds=3) as confirm:
+        confirm()
+        monkeypatch.setattr(SharedPath, "create", lambda path, text: 1 / 0)
+        time.sleep(2)
+        with pytest.raises(ConcurrentRunError) as lost:
+            confirm()
+    assert isinstance(lost.value.__cause__, ZeroDivisionError)
+
+
 def test_the_lease_of_a_killed_run_expires(spark, tmp_path):
     folder = SharedPath(spark, tmp_path)
     (folder / "_leases/0000000001").create(str(time.time() - 1))
@@ -86,7 +96,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_only_a_warehouse_that_executors_share_will_do():
+    def session(master, warehouse):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert shared_folder(session("yarn", "hdfs:/warehouse")) == "hdfs:/warehouse/tieout-checkpoints"
+    assert shared_folder(session("local[2]", "file:/warehouse")) == "file:/warehouse/tieout-checkpoints"
     with pytest.raises(TieoutError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn", "file:/warehouse"))

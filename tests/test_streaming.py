@@ -4,8 +4,10 @@ import random
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, duck, write_table, write_tables
+from tests.scenarios import Business
+from tests.support import assert_matches_sql, bag, delivery_records, duck, run_files, write_table, write_tables
 from tieout.queries import sql, streams
+from tieout.sources import buckets
 from tieout.sources.store import TableStore
 
 # The tables that each job reads as streams.
@@ -23,6 +25,8 @@ INSTALMENTS = 3
 
 @pytest.mark.parametrize("name", STREAMED)
 def test_arrival_order_and_a_replayed_batch_do_not_matter(spark, tangled, tangled_dir, tmp_path, monkeypatch, name):
+    # The made-up ids differ only in their last digits; this still spreads them over several partitions.
+    monkeypatch.setattr(buckets, "SERIAL_CHARACTERS", 2)
     landing, output = tmp_path / "landing", tmp_path / "out"
     write_tables(landing, **{table: rows for table, rows in tangled.tables.items() if table not in STREAMED[name]})
     chance = random.Random(5)
@@ -59,3 +63,55 @@ def test_a_stream_may_start_before_any_file_has_landed(spark, tmp_path):
     assert streams.stream_journal_balance(spark, tmp_path, output_dir=tmp_path / "out").count() == 0
     write_table(folder / "first.parquet", [{"debit_eur_minor": 2}], "journal_lines")
     assert streams.stream_journal_balance(spark, tmp_path, output_dir=tmp_path / "out").count() == 1
+
+
+def sale_in_series(series):
+    """The rows of one sale whose ids and references all begin with ``series``, and the records that deliver it."""
+    business = Business()
+    business.sale()
+    tables = {
+        name: [
+            row | {key: f"{series}-{row[key]}" for key in row if key.endswith(("_id", "_reference")) and row[key]}
+            for row in rows
+        ]
+        for name, rows in business.tables.items()
+    }
+    return tables | {"delivery_records": delivery_records(**{series: run_files(**tables)})}
+
+
+@pytest.mark.parametrize("name", [*INGESTED_FILES, "stream_settlement_matching", "stream_bank_matching"])
+def test_a_small_batch_neither_reads_nor_rewrites_unrelated_history(spark, tmp_path, monkeypatch, name):
+    landing, output = tmp_path / "landing", tmp_path / "out"
+    write_tables(landing, **{table: rows for table, rows in sale_in_series("A").items() if table not in STREAMED[name]})
+
+    def land_and_run(series):
+        for table in STREAMED[name]:
+            write_table(landing / f"{table}.parquet" / f"{series}.parquet", sale_in_series(series)[table], table)
+        return getattr(streams, name)(spark, landing, output_dir=output).count()
+
+    def stored_files():
+        return {file for rows in TableStore(spark, output).values() for file in rows.inputFiles()}
+
+    rows_before, history, opened, read = land_and_run("B"), stored_files(), set(), TableStore._read
+
+    def noting_files(store, table, folders):
+        rows = read(store, table, folders)
+        opened.update(rows.inputFiles() if store.version == 1 else ())
+        return rows
+
+    monkeypatch.setattr(TableStore, "_read", noting_files)
+    assert land_and_run("C") == rows_before + 1
+    assert opened and not opened & history
+    assert history < stored_files()
+
+
+def test_entries_that_were_never_listed_write_nothing_when_they_balance(spark, tmp_path):
+    def land_and_run(number, *lines):
+        rows = [{"journal_entry_id": entry, "debit_eur_minor": cents} for entry, cents in lines]
+        write_table(tmp_path / "journal_lines.parquet" / f"{number}.parquet", rows, "journal_lines")
+        listed = streams.stream_journal_balance(spark, tmp_path, output_dir=tmp_path / "out")
+        return bag(listed.select("journal_entry_id")), set((tmp_path / "out" / "unbalanced_entries").iterdir())
+
+    first = land_and_run(0, ("broken", 5))
+    assert land_and_run(1, ("sound", 7), ("sound", -7)) == first
+    assert first[0] and not land_and_run(2, ("broken", -5))[0]

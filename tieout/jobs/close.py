@@ -23,7 +23,6 @@ from tieout.sources.catalog import TABLES
 from tieout.sources.files import SharedPath
 from tieout.sources.rate_files import read_rate_files
 from tieout.sources.run_folders import read_runs
-from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 from tieout.sources.tables import Sources
 
@@ -40,7 +39,8 @@ def run_close(
 
     Each stage commits to a store of its own under ``output_dir``: ``warehouse``, ``staging``, ``matching``,
     ``marts``, ``gate`` and ``report``. A stage that fails is tried again. A later run skips the loaded runs
-    and the layers that were built from the same tables and policy, which is how a stopped run resumes.
+    and the layers that were built from the same tables and policy, which is how a stopped run resumes. A run
+    that has lost its lease on ``output_dir`` stops before its next commit.
 
     Args:
         inputs: ``delivery_records``, ``fx_files``, and any source tables for the warehouse to start from.
@@ -50,11 +50,16 @@ def run_close(
         One row of totals. A withheld report is a normal result: ``is_published`` is then false.
     """
     output = SharedPath(spark, output_dir)
+    with exclusive_use(output) as confirm_lease:
 
-    def stage(name: str, work: Callable[[TableStore], Result]) -> Result:
-        return _with_retries(name, lambda: work(TableStore(spark, str(output / name))))
+        def open_store(name: str) -> TableStore:
+            store = TableStore(spark, str(output / name))
+            store.before_commit = confirm_lease
+            return store
+
+        def stage(name: str, work: Callable[[TableStore], Result]) -> Result:
+            return _with_retries(name, lambda: work(open_store(name)))
 
-    with exclusive_use(output):
         load_log = stage("warehouse", lambda store: load_runs(inputs["delivery_records"], store, inputs))
         rates = stage("warehouse", lambda store: load_rates(inputs["fx_files"], store, inputs))
         warehouse = TableStore(spark, str(output / "warehouse"))
@@ -85,7 +90,7 @@ def close_from_files(
     """Run the whole close on run folders of CSV files and a folder of rate extracts."""
     configure(spark)
     inputs = {
-        "delivery_records": materialize(read_runs(spark, run_folders)),
+        "delivery_records": read_runs(spark, run_folders),
         "fx_files": read_rate_files(spark, extracts_dir, "EXTRACT"),
     }
     return run_close(spark, inputs, output_dir, policy, stop_on_failure)

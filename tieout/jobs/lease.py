@@ -1,46 +1,82 @@
 """Let only one run at a time work in an output folder."""
 
+import logging
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from tieout.errors import ConcurrentRunError
 from tieout.sources.files import SharedPath
 
+log = logging.getLogger(__name__)
+
+
+class _Lease:
+    """Leases are numbered files that state when they expire and whose they are; the last one counts.
+
+    Taking, renewing and releasing all add the next file, so a run that was killed blocks others only until
+    its lease runs out.
+    """
+
+    def __init__(self, folder: SharedPath):
+        self._files = folder / "_leases"
+        self._holder = uuid4().hex
+        self._turn = threading.RLock()
+        self._number, self._text = self._last()
+        self.failure: Exception | None = None
+        if self._is_running():
+            raise ConcurrentRunError(f"another run is working in {folder}")
+
+    def _last(self) -> tuple[int, str]:
+        names = self._files.names()
+        return (int(names[-1]), (self._files / names[-1]).read_text()) if names else (0, "0")
+
+    def _is_running(self) -> bool:
+        return float(self._text.split()[0]) > time.time()
+
+    def hold_for(self, seconds: float) -> None:
+        with self._turn:
+            text = f"{time.time() + seconds} {self._holder}"
+            try:
+                (self._files / f"{self._number + 1:010d}").create(text)
+            except FileExistsError as clash:
+                raise ConcurrentRunError(f"another run has taken over {self._files}") from clash
+            self._number, self._text = self._number + 1, text
+
+    def confirm(self) -> None:
+        """Raise unless the last lease on the storage is this run's and has not run out."""
+        with self._turn:
+            if self.failure or self._last() != (self._number, self._text) or not self._is_running():
+                raise ConcurrentRunError(f"this run has lost its lease in {self._files}") from self.failure
+
 
 @contextmanager
-def exclusive_use(folder: SharedPath, lease_seconds: float = 300) -> Iterator[None]:
+def exclusive_use(folder: SharedPath, lease_seconds: float = 300) -> Iterator[Callable[[], None]]:
     """Hold a lease on ``folder``, or raise :class:`ConcurrentRunError` if another run holds one.
 
-    Leases are numbered files that state when they expire, and the last one counts. Taking, renewing and
-    releasing all add the next file, so a run that was killed blocks others only until its lease runs out.
+    Yields a function to call before each commit. It raises the same error once the lease is lost: because a
+    renewal failed, because it ran out, or because another run has replaced it.
     """
-    leases = folder / "_leases"
-    names = leases.names()
-    if names and float((leases / names[-1]).read_text()) > time.time():
-        raise ConcurrentRunError(f"another run is working in {folder}")
-    number = int(names[-1]) if names else 0
-
-    def hold_for(seconds: float) -> None:
-        nonlocal number
-        try:
-            (leases / f"{number + 1:010d}").create(str(time.time() + seconds))
-        except FileExistsError as clash:
-            raise ConcurrentRunError(f"another run has taken over {folder}") from clash
-        number += 1
+    lease, finished = _Lease(folder), threading.Event()
 
     def keep_renewing() -> None:
-        while not finished.wait(lease_seconds / 3):
-            hold_for(lease_seconds)
+        try:
+            while not finished.wait(lease_seconds / 3):
+                lease.hold_for(lease_seconds)
+        except Exception as failure:
+            lease.failure = failure
 
-    hold_for(lease_seconds)
-    finished = threading.Event()
+    lease.hold_for(lease_seconds)
     renewal = threading.Thread(target=keep_renewing, daemon=True)
     renewal.start()
     try:
-        yield
+        yield lease.confirm
     finally:
         finished.set()
         renewal.join()
-        hold_for(0)
+        try:
+            lease.hold_for(0)
+        except Exception:
+            log.warning("the lease on %s was not released and is left to run out", folder, exc_info=True)

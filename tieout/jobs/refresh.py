@@ -9,35 +9,30 @@ from tieout.operators.insights import queue
 from tieout.parallel import run_concurrently
 from tieout.plans.books import RECONCILED_TABLES, Books
 from tieout.plans.intake import Intake
+from tieout.sources.buckets import BucketedTable
 from tieout.sources.catalog import DELIVERED
-from tieout.sources.keyed import KeyedTable
-from tieout.sources.rate_files import validate_rate_files
+from tieout.sources.rate_files import loading_findings
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
 
-def stored_queue(store: TableStore) -> KeyedTable:
-    """The queue that :func:`refresh_queue` keeps in a store."""
-    return KeyedTable(store, "reconciliation_exceptions", ["exception_id"])
-
-
 def refresh_queue(books: Books, records: DataFrame, rate_files: DataFrame, store: TableStore) -> DataFrame:
     """Bring the stored queue up to the landed files, and return the exceptions that open, close or change.
 
-    A store without a queue starts from that of ``books``. Only the rows that differ are written, and a rerun
-    finds none. The source tables themselves are not changed.
+    A store without a queue starts from that of ``books``. Only partitions with a row that differs are
+    rewritten, and a rerun finds none. The source tables themselves are not changed.
     """
-    table = stored_queue(store)
+    table = BucketedTable(store, "reconciliation_exceptions", ["exception_id"])
 
     def earlier() -> DataFrame:
         if not table.exists():
             table.replace(books.reconciliation_exceptions)
-        return table.read()
+        return store[table.name]
 
     def later() -> DataFrame:
         intake = Intake(records, [source for source in DELIVERED if source.name in RECONCILED_TABLES])
         loaded = intake.preview(books.sources)
-        if (rates := newest_extract(rate_files, validate_rate_files(rate_files))) is not None:
+        if (rates := newest_extract(rate_files, loading_findings(rate_files))) is not None:
             loaded["fx_rates"] = materialize(rates)
         return Books(ChainMap(loaded, books.sources), books.policy).reconciliation_exceptions
 

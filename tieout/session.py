@@ -1,5 +1,6 @@
 """Spark settings that the library relies on."""
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,9 @@ _PREFERRED = {
     ),
 }
 
+# Both are on by default, and joins rely on them to split a hot key.
+_SPLITS_HOT_KEYS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 # These cannot be changed once a session runs.
 _AT_START = {
     # Recording the Python call site of every column expression makes building a plan several times slower.
@@ -40,6 +44,9 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in _PREFERRED.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    for key in _SPLITS_HOT_KEYS:
+        if spark.conf.get(key).lower() != "true":
+            warnings.warn(f"{key} is off, so all rows of a hot join key go to one task", stacklevel=2)
     return spark
 
 

@@ -1,0 +1,71 @@
+"""A stored table that is partitioned by key, so that a batch reads and rewrites only the partitions it touches."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.sql import all_of
+from tieout.operators.joins import broadcast_if_small
+from tieout.sources.scratch import materialize
+from tieout.sources.store import TableStore
+
+BUCKETS = 4096
+# Keys that differ only in this many last characters share a bucket. Ids that are issued in sequence then
+# arrive in a few buckets, and any other ids spread evenly.
+SERIAL_CHARACTERS = 5
+
+
+def bucket_of(key: str) -> str:
+    """The partition that holds a key."""
+    text = f"CAST({key} AS STRING)"
+    return f"pmod(xxhash64(left({text}, length({text}) - {SERIAL_CHARACTERS})), {BUCKETS})"
+
+
+def _buckets_of(keys: DataFrame) -> list[int]:
+    return [bucket for (bucket,) in keys.selectExpr(bucket_of(keys.columns[0])).distinct().collect()]
+
+
+class BucketedTable:
+    """A Parquet table in a store, partitioned by the first column of its ``key``. Null is a key like any other."""
+
+    def __init__(self, store: TableStore, name: str, key: Sequence[str]):
+        self.store = store
+        self.name = name
+        self.key = key
+        self._bucket = bucket_of(key[0])
+
+    def exists(self) -> bool:
+        return self.name in self.store
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The partitions that can hold the keys in the first column of ``keys``."""
+        return self.store.in_buckets(self.name, _buckets_of(keys))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table."""
+        self.store.forget(self.name)
+        return self.append(rows)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows without reading any, and return them as stored."""
+        return self.store.write_buckets(self.name, rows, self._bucket)
+
+    def merge(self, rows: DataFrame, remove_if: str | None = None) -> None:
+        """Insert or replace ``rows``, one per key. A row that meets ``remove_if`` removes its key instead.
+
+        Removing a key that the table does not hold rewrites nothing.
+        """
+        stays = f"NOT ({remove_if or 'false'})"
+        if not self.exists():
+            self.append(rows.where(stays))
+            return
+        rows = materialize(rows)
+        keys = broadcast_if_small(rows.selectExpr(*(f"{column} AS _{column}" for column in self.key)))
+        same_key = F.expr(all_of(f"{column} <=> _{column}" for column in self.key))
+        changed = rows.where(stays).select(*self.key)
+        if remove_if:
+            changed = changed.union(self.near(rows.select(*self.key)).join(keys, same_key, "semi").select(*self.key))
+        if buckets := _buckets_of(changed):
+            unchanged = self.store.in_buckets(self.name, buckets).join(keys, same_key, "anti")
+            self.store.write_buckets(self.name, unchanged.unionByName(rows.where(stays)), self._bucket, buckets)

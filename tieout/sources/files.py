@@ -58,14 +58,17 @@ class SharedPath:
             stream.close()
 
     def create(self, text: str) -> None:
-        """Make a new file that appears whole or not at all. An existing file is never replaced."""
+        """Make a new file that appears whole or not at all. An existing file is never replaced.
+
+        Some storage lets a rename replace a file that appeared a moment ago, so the result is read back.
+        """
         draft = self.parent / f".{self.name}.{uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
+        if self.exists() or not self._fs.rename(draft._path, self._path) or self.read_text() != text:
             raise FileExistsError(self.location)
 
     def folder_until_exit(self, prefix: str) -> "SharedPath":

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import logging
-import tempfile
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,15 +19,15 @@ _short_lived_area: ContextVar[SharedPath | None] = ContextVar("short_lived_area"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, if every executor reaches that."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not re.fullmatch(r"local(\[.*])?", context.master):
         raise TieoutError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/tieout-checkpoints"
 
 
 @cache

@@ -5,25 +5,27 @@ every write goes to a new folder, and one small version record, written last, sa
 each table::
 
     <root>/_versions/0000000007.json
-    <root>/<table>/<unique name>/part-*.parquet
+    <root>/<table>/<unique name>/[<partition>=<value>/]part-*.parquet
 
-Nothing is ever overwritten or deleted. Earlier versions stay readable as an audit trail, and expiring them
-is left to whoever owns the storage.
+Nothing is ever overwritten or deleted, so earlier versions stay readable as an audit trail. The current
+version may use folders of any age: only one that no wanted version lists may be expired.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tieout.errors import ConcurrentRunError
-from tieout.functions.dates import month_start
+from tieout.functions.dates import month_start, within
 from tieout.parallel import map_concurrently
+from tieout.policy import Period
 from tieout.sources.files import SharedPath
 from tieout.sources.scratch import output_folder
 
-FOLDERS_PER_MERGE = 32
+_MONTH = "month"
+_BUCKET = "bucket"
 
 # Inner quotes are doubled and white space is kept, so that any text survives a write and a read.
 _FORMAT_OPTIONS = {
@@ -38,6 +40,11 @@ _FORMAT_OPTIONS = {
 }
 
 
+def _partitioned(rows: DataFrame, column: str, value: str) -> DataFrameWriter:
+    """Rebalancing gives each partition few files, and still spreads a large one over many tasks."""
+    return rows.selectExpr("*", f"{value} AS {column}").hint("rebalance", column).write.partitionBy(column)
+
+
 class TableStore(Mapping[str, DataFrame]):
     """The tables published under one folder, as of one version.
 
@@ -47,6 +54,7 @@ class TableStore(Mapping[str, DataFrame]):
     Attributes:
         version: The number of the commit that this object started from; 0 for an empty store.
         notes: Small facts committed with the tables, such as the last stream batch that they include.
+        before_commit: A check that may stop each commit by raising, such as that a lease is still held.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
@@ -56,6 +64,7 @@ class TableStore(Mapping[str, DataFrame]):
         record = json.loads(self._record(self.version).read_text()) if self.version else {}
         self._tables: dict[str, dict] = record.get("tables", {})
         self.notes: dict = record.get("notes", {})
+        self.before_commit: Callable[[], None] | None = None
 
     @classmethod
     def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> "TableStore":
@@ -79,7 +88,7 @@ class TableStore(Mapping[str, DataFrame]):
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self.folders(name))
+        return self._read(name, self._tables[name]["folders"])
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files, oldest first."""
@@ -88,7 +97,29 @@ class TableStore(Mapping[str, DataFrame]):
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
         reader = self.spark.read.schema(table["schema"]).format(table["format"])
-        return reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS[table["format"]]).load(folders)
+        reader = reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS[table["format"]])
+        return reader.load([str(self.root / folder) for folder in folders])
+
+    def in_period(self, name: str, period: Period) -> DataFrame:
+        """The rows of a table that is laid out by month which fall in a period. No other month's file is opened."""
+        table = self._tables[name]
+        rows = self.spark.read.schema(f"{table['schema']}, {_MONTH} DATE").parquet(*self.folders(name))
+        months = Period(period.start.replace(day=1), period.end)
+        return rows.where(f"{within(_MONTH, months)} AND {within(table['by_month_of'], period)}").drop(_MONTH)
+
+    def _bucket_folders(self, name: str, buckets: Collection[int]) -> list[str]:
+        """A folder that was written without buckets may hold rows of any."""
+        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+        paths = (folder.split("/") for folder in self._tables[name]["folders"])
+        return ["/".join(path) for path in paths if len(path) == 2 or path[2] in wanted]
+
+    def in_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
+        """The given partitions of a table that :meth:`write_buckets` wrote."""
+        return self._read(name, self._bucket_folders(name, buckets))
+
+    def _declare(self, name: str, rows: DataFrame, file_format: str = "parquet") -> dict:
+        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        return self._tables.setdefault(name, {"format": file_format, "schema": schema, "folders": []})
 
     def _write(self, name: str, writer: DataFrameWriter, file_format: str = "parquet") -> str:
         folder = f"{name}/{self.version + 1:06d}-{uuid4().hex}"
@@ -100,18 +131,12 @@ class TableStore(Mapping[str, DataFrame]):
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
-        With ``by_month_of``, each month of that date column gets files of its own, so a reader that filters
-        on the date skips the other months by their Parquet statistics.
+        With ``by_month_of``, each month of that date column is a partition, which :meth:`in_period` prunes.
         """
-        writer = rows.write
-        if by_month_of:
-            writer = rows.selectExpr("*", f"{month_start(by_month_of)} AS month").write.partitionBy("month")
-        self._tables[name] = {
-            "format": file_format,
-            "schema": ", ".join(f"{column} {kind}" for column, kind in rows.dtypes),
-            "folders": [self._write(name, writer, file_format)],
-            "appends": 0,
-        }
+        writer = _partitioned(rows, _MONTH, month_start(by_month_of)) if by_month_of else rows.write
+        folder = self._write(name, writer, file_format)
+        self.forget(name)
+        self._declare(name, rows, file_format).update(folders=[folder], by_month_of=by_month_of)
         return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
@@ -119,22 +144,19 @@ class TableStore(Mapping[str, DataFrame]):
         return map_concurrently(self.spark, lambda name: self.replace(name, tables[name], file_format), tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a Parquet table without rewriting it, and return the added rows as stored.
-
-        Appended folders are merged like the digits of a counter, so their number grows only logarithmically.
-        """
-        if name not in self:
-            return self.replace(name, rows)
-        table = self._tables[name]
-        table["folders"].append(self._write(name, rows.write))
-        table["appends"] += 1
-        added = self._read(name, self.folders(name)[-1:])
-        carry = table["appends"]
-        while carry % FOLDERS_PER_MERGE == 0:
-            merged = self._read(name, self.folders(name)[-FOLDERS_PER_MERGE:])
-            table["folders"][-FOLDERS_PER_MERGE:] = [self._write(name, merged.write)]
-            carry //= FOLDERS_PER_MERGE
-        return added
+        """Add ``rows`` to a Parquet table without rewriting it, and return the added rows as stored."""
+        folder = self._write(name, rows.write)
+        self._declare(name, rows)["folders"].append(folder)
+        return self._read(name, [folder])
+
+    def write_buckets(self, name: str, rows: DataFrame, bucket: str, instead_of: Collection[int] = ()) -> DataFrame:
+        """Like :meth:`append`, partitioned by the number ``bucket`` and in place of the partitions ``instead_of``."""
+        folder = self._write(name, _partitioned(rows, _BUCKET, bucket))
+        added = [f"{folder}/{part}" for part in (self.root / folder).names() if part.startswith(f"{_BUCKET}=")]
+        table = self._declare(name, rows)
+        dropped = set(self._bucket_folders(name, instead_of) if instead_of else ())
+        table["folders"] = [kept for kept in table["folders"] if kept not in dropped] + added
+        return self._read(name, added)
 
     def forget(self, name: str) -> None:
         """Leave a table out of the next version. Its files stay, for readers of earlier versions."""
@@ -142,6 +164,8 @@ class TableStore(Mapping[str, DataFrame]):
 
     def commit(self, **notes: object) -> None:
         """Publish everything written so far as the next version."""
+        if self.before_commit:
+            self.before_commit()
         self.notes |= notes
         record = json.dumps({"tables": self._tables, "notes": self.notes}, indent=2, sort_keys=True)
         try:

@@ -6,33 +6,33 @@ from tieout.functions.sql import literal, named
 from tieout.operators import merge
 from tieout.operators.joins import broadcast_if_small, summary_join
 from tieout.sources import deliveries
+from tieout.sources.buckets import BucketedTable
 from tieout.sources.catalog import LoadMode, Table
-from tieout.sources.keyed import KeyedTable
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 from tieout.streaming.sink import run_into_store
 
 
-def ingested_table(store: TableStore, table: Table) -> KeyedTable:
-    """The table that :func:`ingest` keeps in its output store."""
-    return KeyedTable(store, table.name, [table.key])
-
-
 def ingest(records: DataFrame, table: Table, stored: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Apply a stream of delivery records to a table, setting unreadable ones aside in ``quarantine``.
 
     For an upsert table the output is a copy of ``stored`` that is kept current. For an append table it holds
     only the rows that ``stored`` lacks. Each row remembers its ``_origin`` (run and record number), and that
     decides which record wins, so a delayed older run never undoes a newer one.
+
+    Only the first batch reads ``stored``. A later one reads just the partitions of its own keys.
     """
     is_upsert = table.load_mode is LoadMode.UPSERT
     origin = list(deliveries.RECORD_ORDER)
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        target = ingested_table(store, table)
+        target = BucketedTable(store, table.name, [table.key])
+        stored_keys = BucketedTable(store, "stored_keys", [table.key])
         if is_upsert and not target.exists():
             no_origin = "CAST(NULL AS STRUCT<run_id: STRING, record_no: BIGINT>) AS _origin"
             target.replace(stored.selectExpr("*", no_origin))
+        elif not is_upsert and not stored_keys.exists():
+            stored_keys.replace(stored.select(table.key))
         rejects = store.append("quarantine", deliveries.find_rejects(batch, [table]))
         readable = batch.join(broadcast_if_small(rejects.select(*origin)), origin, "left_anti")
         candidates = deliveries.typed_rows(readable, table).select(
@@ -40,9 +40,9 @@ def ingest(records: DataFrame, table: Table, stored: DataFrame, output_dir: str,
             *named(_loaded_at="now()", _batch_id=deliveries.BATCH_ID, _origin=f"struct({', '.join(origin)})"),
         )
         rows = materialize(merge.one_per_key(candidates, [table.key], ["_origin"], last=is_upsert))
-        held = merge.narrow_to(target.read(), rows, table.key) if target.exists() else None
+        held = merge.narrow_to(target.near(rows), rows, table.key) if target.exists() else None
         if not is_upsert:
-            rows = merge.unseen(rows, stored, table.key)
+            rows = merge.unseen(rows, stored_keys.near(rows), table.key)
         if held is not None:
             rows = (
                 summary_join(rows, held.selectExpr(table.key, "_origin AS _held"), table.key)
@@ -52,4 +52,4 @@ def ingest(records: DataFrame, table: Table, stored: DataFrame, output_dir: str,
         target.merge(rows)
 
     own_records = records.where(f"file_path = {literal(table.file_path)}")
-    return ingested_table(run_into_store(own_records, output_dir, apply, every), table).read().drop("_origin")
+    return run_into_store(own_records, output_dir, apply, every)[table.name].drop("_origin")

@@ -1,8 +1,9 @@
 """Match streams whose sides may arrive in any order and any time apart.
 
 A stream-to-stream join would need a watermark to report what is still unmatched, and would hold a payout's
-every item in one state partition. So each side is appended to a stored table instead, and each batch matches
-again just the rows that it can have changed, with the same operators as the batch models.
+every item in one state partition. So each side is appended to a table that is partitioned by its join key.
+A batch reads only the partitions of the keys that it can have changed, and matches those rows again with the
+same operators as the batch models.
 """
 
 from pyspark.sql import DataFrame
@@ -14,34 +15,28 @@ from tieout.operators.merge import narrow_to
 from tieout.operators.staging import stage
 from tieout.parallel import map_concurrently
 from tieout.policy import Policy
-from tieout.sources.keyed import KeyedTable
+from tieout.sources.buckets import BucketedTable
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 from tieout.streaming.sink import run_into_store
 
 
-def settlement_states_table(store: TableStore) -> KeyedTable:
-    """The table that :func:`match_settlements` keeps in its output store."""
-    return KeyedTable(store, "settlement_states", ["financial_event_id"])
-
-
-def cash_states_table(store: TableStore) -> KeyedTable:
-    """The table that :func:`match_receipts` keeps in its output store."""
-    return KeyedTable(store, "cash_states", ["settlement_id"])
-
-
 def _interleave(**sides: DataFrame) -> DataFrame:
     """One stream with a struct column per side, so that all sides share one checkpoint and one commit."""
     return union_all((rows.selectExpr(f"struct(*) AS {name}") for name, rows in sides.items()), fill_missing=True)
 
 
-def _keep_sides(batch: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+def _sides(store: TableStore, **keys: str) -> dict[str, BucketedTable]:
+    return {side: BucketedTable(store, side, [key]) for side, key in keys.items()}
+
+
+def _keep_sides(batch: DataFrame, kept: dict[str, BucketedTable]) -> dict[str, DataFrame]:
     """Append each side of an interleaved batch to its table, and return the new rows."""
 
     def keep(side: str) -> DataFrame:
-        return store.append(side, batch.where(f"{side} IS NOT NULL").selectExpr(f"{side}.*"))
+        return kept[side].append(batch.where(f"{side} IS NOT NULL").selectExpr(f"{side}.*"))
 
-    return map_concurrently(store.spark, keep, batch.columns)
+    return map_concurrently(batch.sparkSession, keep, batch.columns)
 
 
 def _among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
@@ -78,19 +73,24 @@ def match_settlements(
     )
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        states = settlement_states_table(store)
-        new = _keep_sides(batch, store)
-        affected, their_items = store["events"], store["items"]
+        states = BucketedTable(store, "settlement_states", [key])
+        kept = _sides(store, events=key, items=key, headers="settlement_id", payout_events="settlement_id")
+        new = _keep_sides(batch, kept)
+        kept["payout_events"].append(new["items"].select("settlement_id", key))
+        affected, their_items, headers = new["events"], new["items"], new["headers"]
         if states.exists():
-            newly_dated = _among(their_items, "settlement_id", new["headers"].select("settlement_id"))
-            mentions = union_all(rows.select(key) for rows in (new["events"], new["items"], newly_dated))
+            dated = headers.select("settlement_id")
+            newly_dated = _among(kept["payout_events"].near(dated), "settlement_id", dated)
+            mentions = union_all(rows.select(key) for rows in (affected, their_items, newly_dated))
             touched = materialize(mentions.distinct())
-            affected, their_items = _among(affected, key, touched), narrow_to(their_items, touched, key)
-        matched = payouts.with_payout(payouts.with_items(affected, their_items), store["headers"])
+            affected = _among(kept["events"].near(touched), key, touched)
+            their_items = materialize(_among(kept["items"].near(touched), key, touched))
+            headers = kept["headers"].near(their_items.select("settlement_id"))
+        matched = payouts.with_payout(payouts.with_items(affected, their_items), headers)
         shown = (key, "event_date", "settlement_count", "settlement_id", "settlement_delay_days")
         states.merge(matched.selectExpr(*shown, f"{state} AS settlement_state"))
 
-    return settlement_states_table(run_into_store(stream, output_dir, apply, every)).read()
+    return run_into_store(stream, output_dir, apply, every)["settlement_states"]
 
 
 def match_receipts(
@@ -111,15 +111,16 @@ def match_receipts(
     )
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        states = cash_states_table(store)
-        earlier = store.get("payouts")
-        new = _keep_sides(batch, store)
-        affected, receipts = new["payouts"], store["receipts"]
-        if earlier is not None:
-            credited = _among(earlier, "bank_reference", new["receipts"].select("payment_reference"))
-            affected = materialize(affected.unionByName(credited))
-            references = affected.selectExpr("bank_reference AS payment_reference").distinct()
-            receipts = narrow_to(receipts, references, "payment_reference")
+        states = BucketedTable(store, "cash_states", ["settlement_id"])
+        kept = _sides(store, payouts="bank_reference", receipts="payment_reference")
+        new = _keep_sides(batch, kept)
+        affected, receipts = new["payouts"], new["receipts"]
+        if states.exists():
+            quoted = receipts.select("payment_reference")
+            credited = _among(kept["payouts"].near(quoted), "bank_reference", quoted)
+            affected = materialize(affected.unionByName(credited).distinct())
+            references = affected.selectExpr("bank_reference AS payment_reference")
+            receipts = narrow_to(kept["receipts"].near(references), references, "payment_reference")
         states.merge(
             payouts.with_receipt(affected, receipts).selectExpr(
                 "settlement_id",
@@ -130,4 +131,4 @@ def match_receipts(
             )
         )
 
-    return cash_states_table(run_into_store(stream, output_dir, apply, every)).read()
+    return run_into_store(stream, output_dir, apply, every)["cash_states"]

@@ -9,23 +9,13 @@ from tieout.functions.sql import literal, named
 from tieout.operators.matching.valuation import with_eur_value
 from tieout.operators.staging import stage
 from tieout.policy import Policy
-from tieout.sources.keyed import KeyedTable
+from tieout.sources.buckets import BucketedTable
 from tieout.sources.store import TableStore
 from tieout.streaming.sink import run_into_store
 
 _VOLUME_KEY = ("event_date", "currency", "event_type")
 
 
-def daily_volume_table(store: TableStore) -> KeyedTable:
-    """The table that :func:`track_daily_volume` keeps in its output store."""
-    return KeyedTable(store, "daily_volume", _VOLUME_KEY)
-
-
-def unbalanced_entries_table(store: TableStore) -> KeyedTable:
-    """The table that :func:`watch_journal_balance` keeps in its output store."""
-    return KeyedTable(store, "unbalanced_entries", ["journal_entry_id"])
-
-
 def track_daily_volume(events: DataFrame, fx_rates: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep the count and value of a stream of events per day, currency and type, and how much came late.
 
@@ -46,8 +36,11 @@ def track_daily_volume(events: DataFrame, fx_rates: DataFrame, output_dir: str,
             )
         )
     )
-    store = run_into_store(totals, output_dir, lambda moved, store: daily_volume_table(store).merge(moved), every)
-    return daily_volume_table(store).read()
+
+    def apply(moved: DataFrame, store: TableStore) -> None:
+        BucketedTable(store, "daily_volume", _VOLUME_KEY).merge(moved)
+
+    return run_into_store(totals, output_dir, apply, every)["daily_volume"]
 
 
 def watch_journal_balance(lines: DataFrame, output_dir: str, policy: Policy, every: str | None = None) -> DataFrame:
@@ -64,6 +57,6 @@ def watch_journal_balance(lines: DataFrame, output_dir: str, policy: Policy, eve
     balances = f"abs(journal_balance_difference_eur) <= {literal(policy.amount_tolerance)}"
 
     def apply(moved: DataFrame, store: TableStore) -> None:
-        unbalanced_entries_table(store).merge(moved, remove_if=balances)
+        BucketedTable(store, "unbalanced_entries", ["journal_entry_id"]).merge(moved, remove_if=balances)
 
-    return unbalanced_entries_table(run_into_store(entries, output_dir, apply, every)).read()
+    return run_into_store(entries, output_dir, apply, every)["unbalanced_entries"]
