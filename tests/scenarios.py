@@ -57,7 +57,7 @@ class Business:
                 journal_entry_id=entry_id,
                 posting_date=day,
                 account_code=account,
-                account_name=ACCOUNT_NAMES[account],
+                account_name=ACCOUNT_NAMES.get(account),
                 debit_eur_minor=debit,
                 credit_eur_minor=credit,
                 source_system="PSP",

@@ -105,5 +105,5 @@ def test_a_rerun_posts_only_new_events_and_reports_the_unpostable(spark, tmp_pat
         ("1200", 1016, 0): 2,
         ("4000", 0, 1016): 2,
     }
-    reasons = by_key(TableStore(spark, output)["errors"], "financial_event_id", "reason")
+    reasons = by_key(TableStore(spark, output)["event_errors"], "financial_event_id", "reason")
     assert [reasons[key] for key in sorted(reasons)] == ["NO_RATE", "NO_TIME", "NO_AMOUNT", "UNKNOWN_TYPE"]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.scenarios import Business
 from tests.support import bag, delivery_records, dicts, expected_rows, run_files, write_run
 from tieout import Books, Policy
-from tieout.errors import DataTestError, SchemaError
+from tieout.errors import ConcurrentRunError, DataTestError, SchemaError
 from tieout.jobs import close, layers
 from tieout.jobs.exports import export_stored_marts
 from tieout.operators.quality import findings, invariants
+from tieout.operators.quality.totals import amount_totals, mistyped_columns
 from tieout.operators.reports import compare_report
 from tieout.queries import builds, reporting
 from tieout.sources.scratch import materialize
@@ -175,3 +176,23 @@ def test_the_report_files_are_in_order_and_tampering_shows(spark, tangled_dir, t
 
     daily, queue = store["daily_summary"], store["exception_queue"]
     assert not compare_report(daily, queue.where("severity != 'WARNING'"), daily, queue).first().is_faithful
+
+
+def test_a_mistyped_staged_amount_is_a_finding_and_stays_in_the_totals(spark, tangled_dir):
+    items = Books.open(spark, tangled_dir).staged("settlement_items")
+    wrong = {"fee_eur_amount": "DOUBLE", "psp_fx_rate": "DECIMAL(18,6)"}
+    items = items.withColumns({column: F.col(column).cast(kind) for column, kind in wrong.items()})
+    found = mistyped_columns({"settlement_items": items})
+    assert set(bag(found)) == {("settlement_items", "wrong_type", column, 1) for column in wrong}
+    assert ("fee_eur_amount",) in bag(amount_totals(items, "settlement_items").select("column_name"))
+
+
+def test_a_close_that_has_lost_its_lease_commits_nothing_more(spark, tmp_path, monkeypatch):
+    def load_while_another_run_takes_over(records, store, initial):
+        (tmp_path / "out/_leases/0000000002").write_text("9999999999 another")
+        store.commit()
+
+    monkeypatch.setattr(close, "load_runs", load_while_another_run_takes_over)
+    with pytest.raises(ConcurrentRunError, match="lost its lease"):
+        builds.reconciliation_run(spark, Business().write(tmp_path), output_dir=tmp_path / "out")
+    assert TableStore(spark, tmp_path / "out/warehouse").version == 0

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tieout.errors import DataTestError
 from tieout.functions.aggregates import total
-from tieout.functions.sql import literal, named
+from tieout.functions.money import money
+from tieout.functions.sql import literal, named, rows_of
 from tieout.operators.faults.edits import apply_faults, detections, fault_log
 from tieout.operators.faults.picker import Picker
 from tieout.operators.insights.queue import side_by_side
@@ -19,6 +20,7 @@ from tieout.plans.faults import FAMILIES, Family, choose_faults
 from tieout.policy import Policy
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
+from tieout.sources.tables import Sources
 
 
 def seed_family(books: Books, store: TableStore, family: Family) -> DataFrame:
@@ -43,8 +45,8 @@ def seed_family(books: Books, store: TableStore, family: Family) -> DataFrame:
 def prove_controls(books: Books, store: TableStore) -> DataFrame:
     """Plant all sixteen faults in one copy, reconcile it, and return one row per exception code.
 
-    Publishes the faulty copy of the tables, the ``fault_log``, the ``coverage`` that is returned, and the
-    ``impact`` of the faults on the valued and reconciled EUR.
+    Publishes the faulty copy of the tables, the ``fault_log``, the ``coverage`` that is returned, the
+    ``impact`` of the faults on the valued and reconciled EUR, and as ``findings`` any :func:`blind_spots`.
 
     Raises:
         DataTestError: A fault changed no value, a table changed size, or a detected exception has the wrong
@@ -67,19 +69,47 @@ def prove_controls(books: Books, store: TableStore) -> DataFrame:
                 "coalesce(seeded_count, 0) AS seeded_count",
                 "is_detected",
             ),
-            "impact": _reconciled(books, "baseline").union(_reconciled(seeded, "seeded")),
-            "findings": _unsound_faults(caught, log, books.policy).unionByName(row_count_gaps(copy, books.sources)),
+            "impact": _impact(books, seeded),
         }
     )
-    if (flaw := results["findings"].first()) is not None:
+    flaws = _unsound_faults(caught, log, books.policy).unionByName(row_count_gaps(copy, books.sources))
+    if (flaw := flaws.first()) is not None:
         raise DataTestError(f"{flaw.record_key or flaw.model_name} fails {flaw.check_name}")
+    store.replace("findings", blind_spots(**results))
     store.commit()
     return results["coverage"]
 
 
-def _reconciled(books: Books, name: str) -> DataFrame:
-    sums = {column: total(column) for column in ("valued_capture_amount_eur", "reconciled_capture_amount_eur")}
-    return books.payment_daily.agg(*named(books=literal(name), **sums))
+def seeded_copy(books: Books) -> tuple[Sources, DataFrame]:
+    """The source tables with all sixteen faults planted, and the log of the values that this changes."""
+    faults = choose_faults(FAMILIES, books, Picker(books.queue, only_detectable=True))
+    log = fault_log(books.queue.sparkSession, books.sources, faults)
+    return ChainMap(apply_faults(books.sources, faults), books.sources), log
+
+
+def _impact(baseline: Books, seeded: Books) -> DataFrame:
+    """The valued and the reconciled EUR before and after the faults, and the ``change``."""
+    measures = ("valued_capture_amount_eur", "reconciled_capture_amount_eur")
+    listed = rows_of(*({"measure_name": literal(name), "amount": name} for name in measures))
+    return (
+        baseline.payment_daily.selectExpr("false AS is_seeded", listed)
+        .union(seeded.payment_daily.selectExpr("true", listed))
+        .groupBy("measure_name")
+        .agg(*named(baseline=total("amount", "NOT is_seeded"), seeded=total("amount", "is_seeded")))
+        .selectExpr("*", f"{money('seeded - baseline')} AS change")
+    )
+
+
+def blind_spots(coverage: DataFrame, impact: DataFrame) -> DataFrame:
+    """A finding for each planted fault that went undetected, and one if neither valued nor reconciled EUR fell.
+
+    One of the two is enough, because a fault may land on a capture that was not reconciled before either.
+    """
+    missed = "entity_id IS NOT NULL AND NOT is_detected"
+    worst = impact.selectExpr("min(struct(change, measure_name)) AS worst").select("worst.*")
+    return violations(coverage, "coverage", ["exception_code"], not_detected=missed).union(
+        violations(worst, "impact", ["measure_name"], not_worse="change >= 0")
+    )
 
 
 def _unsound_faults(caught: DataFrame, log: DataFrame, policy: Policy) -> DataFrame:

@@ -1,6 +1,7 @@
 """Issue what should exist: invoices, payout items, payouts, ledger lines, or a whole set of shadow books.
 
-Rows that cannot be processed never stop a job. They are published next to its result, as ``errors``.
+Rows that cannot be processed never stop a job. They are published next to its result, as ``errors``. The
+two posting jobs may share a ledger, so theirs are ``event_errors`` and ``settlement_errors``.
 """
 
 from collections import ChainMap
@@ -27,10 +28,10 @@ def rated_events(books: Books) -> DataFrame:
     return pricing.with_booking_rate(books.sources["financial_events"], books.staged("fx_rates"))
 
 
-def _issue(store: TableStore, name: str, rows: DataFrame, key: str, errors: DataFrame) -> DataFrame:
+def _issue(store: TableStore, name: str, rows: DataFrame, key: str, **errors: DataFrame) -> DataFrame:
     """Add the rows whose key has not been issued yet, replace the errors, and return all that is issued."""
     new_rows = merge.unseen(rows, store[name], key) if name in store else rows
-    run_concurrently(store.spark, lambda: store.append(name, new_rows), lambda: store.replace("errors", errors))
+    run_concurrently(store.spark, lambda: store.append(name, new_rows), lambda: store.replace_all(errors))
     store.commit()
     return store[name]
 
@@ -54,7 +55,7 @@ def issue_invoices(sources: Sources, store: TableStore, period: Period, tax_rate
     unpriced = schedule.where("list_price_minor IS NULL").selectExpr(
         "subscription_id", "invoice_date", "product_id", "'NO_PRICE' AS reason"
     )
-    invoices = _issue(store, "invoices", billing.price_invoices(schedule, tax_rate), "invoice_id", unpriced)
+    invoices = _issue(store, "invoices", billing.price_invoices(schedule, tax_rate), "invoice_id", errors=unpriced)
     return invoices.where(within("invoice_date", period))
 
 
@@ -82,14 +83,15 @@ def post_events(books: Books, store: TableStore, terms: Terms) -> DataFrame:
     """Add the ``journal_lines`` of the events that have none in the store yet, and return all event lines."""
     events = rated_events(books)
     lines = postings.event_journals(events, terms)
-    posted = _issue(store, "journal_lines", lines, "journal_entry_id", pricing.unbookable(events))
+    posted = _issue(store, "journal_lines", lines, "journal_entry_id", event_errors=pricing.unbookable(events))
     return posted.where("source_reference_type = 'FINANCIAL_EVENT'")
 
 
 def post_settlements(settlements: DataFrame, store: TableStore, terms: Terms) -> DataFrame:
     """Add the ``journal_lines`` of the payouts that have none in the store yet, and return all payout lines."""
     lines = postings.settlement_journals(settlements, terms)
-    posted = _issue(store, "journal_lines", lines, "journal_entry_id", postings.unpostable_settlements(settlements))
+    errors = postings.unpostable_settlements(settlements)
+    posted = _issue(store, "journal_lines", lines, "journal_entry_id", settlement_errors=errors)
     return posted.where("source_reference_type = 'SETTLEMENT'")
 
 

@@ -83,6 +83,7 @@ def staging(books: Books, store: TableStore) -> None:
     expected = {name: sources[name] for name in TABLES} | {"fx_rates": one_per_rate_and_day}
     failures = [
         totals.row_count_gaps(staged, expected),
+        totals.mistyped_columns(staged),
         tables.all_findings(sources),
         *(
             findings.violations(staged[name], name, TABLES[name].key_columns, **checks)

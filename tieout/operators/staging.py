@@ -32,6 +32,8 @@ AMOUNT_NAMES = {
     "journal_lines": {"debit_eur_minor": "debit_eur_amount", "credit_eur_minor": "credit_eur_amount"},
 }
 
+RATE_COLUMNS = {"settlement_items": ["psp_fx_rate"], "fx_rates": ["units_per_eur", "eur_per_unit"]}
+
 _RENAMED = {
     "payment_attempts": {"payment_method_type": "payment_method", "status": "payment_status"},
     "settlements": {"status": "settlement_status"},
@@ -45,6 +47,11 @@ _ADDED = {
 }
 
 
+def amount_columns(name: str) -> list[str]:
+    """The amounts of the staged table called ``name``."""
+    return [*AMOUNT_NAMES.get(name, {}).values(), *(["signed_event_amount"] if name == "financial_events" else [])]
+
+
 def stage(name: str, source: DataFrame) -> DataFrame:
     """Stage the source table called ``name``."""
     if name == "fx_rates":

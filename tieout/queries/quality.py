@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators.quality import links, tables
+from tieout.operators.quality import consistency, links, tables
 from tieout.plans.books import Books
 from tieout.sources.tables import open_sources
 
@@ -40,3 +40,8 @@ def ambiguous_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events and payouts that are matched more than once, which no exception rule reports."""
     books = Books.open(spark, source_dir)
     return links.ambiguous_matches(books.sources, books.entry_totals)
+
+
+def billing_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every invoice, payment attempt and event that contradicts itself or the record it belongs to, by rule."""
+    return consistency.billing_inconsistencies(open_sources(spark, source_dir))
