@@ -54,6 +54,17 @@ def test_recall_at_the_threshold_is_high_among_many_cells(spark):
     assert sum(found.values()) >= 0.95 * true.sum()
 
 
+def test_no_link_is_lost_in_crowds_of_near_copies_or_on_their_fringe(spark):
+    chance = np.random.default_rng(3)
+    lone = unit(chance.normal(size=(600, 32)))
+    shells = [(0, 500, 0.99), (0, 100, 0.96), (1, 300, 0.995)]
+    vectors = np.vstack([lone, *(turned(chance, np.tile(lone[at], (n, 1)), cosine) for at, n, cosine in shells)])
+    cells = Cells(vectors_per_cell=20, block_vectors=128)
+    grouped = group_embeddings(vectors_frame(spark, range(len(vectors)), vectors.tolist()), cells=cells)
+    assert by_key(grouped, "vec_id", "n_links") == dict(enumerate((vectors @ vectors.T >= 0.9).sum(axis=1) - 1))
+    assert grouped.where("kept").count() == len(lone)
+
+
 def test_odd_vectors_have_a_defined_group(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 0]), (21, [1e-300, 0]), (None, [1, 0]), (22, [1, 0, 0])]

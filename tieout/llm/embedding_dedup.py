@@ -4,9 +4,11 @@ Spherical k-means divides the sphere into cells, and vectors are compared only w
 "SemDeDup", 2023). Each vector visits its few nearest cells, so that a pair on two sides of a border still
 meets; a pair that meets more than once counts in the lowest of its cells.
 
-Equal vectors are compared once. A crowded cell is cut into blocks, and each pair of blocks is one matrix
-product in one task, so no cell is capped and none has to fit in memory. A task returns link counts and a
-spanning forest, never the pairs.
+A full cell is cut into blocks, and each pair of blocks is one matrix product in one task, so no cell is capped
+and none has to fit in memory. A task returns link counts and a spanning forest, never the pairs.
+
+Equal vectors are compared once. And all vectors within half the threshold's angle of a centroid are linked by
+the triangle inequality, so a large such *crowd* of near copies is counted rather than compared with itself.
 """
 
 from collections.abc import Iterator
@@ -19,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.sql import named
+from tieout.llm.batches import struct_of, with_fields
 from tieout.llm.components import digest, with_least_id
 from tieout.llm.scratch import keeps_only_result, stored
 from tieout.llm.words import places
 from tieout.operators.graph import connected_components
-from tieout.operators.joins import lookup_join
+from tieout.operators.joins import broadcast_if_small, lookup_join
 
 _ROWS_AT_ONCE = 256
 
@@ -57,8 +60,12 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.bincount(cells, np.ldexp(values, -exponents[rows]), len(lengths) * width).reshape(-1, width)
 
 
-def _fit_centroids(points: DataFrame, cells: Cells) -> np.ndarray:
-    """Lloyd's iteration with cosine as the measure, on a sample that the vectors' digests choose."""
+def _fit_centroids(points: DataFrame, threshold: float, cells: Cells) -> np.ndarray:
+    """Lloyd's iteration with cosine as the measure, on a sample that the vectors' digests choose.
+
+    A centroid that is itself a near copy of an earlier one is dropped. Else a large group of near copies would
+    be cut into more cells than a vector visits.
+    """
     n_points = points.count()
     if not n_points:
         return np.ones((1, 1))
@@ -73,34 +80,56 @@ def _fit_centroids(points: DataFrame, cells: Cells) -> np.ndarray:
         np.add.at(sums, nearest, sample)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
-    return centroids
+    copies = (np.tril(centroids[rows] @ centroids.T >= threshold, rows.start - 1) for rows in _strips(len(centroids)))
+    return centroids[~np.concatenate([is_copy.any(axis=1) for is_copy in copies])]
 
 
-def _with_cells(points: DataFrame, cells: Cells) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(_fit_centroids(points, cells))
+def _with_cells(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
+    """Add the ``cells`` that each vector visits, and the ``crowd`` of the nearest if it is in that, or else -1."""
+    shared = points.sparkSession.sparkContext.broadcast(_fit_centroids(points, threshold, cells))
+    half_angle_cosine = ((1 + threshold) / 2) ** 0.5 + 1e-9
 
-    @F.arrow_udf("array<int>")
+    def place(vectors: pa.Array) -> pa.Array:
+        (n_cells, width), lengths = shared.value.shape, pc.list_value_length(vectors).to_numpy()
+        rows, probes = _matrix(vectors, width), min(cells.probes, n_cells)
+        products = rows @ shared.value.T
+        is_close = (products.max(axis=1) >= half_angle_cosine * np.linalg.norm(rows, axis=1)) & (lengths == width)
+        nearest = list(np.argpartition(products, -probes)[:, -probes:].astype(np.int32))
+        return struct_of(cells=nearest, crowd=np.where(is_close, products.argmax(axis=1), -1))
+
+    @F.arrow_udf("cells array<int>, crowd long")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
-        centroids = shared.value
-        probes = min(cells.probes, len(centroids))
-        products = (_matrix(vectors[strip], centroids.shape[1]) @ centroids.T for strip in _strips(len(vectors)))
-        chosen = np.concatenate([np.argpartition(strip, -probes)[:, -probes:].flatten() for strip in products])
-        return pa.ListArray.from_arrays(np.arange(0, len(chosen) + 1, probes, np.int32), chosen.astype(np.int32))
+        return pa.concat_arrays([place(vectors[strip]) for strip in _strips(len(vectors))])
 
-    return points.withColumn("cells", nearest_cells("embedding"))
+    return with_fields(points, nearest_cells("embedding"))
 
 
 def _tiles(placed: DataFrame, block_vectors: int) -> DataFrame:
-    """Each vector once per cell and per block of that cell; ``low`` and ``high`` name the pair of blocks."""
+    """Each vector once per cell and per block that it must meet there; ``low`` and ``high`` name the two blocks.
+
+    A crowd has blocks of its own, from ``first`` to before ``stop``, which do not meet each other.
+    """
     visits = placed.selectExpr("*", "explode(cells) AS cell")
-    # One row per centroid, and their number is bounded by the sample.
-    blocks = visits.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {block_vectors})"))
+    blocks = (
+        visits.groupBy("cell", "crowd")
+        .agg(*named(blocks=f"ceil(count(*) / {block_vectors})"))
+        .selectExpr("*", "sum(blocks) OVER (PARTITION BY cell ORDER BY crowd) AS stop")
+        .selectExpr("*", "stop - blocks AS first", "sum(blocks) OVER (PARTITION BY cell) AS all_blocks")
+        .selectExpr("*", "IF(crowd < 0, 0, blocks) AS skipped")
+        .where("skipped < all_blocks")
+    )
     return (
-        visits.join(F.broadcast(blocks), "cell")
-        .selectExpr("*", "pmod(digest.high, blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        visits.join(broadcast_if_small(stored(blocks)), ["cell", "crowd"])
+        .selectExpr("*", "explode(sequence(0, all_blocks - skipped - 1)) AS turn")
         .select(
-            *("node", "copies", "embedding", "cells", "cell", "block"),
-            *named(length="size(embedding)", low="least(block, other)", high="greatest(block, other)"),
+            *("node", "copies", "embedding", "cells", "cell"),
+            *named(
+                block="first + pmod(digest.high, blocks)",
+                other="IF(turn < first, turn, turn + skipped)",
+                length="size(embedding)",
+                low="least(block, other)",
+                high="greatest(block, other)",
+            ),
         )
     )
 
@@ -122,22 +151,41 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     vectors = _matrix(tile["embedding"].combine_chunks(), length)
     norms = np.linalg.norm(vectors, axis=1)
     visited = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(node), -1)
-    visited_lower = np.where(visited < cell, visited, -1)
     rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
     n_links, leaders = np.zeros(len(node), np.int64), np.arange(len(node))
     for strip in _strips(len(rows)):
         left, right = rows[strip], columns[strip.start if low == high else 0 :]
-        linked = np.nonzero(vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold)
-        left, right = left[linked[0]], right[linked[1]]
-        met_before = (visited_lower[left, :, None] == visited[right, None, :]).any(axis=(1, 2))
-        counts_here = ~met_before & ((left < right) | (low != high))
-        left, right = left[counts_here], right[counts_here]
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        leaders = _unite(leaders, left, right)
+        linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
+        linked &= (left[:, None] < right) | (low != high)
+        has_link, is_linked_to = linked.any(axis=1), linked.any(axis=0)
+        left, right, linked = left[has_link], right[is_linked_to], linked[has_link][:, is_linked_to]
+        for lower in np.unique(visited[left][visited[left] < cell]):
+            linked[(visited[left] == lower).any(axis=1)] &= (visited[right] != lower).all(axis=1)
+        n_links[left] += linked @ copies[right]
+        n_links[right] += copies[left] @ linked
+        joining = np.nonzero(linked & (leaders[left, None] != leaders[right]))
+        leaders = _unite(leaders, left[joining[0]], right[joining[1]])
     return pa.table({"node": node, "n_links": n_links, "leader": node[leaders]}).filter(n_links > 0)
 
 
+def _links(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
+    """Rows of ``node``, ``n_links`` and ``leader`` that count each link once and connect whatever links do."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare(tile, threshold)
+
+    placed = stored(_with_cells(points, threshold, cells))
+    crowds = (
+        placed.groupBy("crowd")
+        .agg(*named(n_points="count(*)", n_rows="sum(copies)", leader="min(node)"))
+        .where(f"crowd >= 0 AND n_points > {cells.vectors_per_cell}")
+    )
+    placed = placed.join(broadcast_if_small(stored(crowds)), "crowd", "left")
+    counted = placed.where("leader IS NOT NULL").selectExpr("node", "n_rows - copies AS n_links", "leader")
+    tiles = _tiles(placed.withColumn("crowd", F.expr("IF(leader IS NULL, -1, crowd)")), cells.block_vectors)
+    return tiles.groupBy("cell", "length", "low", "high").applyInArrow(compare, counted.schema).union(counted)
+
+
 @keeps_only_result
 def group_embeddings(vectors: DataFrame, threshold: float = 0.9, cells: Cells = Cells()) -> DataFrame:
     """Link the rows of ``vectors`` whose ``embedding`` have a cosine, in double precision, of ``threshold`` or more.
@@ -160,12 +208,7 @@ def group_embeddings(vectors: DataFrame, threshold: float = 0.9, cells: Cells =
         .agg(*named(embedding="first(embedding)", copies="count(*)"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold)
-
-    tiles = _tiles(stored(_with_cells(points, cells)), cells.block_vectors).groupBy("cell", "length", "low", "high")
-    links = stored(tiles.applyInArrow(compare, "node long, n_links long, leader long"))
+    links = stored(_links(points, threshold, cells))
     components = connected_components(links.where("node != leader").selectExpr("node", "leader AS neighbour"))
 
     degrees = points.join(links.groupBy("node").agg(*named(n="sum(n_links)")), "node", "left")
