@@ -44,6 +44,12 @@ def test_the_largest_shard_is_as_small_as_possible_and_none_is_empty(spark, n_co
     assert len(loads) == n_shards
 
 
+def test_small_groups_next_to_a_giant_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr("tieout.llm.sharding._CELLS_PER_REFINEMENT", 1)
+    texts = [*map(str, range(300)), "x" * 3_000_000]
+    assert_optimal(dicts(assign_shards(texts_frame(spark, texts), 4)), texts, 4)
+
+
 def test_odd_rows_keep_their_text_and_columns_and_are_written_in_order(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, "x" * 3_000_000), (4, "twice"), (4, "twice"), (None, "twice"), (4, "same id")]
     sharded = shard_documents(with_clashing_columns(frame(spark, rows, TEXTS), "shard", "digest", "_key", "placed"), 9)

@@ -57,7 +57,8 @@ class _Boundaries:
         if low < offset < high:
             if self.n[cell] == 2:
                 return low, high
-            self.guessed.add((self.low[cell - 1], self.high[min(cell + 1, len(self.high) - 1)]))
+            # The neighbours are refined too, as the cut tends to move into one once others are known better.
+            self.guessed.update(zip(self.low[cell - 1 : cell + 2], self.high[cell - 1 : cell + 2]))
         return offset, offset
 
 
