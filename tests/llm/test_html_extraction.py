@@ -67,7 +67,7 @@ def test_odd_pages_have_a_defined_text(spark):
         "": "",
         f"<nav>{MENU}</nav><footer>Only furniture</footer>": "",
         "no markup at all": "no markup at all",
-        "<p>a &lt;b&gt; &amp;amp; &#233;&#x1F600; <i>in</i>line<br>new\n\t row</p>": "a <b> &amp; é😀 inline new row",
+        "<p>a &lt;b&gt; &amp;amp; &#233;&#x1F600; <i>in</i>line<br>x\n\t y</p>": "a <b> &amp; é😀 inline x y",
         "<p title='a > b'>1 < 2</b></span><![broken]><p>cut off <a href='x": "1 < 2 cut off",
         "<p>kept</p><script>never closed <p>": "kept",
         "<div>" * 5000 + "<p>deep</p>": "deep",

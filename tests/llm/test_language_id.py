@@ -54,7 +54,8 @@ def test_prototypes_do_not_depend_on_partitioning(spark, examples, profiles):
 
 
 def test_odd_rows_have_a_defined_language(spark, profiles):
-    rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (4, "\u0301"), (5, "7 " * 10**6 + "данеро"), *[(None, "takemi")] * 2]
+    rows = [(1, None), (2, ""), (3, "1+3 😀"), (4, "\u0301"), (5, "7 " * 10**6 + "данеро")]
+    rows += [(None, "takemi")] * 2
     found = identify_languages(with_clashing_columns(frame(spark, rows, TEXTS), "score", "lang_pred"), profiles)
     assert bag(found.selectExpr("doc_id", "lang_pred", "score > 0")) == Counter(
         [(number, "und", False) for number in (1, 2, 3, 4)] + [(5, "xc", True), *[(None, "xa", True)] * 2]

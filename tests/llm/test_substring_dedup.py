@@ -53,7 +53,8 @@ def test_a_passage_is_found_in_the_middle_of_a_line_and_other_words_stay(spark):
         if 0 <= original < 40:
             (span,) = row["removed_spans"]
             removed = texts[number][span["start"] : span["end"]]
-            assert removed in passages[original] and len(removed.split()) >= 32 and span["first_doc_id"] == original
+            assert removed in passages[original] and len(removed.split()) >= 32
+            assert span["is_passage"] and span["first_doc_id"] == original
         else:
             assert row["text"] == texts[number]
 

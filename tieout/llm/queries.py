@@ -55,7 +55,8 @@ def embedding_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every text without the lines and passages that occur earlier in the corpus, and where those stood."""
     cleaned = remove_repeats(read_table(spark, corpus_dir, "documents"))
-    return cleaned.select("doc_id", "text", "n_removed_chars", "removed_spans")
+    lost_passage = "exists(removed_spans, span -> span.is_passage) AS has_repeated_passage"
+    return cleaned.selectExpr("doc_id", "text", "n_removed_chars", lost_passage, "removed_spans")
 
 
 def language_id(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -76,13 +76,14 @@ def _occurrences(docs: DataFrame, document: Column, units: Units) -> DataFrame:
                 first, stop = np.hstack((_lines(words, units), _runs(words, hashes, units)))
                 low, high = (run_hashes(hashes, first, stop, variant).view(np.int64) for variant in (1, 2))
                 start, end = words.spans(first, stop)
-                owners = batch["document"][part].take(words.owners[first])
-                yield pa.record_batch({"low": low, "high": high, "document": owners, "start": start, "end": end})
+                owners, is_passage = batch["document"][part].take(words.owners[first]), stop - first >= units.run_words
+                place = {"document": owners, "start": start, "end": end}
+                yield pa.record_batch({"low": low, "high": high, "is_passage": is_passage, **place})
 
     texts = docs.select(document.alias("document"), whole_text().alias("text"))
-    document_type = texts.schema["document"].dataType.simpleString()
-    texts = texts.withColumn("document", F.col("document").cast(document_type))
-    return texts.mapInArrow(cut, f"low long, high long, document {document_type}, start int, end int")
+    kind = texts.schema["document"].dataType.simpleString()
+    texts = texts.withColumn("document", F.col("document").cast(kind))
+    return texts.mapInArrow(cut, f"low long, high long, is_passage boolean, document {kind}, start int, end int")
 
 
 def _repeats(occurrences: DataFrame) -> DataFrame:
@@ -97,14 +98,14 @@ def _repeats(occurrences: DataFrame) -> DataFrame:
     return (
         occurrences.join(earliest, ["low", "high"])
         .where("struct(document, start) != first")
-        .selectExpr("document", "start", "end", "first.document.doc_id AS first_doc_id")
+        .selectExpr("document", "start", "end", "is_passage", "first.document.doc_id AS first_doc_id")
         .distinct()
         .selectExpr("*", f"coalesce(start > max(end) OVER ({in_order} AND 1 PRECEDING), true) AS opens")
         .selectExpr("*", f"count_if(opens) OVER ({in_order} AND CURRENT ROW) AS span")
         .groupBy("document", "span")
-        .agg(*named(start="min(start)", end="max(end)", first_doc_id="min(first_doc_id)"))
+        .agg(*named(start="min(start)", end="max(end)", is_passage="max(is_passage)", first_doc_id="min(first_doc_id)"))
         .groupBy("document")
-        .agg(*named(spans="sort_array(collect_list(struct(start, end, first_doc_id)))"))
+        .agg(*named(spans="sort_array(collect_list(struct(start, end, is_passage, first_doc_id)))"))
     )
 
 
@@ -112,8 +113,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = N
     """Cut from each row's ``text`` the units that occur earlier, in it or in a document that ranks before it.
 
     Documents rank by the column ``rank``, if given, and then by ``doc_id``; nulls rank last. Added are
-    ``n_removed_chars`` and ``removed_spans``: ``(start, end, first_doc_id)``, in code points of the original
-    text, with the least id of a document that keeps part of the span. White space around a span stays.
+    ``n_removed_chars`` and ``removed_spans``. A span has its ``start`` and ``end`` in code points of the
+    original text, ``is_passage`` unless it is made of short lines only, and ``first_doc_id``, the least id of a
+    document that keeps part of it. White space around a span stays.
 
     A null or empty text stays as it is, and texts of any length are read whole. Rows that repeat a rank, id
     and text are one document and all get its result; if only the text differs, its hash breaks the tie. Every
