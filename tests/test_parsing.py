@@ -62,18 +62,16 @@ def test_the_screen_never_clears_an_unreadable_value(spark, kind):
     assert not any(evaluate(spark, texts, wrongly).values())
 
 
-def test_records_split_as_a_strict_csv_reader_does(spark):
+def test_records_split_as_a_csv_reader_does_unless_a_quote_stays_open(spark):
     texts = ["".join(chars) for size in range(1, 7) for chars in itertools.product('a,"', repeat=size)]
     texts.append(csv_record(['long "quoted",\n' * 20_000, "\\"]))
     limit = csv.field_size_limit(2**20)
 
-    def strictly(text):
-        try:
-            return [field or None for field in next(csv.reader([text], strict=True))]
-        except csv.Error:
-            return None
+    def fields_of(text):
+        fields, *next_record = csv.reader([text + "\n", "next"])
+        return [field or None for field in fields] if next_record else None
 
-    expected = {text: strictly(text) for text in texts}
+    expected = {text: fields_of(text) for text in texts}
     csv.field_size_limit(limit)
     fields = f"transform({csv_text.split_fields('text')}, field -> {csv_text.unquote('field')})"
     assert evaluate(spark, texts, fields) == expected
@@ -96,7 +94,7 @@ def test_verification_reports_the_first_fault_of_a_file(spark):
         return manifest(json.dumps({"row_counts": {name: count}}))
 
     cases = {
-        "OK": [sound, sound | {path: [header.replace("status", '"status"'), *data]}],
+        "OK": [sound | {path: [header.replace("status", name), *data]} for name in ("status", '"status"', '"st"atus')],
         "NO_MANIFEST": [{path: sound[path]}, *map(manifest, ["", "[{}]", "null", '{"a": 1', "{} {}", "{'a': 1}"])],
         "NO_FILE": [sound | {path: []}],
         "BAD_HEADER": [sound | {path: [text, *data]} for text in ("\ufeff" + header, header.upper(), header + ",")],

@@ -11,8 +11,10 @@ from collections.abc import Iterable
 from tieout.functions.money import RATE
 from tieout.functions.sql import any_of, literal
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|[^,"][^,]*+|)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
+# Text after a closing quote continues the field, and a quote within unquoted text is just a character.
+_FIELD = rf'(?:(?:{_QUOTED}|[^,"])[^,]*+|)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _FIELD_IN_FILE = rf"(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 
@@ -57,7 +59,7 @@ def split_records(file_text: str) -> str:
 
 
 def split_fields(record: str) -> str:
-    """The fields of a record, quotes still on, as an array; null if a quoted field is not closed properly."""
+    """The fields of a record, quotes still on, as an array; null if a quote is never closed."""
     quoted = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')})"
     return (
         f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',') """
@@ -67,15 +69,17 @@ def split_fields(record: str) -> str:
 
 def first_field(record: str) -> str:
     """The first of :func:`split_fields`, without splitting the rest."""
-    quoted = f"regexp_extract({record}, {literal(_QUOTED)}, 0)"
+    quoted = f"regexp_extract({record}, {literal(_FIELD)}, 0)"
     return f"""IF(startswith({record}, '"'), {quoted}, substring_index({record}, ',', 1))"""
 
 
 def unquote(field: str) -> str:
     """The text of one of :func:`split_fields`; null if it is empty."""
+    parts = literal(rf'(?s)\A"({_INSIDE_QUOTES})"(.*)')
+    inside, after = (f"regexp_extract({field}, {parts}, {group})" for group in (1, 2))
     return (
         f"""CASE WHEN {field} IN ('', '""') THEN NULL """
-        f"""WHEN startswith({field}, '"') THEN replace(substring({field}, 2, length({field}) - 2), '""', '"') """
+        f"""WHEN startswith({field}, '"') THEN concat(replace({inside}, '""', '"'), {after}) """
         f"ELSE {field} END"
     )
 
@@ -100,14 +104,17 @@ def is_plainly_readable(record: str, kinds: Iterable[str]) -> str:
     return matches(record, '(?=[^,"])' + ",".join(f"(?:{_EVERYDAY_SPELLINGS[kind]})?+" for kind in kinds))
 
 
-def render(value: str, kind: str) -> str:
-    """A value as its one canonical field. Instants need the session's time zone to be UTC."""
-    if kind == "STRING":
-        needs_quotes = any_of(f"contains({value}, {literal(special)})" for special in ',"\r\n')
-        text = f"""IF({needs_quotes}, concat('"', replace({value}, '"', '""'), '"'), {value})"""
-    elif kind == "TIMESTAMP":
+def spell(value: str, kind: str) -> str:
+    """A value as its one canonical text, empty for null. Instants need the session's time zone to be UTC."""
+    if kind == "TIMESTAMP":
         pattern = literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        text = f"replace(date_format({value}, {pattern}), '.000000', '')"
-    else:
-        text = f"CAST({value} AS STRING)"
-    return f"coalesce({text}, '')"
+        return f"coalesce(replace(date_format({value}, {pattern}), '.000000', ''), '')"
+    return f"coalesce(CAST({value} AS STRING), '')"
+
+
+def render(value: str, kind: str) -> str:
+    """A value as its one canonical field: as :func:`spell` has it, and in quotes only if it needs them."""
+    if kind != "STRING":
+        return spell(value, kind)
+    needs_quotes = any_of(f"contains({value}, {literal(special)})" for special in ',"\r\n')
+    return f"""IF({needs_quotes}, concat('"', replace({value}, '"', '""'), '"'), {spell(value, kind)})"""

@@ -16,7 +16,8 @@ SELECT run_id, file_path, record_no, column_name, raw_value, CASE
             raw_value[11:], '[T ]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'),
         NULL, 'TIMESTAMP')
     WHEN data_type LIKE 'DECIMAL%'
-        THEN if(regexp_full_match(raw_value, '[+-]?(0*\d{1,10}(\.\d*)?|\.\d+)'), NULL, 'DECIMAL')
+        THEN if(regexp_full_match(raw_value, '[+-]?(0*\d{1,10}(\.\d*)?|\.\d+)')
+            AND try_cast(raw_value AS DECIMAL(18, 8)) IS NOT NULL, NULL, 'DECIMAL')
 END AS reason
 FROM cells WHERE is_complete AND reason IS NOT NULL
 UNION ALL
