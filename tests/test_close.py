@@ -15,7 +15,8 @@ from tieout.errors import ConcurrentRunError, DataTestError, SchemaError
 from tieout.jobs import close, layers
 from tieout.jobs.exports import export_stored_marts
 from tieout.operators.quality import findings, invariants
-from tieout.operators.quality.totals import amount_totals, mistyped_columns
+from tieout.operators.quality.totals import amount_totals
+from tieout.operators.quality.types import mistyped_columns
 from tieout.operators.reports import compare_report
 from tieout.queries import builds, reporting
 from tieout.sources.scratch import materialize
@@ -178,12 +179,16 @@ def test_the_report_files_are_in_order_and_tampering_shows(spark, tangled_dir, t
     assert not compare_report(daily, queue.where("severity != 'WARNING'"), daily, queue).first().is_faithful
 
 
-def test_a_mistyped_staged_amount_is_a_finding_and_stays_in_the_totals(spark, tangled_dir):
+def test_a_mistyped_staged_amount_is_a_finding_and_stays_in_the_totals(spark, tangled_dir, tmp_path):
     items = Books.open(spark, tangled_dir).staged("settlement_items")
     wrong = {"fee_eur_amount": "DOUBLE", "psp_fx_rate": "DECIMAL(18,6)"}
     items = items.withColumns({column: F.col(column).cast(kind) for column, kind in wrong.items()})
-    found = mistyped_columns({"settlement_items": items})
-    assert set(bag(found)) == {("settlement_items", "wrong_type", column, 1) for column in wrong}
+    found = mistyped_columns(spark, {"settlement_items": items}).where("contains(record_key, 'settlement_items')")
+    assert set(bag(found)) == {("staging", "wrong_type", f'["settlement_items","{column}"]', 1) for column in wrong}
+
+    items.drop("transaction_amount").write.parquet(str(tmp_path / "settlement_items.parquet"))
+    failed = layers.check_stored_staging(spark, tmp_path).where("NOT is_passed AND value_count IS NULL")
+    assert bag(failed.select("actual_type")) == {("double",): 1, ("decimal(18,6)",): 1, (None,): 16}
     assert ("fee_eur_amount",) in bag(amount_totals(items, "settlement_items").select("column_name"))
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.scenarios import Business
 from tests.support import bag, delivery_records, run_files
-from tieout.queries import exceptions, expected, ingestion, insights, quality, reporting
+from tieout.queries import builds, exceptions, expected, ingestion, insights, quality, reporting
 
 
 def january(day):
@@ -36,30 +36,62 @@ def test_billing_consistency(business, result):
     sales[1].attempt["status"] = "DECLINED"
     business.copy_of("payment_attempts", sales[2].attempt)
     sales[3].invoice["invoice_status"] = "UNCOLLECTIBLE"
-    sales[4].attempt.update(amount_minor=1098, currency="usd", invoice_id="another")
-    sales[5].invoice["tax_minor"] = sales[5].attempt["amount_minor"] = None
-    business.copy_of("financial_events", sales[6].event)
-    business.reversal(sales[7], 0, day=january(9)).event.update(currency="GBP", invoice_id="another")
-    business.reversal(sales[8], 1, "CHARGEBACK", day=january(10))
-    assert result(quality.billing_consistency, "record_key", "rule") == [
-        "financial_events-0001 CAPTURE_ON_UNSUCCESSFUL_ATTEMPT",
-        "financial_events-0004 CAPTURE_AMOUNT_DIFFERS",
-        "financial_events-0004 CAPTURE_CURRENCY_DIFFERS",
-        "financial_events-0004 CAPTURE_INVOICE_DIFFERS",
-        "financial_events-0010 REVERSAL_BEFORE_CAPTURE",
-        "financial_events-0010 REVERSAL_CURRENCY_DIFFERS",
-        "financial_events-0010 REVERSAL_INVOICE_DIFFERS",
-        "financial_events-0010 REVERSAL_NOT_POSITIVE",
-        "invoices-0000 TOTAL_IS_NOT_SUBTOTAL_PLUS_TAX",
-        "invoices-0001 PAID_WITHOUT_SUCCESSFUL_ATTEMPT",
-        "invoices-0002 SEVERAL_SUCCESSFUL_ATTEMPTS",
-        "invoices-0003 UNCOLLECTIBLE_BUT_COLLECTED",
-        "invoices-0004 PAID_WITHOUT_SUCCESSFUL_ATTEMPT",
-        "payment_attempts-0006 SEVERAL_CAPTURES",
-        "payment_attempts-0009 SUCCESS_WITHOUT_CAPTURE",
+    sales[4].attempt.update(amount_minor=None, currency="usd")
+    sales[5].invoice["tax_minor"] = sales[5].invoice["total_minor"] = None
+    sales[6].event["payment_attempt_id"] = None
+    business.reversal(sales[7], 0).event.update(currency="GBP", invoice_id=None)
+    business.reversal(business.reversal(sales[8], 1), 1, "CHARGEBACK").event.update(currency="GBP", amount_minor=None)
+    assert result(quality.billing_consistency, "* EXCEPT (table_name)") == [
+        "financial_events-0001 ATTEMPT_STATUS DECLINED SUCCEEDED",
+        "financial_events-0004 CAPTURE_AMOUNT 1099 None",
+        "financial_events-0004 CAPTURE_CURRENCY USD usd",
+        "financial_events-0006 ATTEMPT_STATUS None SUCCEEDED",
+        "financial_events-0009 REVERSAL_AMOUNT 0 None",
+        "financial_events-0009 REVERSAL_CURRENCY GBP USD",
+        "financial_events-0009 REVERSAL_INVOICE None invoices-0007",
+        "financial_events-0011 PARENT_TYPE REFUND CAPTURE",
+        "financial_events-0011 REVERSAL_AMOUNT None None",
+        "invoices-0000 INVOICE_TOTAL 1099 1100",
+        "invoices-0001 SUCCESS_COUNT 0 1",
+        "invoices-0002 SUCCESS_COUNT 2 1",
+        "invoices-0003 SUCCESS_COUNT 1 0",
+        "payment_attempts-0006 CAPTURE_COUNT 0 1",
+        "payment_attempts-0009 CAPTURE_COUNT 0 1",
     ]
 
 
+def test_clearing_balance_proof(business, result):
+    business.sale(43_000, "PLN")
+    in_transit = business.sale(1000, "EUR", january(31))
+    for line in in_transit.payout_lines:
+        line["posting_date"] = date(2026, 2, 2)
+    misposted, overstated, undated = (business.sale(cents, "EUR") for cents in (2000, 3000, 4000))
+    misposted.event_lines[0]["debit_eur_minor"] = None
+    overstated.payout["gross_amount_minor"] = 3001
+    undated.event["event_at"] = None
+    assert result(insights.clearing_balance_proof) == [
+        "EVENT_POSTING_GAP financial_events-0002 -20.00",
+        "HEADER_GAP settlements-0003 -0.01",
+        "IN_TRANSIT financial_events-0001 10.00",
+        "PAYOUT_POSTING_GAP settlements-0003 0.01",
+        "UNMATCHED_ITEM settlement_items-0004 -40.00",
+        "UNMATCHED_POSTING journal_lines-0020 40.00",
+        "VALUATION_GAP financial_events-0000 0.30",
+    ]
+
+
+def test_check_staged_types(business, result):
+    business.reversal(business.sale(1000, "EUR"), 250)
+    business.product["list_price_minor"] = None
+    columns = result(builds.check_staged_types, "* EXCEPT (table_name, expected_type)")
+    assert len(columns) == 20 and all("True" in column for column in columns)
+    assert {
+        "list_price_amount decimal(18,2) True 0 None None",
+        "signed_event_amount decimal(18,2) True 2 -2.50000000 10.00000000",
+        "units_per_eur decimal(18,8) True 275 0.86000000 10.90000000",
+    } < set(columns)
+
+
 def test_correcting_journals(business, result):
     _, drafted, doubled, off, misposted = (business.sale(1000, "EUR") for _ in range(5))
     drafted.event_lines[0]["journal_status"] = "DRAFT"

@@ -8,7 +8,7 @@ from tieout.errors import DataTestError
 from tieout.functions.aggregates import total
 from tieout.functions.money import money
 from tieout.functions.sql import literal, named, rows_of
-from tieout.operators.faults.edits import apply_faults, detections, fault_log
+from tieout.operators.faults.edits import Fault, apply_faults, detections, fault_log
 from tieout.operators.faults.picker import Picker
 from tieout.operators.insights.queue import side_by_side
 from tieout.operators.joins import union_all
@@ -20,7 +20,6 @@ from tieout.plans.faults import FAMILIES, Family, choose_faults
 from tieout.policy import Policy
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
-from tieout.sources.tables import Sources
 
 
 def seed_family(books: Books, store: TableStore, family: Family) -> DataFrame:
@@ -42,22 +41,34 @@ def seed_family(books: Books, store: TableStore, family: Family) -> DataFrame:
     return caught.select("exception_code", "entity_id", "is_detected", "exception_amount_eur")
 
 
+def plant_all_faults(books: Books, store: TableStore) -> tuple[list[Fault], Books]:
+    """Write a copy of the sources with all sixteen faults, and its ``fault_log``, without committing them."""
+    faults = choose_faults(FAMILIES, books, Picker(books.queue, only_detectable=True))
+    edited = {name: books.sources[name] for name in RECONCILED_TABLES} | apply_faults(books.sources, faults)
+    store.replace_all(edited | {"fault_log": fault_log(store.spark, books.sources, faults)})
+    return faults, Books(store, books.policy)
+
+
+def require_sound_faults(caught: DataFrame, copy: TableStore, original: Books) -> None:
+    """Raise :class:`DataTestError` if a copy would prove nothing.
+
+    That is so if a fault changed no value, a table changed size, or a detected exception has the wrong status
+    or severity.
+    """
+    size_changes = row_count_gaps({name: copy[name] for name in RECONCILED_TABLES}, original.sources)
+    if flaw := _unsound_faults(caught, copy["fault_log"], original.policy).unionByName(size_changes).first():
+        raise DataTestError(f"{flaw.record_key or flaw.model_name} fails {flaw.check_name}")
+
+
 def prove_controls(books: Books, store: TableStore) -> DataFrame:
     """Plant all sixteen faults in one copy, reconcile it, and return one row per exception code.
 
     Publishes the faulty copy of the tables, the ``fault_log``, the ``coverage`` that is returned, the
     ``impact`` of the faults on the valued and reconciled EUR, and as ``findings`` any :func:`blind_spots`.
-
-    Raises:
-        DataTestError: A fault changed no value, a table changed size, or a detected exception has the wrong
-            status or severity. The run would then prove nothing, and is not published.
+    Nothing is published unless :func:`require_sound_faults` passes.
     """
     books.share_ledger()
-    faults = choose_faults(FAMILIES, books, Picker(books.queue, only_detectable=True))
-    edited = {name: books.sources[name] for name in RECONCILED_TABLES} | apply_faults(books.sources, faults)
-    copy = store.replace_all(edited | {"fault_log": fault_log(store.spark, books.sources, faults)})
-    log = copy.pop("fault_log")
-    seeded = Books(copy, books.policy)
+    faults, seeded = plant_all_faults(books, store)
     caught = detections(faults, seeded.queue)
     counts = side_by_side(baseline=books.queue, seeded=seeded.queue)
     results = store.replace_all(
@@ -72,21 +83,12 @@ def prove_controls(books: Books, store: TableStore) -> DataFrame:
             "impact": _impact(books, seeded),
         }
     )
-    flaws = _unsound_faults(caught, log, books.policy).unionByName(row_count_gaps(copy, books.sources))
-    if (flaw := flaws.first()) is not None:
-        raise DataTestError(f"{flaw.record_key or flaw.model_name} fails {flaw.check_name}")
+    require_sound_faults(caught, store, books)
     store.replace("findings", blind_spots(**results))
     store.commit()
     return results["coverage"]
 
 
-def seeded_copy(books: Books) -> tuple[Sources, DataFrame]:
-    """The source tables with all sixteen faults planted, and the log of the values that this changes."""
-    faults = choose_faults(FAMILIES, books, Picker(books.queue, only_detectable=True))
-    log = fault_log(books.queue.sparkSession, books.sources, faults)
-    return ChainMap(apply_faults(books.sources, faults), books.sources), log
-
-
 def _impact(baseline: Books, seeded: Books) -> DataFrame:
     """The valued and the reconciled EUR before and after the faults, and the ``change``."""
     measures = ("valued_capture_amount_eur", "reconciled_capture_amount_eur")

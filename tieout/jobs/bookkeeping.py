@@ -95,14 +95,17 @@ def post_settlements(settlements: DataFrame, store: TableStore, terms: Terms) ->
     return posted.where("source_reference_type = 'SETTLEMENT'")
 
 
-def build_shadow_books(books: Books, store: TableStore, terms: Terms) -> Books:
+def build_shadow_books(books: Books, store: TableStore, terms: Terms, carry_forward: bool = True) -> Books:
     """Publish the payouts, bank statement and ledger that follow from the events alone, as source tables.
 
-    Whatever the returned books still raise lies in billing or in the events, not further downstream.
+    Whatever the returned books still raise lies in billing or in the events, not further downstream. Without
+    ``carry_forward``, a day that nets to nothing or less becomes a pending payout of its own.
     """
     events = rated_events(books)
     items = pricing.price_items(events, terms)
     calendar = materialize(pricing.payout_calendar(items))
+    if not carry_forward:
+        calendar = calendar.selectExpr("* EXCEPT (settlement_date)", "eligible_date AS settlement_date")
     settlements = pricing.payout_headers(calendar)
     derived = {
         "settlements": settlements,

@@ -1,23 +1,11 @@
-"""Hand data to others: the report to Finance, and the source tables to another warehouse."""
-
-import json
-from collections.abc import Sequence
-from datetime import date
+"""Publish the report for Finance."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import DataTestError
-from tieout.functions import csv_text
 from tieout.operators.reports import DAILY_SUMMARY, EXCEPTION_QUEUE, compare_report
-from tieout.parallel import map_concurrently
-from tieout.policy import Period
 from tieout.session import configure
-from tieout.sources.catalog import DELIVERED, TABLES
-from tieout.sources.deliveries import MANIFEST_FILE
-from tieout.sources.files import SharedPath
-from tieout.sources.run_folders import part_digests, read_runs, write_table
 from tieout.sources.store import TableStore
-from tieout.sources.tables import Sources
 
 
 def export_report(daily: DataFrame, exceptions: DataFrame, store: TableStore) -> DataFrame:
@@ -43,34 +31,3 @@ def export_stored_marts(spark: SparkSession, marts_dir: str, output_dir: str) ->
     """Publish the report from marts that were built earlier, and return its totals as read back."""
     marts = TableStore(configure(spark), marts_dir)
     return export_report(marts["finance_daily"], marts["reconciliation_exceptions"], TableStore(spark, output_dir))
-
-
-def export_run(
-    spark: SparkSession, sources: Sources, run_folder: str, period: Period, as_of: date, faults: Sequence[dict] = ()
-) -> DataFrame:
-    """Write the nine source tables as a loadable run, named after its folder, and return the records as read back.
-
-    The manifest comes last, so an export that was stopped is refused by any load. It lists the SHA-256 of each
-    part file, which a receiver can check with any standard tool. ``period``, ``as_of`` and the log of planted
-    ``faults`` only describe the run; every row is exported.
-    """
-    folder = SharedPath(spark, run_folder)
-    if folder.names():
-        raise FileExistsError(f"{folder} is not empty; a run is written once, so choose another run id")
-    tables = {table.name: sources[table.name] for table in DELIVERED}
-    counts = map_concurrently(spark, lambda name: write_table(tables[name], TABLES[name], folder), tables)
-    manifest = {
-        "run_id": folder.name,
-        "scenario": "with_faults" if faults else "as_stored",
-        "date_range": {"start": period.start, "end": period.end, "as_of_date": as_of},
-        "row_counts": {TABLES[name].manifest_name: count for name, count in counts.items()},
-        "fault_log": list(faults),
-        "input_sha256": part_digests(folder),
-    }
-    (folder / MANIFEST_FILE).create(json.dumps(manifest, indent=2, sort_keys=True, default=str) + "\n")
-    return (
-        read_runs(spark, [run_folder])
-        .where("record_no > 0")
-        .selectExpr("*", f"{csv_text.first_field('record_text')} AS _key")
-        .selectExpr("file_path", f"{csv_text.unquote('_key')} AS record_key", "record_text")
-    )

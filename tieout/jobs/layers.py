@@ -6,12 +6,12 @@ Each layer is written, read back and tested before it is committed. Next to its
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import DataTestError
 from tieout.operators.joins import union_all
 from tieout.operators.matching.payments import IS_CAPTURE
-from tieout.operators.quality import findings, gate, invariants, tables, totals
+from tieout.operators.quality import findings, gate, invariants, tables, totals, types
 from tieout.operators.staging import AMOUNT_NAMES
 from tieout.parallel import map_concurrently
 from tieout.plans.books import Books
@@ -19,7 +19,7 @@ from tieout.shapes import SHAPES
 from tieout.sources.catalog import TABLES
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
-from tieout.sources.tables import require_declared_schemas
+from tieout.sources.tables import open_sources, require_declared_schemas
 
 Layer = Callable[[Books, TableStore], None]
 
@@ -83,7 +83,7 @@ def staging(books: Books, store: TableStore) -> None:
     expected = {name: sources[name] for name in TABLES} | {"fx_rates": one_per_rate_and_day}
     failures = [
         totals.row_count_gaps(staged, expected),
-        totals.mistyped_columns(staged),
+        types.mistyped_columns(store.spark, staged),
         tables.all_findings(sources),
         *(
             findings.violations(staged[name], name, TABLES[name].key_columns, **checks)
@@ -93,6 +93,13 @@ def staging(books: Books, store: TableStore) -> None:
     _report(store, failures, union_all(totals.amount_totals(staged[name], name) for name in AMOUNT_NAMES))
 
 
+def check_stored_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Report the type and range of every amount and rate in stored staged tables, going by their files."""
+    stored = open_sources(spark, staging_dir)
+    found = map_concurrently(spark, stored.as_written, (name for name in types.DECLARED_TYPES if name in stored))
+    return types.staged_types(spark, found)
+
+
 def matching(books: Books, store: TableStore) -> None:
     """The nine matching models. Valued events and entries are stored first, because the others read them."""
     first = ("events_with_fx", "journal_entries")

@@ -106,7 +106,7 @@ _SETTLEMENT_ID = "concat('STL-', settlement_date) AS settlement_id"
 
 
 def payout_headers(calendar: DataFrame) -> DataFrame:
-    """The dated payouts as rows of the provider's ``settlements`` table."""
+    """The dated payouts as rows of the provider's ``settlements`` table. Only a positive net is paid."""
     return (
         payout_batches(calendar)
         .where("settlement_date IS NOT NULL")
@@ -117,7 +117,7 @@ def payout_headers(calendar: DataFrame) -> DataFrame:
             "gross_amount_minor",
             "fee_amount_minor",
             "net_payout_minor",
-            "'PAID' AS status",
+            "IF(net_payout_minor > 0, 'PAID', 'PENDING') AS status",
             "concat('PAYOUT-', settlement_date) AS bank_reference",
         )
     )

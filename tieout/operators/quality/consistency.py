@@ -1,60 +1,87 @@
 """Rules that invoices, payment attempts and provider events should keep among themselves."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from tieout.functions.sql import named
+from tieout.functions.sql import any_of, case_of, literal, named, rows_of
 from tieout.operators.joins import lookup_join, summary_join, union_all
 from tieout.operators.matching.payments import IS_CAPTURE, IS_REVERSAL, with_attempts
-from tieout.operators.quality.findings import violations
+from tieout.sources.catalog import TABLES
 from tieout.sources.tables import Sources
 
 
+class _Rule(NamedTuple):
+    """Two values that should be equal wherever the rule ``applies``, unless it has a test of its own."""
+
+    observed: str
+    expected: str
+    applies: str = "true"
+    holds_if: str | None = None
+
+    @property
+    def is_broken(self) -> str:
+        return f"({self.applies}) AND ({self.holds_if or f'{self.observed} <=> ({self.expected})'}) IS NOT TRUE"
+
+
+def _broken(rows: DataFrame, table: str, **rules: _Rule) -> DataFrame:
+    outcomes = (
+        {
+            "rule_name": literal(name),
+            "observed_value": f"CAST({rule.observed} AS STRING)",
+            "expected_value": f"CAST({rule.expected} AS STRING)",
+            "is_broken": rule.is_broken,
+        }
+        for name, rule in rules.items()
+    )
+    return (
+        rows.where(any_of(rule.is_broken for rule in rules.values()))
+        .selectExpr(f"{literal(table)} AS table_name", f"{TABLES[table].key} AS record_key", rows_of(*outcomes))
+        .where("is_broken")
+        .drop("is_broken")
+    )
+
+
 def billing_inconsistencies(sources: Sources) -> DataFrame:
-    """One row per record and rule that it breaks: ``table_name``, ``record_key`` and ``rule``.
+    """One row per record and rule that it breaks, with the observed and the expected value as text.
 
-    Text is compared exactly and amounts without tolerance. A rule that cannot be evaluated, because a value or
-    the record referred to is missing, is not broken; the checks for required values and orphans report those.
+    Values are compared exactly, and null equals only null. A capture without an attempt, or a reversal without
+    a capture, breaks just the one rule that says so.
     """
     events, attempts = sources["financial_events"], sources["payment_attempts"]
     captures = events.where(IS_CAPTURE)
-    payment = "invoice_id, currency, amount_minor"
-    tried = attempts.selectExpr("payment_attempt_id", f"struct(status, {payment}) AS attempt")
-    captured = captures.selectExpr("financial_event_id", f"struct(event_at, {payment}) AS capture")
     capture_counts = captures.groupBy("payment_attempt_id").agg(*named(capture_count="count(*)"))
-    findings = [
-        violations(
-            with_attempts(sources["invoices"], attempts),
-            "invoices",
-            ["invoice_id"],
-            TOTAL_IS_NOT_SUBTOTAL_PLUS_TAX="total_minor != CAST(subtotal_minor AS DECIMAL(20,0)) + tax_minor",
-            PAID_WITHOUT_SUCCESSFUL_ATTEMPT="invoice_status = 'PAID' AND successful_attempt_count = 0",
-            SEVERAL_SUCCESSFUL_ATTEMPTS="successful_attempt_count > 1",
-            UNCOLLECTIBLE_BUT_COLLECTED="invoice_status = 'UNCOLLECTIBLE' AND successful_attempt_count > 0",
-        ),
-        violations(
-            summary_join(attempts, capture_counts, "payment_attempt_id"),
-            "payment_attempts",
-            ["payment_attempt_id"],
-            SUCCESS_WITHOUT_CAPTURE="status = 'SUCCEEDED' AND capture_count IS NULL",
-            SEVERAL_CAPTURES="capture_count > 1",
-        ),
-        violations(
-            lookup_join(captures, tried, "payment_attempt_id", how="inner"),
-            "financial_events",
-            ["financial_event_id"],
-            CAPTURE_ON_UNSUCCESSFUL_ATTEMPT="attempt.status != 'SUCCEEDED'",
-            CAPTURE_AMOUNT_DIFFERS="amount_minor != attempt.amount_minor",
-            CAPTURE_CURRENCY_DIFFERS="currency != attempt.currency",
-            CAPTURE_INVOICE_DIFFERS="invoice_id != attempt.invoice_id",
-        ),
-        violations(
-            lookup_join(events.where(IS_REVERSAL), captured, "original_capture_id", "financial_event_id"),
-            "financial_events",
-            ["financial_event_id"],
-            REVERSAL_INVOICE_DIFFERS="invoice_id != capture.invoice_id",
-            REVERSAL_CURRENCY_DIFFERS="currency != capture.currency",
-            REVERSAL_BEFORE_CAPTURE="event_at < capture.event_at",
-            REVERSAL_NOT_POSITIVE="amount_minor <= 0",
-        ),
-    ]
-    return union_all(findings).selectExpr("model_name AS table_name", "record_key", "check_name AS rule")
+    tried = attempts.selectExpr("payment_attempt_id", "struct(status, currency, amount_minor) AS attempt")
+    parents = events.selectExpr("financial_event_id", "struct(event_type, invoice_id, currency) AS parent")
+    successes = case_of("invoice_status", {"PAID": "1", "UNCOLLECTIBLE": "0"})
+    has_attempt, has_capture = "attempt IS NOT NULL", f"parent.{IS_CAPTURE}"
+    return union_all(
+        [
+            _broken(
+                with_attempts(sources["invoices"], attempts),
+                "invoices",
+                INVOICE_TOTAL=_Rule("total_minor", "CAST(subtotal_minor AS DECIMAL(20,0)) + tax_minor"),
+                SUCCESS_COUNT=_Rule("successful_attempt_count", successes, f"{successes} IS NOT NULL"),
+            ),
+            _broken(
+                summary_join(attempts.where("status = 'SUCCEEDED'"), capture_counts, "payment_attempt_id"),
+                "payment_attempts",
+                CAPTURE_COUNT=_Rule("coalesce(capture_count, 0)", "1"),
+            ),
+            _broken(
+                lookup_join(captures, tried, "payment_attempt_id"),
+                "financial_events",
+                ATTEMPT_STATUS=_Rule("attempt.status", "'SUCCEEDED'"),
+                CAPTURE_AMOUNT=_Rule("amount_minor", "attempt.amount_minor", has_attempt),
+                CAPTURE_CURRENCY=_Rule("currency", "attempt.currency", has_attempt),
+            ),
+            _broken(
+                lookup_join(events.where(IS_REVERSAL), parents, "original_capture_id", "financial_event_id"),
+                "financial_events",
+                PARENT_TYPE=_Rule("parent.event_type", "'CAPTURE'"),
+                REVERSAL_INVOICE=_Rule("invoice_id", "parent.invoice_id", has_capture),
+                REVERSAL_CURRENCY=_Rule("currency", "parent.currency", has_capture),
+                REVERSAL_AMOUNT=_Rule("amount_minor", "NULL", holds_if="amount_minor > 0"),
+            ),
+        ]
+    )

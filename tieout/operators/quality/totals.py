@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tieout.functions.aggregates import total
-from tieout.functions.money import MONEY, RATE, or_zero
+from tieout.functions.money import or_zero
 from tieout.functions.sql import literal, named, rows_of
 from tieout.operators.joins import union_all
 from tieout.operators.matching.payments import IS_CAPTURE
-from tieout.operators.staging import RATE_COLUMNS, amount_columns
+from tieout.operators.staging import amount_columns
 from tieout.policy import Policy
 from tieout.sources.tables import Sources
 
@@ -29,20 +29,6 @@ def row_count_gaps(built: Mapping[str, DataFrame], expected: Mapping[str, DataFr
     )
 
 
-def mistyped_columns(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """A finding, keyed by the column, for each amount or rate of the staged tables that is not its exact decimal."""
-    columns = []
-    for name, table in staged.items():
-        found = {column: kind.upper() for column, kind in table.dtypes}
-        declared = dict.fromkeys(amount_columns(name), MONEY) | dict.fromkeys(RATE_COLUMNS.get(name, []), RATE)
-        columns += [
-            {"model_name": literal(name), "record_key": literal(column), "is_wrong": str(found.get(column) != kind)}
-            for column, kind in declared.items()
-        ]
-    listed = table.sparkSession.range(1, numPartitions=1).selectExpr(rows_of(*columns)).where("is_wrong")
-    return listed.selectExpr("model_name", "'wrong_type' AS check_name", "record_key", "1L AS row_count")
-
-
 def amount_totals(staged: DataFrame, name: str) -> DataFrame:
     """One row per amount column of a staged table, with its nulls, its negatives and its sum."""
     measures = {

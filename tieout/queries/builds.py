@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs import layers
 from tieout.jobs.close import run_close
+from tieout.operators.quality.types import DECLARED_TYPES
 from tieout.plans.books import Books
 from tieout.policy import DEFAULT_POLICY, Policy
 from tieout.sources.scratch import output_folder
@@ -19,6 +20,14 @@ def build_staging_layer(
     return layers.publish(layers.staging, Books.open(spark, source_dir), store, stop_on_failure)
 
 
+def check_staged_types(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Stage and store the tables that hold amounts or rates, and report each such column's stored type and range."""
+    books, store = Books.open(spark, source_dir), TableStore.for_job(spark, output_dir, "staging")
+    store.replace_all({name: books.staged(name) for name in DECLARED_TYPES})
+    store.commit(built_from=None)
+    return layers.check_stored_staging(spark, str(store.root))
+
+
 def build_matching_layer(
     spark: SparkSession, source_dir: str, *, stop_on_failure: bool = False, output_dir: str | None = None
 ) -> DataFrame:

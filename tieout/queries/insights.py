@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.jobs.clearing import prove_clearing_balance
 from tieout.jobs.lateness import score_period
 from tieout.operators.insights import audit, cash, provider, receipts, split_receipts
 from tieout.plans.books import Books
@@ -21,6 +22,14 @@ def invoice_to_cash_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     return cash.trace_invoices(books.sources, books.entry_totals)
 
 
+def clearing_balance_proof(
+    spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
+) -> DataFrame:
+    """The provider clearing account on the as-of date, explained to the cent by money in transit and by gaps."""
+    store = TableStore.for_job(spark, output_dir, "clearing")
+    return prove_clearing_balance(Books.open(spark, source_dir, policy), store)
+
+
 def unsettled_backlog_history(
     spark: SparkSession, source_dir: str, *, period: Period = BACKLOG_PERIOD, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

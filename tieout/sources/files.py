@@ -1,5 +1,6 @@
 """Small control files (manifests, version records, leases) on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -29,6 +30,11 @@ class SharedPath:
     def parent(self) -> "SharedPath":
         return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
 
+    @property
+    def depth(self) -> int:
+        """The number of parts that slashes divide the full URI into, scheme and host included."""
+        return len(re.split("/+", self._fs.makeQualified(self._path).toString()))
+
     @cached_property
     def _path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.location)

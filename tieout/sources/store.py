@@ -100,6 +100,11 @@ class TableStore(Mapping[str, DataFrame]):
         reader = reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS[table["format"]])
         return reader.load([str(self.root / folder) for folder in folders])
 
+    def as_written(self, name: str) -> DataFrame:
+        """A Parquet table with the schema of its files instead of the recorded one."""
+        folders = self.folders(name)
+        return self.spark.read.parquet(*folders, recursiveFileLookup=True) if folders else self[name]
+
     def in_period(self, name: str, period: Period) -> DataFrame:
         """The rows of a table that is laid out by month which fall in a period. No other month's file is opened."""
         table = self._tables[name]
