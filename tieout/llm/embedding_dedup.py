@@ -71,8 +71,8 @@ def _fit_centroids(points: DataFrame, threshold: float, cells: Cells) -> np.ndar
         return np.ones((1, 1))
     drawn = points.where(f"pmod(digest.low, {n_points}) < {cells.fit_vectors}").select("digest.high", "embedding")
     vectors = drawn.toArrow().sort_by("high")["embedding"].combine_chunks()
-    sample = _matrix(vectors, pc.max(pc.list_value_length(vectors)).as_py())
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    sample = _matrix(vectors, int(np.median(pc.list_value_length(vectors))))
+    sample /= np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-100)
     centroids = sample[: max(min(n_points // cells.vectors_per_cell, len(sample) // 8), 1)]
     for _ in range(cells.iterations):
         nearest = np.concatenate([(sample[strip] @ centroids.T).argmax(axis=1) for strip in _strips(len(sample))])
