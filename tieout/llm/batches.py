@@ -66,8 +66,13 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.drop(*rows.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
-def sum_vectors(parts: DataFrame) -> dict[int, np.ndarray]:
-    """Add up ``(key, vector)`` rows by key and fetch the sums. The caller bounds the number of keys."""
+def sum_vectors(
+    parts: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = np.asarray, element: str = "long"
+) -> dict[int, np.ndarray]:
+    """Add up ``(key, vector)`` rows by key and fetch the sums. The caller bounds the number of keys.
+
+    ``finish`` turns each sum into values of the SQL type ``element`` before it leaves its executor.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -75,7 +80,7 @@ def sum_vectors(parts: DataFrame) -> dict[int, np.ndarray]:
             for key, vector in zip(batch["key"].to_pylist(), batch["vector"]):
                 sums[key] = sums.get(key, 0) + vector.values.to_numpy()
         for key, vector in sums.items():
-            yield pa.record_batch({"key": [key], "vector": [vector]})
+            yield pa.record_batch({"key": [key], "vector": [finish(vector)]})
 
-    totals = parts.repartition("key").mapInArrow(add, "key long, vector array<long>").toArrow()
+    totals = parts.repartition("key").mapInArrow(add, f"key long, vector array<{element}>").toArrow()
     return {key: vector.values.to_numpy() for key, vector in zip(totals["key"].to_pylist(), totals["vector"])}

@@ -56,8 +56,8 @@ class Shingling:
 def commonness(texts: DataFrame, shingling: Shingling) -> Broadcast:
     """A level for each of a fixed number of counters, to which all shingles of the corpus are hashed.
 
-    Level 0 is below twice the median counter, and each further level doubles that. So a shingle of level 0
-    is known to be in few documents.
+    Level 0 is below twice the median counter of its block, and each further level doubles that. So a shingle
+    of level 0 is known to be in few documents.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,11 +68,14 @@ def commonness(texts: DataFrame, shingling: Shingling) -> Broadcast:
         if counters.any():
             yield pa.record_batch({"key": np.arange(_COUNTER_BLOCKS), "vector": np.split(counters, _COUNTER_BLOCKS)})
 
-    counters = np.zeros((_COUNTER_BLOCKS, _COUNTERS // _COUNTER_BLOCKS), np.int64)
-    for block, sums in sum_vectors(texts.select("text").mapInArrow(count, "key long, vector array<long>")).items():
-        counters[block] = sums
-    levels = np.frexp(counters.ravel() // (2 * np.median(counters) + 8))[1].astype(np.uint8)
-    return texts.sparkSession.sparkContext.broadcast(levels)
+    def to_levels(block: np.ndarray) -> np.ndarray:
+        return np.frexp(block // (2 * np.median(block) + 8))[1].astype(np.int8)
+
+    counted = texts.select("text").mapInArrow(count, "key long, vector array<long>")
+    levels = np.zeros((_COUNTER_BLOCKS, _COUNTERS // _COUNTER_BLOCKS), np.uint8)
+    for key, block in sum_vectors(counted, to_levels, "tinyint").items():
+        levels[key] = block
+    return texts.sparkSession.sparkContext.broadcast(levels.ravel())
 
 
 def profile(text: Column, shingling: Shingling, levels: Broadcast) -> Column:
