@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tieout import Books
-from tieout.operators.joins import broadcast_if_small, lookup_join
+from tieout.operators.joins import asof_join, broadcast_if_small, lookup_join
 from tieout.queries import exceptions, expected, insights, quality
 from tieout.sources.scratch import materialize
 
@@ -76,6 +76,17 @@ def test_valuation_does_not_shuffle_the_events(large_cluster, sample_dir):
     assert "Exchange" not in above_events
 
 
+def test_an_asof_join_with_a_large_series_spreads_the_rows_of_one_series(large_cluster, monkeypatch):
+    monkeypatch.setattr("tieout.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    large_cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    numbers = large_cluster.range(60_000, numPartitions=8)
+    rows = numbers.selectExpr("id", "IF(id < 0, 'cold', 'hot') AS k", "DATE'2026-01-01' + INT(id % 400) AS day")
+    series = rows.where("id < 400 AND id % 30 = 0").selectExpr("k", "day AS seen")
+    joined = asof_join(rows, series, "k", "day", "seen").selectExpr("*", "spark_partition_id() AS task")
+    loads = joined.toArrow().group_by("task").aggregate([("seen", "count")])["seen_count"].to_pylist()
+    assert sum(loads) == 60_000 and max(loads) < 15_000
+
+
 def test_a_control_reads_only_its_columns_and_dates(large_cluster, sample_dir):
     plan = plan_of(exceptions.control_settlement_totals(large_cluster, sample_dir))
     assert "LessThanOrEqual(settlement_date,2026-01-31)" in plan

@@ -64,38 +64,51 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str, parent_key: str) -> D
     return lookup_join(rows, parents.selectExpr(parent_key), key, parent_key, "left_anti")
 
 
-def asof_join(rows: DataFrame, series: DataFrame, by: str, day: str, series_day: str) -> DataFrame:
-    """Give each row the latest observation of its series dated on or before its day, however old.
-
-    ``series`` has one row per ``by`` and ``series_day``. Rows without an observation stay, with nulls.
-
-    Each observation holds until the next one. Short spans are spelled out day by day, so nearly every row
+def _latest_by_broadcast(rows: DataFrame, observations: DataFrame, by: str, day: str) -> DataFrame:
+    """Each observation holds until the next one. Short spans are spelled out day by day, so nearly every row
     is served by one hash lookup. The few long spans, including the open last one, are matched as ranges.
-    Neither side can grow beyond a fixed multiple of ``series``, whose size decides on the broadcast; with
-    it, ``rows`` is not shuffled at all.
+    Neither side can grow beyond a fixed multiple of the observations.
     """
-    values = [column for column in series.columns if column != by]
-    spans = series.select(
-        *named(
-            _series=by,
-            _first=series_day,
-            _last=f"lead({series_day} - 1) OVER (PARTITION BY {by} ORDER BY {series_day})",
-            _observation=f"struct({', '.join(values)})",
-        )
-    )
+    spans = observations.selectExpr("*", "lead(_first - 1) OVER (PARTITION BY _series ORDER BY _first) AS _last")
     is_short = f"coalesce(datediff(_last, _first) < {_SHORT_SPAN_DAYS}, false)"
     days = spans.where(is_short).selectExpr(
         "_series", "explode(sequence(_first, _last)) AS _day", "_observation AS _of_day"
     )
-    ranges = spans.where(f"NOT {is_short}")
-    strategy = "broadcast" if is_small(series) else "merge"
     in_range = f"{by} = _series AND {day} >= _first AND ({day} <= _last OR _last IS NULL)"
     return (
-        rows.join(days.hint(strategy), F.expr(f"{by} = _series AND {day} = _day"), "left")
+        rows.join(days.hint("broadcast"), F.expr(f"{by} = _series AND {day} = _day"), "left")
         .drop("_series")
-        .join(ranges.hint(strategy), F.expr(in_range), "left")
-        .selectExpr(
-            *rows.columns,
-            *(f"coalesce(_of_day.{value}, _observation.{value}) AS {value}" for value in values),
-        )
+        .join(spans.where(f"NOT {is_short}").hint("broadcast"), F.expr(in_range), "left")
+        .selectExpr("*", "coalesce(_of_day, _observation) AS _latest")
     )
+
+
+def _latest_by_shuffle(rows: DataFrame, observations: DataFrame, by: str, day: str) -> DataFrame:
+    """Answer each distinct series and day once, and look the answers up.
+
+    The window sees at most two rows per series and calendar day, however many of ``rows`` a series holds.
+    """
+    asked = rows.select(*named(_series=by, _first=day)).distinct()
+    in_order = "PARTITION BY _series ORDER BY _first, _observation IS NULL ROWS UNBOUNDED PRECEDING"
+    answers = (
+        observations.unionByName(asked, allowMissingColumns=True)
+        .where("_series IS NOT NULL AND _first IS NOT NULL")
+        .selectExpr("*", f"last(_observation, true) OVER ({in_order}) AS _latest")
+        .where("_observation IS NULL")
+        .selectExpr("struct(_series, _first) AS _asked", "_latest")
+    )
+    return lookup_join(rows, answers, f"struct({by} AS _series, {day} AS _first)", "_asked")
+
+
+def asof_join(rows: DataFrame, series: DataFrame, by: str, day: str, series_day: str) -> DataFrame:
+    """Give each row the latest observation of its series dated on or before its day, however old.
+
+    ``series`` has one row per ``by`` and ``series_day``. Rows without an observation stay, with nulls.
+
+    If ``series`` is small it is broadcast, and ``rows`` is not shuffled at all. Otherwise ``rows`` is shuffled
+    once, by series and day together, so that one common series does not end up in one task.
+    """
+    values = [column for column in series.columns if column != by]
+    observations = series.select(*named(_series=by, _first=series_day, _observation=f"struct({', '.join(values)})"))
+    with_latest = _latest_by_broadcast if is_small(series) else _latest_by_shuffle
+    return with_latest(rows, observations, by, day).selectExpr(*rows.columns, "_latest.*")
