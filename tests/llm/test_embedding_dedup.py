@@ -7,7 +7,9 @@ import pytest
 from tests.llm.support import least_reachable, with_clashing_columns
 from tests.support import bag, by_key
 from tieout.llm import queries
-from tieout.llm.embedding_dedup import Cells, group_embeddings
+from tieout.llm.components import digest
+from tieout.llm.embedding_dedup import group_embeddings
+from tieout.llm.sphere_cells import Cells, with_cells
 
 
 def vectors_frame(spark, ids, vectors):
@@ -54,6 +56,30 @@ def test_recall_at_the_threshold_is_high_among_many_cells(spark):
     assert sum(found.values()) >= 0.95 * true.sum()
 
 
+def test_cells_keep_their_size_when_one_sample_cannot_yield_enough_of_them(spark):
+    vectors = np.random.default_rng(4).normal(size=(6000, 16))
+    points = vectors_frame(spark, range(6000), vectors.tolist()).withColumnRenamed("vec_id", "node")
+    cells = Cells(vectors_per_cell=30, fit_vectors=160, block_vectors=500)
+    visited = by_key(with_cells(points.withColumn("digest", digest("embedding")), 0.9, cells), "node", "cells")
+    visitors = Counter(cell for own in visited.values() for cell in own)
+    assert len(visited) == 6000 and {len(set(own)) for own in visited.values()} == {cells.probes}
+    assert len(visitors) > 8 * cells.fan_out
+    assert max(visitors.values()) < 3 * cells.probes * cells.vectors_per_cell
+
+
+def test_recall_stays_high_and_a_crowd_stays_whole_in_divided_cells(spark):
+    chance = np.random.default_rng(5)
+    originals = unit(chance.normal(size=(2001, 64)))
+    crowd = turned(chance, np.tile(originals[-1], (1000, 1)), 0.99)
+    vectors = np.vstack([originals[:-1], turned(chance, originals[:-1], 0.901), crowd])
+    cells = Cells(vectors_per_cell=16, fit_vectors=256, block_vectors=400)
+    grouped = group_embeddings(vectors_frame(spark, range(5000), vectors.tolist()), cells=cells)
+    found = np.array([links for _, links in sorted(by_key(grouped, "vec_id", "n_links").items())])
+    true = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (found <= true).all() and (found[4000:] == true[4000:]).all()
+    assert found[:4000].sum() >= 0.95 * true[:4000].sum()
+
+
 def test_no_link_is_lost_in_crowds_of_near_copies_or_on_their_fringe(spark):
     chance = np.random.default_rng(3)
     lone = unit(chance.normal(size=(600, 32)))

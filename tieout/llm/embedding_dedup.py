@@ -11,9 +11,6 @@ Equal vectors are compared once. And all vectors within half the threshold's ang
 the triangle inequality, so a large such *crowd* of near copies is counted rather than compared with itself.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,88 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.sql import named
-from tieout.llm.batches import struct_of, with_fields
 from tieout.llm.components import digest, with_least_id
 from tieout.llm.scratch import keeps_only_result, stored
-from tieout.llm.words import places
+from tieout.llm.sphere_cells import Cells, matrix, strips, with_cells
 from tieout.operators.graph import connected_components
 from tieout.operators.joins import broadcast_if_small, lookup_join
 
-_ROWS_AT_ONCE = 256
-
-
-@dataclass(frozen=True)
-class Cells:
-    """How the sphere is divided.
-
-    There is one cell per ``vectors_per_cell`` distinct vectors, but at most one per eight of the about
-    ``fit_vectors`` that the centroids are fitted on. All vectors are then placed, each in ``probes`` cells.
-    """
-
-    vectors_per_cell: int = 400
-    probes: int = 5
-    fit_vectors: int = 32_768
-    iterations: int = 10
-    block_vectors: int = 4096
-
-
-def _strips(n: int) -> Iterator[slice]:
-    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, n, _ROWS_AT_ONCE))
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows of doubles, padded or folded to ``width``. Scaling each by a power of two is exact, and
-    keeps its norm from overflowing."""
-    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy().astype(np.float64)
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    exponents = np.frexp(np.maximum.reduceat(np.abs(values), np.cumsum(lengths) - lengths))[1]
-    cells = rows * width + places(lengths) % width
-    return np.bincount(cells, np.ldexp(values, -exponents[rows]), len(lengths) * width).reshape(-1, width)
-
-
-def _fit_centroids(points: DataFrame, threshold: float, cells: Cells) -> np.ndarray:
-    """Lloyd's iteration with cosine as the measure, on a sample that the vectors' digests choose.
-
-    A centroid that is itself a near copy of an earlier one is dropped. Else a large group of near copies would
-    be cut into more cells than a vector visits.
-    """
-    n_points = points.count()
-    if not n_points:
-        return np.ones((1, 1))
-    drawn = points.where(f"pmod(digest.low, {n_points}) < {cells.fit_vectors}").select("digest.high", "embedding")
-    vectors = drawn.toArrow().sort_by("high")["embedding"].combine_chunks()
-    sample = _matrix(vectors, int(np.median(pc.list_value_length(vectors))))
-    sample /= np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-100)
-    centroids = sample[: max(min(n_points // cells.vectors_per_cell, len(sample) // 8), 1)]
-    for _ in range(cells.iterations):
-        nearest = np.concatenate([(sample[strip] @ centroids.T).argmax(axis=1) for strip in _strips(len(sample))])
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, sample)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
-    copies = (np.tril(centroids[rows] @ centroids.T >= threshold, rows.start - 1) for rows in _strips(len(centroids)))
-    return centroids[~np.concatenate([is_copy.any(axis=1) for is_copy in copies])]
-
-
-def _with_cells(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
-    """Add the ``cells`` that each vector visits, and the ``crowd`` of the nearest if it is in that, or else -1."""
-    shared = points.sparkSession.sparkContext.broadcast(_fit_centroids(points, threshold, cells))
-    half_angle_cosine = ((1 + threshold) / 2) ** 0.5 + 1e-9
-
-    def place(vectors: pa.Array) -> pa.Array:
-        (n_cells, width), lengths = shared.value.shape, pc.list_value_length(vectors).to_numpy()
-        rows, probes = _matrix(vectors, width), min(cells.probes, n_cells)
-        products = rows @ shared.value.T
-        is_close = (products.max(axis=1) >= half_angle_cosine * np.linalg.norm(rows, axis=1)) & (lengths == width)
-        nearest = list(np.argpartition(products, -probes)[:, -probes:].astype(np.int32))
-        return struct_of(cells=nearest, crowd=np.where(is_close, products.argmax(axis=1), -1))
-
-    @F.arrow_udf("cells array<int>, crowd long")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return pa.concat_arrays([place(vectors[strip]) for strip in _strips(len(vectors))])
-
-    return with_fields(points, nearest_cells("embedding"))
-
 
 def _tiles(placed: DataFrame, block_vectors: int) -> DataFrame:
     """Each vector once per cell and per block that it must meet there; ``low`` and ``high`` name the two blocks.
@@ -148,12 +69,12 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector of a tile with a link in it: the rows it links to, and the ``leader`` of its group there."""
     cell, length, low, high = (tile[name][0].as_py() for name in ("cell", "length", "low", "high"))
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    vectors = _matrix(tile["embedding"].combine_chunks(), length)
+    vectors = matrix(tile["embedding"].combine_chunks(), length)
     norms = np.linalg.norm(vectors, axis=1)
     visited = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(node), -1)
     rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
     n_links, leaders = np.zeros(len(node), np.int64), np.arange(len(node))
-    for strip in _strips(len(rows)):
+    for strip in strips(len(rows)):
         left, right = rows[strip], columns[strip.start if low == high else 0 :]
         linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
         linked &= (left[:, None] < right) | (low != high)
@@ -174,7 +95,7 @@ def _links(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, threshold)
 
-    placed = stored(_with_cells(points, threshold, cells))
+    placed = stored(with_cells(points, threshold, cells))
     crowds = (
         placed.groupBy("crowd")
         .agg(*named(n_points="count(*)", n_rows="sum(copies)", leader="min(node)"))
