@@ -7,10 +7,11 @@ import re
 
 import pytest
 
-from tests.llm.support import TEXTS, lower_ascii, sample_table, texts_frame, with_clashing_columns
+from tests.llm.support import TEXTS, lower_ascii, prose, sample_table, texts_frame, with_clashing_columns
 from tests.support import bag, dicts, frame
 from tieout.llm import queries
 from tieout.llm.decontamination import decontaminate
+from tieout.llm.scratch import stored
 
 ITEMS = "item_id BIGINT, text STRING"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -78,3 +79,23 @@ def test_sample_documents_are_checked_as_by_brute_force(spark, sample_dir):
         expected[doc["doc_id"], len(words), len(hit), len(item_ids), digest, bool(hit)] = 1
     assert any(row[-1] for row in expected)
     assert bag(queries.decontamination(spark, sample_dir).drop("spans")) == expected
+
+
+@pytest.mark.parametrize(("filter_bytes", "n_stored"), [(1 << 16, 20), (8, 220)], ids=["roomy", "overfull"])
+def test_many_blocks_store_only_the_texts_that_the_filter_cannot_clear(spark, monkeypatch, filter_bytes, n_stored):
+    chance, sizes = random.Random(7), []
+    questions = [prose(chance, chance.choice([4, 30]), "xb") for _ in range(20)]
+    items = frame(spark, list(enumerate([*questions, None, "?"])), ITEMS)
+    leaks = [f"{prose(chance, 20)} {question.upper()}, {question} {prose(chance, 20)}" for question in questions]
+    docs = texts_frame(spark, [*leaks, None, "", *(prose(chance, 60, "xb") for _ in range(200))])
+
+    def note_size(rows):
+        rows = stored(rows)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr("tieout.llm.decontamination.stored", note_size)
+    in_blocks = decontaminate(docs, items, block_bytes=2500, filter_bytes=filter_bytes).orderBy("doc_id").collect()
+    assert in_blocks == decontaminate(docs, items).orderBy("doc_id").collect()
+    assert [row.doc_id for row in in_blocks if row.contaminated] == list(range(20))
+    assert len(sizes) > 1 and set(sizes) == {n_stored}

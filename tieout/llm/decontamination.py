@@ -4,11 +4,13 @@ The normalised items go into a generalised suffix automaton. The words of each t
 which gives at every word the longest match that ends there. A match counts once it reaches the length limit
 or covers enough of its item.
 
-The corpus is read in place and never shuffled. Items are taken in blocks of bounded size, one pass each.
+The corpus is read in place and never shuffled. An automaton holds a block of items of bounded size. If there are
+several blocks, a filter of all items first clears most texts, and only the others meet each block in turn.
 """
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -22,6 +24,7 @@ from tieout.llm.batches import lists_of, per_chunk, spare_name, struct_of, whole
 from tieout.llm.scratch import stored
 from tieout.llm.spans import text_without
 from tieout.llm.suffix_automaton import SuffixAutomaton
+from tieout.llm.window_filter import WindowFilter, window_filter
 from tieout.llm.words import ALPHANUMERIC, Words
 
 _OVERLAP = """struct<n_words: long, n_hit: long, item_ids: array<string>,
@@ -45,7 +48,7 @@ def _word_pairs(numbers: np.ndarray) -> np.ndarray:
     return numbers[:-1].astype(np.int64) << 32 | numbers[1:]
 
 
-def _index(block: list[tuple[str, str]], max_words: int, max_coverage: Fraction) -> dict:
+def _index(block: list[tuple[str, str]], max_words: int, width_of: Callable[[int], int]) -> dict:
     """The automaton of a block of items, and for its states the ``windows`` they hold: item ids by length."""
     words = Words(pc.ascii_lower(pa.array([text for _, text in block], pa.string())), ALPHANUMERIC)
     numbered = pc.dictionary_encode(words.spelled())
@@ -55,7 +58,7 @@ def _index(block: list[tuple[str, str]], max_words: int, max_coverage: Fraction)
     for sequence in sequences:
         automaton.add(sequence)
     for (item_id, _), sequence in zip(block, sequences):
-        width = min(max_words, ceil(max_coverage * len(sequence)))
+        width = width_of(len(sequence))
         for state, length in automaton.matches(sequence, width):
             if length == width:
                 windows.setdefault(state, {}).setdefault(width, set()).add(item_id)
@@ -124,8 +127,28 @@ def _matcher(spark: SparkSession, index: dict, max_words: int) -> Callable[[Colu
     return match_items
 
 
+def _cleared(spark: SparkSession, windows: WindowFilter) -> Column:
+    """The findings for a text that cannot hold any of the windows, and null for one that may."""
+    shared = spark.sparkContext.broadcast(tuple(windows))
+
+    @per_chunk("long")
+    def words_if_clear(texts: pa.Array) -> pa.Array:
+        words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
+        return pa.array(words.counts, mask=WindowFilter(*shared.value).may_occur(words))
+
+    def nothing_found(n_words: Column) -> Column:
+        return F.when(n_words.isNotNull(), F.struct(n_words, F.lit(0), F.array(), F.array()).cast(_OVERLAP))
+
+    return F.transform(F.array(words_if_clear(whole_text())), nothing_found)[0]
+
+
 def decontaminate(
-    docs: DataFrame, items: DataFrame, max_words: int = 10, max_coverage: float = 1.0, block_bytes: int = 2 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    max_words: int = 10,
+    max_coverage: float = 1.0,
+    block_bytes: int = 2 << 20,
+    filter_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Add to each row what its ``text`` shares with the benchmark ``items`` (``item_id``, ``text``).
 
@@ -136,15 +159,29 @@ def decontaminate(
 
     A null or empty text has no words and stays as it is. Items without words match nothing, and a null
     ``item_id`` is reported as the empty string. Texts of any length are read whole. Every row is kept,
-    repeated or not, and columns with the names of the results are replaced. The automaton sent to the
-    executors covers at most ``block_bytes`` of items plus one item; the result does not depend on that size.
+    repeated or not, and columns with the names of the results are replaced. The executors are sent a filter of
+    ``filter_bytes`` and automata of at most ``block_bytes`` of items plus one item; neither size changes the result.
     """
     if max_words < 1 or not 0 < max_coverage <= 1:
         raise ValueError("max_words must be positive, and max_coverage above 0 and at most 1")
-    found = spare_name(docs, "_overlap")
-    rows = docs.withColumn(found, F.lit(None).cast(_OVERLAP))
-    for number, block in enumerate(_blocks(items, block_bytes)):
-        match_items = _matcher(docs.sparkSession, _index(block, max_words, Fraction(str(max_coverage))), max_words)
-        rows = (stored(rows) if number else rows).withColumn(found, match_items(whole_text(), found))
+    spark, found, coverage = docs.sparkSession, spare_name(docs, "_overlap"), Fraction(str(max_coverage))
+
+    def width_of(n_words: int) -> int:
+        return min(max_words, ceil(coverage * n_words))
+
+    def matched(rows: DataFrame, block: list[tuple[str, str]]) -> DataFrame:
+        match_items = _matcher(spark, _index(block, max_words, width_of), max_words)
+        return rows.withColumn(found, match_items(whole_text(), found))
+
+    blocks = _blocks(items, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        rows = matched(docs.withColumn(found, F.lit(None).cast(_OVERLAP)), first)
+    else:
+        screened = docs.withColumn(found, _cleared(spark, window_filter(items, width_of, filter_bytes)))
+        suspects = screened.where(F.isnull(found))
+        for block in chain((first, second), blocks):
+            suspects = matched(stored(suspects), block)
+        rows = suspects.union(screened.where(F.isnotnull(found)))
     rows = with_fields(rows, F.col(found)).drop(found)
     return rows.withColumns({"contaminated": F.col("n_hit") > 0, "clean_text": text_without("spans")})
