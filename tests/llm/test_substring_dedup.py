@@ -44,7 +44,7 @@ def test_removal_equals_brute_force_when_every_run_is_a_unit(spark):
         assert row["text"] == "".join(char for at, char in enumerate(texts[row["doc_id"]]) if at not in gone)
 
 
-def test_a_passage_is_found_in_the_middle_of_a_line_and_other_words_stay(spark):
+def test_a_passage_goes_whole_from_the_middle_of_a_line_and_other_words_stay(spark):
     chance = random.Random(2)
     passages = [prose(chance, 50, "xb") for _ in range(40)] + [prose(chance, 31, "xb")]
     texts = [f"{prose(chance, chance.randrange(40))} {passage} {prose(chance, 30)}" for passage in passages * 2]
@@ -53,12 +53,21 @@ def test_a_passage_is_found_in_the_middle_of_a_line_and_other_words_stay(spark):
         if 0 <= original < 40:
             (span,) = row["removed_spans"]
             removed = texts[number][span["start"] : span["end"]]
-            assert removed in passages[original] and len(removed.split()) >= 32
+            assert removed == passages[original]
             assert span["is_passage"] and span["first_doc_id"] == original
         else:
             assert row["text"] == texts[number]
 
 
+def test_a_passage_goes_whole_at_the_ends_of_a_text_across_lines_and_within_one_text(spark):
+    chance = random.Random(3)
+    passage, own = prose(chance, 70, "xc"), prose(chance, 55, "xb")
+    wrapped = passage.upper().replace(" ", "\n", 3)
+    texts = [f"first {passage} end", f"{passage} tail", f"😀 {passage}", f"a {wrapped} b", f"c {own} d {own} e"]
+    cleaned = by_key(remove_repeats(texts_frame(spark, texts)), "doc_id", "text")
+    assert cleaned == dict(enumerate([texts[0], " tail", "😀 ", "a  b", f"c {own} d  e"]))
+
+
 def test_odd_rows_have_a_defined_result(spark):
     rows = [(1, None), (2, ""), (3, f"Hi.\n{LINE}"), (3, f"Hi.\n{LINE}"), (None, LINE)]
     rows += [(4, "😀\n EIN GRÜßE\tline of  six words\r\nHi."), (5, "own line of five words\n" * 20_000)]

@@ -6,7 +6,10 @@ that go are reported at their offsets in the original text.
 
 Lines are units, but a passage pasted into the middle of a line changes that line's digest. So runs of words
 are units too, chosen by their content so that both copies choose the same ones (Schleimer, Wilkerson and
-Aiken, "Winnowing", 2003). The first occurrence is an aggregate, so a unit may be in any share of all texts.
+Aiken, "Winnowing", 2003). The chosen runs may stop short of a passage's ends, so the outermost are widened for
+as long as the words beside them agree with those beside their first occurrence.
+
+The first occurrence is an aggregate, so a unit may be in any share of all texts.
 """
 
 from collections.abc import Iterator
@@ -19,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.sql import named
-from tieout.llm.batches import chunks, spare_name, whole_text
+from tieout.llm.batches import chunks, lists_of, spare_name, whole_text
 from tieout.llm.scratch import stored
 from tieout.llm.spans import text_without
 from tieout.llm.words import NOT_SPACE, Words, places, run_hashes
-from tieout.operators.joins import broadcast_if_small
+from tieout.operators.joins import broadcast_if_small, lookup_join
 
 
 @dataclass(frozen=True)
@@ -31,8 +34,9 @@ class Units:
     """What counts as a repeat.
 
     A line does if it has ``line_words`` words; shorter ones recur by chance. A repeated passage of
-    ``passage_words`` or more is always found, wherever it stands, and loses all but at most
-    ``passage_words - run_words`` words at either end. Inside a line, fewer than ``run_words`` are never removed.
+    ``passage_words`` or more is always found, wherever it stands, and goes from its first word to its last. Only
+    where a still earlier text holds just a part of it may up to ``passage_words - run_words`` words stay at an
+    end. Inside a line, fewer than ``run_words`` are never removed.
     """
 
     line_words: int = 5
@@ -65,7 +69,7 @@ def _runs(words: Words, hashes: np.ndarray, units: Units) -> tuple[np.ndarray, n
     return first, first + units.run_words
 
 
-def _occurrences(docs: DataFrame, document: Column, units: Units) -> DataFrame:
+def _occurrences(texts: DataFrame, units: Units) -> DataFrame:
     """One row per unit of each text: its digest (``low``, ``high``), its ``document`` and its offsets."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,30 +84,96 @@ def _occurrences(docs: DataFrame, document: Column, units: Units) -> DataFrame:
                 place = {"document": owners, "start": start, "end": end}
                 yield pa.record_batch({"low": low, "high": high, "is_passage": is_passage, **place})
 
-    texts = docs.select(document.alias("document"), whole_text().alias("text"))
     kind = texts.schema["document"].dataType.simpleString()
-    texts = texts.withColumn("document", F.col("document").cast(kind))
     return texts.mapInArrow(cut, f"low long, high long, is_passage boolean, document {kind}, start int, end int")
 
 
-def _repeats(occurrences: DataFrame) -> DataFrame:
-    """Per ``document`` that has any, its ``spans`` of later occurrences, with overlapping ones joined."""
+def _later(occurrences: DataFrame) -> DataFrame:
+    """Every occurrence of a unit but the ``first``, and where that one is."""
     earliest = stored(
         occurrences.groupBy("low", "high")
-        .agg(*named(n="count(*)", first="min(struct(document, start))"))
+        .agg(*named(n="count(*)", first="min(struct(document, start, end))"))
         .where("n > 1")
         .drop("n")
     )
-    in_order = "PARTITION BY document ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING"
     return (
         occurrences.join(earliest, ["low", "high"])
-        .where("struct(document, start) != first")
-        .selectExpr("document", "start", "end", "is_passage", "first.document.doc_id AS first_doc_id")
+        .where("struct(document, start, end) != first")
+        .select("document", "start", "end", "is_passage", "first")
         .distinct()
-        .selectExpr("*", f"coalesce(start > max(end) OVER ({in_order} AND 1 PRECEDING), true) AS opens")
+        .withColumn("first_doc_id", F.col("first.document.doc_id"))
+    )
+
+
+def _joined(pieces: DataFrame, **further: str) -> DataFrame:
+    """One row per span of overlapping pieces of a ``document``, with any ``further`` aggregates of them."""
+    in_order = "PARTITION BY document ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING"
+    summary = named(start="min(start)", end="max(end)", is_passage="max(is_passage)", first_doc_id="min(first_doc_id)")
+    return (
+        pieces.selectExpr("*", f"coalesce(start > max(end) OVER ({in_order} AND 1 PRECEDING), true) AS opens")
         .selectExpr("*", f"count_if(opens) OVER ({in_order} AND CURRENT ROW) AS span")
         .groupBy("document", "span")
-        .agg(*named(start="min(start)", end="max(end)", is_passage="max(is_passage)", first_doc_id="min(first_doc_id)"))
+        .agg(*summary, *named(**further))
+    )
+
+
+def _neighbours(texts: DataFrame, edges: DataFrame, n_words: int) -> DataFrame:
+    """For each ``edge``, the ``hashes`` of the words beyond it, nearest first, and the offsets that they ``reach``.
+
+    An edge is ``at`` an offset of a ``document``, and its ``step`` is -1 to look back and 1 to look ahead.
+    """
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch["text"]):
+                words, asked = Words(pc.utf8_lower(batch["text"][part]), NOT_SPACE), batch["edges"][part]
+                edge, owners = asked.flatten(), np.repeat(np.arange(len(asked)), pc.list_value_length(asked))
+                at, step = (edge.field(name).to_numpy() for name in ("at", "step"))
+                starts, ends = words.spans(np.arange(len(words.starts)), np.arange(len(words.starts)) + 1)
+                following = np.searchsorted(words.owners << 32 | starts, owners << 32 | at)
+                counts = np.minimum(np.abs(words.first[owners + (step > 0)] - following), n_words)
+                which = np.repeat(np.arange(len(edge)), counts)
+                beyond = (following - (step < 0))[which] + step[which] * places(counts)
+                found = words.hashes()[beyond].view(np.int64), np.where(step[which] < 0, starts[beyond], ends[beyond])
+                hashes, reach = (lists_of(values, which, len(edge)) for values in found)
+                yield pa.record_batch({"edge": edge, "hashes": hashes, "reach": reach})
+
+    kind = edges.schema["edge"].dataType.simpleString()
+    asked = stored(edges.distinct().groupBy("edge.document").agg(*named(edges="collect_list(edge)")))
+    wanted = texts.join(broadcast_if_small(asked), "document")
+    return wanted.mapInArrow(look, f"edge {kind}, hashes array<long>, reach array<int>").dropDuplicates(["edge"])
+
+
+def _fringes(texts: DataFrame, ends: DataFrame, units: Units) -> DataFrame:
+    """The pieces beyond each ``edge`` of a repeated passage whose words also lie beyond its ``first_edge``."""
+    edges = ends.selectExpr("explode(array(edge, first_edge)) AS edge")
+    beyond = stored(_neighbours(texts, edges, units.passage_words - units.run_words).where("size(hashes) > 0"))
+    originals = beyond.selectExpr("edge AS first_edge", "hashes AS first_hashes")
+    agreements = "array_append(zip_with(hashes, first_hashes, (own, first) -> own <=> first), false)"
+    return (
+        lookup_join(ends.join(beyond, "edge"), originals, "first_edge", how="inner")
+        .withColumn("farthest", F.expr(f"get(reach, INT(array_position({agreements}, false)) - 2)"))
+        .where("farthest IS NOT NULL")
+        .select(
+            "edge.document",
+            *named(start="least(edge.at, farthest)", end="greatest(edge.at, farthest)", is_passage="true"),
+            F.col("first_edge.document.doc_id").alias("first_doc_id"),
+        )
+    )
+
+
+def _repeats(texts: DataFrame, units: Units) -> DataFrame:
+    """Per ``document`` that has any, its ``spans`` of later occurrences, with overlapping ones joined."""
+
+    def passage_end(side: str, step: int) -> str:
+        own, first = (f"struct({of}document, {of}{side} AS at, {step} AS step)" for of in ("", "first."))
+        return f"IF(is_passage, struct({own} AS edge, {first} AS first_edge), NULL)"
+
+    outermost = f"array_compact(array(min({passage_end('start', -1)}), max({passage_end('end', 1)})))"
+    spans = stored(_joined(_later(_occurrences(texts, units)), ends=outermost))
+    fringes = _fringes(texts, spans.selectExpr("inline(ends)"), units)
+    return (
+        _joined(spans.select(*fringes.columns).union(fringes))
         .groupBy("document")
         .agg(*named(spans="sort_array(collect_list(struct(start, end, is_passage, first_doc_id)))"))
     )
@@ -124,7 +194,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = N
     order = [F.isnull(rank).alias("has_no_rank"), F.col(rank).alias("rank")] if rank else []
     document = F.struct(*order, F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("content"))
     found = spare_name(docs, "_repeats")
-    repeats = stored(_repeats(_occurrences(docs, document, units)).select(F.struct("*").alias(found)))
+    texts = docs.select(document.alias("document"), whole_text().alias("text"))
+    texts = texts.withColumn("document", F.col("document").cast(texts.schema["document"].dataType.simpleString()))
+    repeats = stored(_repeats(texts, units).select(F.struct("*").alias(found)))
     return (
         docs.join(broadcast_if_small(repeats), document == F.col(found)["document"], "left")
         .withColumn("removed_spans", F.coalesce(F.col(found)["spans"], F.array()))
