@@ -29,6 +29,18 @@ def repeated_characters(texts, line_words, run_words):
     return repeated
 
 
+def chance_characters(texts):
+    """For each text, the offsets inside a line of under 12 bytes that occurs just twice, in different texts."""
+    holders, spared = {}, [set() for _ in texts]
+    for number, text in enumerate(texts):
+        for line in re.finditer(r"\S(?:.*\S)?", text, re.ASCII):
+            holders.setdefault(tuple(line[0].lower().encode().split()), []).append((number, line.span()))
+    for words, found in holders.items():
+        if sum(map(len, words)) < 12 and len(found) == len({texts[number] for number, _ in found}) == 2:
+            spared[found[1][0]].update(range(*found[1][1]))
+    return spared
+
+
 def removed_characters(row):
     return {at for span in row["removed_spans"] for at in range(span["start"], span["end"])}
 
@@ -77,6 +89,21 @@ def test_odd_rows_have_a_defined_result(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_lines_of_few_words_go_unless_tiny_and_met_just_twice_in_different_texts(spark):
+    # The notice and the other lines are made up for the test.
+    notice, unspaced = "All rights reserved.", "河水在夜里上涨，镇上的人都搬到了山上。"
+    cases = [
+        (f"{notice}\n{unspaced}\nShare\nYes.",) * 2,
+        (f"one\n{notice}\nShare", "one\n\n"),
+        (f"two\n{unspaced}\nShare\nYes.", "two\n\n\nYes."),
+        ("So be\nit.",) * 2,
+        ("So be\nit.", "\n"),
+        ("again\nagain", "again\n"),
+    ]
+    texts, expected = zip(*cases)
+    assert by_key(remove_repeats(texts_frame(spark, texts)), "doc_id", "text") == dict(enumerate(expected))
+
+
 def test_a_rank_column_decides_who_keeps_a_line(spark):
     docs = frame(spark, [(1, LINE, None), (2, LINE, 7), (3, LINE, 5), (4, LINE, 5)], f"{TEXTS}, age INT")
     assert by_key(remove_repeats(docs, rank="age"), "doc_id", "text") == {1: "", 2: "", 3: LINE, 4: ""}
@@ -86,5 +113,6 @@ def test_sample_documents_lose_all_repeated_lines_and_nothing_unrepeated(spark,
     docs = sorted(sample_table(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
     texts = [doc["text"] for doc in docs]
     cleaned = {row["doc_id"]: row for row in dicts(queries.substring_dedup(spark, sample_dir))}
-    for doc, lines, runs in zip(docs, repeated_characters(texts, 5, 10**9), repeated_characters(texts, 5, 32)):
-        assert lines <= removed_characters(cleaned[doc["doc_id"]]) <= runs
+    repeated = repeated_characters(texts, 1, 10**9), repeated_characters(texts, 1, 32)
+    for doc, lines, runs, spared in zip(docs, *repeated, chance_characters(texts)):
+        assert lines - spared <= removed_characters(cleaned[doc["doc_id"]]) <= runs

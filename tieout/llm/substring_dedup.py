@@ -33,15 +33,18 @@ from tieout.operators.joins import broadcast_if_small, lookup_join
 class Units:
     """What counts as a repeat.
 
-    A line does if it has ``line_words`` words; shorter ones recur by chance. A repeated passage of
-    ``passage_words`` or more is always found, wherever it stands, and goes from its first word to its last. Only
-    where a still earlier text holds just a part of it may up to ``passage_words - run_words`` words stay at an
-    end. Inside a line, fewer than ``run_words`` are never removed.
+    A line does if it has ``line_words`` words, so by default every line that is not blank. It is put down to
+    chance only if its words have fewer than ``chance_bytes`` in all and it occurs just twice, in texts that differ.
+
+    A repeated passage of ``passage_words`` or more is always found, wherever it stands, and goes from its first
+    word to its last. Only where a still earlier text holds just a part of it may up to ``passage_words - run_words``
+    words stay at an end. Inside a line, fewer than ``run_words`` are never removed.
     """
 
-    line_words: int = 5
+    line_words: int = 1
     passage_words: int = 50
     run_words: int = 32
+    chance_bytes: int = 12
 
     def __post_init__(self):
         if self.line_words < 1 or not 1 <= self.run_words <= self.passage_words:
@@ -81,11 +84,14 @@ def _occurrences(texts: DataFrame, units: Units) -> DataFrame:
                 low, high = (run_hashes(hashes, first, stop, variant).view(np.int64) for variant in (1, 2))
                 start, end = words.spans(first, stop)
                 owners, is_passage = batch["document"][part].take(words.owners[first]), stop - first >= units.run_words
+                bytes_before = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
+                is_tiny = (bytes_before[stop] - bytes_before[first] < units.chance_bytes) & ~is_passage
                 place = {"document": owners, "start": start, "end": end}
-                yield pa.record_batch({"low": low, "high": high, "is_passage": is_passage, **place})
+                yield pa.record_batch({"low": low, "high": high, "is_passage": is_passage, "is_tiny": is_tiny, **place})
 
     kind = texts.schema["document"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"low long, high long, is_passage boolean, document {kind}, start int, end int")
+    unit = "low long, high long, is_passage boolean, is_tiny boolean"
+    return texts.mapInArrow(cut, f"{unit}, document {kind}, start int, end int")
 
 
 def _later(occurrences: DataFrame) -> DataFrame:
@@ -99,12 +105,24 @@ def _later(occurrences: DataFrame) -> DataFrame:
     return (
         occurrences.join(earliest, ["low", "high"])
         .where("struct(document, start, end) != first")
-        .select("document", "start", "end", "is_passage", "first")
+        .select("document", "start", "end", "is_passage", "is_tiny", "first")
         .distinct()
         .withColumn("first_doc_id", F.col("first.document.doc_id"))
     )
 
 
+def _beyond_chance(later: DataFrame) -> DataFrame:
+    """The ``later`` occurrences, less any that is the only one of a tiny line and in a text unlike the first's."""
+    tiny = later.where("is_tiny")
+    by_chance = (
+        tiny.groupBy("first")
+        .agg(*named(n="count(*)", content="min(document.content)"))
+        .where("n = 1 AND content != first.document.content")
+        .select("first")
+    )
+    return later.where("NOT is_tiny").unionByName(lookup_join(tiny, by_chance, "first", how="left_anti"))
+
+
 def _joined(pieces: DataFrame, **further: str) -> DataFrame:
     """One row per span of overlapping pieces of a ``document``, with any ``further`` aggregates of them."""
     in_order = "PARTITION BY document ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING"
@@ -170,7 +188,8 @@ def _repeats(texts: DataFrame, units: Units) -> DataFrame:
         return f"IF(is_passage, struct({own} AS edge, {first} AS first_edge), NULL)"
 
     outermost = f"array_compact(array(min({passage_end('start', -1)}), max({passage_end('end', 1)})))"
-    spans = stored(_joined(_later(_occurrences(texts, units)), ends=outermost))
+    later = stored(_later(_occurrences(texts, units)))
+    spans = stored(_joined(_beyond_chance(later), ends=outermost))
     fringes = _fringes(texts, spans.selectExpr("inline(ends)"), units)
     return (
         _joined(spans.select(*fringes.columns).union(fringes))
