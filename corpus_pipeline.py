@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tieout import start_session
 from tieout.llm.decontamination import decontaminate
 from tieout.llm.jaccard_join import drop_near_duplicates
-from tieout.llm.language_id import identify_languages, learn_languages
+from tieout.llm.language_id import identify_languages, learn_languages, length_band, usual_scores
 from tieout.llm.mixing import mix_sources
 from tieout.llm.queries import N_SHARDS, RECIPE, read_table
 from tieout.llm.scratch import stored
@@ -23,6 +23,8 @@ from tieout.llm.sharding import shard_documents, write_shards
 
 # A text with no trigram of a language scores within about 0.022 of zero by chance; this is twice that.
 MIN_LANGUAGE_SCORE = 0.045
+# Another language in the same script reaches about a third of a language's usual score, its own odd texts half.
+MIN_SHARE_OF_USUAL_SCORE = 0.45
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
@@ -33,12 +35,16 @@ def _beside_text(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that ``lang`` labels.
 
+    A text is held against the labelled texts of its nearest language that are about as long as it is.
     If no row has a label, there is nothing to resemble, and every text with a letter stays.
     """
     profiles = learn_languages(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(_beside_text(docs), profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
+    usual = spark.createDataFrame(list(usual_scores(docs, profiles).items()), "lang_pred string, usual array<double>")
+    scored = identify_languages(_beside_text(docs), profiles).withColumn("band", length_band())
+    resembles = f"score >= greatest({MIN_LANGUAGE_SCORE}, {MIN_SHARE_OF_USUAL_SCORE} * usual[band])"
+    return scored.join(F.broadcast(usual), "lang_pred").where(resembles).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,6 +52,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len({(row["shard"], row["slot"]) for row in sharded}) == len(mixed)
 
 
+def test_an_unlearned_language_in_the_same_script_goes_and_short_known_texts_stay(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    docs = docs.selectExpr("text", "nullif(lang, 'de') AS lang", "length(text) < 100 AS is_short")
+    before, after = (
+        Counter((row["lang"] is not None, row["is_short"]) for row in dicts(rows))
+        for rows in (docs, corpus_pipeline.keep_known_languages(spark, docs, ""))
+    )
+    assert after[False, False] < 0.03 * before[False, False]
+    assert after[True, False] == before[True, False] and after[True, True] == before[True, True] > 0
+
+
 def test_without_language_labels_every_text_with_a_letter_stays(spark):
     docs = frame(spark, [(1, "word", None, None, None), (2, "12", None, None, None)], DOCUMENTS)
     assert [row["doc_id"] for row in dicts(corpus_pipeline.keep_known_languages(spark, docs, ""))] == [1]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import chunks, per_chunk, struct_of, sum_vectors, whole_text, with_fields
@@ -134,3 +134,30 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
         return struct_of(lang_pred=pa.array(names).take(best), score=cosines[rows, best].clip(0, 1))
 
     return with_fields(docs, nearest_language(whole_text()))
+
+
+def length_band() -> Column:
+    """The number of binary digits in the count of distinct trigrams of ``text``, which repetition does not raise."""
+
+    @per_chunk("int")
+    def band(texts: pa.Array) -> pa.Array:
+        _, owners, _ = _count_trigrams(texts, np.arange(len(texts)))
+        return pa.array(np.frexp(np.bincount(owners, minlength=len(texts)))[1])
+
+    return band(whole_text())
+
+
+def usual_scores(docs: DataFrame, profiles: LanguageProfiles) -> dict[str, list[float]]:
+    """For each language and each ``length_band``, the median score of all rows that are rightly labelled with it.
+
+    Scores rise with the number of trigrams, at most about as its root. So each band also sets a floor for the
+    others, which serves those that hold no labelled text or mostly junk.
+    """
+    scored = identify_languages(docs.selectExpr("STRING(lang) AS lang", "text").where("lang IS NOT NULL"), profiles)
+    right = scored.withColumn("band", length_band()).where("lang = lang_pred AND score > 0")
+    medians = right.groupBy("lang", "band").agg(F.median(F.round("score", 3)))
+    bands = np.arange(33)
+    usual = dict.fromkeys(profiles.languages, np.zeros(len(bands)))
+    for lang, band, median in medians.collect():
+        usual[lang] = np.maximum(usual[lang], median * np.sqrt(0.5 ** np.maximum(band - bands, 0)))
+    return {lang: scores.tolist() for lang, scores in usual.items()}
