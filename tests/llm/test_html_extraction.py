@@ -61,6 +61,15 @@ def test_blocks_are_judged_by_their_words_and_then_by_their_neighbours(spark):
     assert texts_of(spark, pages) == [(FIRST * 3 + kept).strip() for kept in cases.values()]
 
 
+def test_a_body_outside_the_article_that_holds_headline_and_teaser_is_kept(spark):
+    body, teasers = f"<p>{FIRST}</p><p>No one slept.</p><p>{SECOND}</p>", ["", "A town under water. ", SECOND]
+    for tag in ("div", "article"):
+        rest = f"<{tag}>{body}</{tag}><div>{MENU}</div><div>© Site</div>"
+        pages = [f"<div>{MENU}</div><article><h1>The flood</h1><p>{teaser}</p></article>{rest}" for teaser in teasers]
+        expected = [f"The flood {teaser}{FIRST}No one slept. {SECOND}".strip() for teaser in teasers]
+        assert texts_of(spark, pages) == expected
+
+
 def test_odd_pages_have_a_defined_text(spark):
     cases = {
         None: "",

@@ -4,7 +4,8 @@ The first pass labels each block from its length, its share of stop words and it
 (G), bad (B), or one of three undecided labels: nearly good (N), heading (H) and short (S). In the second,
 undecided blocks inherit from the nearest decided ones. This follows Pomikálek, "Removing Boilerplate and
 Duplicate Content from Web Corpora" (2011), and adds the evidence of the markup: declared furniture never
-becomes a block, and the edges of the page's core count as good neighbours.
+becomes a block, and the edges of the page's core count as good neighbours. If the core holds a body of several long
+blocks, the prose outside it is taken for comments and notices; otherwise that is judged like any other.
 
 A page never leaves its row, so nothing is shuffled.
 """
@@ -56,8 +57,8 @@ def _first_pass(rules: BlockRules) -> str:
     return f"""CASE
         WHEN block.zone = 'edge' THEN 'G'
         WHEN block.tag = 'h1' AND (block.zone = 'core' OR block.link_chars = 0) THEN 'H'
-        WHEN block.zone = 'outside' THEN 'B'
-        WHEN block.zone = 'near' AND ({link_density} > {rules.link_density} OR contains(block.text, '©')) THEN 'B'
+        WHEN block.zone = 'outside' AND core_has_body THEN 'B'
+        WHEN block.zone != 'core' AND ({link_density} > {rules.link_density} OR contains(block.text, '©')) THEN 'B'
         WHEN {link_density} > {rules.core_link_density} AND NOT ({is_sentence}) THEN 'B'
         WHEN block.tag RLIKE '^h[2-6]$' THEN 'H'
         WHEN length(block.text) < {rules.short_length} THEN IF(block.zone = 'core' AND block.tag != 'div', 'N', 'S')
@@ -94,7 +95,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         return pa.array(map(page_blocks, sources.to_pylist()), pa.list_(block_type))
 
     found = spare_name(pages, "_blocks")
-    labels = f"array_join(transform({found}, block -> {_first_pass(rules)}), '')"
+    body = f"filter({found}, block -> block.zone = 'core' AND length(block.text) > {rules.long_length})"
+    labels = f"""transform(array(size({body}) > 1),
+        core_has_body -> array_join(transform({found}, block -> {_first_pass(rules)}), ''))[0]"""
     kept = f"zip_with({found}, {_second_pass(labels)}, (block, stays) -> IF(stays, nullif(block.text, ''), NULL))"
     return (
         pages.withColumn(found, split_into_blocks(whole_text("html")))
