@@ -80,6 +80,18 @@ def test_recall_stays_high_and_a_crowd_stays_whole_in_divided_cells(spark):
     assert found[:4000].sum() >= 0.95 * true[:4000].sum()
 
 
+def test_more_cells_are_visited_where_the_first_few_would_lose_links(spark):
+    chance = np.random.default_rng(6)
+    originals = unit(chance.normal(size=(1500, 64)))
+    vectors = np.pad(np.vstack([originals, turned(chance, originals, 0.751)]), [(0, 0), (0, 64)])
+    cells = Cells(vectors_per_cell=8, probes=3, fit_vectors=256)
+    grouped = group_embeddings(vectors_frame(spark, range(3000), vectors.tolist()), 0.75, cells)
+    found = np.array([links for _, links in sorted(by_key(grouped, "vec_id", "n_links").items())])
+    true = (vectors @ vectors.T >= 0.75).sum(axis=1) - 1
+    assert (found <= true).all()
+    assert found.sum() / true.sum() >= 0.93
+
+
 def test_no_link_is_lost_in_crowds_of_near_copies_or_on_their_fringe(spark):
     chance = np.random.default_rng(3)
     lone = unit(chance.normal(size=(600, 32)))

@@ -113,7 +113,8 @@ def group_embeddings(vectors: DataFrame, threshold: float = 0.9, cells: Cells =
 
     Returns per row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id that
     links reach) and ``kept`` (whether that is its own). No link is false; a true one is missed only if the two
-    vectors share none of their cells, and never if there are no more cells than probes.
+    vectors share none of their cells, and never if there are no more cells than probes. They visit enough cells
+    for about the share ``cells.recall`` of the links at the threshold to be found, and more of the closer ones.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors
     of different lengths do not link. Repeated rows link with each other like any equal vectors. A null id is

@@ -3,10 +3,14 @@
 One k-means run sees a bounded sample, so it yields a bounded number of cells. Where a corpus needs more, each
 full cell is divided again by a run of its own, on the executors, and every vector keeps the nearest of the
 cells that its former ones became. So the cells grow in number with the corpus, and their size stays the same.
+
+The more cells there are, the more borders can part two close vectors. So the number of cells that a vector visits
+is raised until enough trial pairs, made from the corpus to lie exactly at the threshold, meet in one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,8 @@ from tieout.operators.joins import lookup_join
 
 _ROWS_AT_ONCE = 256
 _SAMPLE_PER_CENTROID = 8
+# So many pairs tell a recall of 0.95 with a standard error of 0.005.
+_TRIAL_PAIRS = 2048
 
 
 @dataclass(frozen=True)
@@ -30,7 +36,8 @@ class Cells:
 
     There is about one cell per ``vectors_per_cell`` distinct vectors. Each k-means run is fitted on about
     ``fit_vectors`` at most, and yields one cell per eight of them at most. All vectors are then placed, each in
-    ``probes`` cells, and a task holds them in blocks of about ``block_vectors``.
+    ``probes`` cells or in as many more as it takes for the share ``recall`` of pairs at the threshold to meet.
+    A task holds them in blocks of about ``block_vectors``.
     """
 
     vectors_per_cell: int = 400
@@ -38,10 +45,13 @@ class Cells:
     fit_vectors: int = 32_768
     iterations: int = 10
     block_vectors: int = 4096
+    recall: float = 0.95
 
     def __post_init__(self):
         if min(self.vectors_per_cell, self.probes, self.block_vectors) < 1 or self.fan_out < 2:
             raise ValueError(f"all sizes must be positive, and fit_vectors {2 * _SAMPLE_PER_CENTROID} at least")
+        if not 0 <= self.recall <= 1:
+            raise ValueError("recall must be from 0 to 1")
 
     @property
     def fan_out(self) -> int:
@@ -114,11 +124,22 @@ def _place(points: DataFrame, centroids: np.ndarray, threshold: float, probes: i
 
 
 def _divide(placed: DataFrame, threshold: float, cells: Cells) -> DataFrame:
-    """Divide each cell that is nearest to enough vectors for two. Its visitors move on in blocks, however many."""
+    """The ``centroids`` that divide each ``cell`` that is nearest to enough vectors for two."""
 
     def fit(drawn: pa.Table) -> pa.Table:
         centroids = _k_means(drawn, drawn["residents"][0].as_py(), threshold, cells)
-        return pa.table({"cell": drawn["cell"][:1], "blocks": drawn["blocks"][:1], "centroids": [list(centroids)]})
+        return pa.table({"cell": drawn["cell"][:1], "centroids": [list(centroids)]})
+
+    home = "array_max(arrays_zip(cosines, cells)).cells AS cell"
+    homes = stored(placed.selectExpr("digest.*", "embedding", home))
+    sizes = homes.groupBy("cell").agg(*named(residents="count(*)"))
+    full = stored(sizes.where(f"residents >= {2 * cells.vectors_per_cell}"))
+    drawn = lookup_join(homes, full, "cell", how="inner").where(f"pmod(low, residents) < {cells.fit_vectors}")
+    return stored(drawn.groupBy("cell").applyInArrow(fit, "cell long, centroids array<array<double>>"))
+
+
+def _descend(placed: DataFrame, divided: DataFrame, probes: int, block_vectors: int) -> DataFrame:
+    """Move each vector on to the nearest parts of its cells. A cell's visitors move in blocks, however many."""
 
     def move(visitors: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(visitors) or not len(fitted):
@@ -128,20 +149,16 @@ def _divide(placed: DataFrame, threshold: float, cells: Cells) -> DataFrame:
         numbers = scramble(~fitted["cell"].to_numpy().view(np.uint64)) + np.arange(len(rows), dtype=np.uint64)
         moved = []
         for strip in strips(len(visitors)):
-            nearest, cosines = _nearest(visitors["embedding"][strip].combine_chunks(), centroids, cells.probes)
+            nearest, cosines = _nearest(visitors["embedding"][strip].combine_chunks(), centroids, probes)
             nodes, parts = np.repeat(visitors["node"][strip].to_numpy(), nearest.shape[1]), numbers[nearest.ravel()]
             moved.append(pa.table({"node": nodes, "cell": parts.view(np.int64), "cosine": cosines.ravel()}))
         return pa.concat_tables(moved)
 
-    visits = placed.selectExpr("*", "inline(arrays_zip(cells, cosines)) AS (cell, cosine)").selectExpr(
-        "node", "digest.*", "embedding", "cell", "cosine", "cosine = array_max(cosines) AS is_home"
-    )
-    sizes = named(residents="count_if(is_home)", blocks=f"ceil(count(*) / {cells.block_vectors})")
-    full = stored(visits.groupBy("cell").agg(*sizes).where(f"residents >= {2 * cells.vectors_per_cell}"))
-    moving = lookup_join(visits, full, "cell", how="inner").selectExpr("*", "pmod(high, blocks) AS block")
-    drawn = moving.where(f"is_home AND pmod(low, residents) < {cells.fit_vectors}")
-    fitted = stored(drawn.groupBy("cell").applyInArrow(fit, "cell long, blocks long, centroids array<array<double>>"))
-    per_block = fitted.selectExpr("cell", "explode(sequence(0, blocks - 1)) AS block", "centroids")
+    visits = placed.selectExpr("node", "embedding", "inline(arrays_zip(cells, cosines)) AS (cell, cosine)")
+    sizes = visits.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {block_vectors})"))
+    full = stored(sizes.join(divided, "cell", "left_semi"))
+    moving = lookup_join(visits, full, "cell", how="inner").selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+    per_block = divided.join(full, "cell").selectExpr("cell", "explode(sequence(0, blocks - 1)) AS block", "centroids")
     choices = (
         moving.groupBy("cell", "block")
         .cogroup(per_block.groupBy("cell", "block"))
@@ -150,21 +167,59 @@ def _divide(placed: DataFrame, threshold: float, cells: Cells) -> DataFrame:
         .groupBy("node")
         .agg(*named(choices="sort_array(collect_list(struct(cosine, cell)), false)"))
     )
-    best = F.expr("slice(choices, 1, size(cells))")
+    best = F.expr(f"slice(choices, 1, {probes})")
     return placed.join(choices, "node").withColumns({"cells": best["cell"], "cosines": best["cosine"]}).drop("choices")
 
 
+def _trial_pairs(drawn: pa.Table, width: int, threshold: float) -> pa.Table:
+    """Each vector ``drawn``, and under the same ``pair`` a copy that is turned until their cosine is the threshold.
+
+    It turns toward its nearest neighbour among them. A random direction could lead out of the few that the
+    corpus uses, where no border runs.
+    """
+    originals = _directions(drawn.sort_by("high")["embedding"].combine_chunks(), width)
+    turned = threshold * originals
+    for strip in strips(len(originals)):
+        cosines = originals[strip] @ originals.T
+        neighbours = originals[np.where(cosines < 1 - 1e-12, cosines, -2).argmax(axis=1)]
+        aside = neighbours - (neighbours * originals[strip]).sum(axis=1, keepdims=True) * originals[strip]
+        turned[strip] += (1 - threshold**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True).clip(1e-9)
+    nodes = np.arange(2 * len(originals))
+    return pa.table({"node": nodes, "pair": nodes % len(originals), "embedding": [*originals, *turned]})
+
+
+def _recall(trials: DataFrame) -> float:
+    """The share of placed trial pairs that have a cell in common."""
+    pairs = trials.groupBy("pair").agg(*named(meet="arrays_overlap(min(cells), max(cells))"))
+    return pairs.selectExpr("avg(INT(meet))").first()[0]
+
+
 def with_cells(points: DataFrame, threshold: float, cells: Cells) -> DataFrame:
     """Add to distinct vectors (``node``, ``digest``, ``embedding``) the ``cells`` they visit, equally many each.
 
+    That number has no upper limit: at worst every cell is visited, and then every pair meets.
+
     A vector within half the threshold's angle of a centroid of the first run gets its number as ``crowd``, and
     any other -1. The samples are chosen by the digests, so a rerun gives the same cells.
     """
-    n_points, centroids = points.count(), np.ones((1, 1))
-    if n_points:
-        drawn = points.where(f"pmod(digest.low, {n_points}) < {cells.fit_vectors}").select("digest.high", "embedding")
-        centroids = _k_means(drawn.toArrow(), n_points, threshold, cells)
-    placed, most_cells = _place(points, centroids, threshold, cells.probes), cells.fan_out
-    while 2 * most_cells * cells.vectors_per_cell <= n_points:
-        placed, most_cells = _divide(stored(placed), threshold, cells), most_cells * cells.fan_out
-    return placed.drop("cosines")
+    n_points, probes, levels = points.count(), cells.probes, []
+    if not n_points:
+        return _place(points, np.ones((1, 1)), threshold, probes).drop("cosines")
+
+    def sample(by: str, size: int) -> pa.Table:
+        return points.where(f"pmod(digest.{by}, {n_points}) < {size}").select("digest.high", "embedding").toArrow()
+
+    def placed(vectors: DataFrame, probes: int) -> DataFrame:
+        vectors = _place(vectors, centroids, threshold, probes)
+        for divided in levels:
+            vectors = _descend(stored(vectors), divided, probes, cells.block_vectors)
+        return vectors
+
+    centroids = _k_means(sample("low", cells.fit_vectors), n_points, threshold, cells)
+    while 2 * cells.fan_out ** (len(levels) + 1) * cells.vectors_per_cell <= n_points:
+        levels.append(_divide(placed(points, probes), threshold, cells))
+    pairs = _trial_pairs(sample("high", _TRIAL_PAIRS), centroids.shape[1], threshold)
+    trials = points.sparkSession.createDataFrame(pairs)
+    while _recall(placed(trials, probes)) < cells.recall:
+        probes = ceil(1.5 * probes)
+    return placed(points, probes).drop("cosines")
