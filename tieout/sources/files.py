@@ -56,6 +56,25 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of every file under this folder, hidden and empty ones included."""
+        top = len(self._fs.makeQualified(self._path).toUri().getPath().rstrip("/")) + 1
+        folders = [self._path]
+        while folders:
+            entries = self._fs.listStatusIterator(folders.pop())
+            while entries.hasNext():
+                entry = entries.next()
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    yield entry.getPath().toUri().getPath()[top:], entry.getLen()
+
+    def rename(self, name: str) -> None:
+        """Give this file another name in its folder. An existing file is never replaced."""
+        target = self.parent / name
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.location)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
