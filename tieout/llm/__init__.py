@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for language-model training.
 
 Nothing else in the library imports this package. Its functions travel to the executors with the tasks that
-use them, so executors need numpy, pandas and pyarrow, but not this library.
+use them, so executors need numpy, pandas, pyarrow and zstandard, but not this library.
 """
 
 import sys

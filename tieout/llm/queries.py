@@ -1,6 +1,6 @@
 """Each corpus operator applied to its whole table, with the parameters used in production.
 
-Every query takes a session and a folder with ``documents``, ``labels``, ``pages``, ``embeddings`` and
+A query takes a session and a folder with ``documents``, ``labels``, ``pages``, ``embeddings`` and
 ``benchmark`` as ``<table>.parquet``. Models are judged on a fold that the CRC-32 of ``doc_id`` holds out; a
 row without an id is in no fold, and is scored but not learned from.
 """
@@ -13,16 +13,22 @@ from tieout.llm.embedding_dedup import group_embeddings
 from tieout.llm.html_extraction import extract_main_text
 from tieout.llm.jaccard_join import group_similar
 from tieout.llm.language_id import identify_languages, learn_languages
+from tieout.llm.lexical_search import Bm25, search
 from tieout.llm.lm_scoring import score_texts
 from tieout.llm.mixing import Recipe, plan_mix
+from tieout.llm.prefix_trie import build_trie, with_ending_digests
+from tieout.llm.scratch import stored
 from tieout.llm.sharding import assign_shards
 from tieout.llm.substring_dedup import remove_repeats
 from tieout.llm.toxicity import score_toxicity, train_toxicity
+from tieout.llm.warc import read_archives, resolve_revisits, write_archives
 from tieout.session import configure
+from tieout.sources.scratch import scratch_path
 
 TOXIC_FROM = 0.7
 RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 N_SHARDS = 16
+RANKING = Bm25(k1_tenths=8, b_hundredths=90)
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -107,3 +113,38 @@ def decontamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "contaminated",
         "spans",
     )
+
+
+def warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Archive every page, with shared payloads of 1,000 bytes or more stored once, and describe what is read back.
+
+    The size and digest of a revisit are those of the payload in the response that it ``refers_to``.
+    """
+    folder = scratch_path(spark)
+    write_archives(read_table(spark, corpus_dir, "pages"), folder, min_revisit_bytes=1000)
+    records = read_archives(spark, folder).selectExpr(
+        "record_type",
+        "record_id",
+        "refers_to_id",
+        "BIGINT(headers['page-id']) AS page_id",
+        "BIGINT(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+    )
+    return resolve_revisits(stored(records), "page_id", "payload_bytes", "payload_digest").selectExpr(
+        "page_id",
+        "IF(record_type = 'revisit', original.payload_bytes, payload_bytes) AS payload_bytes",
+        "IF(record_type = 'revisit', original.payload_digest, payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
+def shared_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node in the prefix trie of some conversations, with a digest of those that end there."""
+    return with_ending_digests(build_trie(turns, conv_ids)).selectExpr("* EXCEPT (n_tokens)", "n_tokens")
+
+
+def lexical_search(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return search(docs, items, k=10, bm25=RANKING)
