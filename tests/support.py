@@ -119,3 +119,14 @@ def delivery_records(**runs):
         for path, records in files.items()
         for number, text in enumerate(records)
     ]
+
+
+def files_of(rows):
+    """The files that hold the rows of a stored table."""
+    return {file for (file,) in bag(rows.selectExpr("_metadata.file_path"))}
+
+
+def rows_scanned(rows):
+    """How many rows Parquet hands to Spark for a filtered scan, after it has skipped what its statistics rule out."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

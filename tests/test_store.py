@@ -1,4 +1,3 @@
-import random
 import re
 import time
 from datetime import date
@@ -6,14 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bag, frame
+from tests.support import bag
 from tieout.errors import ConcurrentRunError, TieoutError
 from tieout.jobs.lease import exclusive_use
 from tieout.policy import Period
-from tieout.sources.buckets import BucketedTable
 from tieout.sources.files import SharedPath
 from tieout.sources.scratch import materialize, shared_folder
-from tieout.sources.store import TableStore
+from tieout.sources.store import Layout, TableStore
 
 
 def test_writes_are_invisible_until_committed_and_old_versions_stay(spark, tmp_path):
@@ -42,7 +40,7 @@ def test_the_second_of_two_concurrent_commits_fails(spark, tmp_path):
 def test_a_table_laid_out_by_month_reads_back_unchanged_and_a_period_prunes_it(spark, tmp_path):
     rows = spark.range(0, 70).selectExpr("DATE'2026-01-01' + CAST(nullif(id, 0) AS INT) AS day").repartition(5)
     store = TableStore(spark, tmp_path)
-    stored = store.replace("t", rows, by_month_of="day")
+    stored = store.replace("t", rows, layout=Layout(by_month_of="day"))
     assert bag(stored) == bag(rows)
     assert len(stored.inputFiles()) == 4
 
@@ -52,17 +50,6 @@ def test_a_table_laid_out_by_month_reads_back_unchanged_and_a_period_prunes_it(s
     assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 2026-02-01", plan)
 
 
-def test_a_bucketed_table_behaves_like_a_dict(spark, tmp_path):
-    store, model, chance = TableStore(spark, tmp_path), {"old-00000": 1}, random.Random(1)
-    store.replace("t", frame(spark, model.items(), "k STRING, v BIGINT"))
-    keys = [None, "", "a-00001", "a-00002", "b-00001", "c-00001"]
-    for _ in range(5):
-        changes = {key: chance.randrange(3) for key in chance.sample(keys, 3)}
-        BucketedTable(store, "t", ["k"]).merge(frame(spark, changes.items(), "k STRING, v BIGINT"), remove_if="v = 0")
-        model = {key: value for key, value in (model | changes).items() if value}
-        assert bag(store["t"]) == dict.fromkeys(model.items(), 1)
-
-
 def test_a_lease_is_exclusive_renewed_and_released(spark, tmp_path):
     folder = SharedPath(spark, tmp_path)
     with exclusive_use(folder, lease_seconds=3):

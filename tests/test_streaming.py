@@ -5,9 +5,19 @@ import random
 import pytest
 
 from tests.scenarios import Business
-from tests.support import assert_matches_sql, bag, delivery_records, duck, run_files, write_table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    delivery_records,
+    duck,
+    files_of,
+    rows_scanned,
+    run_files,
+    write_table,
+    write_tables,
+)
 from tieout.queries import sql, streams
-from tieout.sources import buckets
+from tieout.sources.sorted_table import SortedTable
 from tieout.sources.store import TableStore
 
 # The tables that each job reads as streams.
@@ -25,8 +35,7 @@ INSTALMENTS = 3
 
 @pytest.mark.parametrize("name", STREAMED)
 def test_arrival_order_and_a_replayed_batch_do_not_matter(spark, tangled, tangled_dir, tmp_path, monkeypatch, name):
-    # The made-up ids differ only in their last digits; this still spreads them over several partitions.
-    monkeypatch.setattr(buckets, "SERIAL_CHARACTERS", 2)
+    monkeypatch.setattr("tieout.sources.store.ROWS_PER_SORTED_FILE", 25)
     landing, output = tmp_path / "landing", tmp_path / "out"
     write_tables(landing, **{table: rows for table, rows in tangled.tables.items() if table not in STREAMED[name]})
     chance = random.Random(5)
@@ -65,43 +74,39 @@ def test_a_stream_may_start_before_any_file_has_landed(spark, tmp_path):
     assert streams.stream_journal_balance(spark, tmp_path, output_dir=tmp_path / "out").count() == 1
 
 
-def sale_in_series(series):
-    """The rows of one sale whose ids and references all begin with ``series``, and the records that deliver it."""
+def sales_in_turn():
+    """For one sale after another, with the next ids of the same series: its rows, and the records that deliver it."""
     business = Business()
-    business.sale()
-    tables = {
-        name: [
-            row | {key: f"{series}-{row[key]}" for key in row if key.endswith(("_id", "_reference")) and row[key]}
-            for row in rows
-        ]
-        for name, rows in business.tables.items()
-    }
-    return tables | {"delivery_records": delivery_records(**{series: run_files(**tables)})}
+    for run_id in "ABC":
+        counts = {name: len(rows) for name, rows in business.tables.items()}
+        business.sale()
+        tables = {name: rows[counts[name] :] for name, rows in business.tables.items()}
+        yield tables | {"delivery_records": delivery_records(**{run_id: run_files(**tables)})}
 
 
 @pytest.mark.parametrize("name", [*INGESTED_FILES, "stream_settlement_matching", "stream_bank_matching"])
 def test_a_small_batch_neither_reads_nor_rewrites_unrelated_history(spark, tmp_path, monkeypatch, name):
-    landing, output = tmp_path / "landing", tmp_path / "out"
-    write_tables(landing, **{table: rows for table, rows in sale_in_series("A").items() if table not in STREAMED[name]})
+    landing, output, sales = tmp_path / "landing", tmp_path / "out", sales_in_turn()
+    write_tables(landing, **{table: rows for table, rows in next(sales).items() if table not in STREAMED[name]})
 
-    def land_and_run(series):
+    def land_and_run(number):
+        sale = next(sales)
         for table in STREAMED[name]:
-            write_table(landing / f"{table}.parquet" / f"{series}.parquet", sale_in_series(series)[table], table)
+            write_table(landing / f"{table}.parquet" / f"{number}.parquet", sale[table], table)
         return getattr(streams, name)(spark, landing, output_dir=output).count()
 
     def stored_files():
-        return {file for rows in TableStore(spark, output).values() for file in rows.inputFiles()}
+        return {file for rows in TableStore(spark, output).values() for file in files_of(rows)}
 
-    rows_before, history, opened, read = land_and_run("B"), stored_files(), set(), TableStore._read
+    rows_before, history, lookups, near = land_and_run(1), stored_files(), [], SortedTable.near
 
-    def noting_files(store, table, folders):
-        rows = read(store, table, folders)
-        opened.update(rows.inputFiles() if store.version == 1 else ())
-        return rows
+    def noting_lookups(table, keys):
+        lookups.append(near(table, keys))
+        return lookups[-1]
 
-    monkeypatch.setattr(TableStore, "_read", noting_files)
-    assert land_and_run("C") == rows_before + 1
-    assert opened and not opened & history
+    monkeypatch.setattr(SortedTable, "near", noting_lookups)
+    assert land_and_run(2) == rows_before + 1
+    assert lookups and all(rows_scanned(rows) == rows.count() and not files_of(rows) & history for rows in lookups)
     assert history < stored_files()
 
 

@@ -18,7 +18,7 @@ from tieout.plans.books import Books
 from tieout.shapes import SHAPES
 from tieout.sources.catalog import TABLES
 from tieout.sources.scratch import materialize
-from tieout.sources.store import TableStore
+from tieout.sources.store import Layout, TableStore
 from tieout.sources.tables import open_sources, require_declared_schemas
 
 Layer = Callable[[Books, TableStore], None]
@@ -37,7 +37,7 @@ _CONTROL_COLUMNS = {
 }
 
 # The fact tables, each with the date by whose month it is laid out.
-_FACTS = {"payment_reconciliation": "capture_date", "settlement_reconciliation": "settlement_date"}
+FACTS = {"payment_reconciliation": "capture_date", "settlement_reconciliation": "settlement_date"}
 _SUMMARIES = ("reconciliation_exceptions", "finance_daily")
 
 
@@ -117,12 +117,12 @@ def matching(books: Books, store: TableStore) -> None:
 def marts(books: Books, store: TableStore) -> None:
     """The two fact tables, the exception queue and the daily figures, tied back to their sources."""
     books.share_ledger()
-    _store_models(books, store, [*_FACTS, "reconciliation_exceptions"])
+    _store_models(books, store, [*FACTS, "reconciliation_exceptions"])
     _store_models(books, store, ["finance_daily"])
     failures = [
-        findings.key_findings(_key_census(books, _FACTS)),
+        findings.key_findings(_key_census(books, FACTS)),
         *(findings.repeated_keys(store[name], name, SHAPES[name].key) for name in _SUMMARIES),
-        _violations(store, [*_FACTS, *_SUMMARIES], invariants.marts(books.policy)),
+        _violations(store, [*FACTS, *_SUMMARIES], invariants.marts(books.policy)),
     ]
     _report(store, failures, totals.conservation(books.sources, store, books.policy))
     leaks = findings.violations(store["summary"], "marts", ["measure_name"], not_conserved="NOT is_conserved")
@@ -147,7 +147,7 @@ def _store_models(books: Books, store: TableStore, names: Iterable[str]) -> None
     models = {name: getattr(books, name) for name in names}
 
     def write(name: str) -> DataFrame:
-        return store.replace(name, models[name], by_month_of=_FACTS.get(name))
+        return store.replace(name, models[name], layout=Layout(by_month_of=FACTS.get(name)))
 
     books.adopt(map_concurrently(store.spark, write, models))
 

@@ -1,42 +1,227 @@
-"""Show what newly landed files do to the exception queue, and keep the stored queue in step."""
+"""Keep the exception queue, or all four marts, in step with a warehouse without rebuilding them.
 
-from collections import ChainMap
+A store notes the version of the warehouse that it shows. A refresh finds what has changed since from the files
+that the two versions do not share, matches only the entities that those rows can affect, and puts the results in
+the place of the old ones. The daily figures are sums, so they are corrected by the difference. Everything is
+committed together, and equals a full rebuild.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from tieout.jobs.rates import newest_extract
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.functions.sql import literal, named
+from tieout.jobs.layers import FACTS
+from tieout.jobs.loading import copy_sources, load_runs
+from tieout.jobs.rates import load_rates
+from tieout.operators import kpis
 from tieout.operators.insights import queue
-from tieout.parallel import run_concurrently
+from tieout.operators.joins import union_all
+from tieout.operators.key_sets import KeySet, rows_with
+from tieout.operators.matching import payments
+from tieout.operators.staging import stage
+from tieout.parallel import map_concurrently, run_concurrently
 from tieout.plans.books import RECONCILED_TABLES, Books
-from tieout.plans.intake import Intake
-from tieout.sources.buckets import BucketedTable
+from tieout.plans.impact import Impact, ids_in, net_changes, signed
+from tieout.policy import DEFAULT_POLICY, Policy
+from tieout.session import configure
+from tieout.shapes import SHAPES
 from tieout.sources.catalog import DELIVERED
-from tieout.sources.rate_files import loading_findings
 from tieout.sources.scratch import materialize
+from tieout.sources.sorted_table import SortedTable
 from tieout.sources.store import TableStore
+from tieout.sources.tables import Sources
+
+QUEUE, CAPTURES, PAYOUTS = "reconciliation_exceptions", "payment_reconciliation", "settlement_reconciliation"
+DAILY = "finance_daily"
+
+Refresh = Callable[[TableStore, TableStore, Policy], DataFrame]
+
+# The marts that have a row per entity, sorted so that an entity's rows are found together.
+_SORT_KEYS = {
+    QUEUE: ("entity_id", "entity_type", "exception_code"),
+    CAPTURES: ("capture_id",),
+    PAYOUTS: ("settlement_id",),
+}
+# The three tables of sums behind the daily figures, each with the count that says whether a row still has a member.
+_DAILY_PARTS = {
+    "invoice_daily": "invoice_count",
+    "payment_daily": "capture_count",
+    "exception_daily": "exception_count",
+}
+
+
+def _table(store: TableStore, name: str) -> SortedTable:
+    return SortedTable(store, name, _SORT_KEYS[name], FACTS.get(name))
+
+
+class _Follower:
+    """One refresh of some marts in ``store``. Without an ``impact``, there is nothing sound to start from."""
+
+    def __init__(self, warehouse: TableStore, store: TableStore, policy: Policy, marts: list[str]):
+        self.warehouse, self.store, self.policy, self.marts = warehouse, store, policy, marts
+        self._subject = [str(warehouse.root), repr(policy), marts]
+        self.impact = None
+        if store.notes.get("built_from") == self._subject:
+            shown = TableStore(warehouse.spark, str(warehouse.root), store.notes["warehouse_version"])
+            self.impact = Impact.between(shown, warehouse)
+
+    def update(self) -> dict[str, DataFrame]:
+        """Write the marts, and return the rows that each lost and gained. A new mart has gained all."""
+        books = Books(self.impact.evidence if self.impact else self.warehouse, self.policy)
+        if len(self.marts) > 1:
+            books.share_ledger()
+        models = {name: getattr(books, name) for name in self.marts}
+        write = self._patch if self.impact else self._rebuild
+        return map_concurrently(self.store.spark, lambda name: write(name, models[name]), models)
+
+    def _rebuild(self, name: str, model: DataFrame) -> DataFrame:
+        earlier = self.store.get(name)
+        rows = _table(self.store, name).replace(materialize(model))
+        return signed(rows.limit(0), rows) if earlier is None else net_changes(signed(earlier, rows), rows.columns)
+
+    def _patch(self, name: str, model: DataFrame) -> DataFrame:
+        """Only the files with a row that really differs are rewritten."""
+        key, impact = _SORT_KEYS[name], self.impact
+        affected = {QUEUE: impact.entities, CAPTURES: impact.events, PAYOUTS: impact.payouts}[name]
+        old, new = (affected.among(rows, *key[: len(affected.keys.columns)]) for rows in (self.store[name], model))
+        changes = materialize(net_changes(signed(old, new), model.columns))
+        _table(self.store, name).exchange(KeySet(changes.select(*key)), changes.where("_sign > 0").drop("_sign"))
+        return changes
+
+    def commit(self) -> None:
+        self.store.commit(built_from=self._subject, warehouse_version=self.warehouse.version)
+
+
+def refresh_queue(warehouse: TableStore, store: TableStore, policy: Policy) -> DataFrame:
+    """Bring the queue in ``store`` up to the warehouse, and return the exceptions that open, close or change."""
+    follower = _Follower(warehouse, store, policy, [QUEUE])
+    changes = follower.update()[QUEUE]
+    follower.commit()
+    before, after = (changes.where(side).drop("_sign") for side in ("_sign < 0", "_sign > 0"))
+    return queue.material_changes(queue.pair_up(before, after))
+
+
+def _daily_parts(sources: Sources, marts: Sources, policy: Policy) -> dict[str, DataFrame]:
+    """What some invoices and captures add to the daily figures, given the events and exceptions that touch them."""
+    events = sources["financial_events"]
+    invoices = payments.with_capture_count(stage("invoices", sources["invoices"]), events)
+    captures = kpis.with_status(marts[CAPTURES], "capture_id", marts[QUEUE], events)
+    return {
+        "invoice_daily": kpis.invoice_daily(invoices, policy),
+        "payment_daily": kpis.payment_daily(captures, policy),
+    }
+
+
+def _restated_captures(impact: Impact, captures: DataFrame, queue_changes: DataFrame) -> KeySet:
+    """The captures that may have other amounts or another status. One payout's exception touches all of its own."""
+    turned = net_changes(queue_changes, ["entity_type", "entity_id", "exception_status"])
+    invoices, payouts, events = map_concurrently(
+        captures.sparkSession,
+        lambda kind: ids_in(turned.where(f"entity_type = {literal(kind)}").select("entity_id")),
+        ("INVOICE", "SETTLEMENT", "FINANCIAL_EVENT"),
+    ).values()
+    return ids_in(
+        impact.events.keys,
+        rows_with(captures, invoice_id=invoices, settlement_id=payouts).select("capture_id"),
+        events.among(impact.after["financial_events"], "financial_event_id").select("original_capture_id"),
+    )
 
 
-def refresh_queue(books: Books, records: DataFrame, rate_files: DataFrame, store: TableStore) -> DataFrame:
-    """Bring the stored queue up to the landed files, and return the exceptions that open, close or change.
+def _share_of(invoices: KeySet, captures: KeySet, sources: Sources, marts: Sources, policy: Policy) -> Sources:
+    """:func:`_daily_parts` of just the given invoices and captures."""
+    events, facts = run_concurrently(
+        invoices.keys.sparkSession,
+        lambda: materialize(rows_with(sources["financial_events"], invoice_id=invoices, original_capture_id=captures)),
+        lambda: materialize(captures.among(marts[CAPTURES], "capture_id")),
+    )
+    linked = facts.selectExpr("explode(array(capture_id, invoice_id, settlement_id))")
+    touching = ids_in(linked, events.select("financial_event_id")).among(marts[QUEUE], "entity_id")
+    own = {"financial_events": events, "invoices": invoices.among(sources["invoices"], "invoice_id")}
+    return _daily_parts(own, {CAPTURES: facts, QUEUE: touching}, policy)
 
-    A store without a queue starts from that of ``books``. Only partitions with a row that differs are
-    rewritten, and a rerun finds none. The source tables themselves are not changed.
+
+def _corrected_parts(follower: _Follower, earlier: Sources, queue_changes: DataFrame) -> dict[str, DataFrame]:
+    """The stored sums, less the old share of the affected rows and plus their new one."""
+    impact, store = follower.impact, follower.store
+    captures = _restated_captures(impact, store[CAPTURES], queue_changes)
+
+    def share(sources: Sources, marts: Sources, side: str) -> Sources:
+        exceptions = kpis.exception_daily(queue_changes.where(side))
+        return {**_share_of(impact.invoices, captures, sources, marts, follower.policy), "exception_daily": exceptions}
+
+    old, new = run_concurrently(
+        store.spark, lambda: share(impact.before, earlier, "_sign < 0"), lambda: share(impact.after, store, "_sign > 0")
+    )
+
+    def corrected(name: str) -> DataFrame:
+        stored = earlier[name]
+        measures = {column: kind for column, kind in stored.dtypes if column not in kpis.DAILY_KEY}
+        return (
+            signed(old[name].select(*stored.columns), new[name].select(*stored.columns).union(stored))
+            .groupBy(*kpis.DAILY_KEY)
+            .agg(*named(**{column: f"CAST(sum(_sign * {column}) AS {kind})" for column, kind in measures.items()}))
+            .where(f"{_DAILY_PARTS[name]} > 0")
+        )
+
+    return {name: corrected(name) for name in _DAILY_PARTS}
+
+
+def _tally(name: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    per_key = changes.groupBy(*SHAPES[name].key).agg(*named(net="sum(_sign)")).select("net")
+    return per_key.union(rows.selectExpr("NULL")).agg(
+        *named(
+            mart_name=literal(name),
+            row_count="count_if(net IS NULL)",
+            inserted_count="count_if(net > 0)",
+            updated_count="count_if(net = 0)",
+            deleted_count="count_if(net < 0)",
+        )
+    )
+
+
+def refresh_marts(warehouse: TableStore, store: TableStore, policy: Policy) -> DataFrame:
+    """Bring the four marts in ``store`` up to the warehouse, and return how many rows of each that changed.
+
+    They are built in full the first time, and whenever the policy or the warehouse is another one than before.
+    """
+    earlier = TableStore(store.spark, str(store.root), store.version)
+    follower = _Follower(warehouse, store, policy, list(_SORT_KEYS))
+    changes = follower.update()
+    if follower.impact:
+        parts = _corrected_parts(follower, earlier, changes[QUEUE])
+    else:
+        parts = _daily_parts(warehouse, store, policy) | {"exception_daily": kpis.exception_daily(store[QUEUE])}
+    sums = store.replace_all({name: parts[name].drop("amount_reconciliation_rate") for name in _DAILY_PARTS})
+    labelled = payments.with_product(kpis.combine_daily(*sums.values()), warehouse["products"])
+    daily = store.replace(DAILY, labelled.select(*SHAPES[DAILY].columns))
+    follower.commit()
+    changes[DAILY] = net_changes(signed(earlier.get(DAILY, daily.limit(0)), daily), daily.columns)
+    return union_all(_tally(name, store[name], rows) for name, rows in changes.items())
+
+
+def load_and_refresh(inputs: Sources, store: TableStore, policy: Policy, refresh: Refresh) -> DataFrame:
+    """Load the landed files among ``inputs`` into a ``warehouse`` beside the store, and refresh the store from that.
+
+    The first call starts the warehouse as a copy of the source tables, and the store from that copy. Each step
+    commits on its own, so a stopped call is simply made again. The inputs are never changed.
     """
-    table = BucketedTable(store, "reconciliation_exceptions", ["exception_id"])
-
-    def earlier() -> DataFrame:
-        if not table.exists():
-            table.replace(books.reconciliation_exceptions)
-        return store[table.name]
-
-    def later() -> DataFrame:
-        intake = Intake(records, [source for source in DELIVERED if source.name in RECONCILED_TABLES])
-        loaded = intake.preview(books.sources)
-        if (rates := newest_extract(rate_files, loading_findings(rate_files))) is not None:
-            loaded["fx_rates"] = materialize(rates)
-        return Books(ChainMap(loaded, books.sources), books.policy).reconciliation_exceptions
-
-    pairs = materialize(queue.pair_up(*run_concurrently(store.spark, earlier, later)))
-    table.merge(pairs.selectExpr("exception_id", "after.*"), remove_if="exception_code IS NULL")
-    store.commit()
-    return queue.material_changes(pairs)
+    warehouse = TableStore(store.spark, str(store.root / "warehouse"))
+    if not warehouse:
+        copy_sources(inputs, warehouse, RECONCILED_TABLES)
+    started_with = TableStore(store.spark, str(warehouse.root), version=1)
+
+    def load() -> None:
+        tables = [table for table in DELIVERED if table.name in RECONCILED_TABLES]
+        load_runs(inputs["delivery_records"], warehouse, tables=tables)
+        load_rates(inputs["fx_files"], warehouse)
+
+    run_concurrently(store.spark, load, lambda: None if store else refresh(started_with, store, policy))
+    return refresh(warehouse, store, policy)
+
+
+def follow_warehouse(
+    spark: SparkSession, warehouse_dir: str, marts_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Bring the marts in a folder up to a warehouse, matching again only what its loads have affected."""
+    return refresh_marts(TableStore(configure(spark), warehouse_dir), TableStore(spark, marts_dir), policy)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.jobs import layers
+from tieout.jobs import layers, refresh
 from tieout.jobs.close import run_close
 from tieout.operators.quality.types import DECLARED_TYPES
 from tieout.plans.books import Books
@@ -49,6 +49,14 @@ def build_marts(
     return layers.publish(layers.marts, Books.open(spark, source_dir, policy), store, stop_on_failure)
 
 
+def refresh_marts(
+    spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
+) -> DataFrame:
+    """Load the landed files and update only what they affect in the four marts; return how many rows changed."""
+    store = TableStore.for_job(spark, output_dir, "marts")
+    return refresh.load_and_refresh(open_sources(spark, source_dir), store, policy, refresh.refresh_marts)
+
+
 def clean_close_gate(
     spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
 ) -> DataFrame:

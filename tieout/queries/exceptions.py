@@ -7,12 +7,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.layers import publish_model
-from tieout.jobs.refresh import refresh_queue
+from tieout.jobs.refresh import load_and_refresh, refresh_queue
 from tieout.operators import controls
 from tieout.operators.insights import cases, queue
 from tieout.plans.books import Books
 from tieout.policy import DEFAULT_POLICY, Policy
 from tieout.sources.store import TableStore
+from tieout.sources.tables import open_sources
 
 ALTERNATIVE_SETTINGS: queue.Settings = {
     "amount_tolerance": tuple(map(Decimal, ("0", "0.01", "0.05", "1"))),
@@ -139,6 +140,5 @@ def refresh_exception_queue(
     spark: SparkSession, source_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
 ) -> DataFrame:
     """The exceptions that the landed runs and rate files open, close or change; keeps a stored queue."""
-    books = Books.open(spark, source_dir, policy)
     store = TableStore.for_job(spark, output_dir, "queue")
-    return refresh_queue(books, books.sources["delivery_records"], books.sources["fx_files"], store)
+    return load_and_refresh(open_sources(spark, source_dir), store, policy, refresh_queue)

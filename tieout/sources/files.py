@@ -56,6 +56,11 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries under this folder that fit a glob pattern."""
+        literally = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.location)
+        return len(self._fs.globStatus(SharedPath(self.spark, f"{literally}/{pattern}")._path))
+
     def files(self) -> Iterator[tuple[str, int]]:
         """The relative path and the size of every file under this folder, hidden and empty ones included."""
         top = len(self._fs.makeQualified(self._path).toUri().getPath().rstrip("/")) + 1

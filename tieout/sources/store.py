@@ -2,7 +2,7 @@
 
 Parquet has no transactions, and overwriting a folder leaves nothing to read if the job stops half-way. So
 every write goes to a new folder, and one small version record, written last, says which folders make up
-each table::
+each table and which of their files have been rewritten since::
 
     <root>/_versions/0000000007.json
     <root>/<table>/<unique name>/[<partition>=<value>/]part-*.parquet
@@ -12,20 +12,25 @@ version may use folders of any age: only one that no wanted version lists may be
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tieout.errors import ConcurrentRunError
 from tieout.functions.dates import month_start, within
+from tieout.functions.sql import one_of
 from tieout.parallel import map_concurrently
 from tieout.policy import Period
 from tieout.sources.files import SharedPath
 from tieout.sources.scratch import output_folder
 
+# The most rows that changing one row of a sorted table can cause to be rewritten.
+ROWS_PER_SORTED_FILE = 1_000_000
+
 _MONTH = "month"
-_BUCKET = "bucket"
 
 # Inner quotes are doubled and white space is kept, so that any text survives a write and a read.
 _FORMAT_OPTIONS = {
@@ -40,9 +45,29 @@ _FORMAT_OPTIONS = {
 }
 
 
-def _partitioned(rows: DataFrame, column: str, value: str) -> DataFrameWriter:
-    """Rebalancing gives each partition few files, and still spreads a large one over many tasks."""
-    return rows.selectExpr("*", f"{value} AS {column}").hint("rebalance", column).write.partitionBy(column)
+class Layout(NamedTuple):
+    """How a table's rows are dealt into files.
+
+    Attributes:
+        sorted_by: Each write is sorted by these columns, within and across its files.
+        by_month_of: Each month of this date column is a partition, which :meth:`TableStore.in_period` prunes.
+    """
+
+    sorted_by: tuple[str, ...] = ()
+    by_month_of: str | None = None
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Adaptive execution sizes the sorted ranges, so a small write makes few files and a large one many."""
+        if self == Layout():
+            return rows.write
+        months = [_MONTH] if self.by_month_of else []
+        rows = rows.selectExpr("*", *(f"{month_start(self.by_month_of)} AS {month}" for month in months))
+        in_order = rows.orderBy(*months, *self.sorted_by) if self.sorted_by else rows.hint("rebalance", _MONTH)
+        return in_order.write.partitionBy(months).option("maxRecordsPerFile", ROWS_PER_SORTED_FILE)
+
+
+def _folder_of(file: str) -> str:
+    return "/".join(file.split("/")[:2])
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -91,77 +116,99 @@ class TableStore(Mapping[str, DataFrame]):
         return self._read(name, self._tables[name]["folders"])
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's files, oldest first."""
+        """The folders that hold a table's files, oldest first. They may also hold files of earlier versions."""
         return [str(self.root / folder) for folder in self._tables[name]["folders"]]
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
+    def file_count(self, name: str) -> int:
+        """The number of files that make up a table."""
+        table = self._tables[name]
+        return sum(map(self._files_in, table["folders"])) - len(table.get("rewritten", []))
+
+    def _files_in(self, folder: str) -> int:
+        return sum((self.root / folder).count(pattern) for pattern in ("part-*", f"{_MONTH}=*/part-*"))
+
+    def layout(self, name: str) -> Layout:
+        table = self._tables[name]
+        return Layout(tuple(table.get("sorted_by", ())), table.get("by_month_of"))
+
+    def _current(self, name: str, rows: DataFrame) -> DataFrame:
+        """Leave out the rewritten files, which Spark does while it plans the scan."""
+        rewritten = ["/".join(file.split("/")[-2:]) for file in self._tables[name].get("rewritten", [])]
+        is_rewritten = one_of("substring_index(_metadata.file_path, '/', -2)", rewritten)
+        return rows.where(f"NOT {is_rewritten}") if rewritten else rows
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
         table = self._tables[name]
         reader = self.spark.read.schema(table["schema"]).format(table["format"])
         reader = reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS[table["format"]])
-        return reader.load([str(self.root / folder) for folder in folders])
+        return self._current(name, reader.load([str(self.root / path) for path in paths]))
 
     def as_written(self, name: str) -> DataFrame:
         """A Parquet table with the schema of its files instead of the recorded one."""
-        folders = self.folders(name)
-        return self.spark.read.parquet(*folders, recursiveFileLookup=True) if folders else self[name]
+        if not (folders := self.folders(name)):
+            return self[name]
+        return self._current(name, self.spark.read.parquet(*folders, recursiveFileLookup=True))
 
     def in_period(self, name: str, period: Period) -> DataFrame:
         """The rows of a table that is laid out by month which fall in a period. No other month's file is opened."""
         table = self._tables[name]
-        rows = self.spark.read.schema(f"{table['schema']}, {_MONTH} DATE").parquet(*self.folders(name))
-        months = Period(period.start.replace(day=1), period.end)
-        return rows.where(f"{within(_MONTH, months)} AND {within(table['by_month_of'], period)}").drop(_MONTH)
-
-    def _bucket_folders(self, name: str, buckets: Collection[int]) -> list[str]:
-        """A folder that was written without buckets may hold rows of any."""
-        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
-        paths = (folder.split("/") for folder in self._tables[name]["folders"])
-        return ["/".join(path) for path in paths if len(path) == 2 or path[2] in wanted]
-
-    def in_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
-        """The given partitions of a table that :meth:`write_buckets` wrote."""
-        return self._read(name, self._bucket_folders(name, buckets))
-
-    def _declare(self, name: str, rows: DataFrame, file_format: str = "parquet") -> dict:
-        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        return self._tables.setdefault(name, {"format": file_format, "schema": schema, "folders": []})
+        reader = self.spark.read.schema(f"{table['schema']}, {_MONTH} DATE")
+        rows, in_months = self._read(name, []).limit(0), within(_MONTH, Period(period.start.replace(day=1), period.end))
+        for folder in self.folders(name):
+            rows = rows.union(self._current(name, reader.parquet(folder)).where(in_months).drop(_MONTH))
+        return rows.where(within(table["by_month_of"], period))
+
+    def _from_root(self, name: str, files: Collection[str]) -> list[str]:
+        depth = 4 if self.layout(name).by_month_of else 3
+        return ["/".join(file.split("/")[-depth:]) for file in files]
+
+    def in_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """The rows in some of a table's files, named as ``_metadata.file_path`` names them."""
+        return self._read(name, self._from_root(name, files))
+
+    def beyond(self, other: "TableStore", name: str) -> DataFrame | None:
+        """The rows in those files of a table that another version lacks; ``None`` if it has them all."""
+        own, theirs = self._tables[name], other._tables[name]
+        shared, gone = set(own["folders"]) & set(theirs["folders"]), set(own.get("rewritten", []))
+        paths = [folder for folder in own["folders"] if folder not in shared]
+        paths += [file for file in theirs.get("rewritten", []) if _folder_of(file) in shared and file not in gone]
+        return self._read(name, paths) if paths else None
 
     def _write(self, name: str, writer: DataFrameWriter, file_format: str = "parquet") -> str:
         folder = f"{name}/{self.version + 1:06d}-{uuid4().hex}"
         writer.format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(str(self.root / folder))
         return folder
 
-    def replace(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", by_month_of: str | None = None
-    ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored.
-
-        With ``by_month_of``, each month of that date column is a partition, which :meth:`in_period` prunes.
-        """
-        writer = _partitioned(rows, _MONTH, month_start(by_month_of)) if by_month_of else rows.write
-        folder = self._write(name, writer, file_format)
-        self.forget(name)
-        self._declare(name, rows, file_format).update(folders=[folder], by_month_of=by_month_of)
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", layout: Layout = Layout()) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. Later appends keep to the ``layout``."""
+        folder = self._write(name, layout.writer(rows), file_format)
+        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        self._tables[name] = {"format": file_format, "schema": schema, "folders": [folder], **layout._asdict()}
         return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """:meth:`replace` several tables side by side."""
         return map_concurrently(self.spark, lambda name: self.replace(name, tables[name], file_format), tables)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a Parquet table without rewriting it, and return the added rows as stored."""
-        folder = self._write(name, rows.write)
-        self._declare(name, rows)["folders"].append(folder)
-        return self._read(name, [folder])
-
-    def write_buckets(self, name: str, rows: DataFrame, bucket: str, instead_of: Collection[int] = ()) -> DataFrame:
-        """Like :meth:`append`, partitioned by the number ``bucket`` and in place of the partitions ``instead_of``."""
-        folder = self._write(name, _partitioned(rows, _BUCKET, bucket))
-        added = [f"{folder}/{part}" for part in (self.root / folder).names() if part.startswith(f"{_BUCKET}=")]
-        table = self._declare(name, rows)
-        dropped = set(self._bucket_folders(name, instead_of) if instead_of else ())
-        table["folders"] = [kept for kept in table["folders"] if kept not in dropped] + added
-        return self._read(name, added)
+    def append(self, name: str, rows: DataFrame, instead_of: Collection[str] = ()) -> DataFrame:
+        """Add ``rows`` to a Parquet table, in the place of the files ``instead_of``, and return them as stored.
+
+        A folder that is left without a row drops out of the version record, which therefore stays short.
+        """
+        if name not in self:
+            return self.replace(name, rows)
+        table, folder = self._tables[name], self._write(name, self.layout(name).writer(rows))
+        added, replaced = self._read(name, [folder]), self._from_root(name, instead_of)
+        rewritten = table.get("rewritten", []) + replaced
+        counts = Counter(map(_folder_of, rewritten))
+        spent = {old for old in set(map(_folder_of, replaced)) if counts[old] == self._files_in(old)}
+        table["folders"] = [old for old in table["folders"] if old not in spent] + [folder] * (not added.isEmpty())
+        table["rewritten"] = [file for file in rewritten if _folder_of(file) not in spent]
+        return added
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Publish a table under another name from the next version on. No file moves."""
+        self._tables[new_name] = self._tables.pop(name)
 
     def forget(self, name: str) -> None:
         """Leave a table out of the next version. Its files stay, for readers of earlier versions."""

@@ -6,9 +6,9 @@ from tieout.functions.sql import literal, named
 from tieout.operators import merge
 from tieout.operators.joins import broadcast_if_small, summary_join
 from tieout.sources import deliveries
-from tieout.sources.buckets import BucketedTable
 from tieout.sources.catalog import LoadMode, Table
 from tieout.sources.scratch import materialize
+from tieout.sources.sorted_table import SortedTable
 from tieout.sources.store import TableStore
 from tieout.streaming.sink import run_into_store
 
@@ -20,14 +20,14 @@ def ingest(records: DataFrame, table: Table, stored: DataFrame, output_dir: str,
     only the rows that ``stored`` lacks. Each row remembers its ``_origin`` (run and record number), and that
     decides which record wins, so a delayed older run never undoes a newer one.
 
-    Only the first batch reads ``stored``. A later one reads just the partitions of its own keys.
+    Only the first batch reads ``stored``. A later one reads just the ranges of its own keys.
     """
     is_upsert = table.load_mode is LoadMode.UPSERT
     origin = list(deliveries.RECORD_ORDER)
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        target = BucketedTable(store, table.name, [table.key])
-        stored_keys = BucketedTable(store, "stored_keys", [table.key])
+        target = SortedTable(store, table.name, [table.key])
+        stored_keys = SortedTable(store, "stored_keys", [table.key])
         if is_upsert and not target.exists():
             no_origin = "CAST(NULL AS STRUCT<run_id: STRING, record_no: BIGINT>) AS _origin"
             target.replace(stored.selectExpr("*", no_origin))

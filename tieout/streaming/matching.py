@@ -1,8 +1,8 @@
 """Match streams whose sides may arrive in any order and any time apart.
 
 A stream-to-stream join would need a watermark to report what is still unmatched, and would hold a payout's
-every item in one state partition. So each side is appended to a table that is partitioned by its join key.
-A batch reads only the partitions of the keys that it can have changed, and matches those rows again with the
+every item in one state partition. So each side is appended to a table that is sorted by its join key.
+A batch reads only the ranges of the keys that it can have changed, and matches those rows again with the
 same operators as the batch models.
 """
 
@@ -15,8 +15,8 @@ from tieout.operators.merge import narrow_to
 from tieout.operators.staging import stage
 from tieout.parallel import map_concurrently
 from tieout.policy import Policy
-from tieout.sources.buckets import BucketedTable
 from tieout.sources.scratch import materialize
+from tieout.sources.sorted_table import SortedTable
 from tieout.sources.store import TableStore
 from tieout.streaming.sink import run_into_store
 
@@ -26,11 +26,11 @@ def _interleave(**sides: DataFrame) -> DataFrame:
     return union_all((rows.selectExpr(f"struct(*) AS {name}") for name, rows in sides.items()), fill_missing=True)
 
 
-def _sides(store: TableStore, **keys: str) -> dict[str, BucketedTable]:
-    return {side: BucketedTable(store, side, [key]) for side, key in keys.items()}
+def _sides(store: TableStore, **keys: list[str]) -> dict[str, SortedTable]:
+    return {side: SortedTable(store, side, key) for side, key in keys.items()}
 
 
-def _keep_sides(batch: DataFrame, kept: dict[str, BucketedTable]) -> dict[str, DataFrame]:
+def _keep_sides(batch: DataFrame, kept: dict[str, SortedTable]) -> dict[str, DataFrame]:
     """Append each side of an interleaved batch to its table, and return the new rows."""
 
     def keep(side: str) -> DataFrame:
@@ -60,7 +60,7 @@ def match_settlements(
     is_due = f"event_date <= {literal(policy.as_of)}"
     stream = _interleave(
         events=stage("financial_events", events).where(is_due).select(key, "event_date"),
-        items=items.drop("settlement_item_id", "transaction_currency", "_loaded_at", "_batch_id"),
+        items=items.drop("transaction_currency", "_loaded_at", "_batch_id"),
         headers=stage("settlements", settlements),
     )
     state = first_label(
@@ -73,8 +73,14 @@ def match_settlements(
     )
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        states = BucketedTable(store, "settlement_states", [key])
-        kept = _sides(store, events=key, items=key, headers="settlement_id", payout_events="settlement_id")
+        states = SortedTable(store, "settlement_states", [key])
+        kept = _sides(
+            store,
+            events=[key],
+            items=[key, "settlement_item_id"],
+            headers=["settlement_id"],
+            payout_events=["settlement_id", key],
+        )
         new = _keep_sides(batch, kept)
         kept["payout_events"].append(new["items"].select("settlement_id", key))
         affected, their_items, headers = new["events"], new["items"], new["headers"]
@@ -111,8 +117,10 @@ def match_receipts(
     )
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        states = BucketedTable(store, "cash_states", ["settlement_id"])
-        kept = _sides(store, payouts="bank_reference", receipts="payment_reference")
+        states = SortedTable(store, "cash_states", ["settlement_id"])
+        kept = _sides(
+            store, payouts=["bank_reference", "settlement_id"], receipts=["payment_reference", "bank_transaction_id"]
+        )
         new = _keep_sides(batch, kept)
         affected, receipts = new["payouts"], new["receipts"]
         if states.exists():

@@ -9,7 +9,7 @@ from tieout.functions.sql import literal, named
 from tieout.operators.matching.valuation import with_eur_value
 from tieout.operators.staging import stage
 from tieout.policy import Policy
-from tieout.sources.buckets import BucketedTable
+from tieout.sources.sorted_table import SortedTable
 from tieout.sources.store import TableStore
 from tieout.streaming.sink import run_into_store
 
@@ -38,7 +38,7 @@ def track_daily_volume(events: DataFrame, fx_rates: DataFrame, output_dir: str,
     )
 
     def apply(moved: DataFrame, store: TableStore) -> None:
-        BucketedTable(store, "daily_volume", _VOLUME_KEY).merge(moved)
+        SortedTable(store, "daily_volume", _VOLUME_KEY).merge(moved)
 
     return run_into_store(totals, output_dir, apply, every)["daily_volume"]
 
@@ -57,6 +57,6 @@ def watch_journal_balance(lines: DataFrame, output_dir: str, policy: Policy, eve
     balances = f"abs(journal_balance_difference_eur) <= {literal(policy.amount_tolerance)}"
 
     def apply(moved: DataFrame, store: TableStore) -> None:
-        BucketedTable(store, "unbalanced_entries", ["journal_entry_id"]).merge(moved, remove_if=balances)
+        SortedTable(store, "unbalanced_entries", ["journal_entry_id"]).merge(moved, remove_if=balances)
 
     return run_into_store(entries, output_dir, apply, every)["unbalanced_entries"]
