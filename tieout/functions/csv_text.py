@@ -67,6 +67,12 @@ def split_fields(record: str) -> str:
     )
 
 
+def ends_inside_quotes(line: str, starts_inside: bool = False) -> str:
+    """Whether a quoted field is still open at the end of a line, which starts either a record or inside quotes."""
+    record = f"""concat('"', {line})""" if starts_inside else line
+    return f"""IF(contains({line}, '"'), NOT {matches(record, _RECORD)}, {starts_inside})"""
+
+
 def first_field(record: str) -> str:
     """The first of :func:`split_fields`, without splitting the rest."""
     quoted = f"regexp_extract({record}, {literal(_FIELD)}, 0)"
