@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tieout.functions.aggregates import only_if
 from tieout.functions.sql import all_of, first_label, literal, named
 from tieout.operators.joins import broadcast_if_small, is_small
+from tieout.operators.range_digests import row_digest, without_equal_ranges
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], last: bool) -> DataFrame:
@@ -54,12 +55,16 @@ def table_diff(
 
     A key is ``MISSING`` from ``actual``, ``UNEXPECTED`` in it (looked for only ``both_ways``) or ``CHANGED``.
     Null equals null. Further columns of ``expected`` are kept.
+
+    A comparison ``both_ways`` first scans the tables for the key ranges that differ, and joins only those.
     """
+    if both_ways:
+        expected, actual = without_equal_ranges(expected, actual, key, compared)
     values = f"struct({', '.join(compared)})"
     kept = [column for column in expected.columns if column not in (*key, *compared)]
     paired = expected.selectExpr(*key, *kept, f"{values} AS _expected").join(
         actual.selectExpr(*(f"{column} AS _{column}" for column in key), f"{values} AS _actual"),
-        F.expr(all_of(f"{column} = _{column}" for column in key)),
+        F.expr(all_of(f"{column} <=> _{column}" for column in key)),
         "full" if both_ways else "left",
     )
     changes = changed_columns("_expected", "_actual", compared)
@@ -75,14 +80,17 @@ def table_diff(
 def count_changes(before: DataFrame, after: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
     """One row: the ``distinct_key_count`` of ``after``, and the ``changed_count`` of keys whose rows differ.
 
-    Rows are compared by a 64-bit digest, so only a key and a number are shuffled for each.
+    The keys of ``after`` are shuffled to be counted. Beyond that, only the key ranges that differ are, and of
+    those only a key and a 64-bit digest for each row.
     """
-    # The hash skips nulls, so each column's nullness is hashed too.
-    digest = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in compared)})"
-    return (
-        before.selectExpr(key, f"{digest} AS old", "NULL AS new")
-        .union(after.selectExpr(key, "NULL", digest))
+    digest = row_digest(compared)
+    old, new = without_equal_ranges(before, after, [key], compared)
+    changed = (
+        old.selectExpr(key, f"{digest} AS old", "NULL AS new")
+        .union(new.selectExpr(key, "NULL", digest))
         .groupBy(key)
-        .agg(*named(is_kept="count(new) > 0", is_same="min(old) <=> min(new) AND max(old) <=> max(new)"))
-        .agg(*named(distinct_key_count="count_if(is_kept)", changed_count="count_if(NOT is_same)"))
+        .agg(*named(is_same="min(old) <=> min(new) AND max(old) <=> max(new)"))
+        .where("NOT is_same")
     )
+    keys = after.select(key).distinct().selectExpr("false AS is_change").union(changed.selectExpr("true"))
+    return keys.agg(*named(distinct_key_count="count_if(NOT is_change)", changed_count="count_if(is_change)"))
