@@ -1,10 +1,13 @@
 """Payouts and credits made up for the tests, where it is known which belong together."""
 
 import random
+from collections import Counter
 from datetime import date
+from itertools import combinations
 
 from tests.scenarios import Business, days
 from tests.support import dicts
+from tieout.operators.insights.subset_sum import simplest_fit
 from tieout.queries import insights
 
 START = date(2026, 1, 5)
@@ -33,6 +36,7 @@ def test_each_kind_of_evidence_and_of_doubt(spark, tmp_path):
     quoted = [(100, 0, "remit 71"), (200, 9, "Remit-71"), (350, 30, " REMIT71")]
     instalments = [(10_000 + n, n, "remit-73") for n in range(40)]
     crowd = [(1000 + 2 * n, 1, None) for n in range(30)]
+    six = [1100, 1700, 2200, 901, 1303, 2905]
     # The net, the reference, the credits as amount, delay and reference, and what is expected.
     cases = {
         "stray": (650, "REMIT-71", [*quoted, (41, 1, "remit-71")], ["MATCHED", "REFERENCE", 100, 200, 350]),
@@ -46,7 +50,15 @@ def test_each_kind_of_evidence_and_of_doubt(spark, tmp_path):
         "cut": (90, "REMIT-7400", [(30, 0, "REMIT-74"), (60, 4, "REMIT-74")], ["MATCHED", "CUT_REFERENCE", 30, 60]),
         "three": (9, None, [(1, 0, None), (2, 1, "NO REFERENCE"), (6, 4, "")], ["MATCHED", "PROVIDER_DATE", 1, 2, 6]),
         "either": (70, None, [(70, 2, None), (30, 0, None), (40, 0, None)], ["AMBIGUOUS", "SEVERAL_COMBINATIONS"]),
-        "crowd": (5100, None, crowd, ["AMBIGUOUS", "TOO_MANY_COMBINATIONS"]),
+        "crowd": (5100, None, crowd, ["AMBIGUOUS", "SEVERAL_COMBINATIONS"]),
+        "odd net": (5101, None, crowd, ["UNEXPLAINED", "NO_COMBINATION"]),
+        "small": (5000, "REMIT-78", [(n, 0, "remit-78") for n in six], ["MATCHED", "REFERENCE", *six[:3]]),
+        "large": (
+            500_000,
+            "REMIT-79",
+            [(100 * n, 0, "remit-79") for n in six],
+            ["MATCHED", "REFERENCE", *(100 * n for n in six[:3])],
+        ),
         "twin": (80, "REMIT-76", [(80, 0, "remit-76")], ["AMBIGUOUS", "CONTESTED_CREDIT"]),
         "too late": (811, None, [(800, 0, None), (11, 5, None)], ["UNEXPLAINED", "NO_COMBINATION"]),
         "other number": (55, "REMIT-77", [(55, 0, "REMIT-770"), (55, 0, "Bill 4")], ["UNEXPLAINED", "NO_CREDIT"]),
@@ -72,3 +84,21 @@ def test_unrelated_credits_explain_nothing(spark, tmp_path):
         credit["counterparty"] = chance.choice(["A tenant", "A customer", None])
     found = explanations(spark, business.write(tmp_path))
     assert list(found.values()) == [["UNEXPLAINED", "NO_CREDIT"]] * 200
+
+
+def test_the_search_equals_trying_every_subset():
+    chance = random.Random(5)
+    for _ in range(1500):
+        credits = [chance.randint(1, chance.choice([6, 60, 600])) for _ in range(chance.randint(1, 10))]
+        net = sum(chance.sample(credits, chance.randint(1, len(credits)))) + chance.choice([0, 0, 1])
+        fits = [part for size in range(len(credits)) for part in combinations(credits, size + 1) if sum(part) == net]
+        sizes = [min(len(part), len(credits) - len(part)) for part in fits]
+        simplest = [Counter(part) for part, size in zip(fits, sizes) if size == min(sizes)]
+        found = simplest_fit(Counter(amount for amount in credits if amount <= net), net, len(credits))
+        assert (found and found[:2]) == ((min(sizes), min(len(simplest), 2)) if fits else None)
+        assert not found or found.amounts in simplest
+
+
+def test_twelve_parts_are_found_among_thirty_large_credits():
+    credits = random.Random(6).sample(range(10**12), 30)
+    assert simplest_fit(Counter(credits), sum(credits[:12]), 30) == (12, 1, Counter(credits[:12]))

@@ -7,23 +7,24 @@ Amounts alone add up to almost anything, so a credit is considered for a payout
 - ``PROVIDER_DATE``: it is from the provider, is booked in time and quotes no number at all.
 
 Each kind, together with the stronger ones, gives the payout one group, and sums are searched inside a group.
+The search is exact. It sees a group as counts of its amounts up to the net, so the net bounds its size.
 """
 
-from itertools import count
+from collections import Counter
+from math import comb
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tieout.functions.sql import case_of, first_label, literal, named
 from tieout.operators.insights.receipts import reference_words
-from tieout.operators.joins import lookup_join, union_all
+from tieout.operators.insights.subset_sum import simplest_fit
+from tieout.operators.joins import lookup_join
 from tieout.sources.scratch import materialize
 
 _EVIDENCE = {0: "REFERENCE", 1: "CUT_REFERENCE", 2: "PROVIDER_DATE"}
 _GROUP = ["claim", "rank"]
 
-# This few combinations are worth trying even for a tiny payout.
-_FEW_COMBINATIONS = 64
-
 
 def _clue(rank: str, text: str, day: str = "NULL") -> str:
     return f"named_struct('rank', {rank}, 'text', {text}, 'day', CAST({day} AS DATE)) AS clue"
@@ -56,7 +57,7 @@ def _offers(payouts: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def _requests(claims: DataFrame, offers: DataFrame, max_days: int) -> DataFrame:
-    """For each claim, the clues under which credits are on offer, with their ``count`` and ``total``."""
+    """For each claim, the clues under which credits are on offer, with their ``count``."""
     lengths = _distinct_sizes(offers.where("clue.rank > 0"), "length(clue.text)")
     dated = (
         claims.selectExpr("*", f"explode({lengths}) AS cut")
@@ -64,53 +65,38 @@ def _requests(claims: DataFrame, offers: DataFrame, max_days: int) -> DataFrame:
         .selectExpr("*", f"explode(sequence(settlement_date, settlement_date + {max_days})) AS day")
         .selectExpr("claim", "net", _clue("IF(cut = 0, 2, 1)", "coalesce(left(reference, cut), '')", "day"))
     )
-    on_offer = offers.groupBy("clue").agg(*named(count="count(*)", total="sum(amount_minor)"))
+    on_offer = offers.groupBy("clue").agg(*named(count="count(*)"))
     asked = claims.selectExpr("claim", "net", _clue("0", "reference")).union(dated)
     return lookup_join(asked, on_offer, "clue", how="inner")
 
 
-def _search(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """Per group, the number of simplest ``solutions``, one of them, and whether all combinations were tried.
+def _search(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per claim that has any, the number of simplest ``solutions`` on the strongest evidence, and one's ``amounts``.
 
-    Step ``k`` picks every ``k`` credits of a group. They are a solution if they make up the payout, or if
-    they are strays and all the others do. So a receipt may have any number of parts. A group is settled by its
-    first step with a solution, or once a further step would pass its ``allowance`` of combinations.
+    A solution is simple if it has few parts, or if the group has few strays beside them. So a receipt may have any
+    number of parts.
     """
-    picks = groups.select(
-        "*", *named(picked="CAST(array() AS ARRAY<STRING>)", picked_sum="0L", ways="1D", tried="1D")
-    )
-    settled = []
-    for size in count():
-        next_ways = f"ways * (credit_count - {size}) / {size + 1}"
-        are_strays = f"picked_sum = total - net AND {2 * size} < credit_count"
-        is_solution = f"picked_sum = net OR {are_strays}"
-        outcomes = materialize(
-            picks.groupBy(*_GROUP).agg(
-                *named(
-                    solutions=f"count_if(picked_sum = net) + count_if({are_strays})",
-                    solution=f"max(IF({is_solution}, struct(picked, {are_strays} AS are_strays), NULL))",
-                    is_exhausted=f"bool_or({2 * (size + 1)} > credit_count OR total < net)",
-                    is_crowded=f"bool_or(tried + 2 * {next_ways} > allowance)",
-                )
-            )
-        )
-        is_settled = "solutions > 0 OR is_exhausted OR is_crowded"
-        settled.append(outcomes.where(is_settled))
-        still_open = outcomes.where(f"NOT ({is_settled})")
-        if still_open.isEmpty():
-            return union_all(settled)
-        picks = materialize(
-            picks.join(still_open, _GROUP, "left_semi")
-            .join(members, _GROUP)
-            .where("bank_transaction_id > element_at(picked, -1)" if size else "true")
-            .selectExpr(
-                *groups.columns,
-                "array_append(picked, bank_transaction_id) AS picked",
-                "picked_sum + amount_minor AS picked_sum",
-                f"{next_ways} AS ways",
-                f"tried + 2 * {next_ways} AS tried",
-            )
-        )
+
+    def solve(rows: pa.Table) -> pa.Table:
+        offered = rows.to_pylist()
+        claim, net = offered[0]["claim"], offered[0]["net"]
+        for rank in sorted({offer["rank"] for offer in offered}):
+            stock = Counter()
+            for offer in offered:
+                stock[offer["amount"]] += offer["count"] * (offer["rank"] <= rank)
+            n_credits = stock.pop(None)
+            if fit := simplest_fit(+stock, net, n_credits):
+                as_simple = 2 * sum(comb(n_credits, size) for size in range(fit.size + 1)) - 1
+                found = {"rank": rank, "solutions": fit.ways, "amounts": list(fit.amounts)}
+                return pa.Table.from_pylist([{"claim": claim, **found, "chance": min(as_simple, net) / net}])
+        return pa.table({})
+
+    stock = offers.groupBy("clue", *named(amount="amount_minor")).count()
+    usable = requests.drop("count").join(stock, "clue").where("amount <= net")
+    # A request's own row has no amount, and counts all credits of its clue.
+    rows = usable.unionByName(requests, allowMissingColumns=True).select("claim", "net", "clue.rank", "amount", "count")
+    schema = "claim STRING, rank BIGINT, solutions BIGINT, amounts ARRAY<BIGINT>, chance DOUBLE"
+    return rows.groupBy("claim").applyInArrow(solve, schema)
 
 
 def _contested(used: DataFrame) -> DataFrame:
@@ -125,17 +111,17 @@ def _contested(used: DataFrame) -> DataFrame:
     return losing.selectExpr("claim", "true AS is_contested").distinct()
 
 
-def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int, chance_one_in: int = 100) -> DataFrame:
+def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int) -> DataFrame:
     """One row per credit that explains an unmatched payout, and one without a credit for each other payout.
 
     The ``outcome`` is ``MATCHED``, with the weakest evidence that it needs as its ``reason``, or
 
-    - ``AMBIGUOUS``: ``SEVERAL_COMBINATIONS`` fit; another payout needs a ``CONTESTED_CREDIT`` with as good a
-      right; or there are ``TOO_MANY_COMBINATIONS`` for a fit to mean anything. A sum hits a net of ``n`` cents
-      by accident about once in ``n`` tries, and no search goes on where that chance passes ``chance_one_in``;
+    - ``AMBIGUOUS``: ``SEVERAL_COMBINATIONS`` fit, or another payout needs a ``CONTESTED_CREDIT`` with as good a right;
     - ``UNEXPLAINED``: there is ``NO_POSITIVE_NET``, ``NO_CREDIT`` with evidence, or ``NO_COMBINATION``.
 
-    No credit is used twice, and no choice is made by id or by chance.
+    No credit is used twice, and no choice is made by id or by chance. A sum hits a net of ``n`` cents by accident
+    about once in ``n`` tries, so ``chance_of_coincidence`` is the number of combinations as simple as the one that
+    fits, divided by the net. Where it is high, a match rests on its evidence alone.
     """
     # Payouts that agree in all of these cannot be told apart, and are searched for once.
     terms = "struct(reference, settlement_date, net_payout_minor AS net) AS terms"
@@ -149,48 +135,22 @@ def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int,
     offers = materialize(_offers(payouts, credits))
     requests = materialize(_requests(claims.select("claim", "terms.*"), offers, max_days))
 
-    up_to_rank = "OVER (PARTITION BY claim ORDER BY rank)"
-    groups = materialize(
-        requests.groupBy("claim", "net", *named(rank="clue.rank"))
-        .agg(*named(count="sum(count)", amount="sum(total)"))
-        .selectExpr(
-            *_GROUP,
-            "net",
-            f"sum(count) {up_to_rank} AS credit_count",
-            f"sum(amount) {up_to_rank} AS total",
-            f"greatest({_FEW_COMBINATIONS}, net DIV {chance_one_in}) AS allowance",
-        )
-    )
-    members = materialize(
-        groups.where("total = net OR total > net AND 2 * credit_count < allowance")
-        .join(requests.select("claim", "clue"), "claim")
-        .where("clue.rank <= rank")
-        .join(offers, "clue")
-        .select(*_GROUP, "bank_transaction_id", "amount_minor")
-    )
     verdicts = materialize(
-        _search(groups, members)
-        .groupBy("claim")
-        .agg(
-            *named(
-                best="min(IF(solutions > 0, struct(rank, solutions, solution), NULL))",
-                is_exhausted="bool_and(is_exhausted)",
-            )
-        )
-        .join(claims, "claim")
-        .select("terms", "claim", "claimants", "best.*", "is_exhausted")
+        claims.join(requests, "claim", "left_semi").join(_search(requests, offers), "claim", "left")
     )
+    # The only solution takes every credit that has one of its amounts, or else there would be several.
     used = materialize(
         verdicts.where("solutions = 1")
-        .join(members, _GROUP)
-        .where("array_contains(solution.picked, bank_transaction_id) != solution.are_strays")
+        .selectExpr(*_GROUP, "claimants", "explode(amounts) AS amount_minor")
+        .join(requests.select("claim", "clue"), "claim")
+        .where("clue.rank <= rank")
+        .join(offers, ["clue", "amount_minor"])
         .select(*_GROUP, "claimants", "bank_transaction_id")
     )
     reason = first_label(
         NO_POSITIVE_NET="(net_payout_minor > 0) IS NOT TRUE",
         NO_CREDIT="claim IS NULL",
-        NO_COMBINATION="solutions IS NULL AND is_exhausted",
-        TOO_MANY_COMBINATIONS="solutions IS NULL",
+        NO_COMBINATION="solutions IS NULL",
         SEVERAL_COMBINATIONS="solutions > 1",
         CONTESTED_CREDIT="is_contested",
     )
@@ -201,11 +161,12 @@ def match_split_receipts(payouts: DataFrame, credits: DataFrame, max_days: int,
             doubt=reason,
             outcome=first_label("AMBIGUOUS", MATCHED="doubt IS NULL", UNEXPLAINED="startswith(doubt, 'NO_')"),
             reason=f"coalesce(doubt, {case_of('rank', {rank: literal(name) for rank, name in _EVIDENCE.items()})})",
+            chance_of_coincidence="chance",
         ),
     )
     parts = used.join(credits, "bank_transaction_id").selectExpr(
         "claim AS settlement_id", "'MATCHED' AS outcome", "bank_transaction_id", "booking_date", "amount_minor"
     )
     return judged.join(parts, ["settlement_id", "outcome"], "left").select(
-        "settlement_id", "outcome", "reason", "bank_transaction_id", "booking_date", "amount_minor", "net_payout_minor"
+        "settlement_id", "outcome", "reason", *parts.columns[2:], "net_payout_minor", "chance_of_coincidence"
     )
