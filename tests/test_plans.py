@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.support import assert_matches_sql
 from tieout import Books
 from tieout.operators.joins import asof_join, broadcast_if_small, lookup_join
+from tieout.operators.matching import ledger
 from tieout.queries import exceptions, expected, insights, quality
 from tieout.sources.scratch import materialize
 
@@ -70,6 +72,17 @@ def test_the_daily_figures_and_their_queue_scan_the_events_four_times_at_most(la
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", "".join(plans))
 
 
+def test_bucketed_events_meet_their_items_and_postings_without_an_exchange(large_cluster, tangled_dir):
+    books = Books.open(large_cluster, tangled_dir)
+    books.bucket_by_event()
+    plan = final_plan_of(ledger.with_event_postings(books.itemized_events, books._event_postings))
+    assert plan.count("Bucketed: true") == 3 and plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+    assert plan_of(books.payment_reconciliation).count("Bucketed: true") == 3
+    for name in ("payment_reconciliation", "reconciliation_exceptions"):
+        assert_matches_sql(getattr(books, name), tangled_dir, name)
+    assert not large_cluster.catalog.listTables()
+
+
 def test_valuation_does_not_shuffle_the_events(large_cluster, sample_dir):
     plan = plan_of(Books.open(large_cluster, sample_dir).events_with_fx)
     above_events = plan[: plan.index("FileScan parquet [financial_event_id")]

@@ -21,6 +21,8 @@ from tieout.jobs.layers import check_stored_staging
 from tieout.jobs.loading import compact_store, load_run_folders
 from tieout.jobs.rates import extract_rate_files, load_rate_file
 from tieout.jobs.refresh import follow_warehouse
+from tieout.jobs.waivers import apply_waiver_file
+from tieout.jobs.warehouse_audit import audit_warehouse
 from tieout.session import start_session
 
 Command = Callable[..., DataFrame]
@@ -39,7 +41,8 @@ _PARSERS = {
 def commands() -> dict[str, Command]:
     """The jobs that start from files or from stored layers, and every query."""
     found = [verify_run_folder, load_run_folders, extract_rate_files, load_rate_file, close_from_files]
-    found += [check_stored_staging, export_stored_marts, compact_store, follow_warehouse]
+    found += [check_stored_staging, export_stored_marts, apply_waiver_file]
+    found += [compact_store, follow_warehouse, audit_warehouse]
     for info in pkgutil.iter_modules(queries.__path__):
         if not info.ispkg:
             module = import_module(f"{queries.__name__}.{info.name}")

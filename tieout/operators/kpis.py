@@ -37,10 +37,11 @@ def with_owning_capture(exceptions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def exception_links(captures: DataFrame, exceptions: DataFrame, events: DataFrame) -> DataFrame:
+def exception_links(captures: DataFrame, exceptions: DataFrame, events: DataFrame, *carried: str) -> DataFrame:
     """Each pair of a capture and an exception that touches it: the evidence behind :func:`with_status`.
 
     A payout or an invoice has a handful of codes at most, so the result is linear in captures and exceptions.
+    ``carried`` are further columns of the captures to keep.
     """
     details = ["exception_id", "exception_code", "exception_status", "severity", "entity_type", "entity_id"]
     through_event = with_owning_capture(exceptions, events).selectExpr(
@@ -55,9 +56,9 @@ def exception_links(captures: DataFrame, exceptions: DataFrame, events: DataFram
         {"route": "'SETTLEMENT'", "via": "settlement_id"},
     )
     return (
-        captures.selectExpr("capture_id", routes)
+        captures.selectExpr("capture_id", *carried, routes)
         .join(through_event.union(through_parent), ["route", "via"])
-        .selectExpr("capture_id", *details)
+        .selectExpr("capture_id", *details, *carried)
     )
 
 

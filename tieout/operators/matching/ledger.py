@@ -142,8 +142,8 @@ def posting_summary(entries: DataFrame, reference_type: str | None = None) -> Da
     )
 
 
-def _with_summary(rows: DataFrame, entries: DataFrame, reference_type: str, key: str, day: str) -> DataFrame:
-    summary = posting_summary(entries, reference_type).withColumnsRenamed(
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str, day: str) -> DataFrame:
+    summary = summary.withColumnsRenamed(
         {"journal_entry_match_count": "_entries", "posted_journal_entry_count": "_posted_entries"}
     )
     return summary_join(rows, summary, key, "source_reference").select(
@@ -156,8 +156,8 @@ def _with_summary(rows: DataFrame, entries: DataFrame, reference_type: str, key:
     )
 
 
-def with_event_postings(events: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add to valued events what is posted on the two accounts that their type should use, and the gaps."""
+def with_event_postings(events: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add to valued events what their :func:`posting_summary` has on the two accounts of their type, and the gaps."""
     columns = {}
     for side in ("debit", "credit"):
         expected = accounts.accounts_by_event_type(side)
@@ -169,13 +169,14 @@ def with_event_postings(events: DataFrame, entries: DataFrame) -> DataFrame:
             posted: case_of("event_type", {kind: _POSTED_ON[side, account] for kind, account in expected.items()}),
             f"ledger_{side}_minus_expected_amount_eur": money(f"{or_zero(posted)} - event_amount_eur"),
         }
-    summarized = _with_summary(events, entries, "FINANCIAL_EVENT", "financial_event_id", "event_date")
+    summarized = _with_summary(events, postings, "financial_event_id", "event_date")
     return summarized.select("*", *named(**columns))
 
 
 def with_settlement_postings(settlements: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to staged payouts the three legs that should record their net, fee and gross, and the gaps."""
-    return _with_summary(settlements, entries, "SETTLEMENT", "settlement_id", "settlement_date").select(
+    postings = posting_summary(entries, "SETTLEMENT")
+    return _with_summary(settlements, postings, "settlement_id", "settlement_date").select(
         "*",
         *named(
             ledger_bank_debit_eur_amount=or_zero(_POSTED_ON["debit", accounts.BANK]),

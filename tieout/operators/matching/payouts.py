@@ -17,13 +17,9 @@ HEADER_GAPS = (
 )
 
 
-def with_items(events: DataFrame, items: DataFrame) -> DataFrame:
-    """Add what the payout items say about each event.
-
-    ``settlement_id`` and ``psp_fx_rate`` are set only where the items agree. ``has_settlement`` spares
-    callers the exact ``settlement_count``, which costs a second shuffle of the items.
-    """
-    settled = items.groupBy("financial_event_id").agg(
+def item_summary(items: DataFrame) -> DataFrame:
+    """What the payout items say about each event. ``settlement_id`` and ``psp_fx_rate`` need them to agree."""
+    return items.groupBy("financial_event_id").agg(
         *named(
             _items="count(*)",
             _settlements="count(DISTINCT settlement_id)",
@@ -36,7 +32,19 @@ def with_items(events: DataFrame, items: DataFrame) -> DataFrame:
             settlement_net_eur_amount=from_minor("sum(settlement_net_eur_minor)"),
         )
     )
-    return summary_join(events, settled, "financial_event_id").select(
+
+
+def with_items(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Add what the payout items say about each event."""
+    return with_item_summary(events, item_summary(items))
+
+
+def with_item_summary(events: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add each event's row of an :func:`item_summary`.
+
+    ``has_settlement`` spares callers the exact ``settlement_count``, which costs a second shuffle of the items.
+    """
+    return summary_join(events, summary, "financial_event_id").select(
         "*",
         *named(
             settlement_item_count="coalesce(_items, 0)",

@@ -1,7 +1,7 @@
 """The reconciliation of one set of source tables under one policy, as a graph of lazy DataFrames."""
 
 from collections.abc import Callable, Mapping
-from functools import cached_property, wraps
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,10 @@ from tieout.operators.flags import event_flags, settlement_flags
 from tieout.operators.matching import ledger, payments, payouts
 from tieout.operators.matching.valuation import with_eur_value
 from tieout.operators.staging import stage
+from tieout.parallel import run_concurrently
 from tieout.policy import DEFAULT_POLICY, Policy
 from tieout.shapes import SHAPES
+from tieout.sources.bucketing import bucketed
 from tieout.sources.catalog import LINEAGE, TABLES
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Sources, open_sources
@@ -57,6 +59,7 @@ class Books:
         self._staged: dict[str, DataFrame] = {}
         self._is_ledger_stored = False
         self._shared_events: DataFrame | None = None
+        self._bucketed_postings: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, policy: Policy = DEFAULT_POLICY) -> "Books":
@@ -84,6 +87,23 @@ class Books:
             self.entry_totals = materialize(self.entry_totals)
             self._is_ledger_stored = True
 
+    def bucket_by_event(self) -> None:
+        """Store the valued events, their item totals and their postings now, bucketed alike by the event's id.
+
+        Every model that is planned afterwards joins the three without shuffling any of them. Each has one row per
+        event, so the buckets are even.
+        """
+        self.share_ledger()
+        sides = (
+            (self.events_with_fx, "financial_event_id"),
+            (self._event_items, "financial_event_id"),
+            (self._event_postings, "source_reference"),
+        )
+        writes = (partial(bucketed, rows, key) for rows, key in sides)
+        self.events_with_fx, self._event_items, self._bucketed_postings = run_concurrently(
+            self.entry_totals.sparkSession, *writes
+        )
+
     def _share_events(self) -> None:
         """Match the events now, and store the columns that both the queue and the daily figures start from."""
         rules = controls.rules_about(controls.EVENT, self.policy)
@@ -126,8 +146,12 @@ class Books:
         """Valued events with what their payout items say, but without the payout's header."""
         return self._with_items(self.events_with_fx)
 
+    @cached_property
+    def _event_items(self) -> DataFrame:
+        return payouts.item_summary(self.sources["settlement_items"])
+
     def _with_items(self, events: DataFrame) -> DataFrame:
-        return payouts.with_rate_variance(payouts.with_items(events, self.sources["settlement_items"]))
+        return payouts.with_rate_variance(payouts.with_item_summary(events, self._event_items))
 
     @_model
     def event_settlement_mapping(self) -> DataFrame:
@@ -155,9 +179,15 @@ class Books:
     def source_reference_summary(self) -> DataFrame:
         return ledger.posting_summary(self.entry_totals)
 
+    @property
+    def _event_postings(self) -> DataFrame:
+        if self._bucketed_postings is None:
+            return ledger.posting_summary(self.entry_totals, "FINANCIAL_EVENT")
+        return self._bucketed_postings
+
     @_model
     def event_accounting_context(self) -> DataFrame:
-        return ledger.with_event_postings(self.events_with_fx, self.entry_totals)
+        return ledger.with_event_postings(self.events_with_fx, self._event_postings)
 
     @_model
     def settlement_accounting_context(self) -> DataFrame:
@@ -168,7 +198,7 @@ class Books:
     def _fully_matched(self, events: DataFrame, invoices: DataFrame, *invoice_columns: str) -> DataFrame:
         return (
             self._with_items(events)
-            .transform(ledger.with_event_postings, self.entry_totals)
+            .transform(ledger.with_event_postings, self._event_postings)
             .transform(payouts.with_payout, self.staged("settlements"))
             .transform(payments.with_invoice, invoices, *invoice_columns)
         )
@@ -269,11 +299,16 @@ class Books:
 
     # Daily figures
 
+    @property
+    def matched_captures(self) -> DataFrame:
+        """Valued captures with their reversals, their invoice and their payout."""
+        return payments.captures_of(self._matched_events)
+
     @cached_property
     def judged_captures(self) -> DataFrame:
         """Captures with their reversals, their invoice and their reconciliation status."""
         queue = self.queue
-        return kpis.with_status(payments.captures_of(self._matched_events), "capture_id", queue, self._event_links)
+        return kpis.with_status(self.matched_captures, "capture_id", queue, self._event_links)
 
     @cached_property
     def linked_captures(self) -> DataFrame:

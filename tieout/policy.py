@@ -1,4 +1,4 @@
-"""The parameters that Finance sets: control thresholds, provider terms and reporting periods."""
+"""The parameters that Finance sets: control thresholds, provider terms, waivers and reporting periods."""
 
 from dataclasses import dataclass, fields
 from datetime import date
@@ -61,6 +61,29 @@ class Terms:
         _refuse_negative_numbers(self)
 
 
+@dataclass(frozen=True)
+class Waiver:
+    """Finance's decision not to pursue some open or pending exceptions of one code.
+
+    Every limit includes its own value, and ``None`` is no limit.
+
+    Attributes:
+        first_date, last_date: The business dates that it covers.
+        max_amount_eur: The greatest exposure that it covers. An unknown exposure exceeds any.
+        expires_on: The last as-of date on which it holds.
+    """
+
+    waiver_id: str
+    exception_code: str
+    first_date: date | None = None
+    last_date: date | None = None
+    max_amount_eur: Decimal | None = None
+    expires_on: date | None = None
+
+    def __post_init__(self) -> None:
+        _refuse_negative_numbers(self)
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of calendar days that includes both ends."""

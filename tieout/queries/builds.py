@@ -42,11 +42,17 @@ def build_marts(
     *,
     policy: Policy = DEFAULT_POLICY,
     stop_on_failure: bool = False,
+    bucket_by_event: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish and test the four marts; return six totals that should survive from the sources into them."""
-    store = TableStore.for_job(spark, output_dir, "marts")
-    return layers.publish(layers.marts, Books.open(spark, source_dir, policy), store, stop_on_failure)
+    """Publish and test the four marts; return six totals that should survive from the sources into them.
+
+    With ``bucket_by_event``, the marts share the inputs that they join by event (:meth:`Books.bucket_by_event`).
+    """
+    books, store = Books.open(spark, source_dir, policy), TableStore.for_job(spark, output_dir, "marts")
+    if bucket_by_event:
+        books.bucket_by_event()
+    return layers.publish(layers.marts, books, store, stop_on_failure)
 
 
 def refresh_marts(

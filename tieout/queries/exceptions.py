@@ -1,5 +1,6 @@
 """The exception controls one by one, the whole queue, and ways to work through it."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -8,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.layers import publish_model
 from tieout.jobs.refresh import load_and_refresh, refresh_queue
+from tieout.jobs.waivers import publish_waived
 from tieout.operators import controls
 from tieout.operators.insights import cases, queue
+from tieout.operators.waivers import waiver_table
 from tieout.plans.books import Books
-from tieout.policy import DEFAULT_POLICY, Policy
+from tieout.policy import DEFAULT_POLICY, Policy, Waiver
 from tieout.sources.store import TableStore
 from tieout.sources.tables import open_sources
 
@@ -21,6 +24,13 @@ ALTERNATIVE_SETTINGS: queue.Settings = {
     "bank_days": (0, 1, 2, 5),
     "fx_ratio": tuple(map(Decimal, ("0.005", "0.01", "0.03", "0.05"))),
 }
+_DECEMBER = date(2025, 12, 1), date(2025, 12, 31)
+STANDING_WAIVERS = (
+    Waiver("W1", "SETTLEMENT_TOTAL_MISMATCH", *_DECEMBER),
+    Waiver("W2", "CAPTURE_AMOUNT_MISMATCH", date(2025, 10, 1), _DECEMBER[1], Decimal("0.01"), date(2026, 1, 31)),
+    Waiver("W3", "CAPTURE_AMOUNT_MISMATCH", first_date=_DECEMBER[0], max_amount_eur=Decimal("5.00")),
+    Waiver("W4", "UNMAPPED_PRODUCT", expires_on=date(2026, 1, 30)),
+)
 
 
 def control_invoice_captures(
@@ -142,3 +152,16 @@ def refresh_exception_queue(
     """The exceptions that the landed runs and rate files open, close or change; keeps a stored queue."""
     store = TableStore.for_job(spark, output_dir, "queue")
     return load_and_refresh(open_sources(spark, source_dir), store, policy, refresh_queue)
+
+
+def apply_exception_waivers(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    waivers: Sequence[Waiver] = STANDING_WAIVERS,
+    policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every exception's status under the waivers, and the captures that it excludes; publishes what follows."""
+    books, store = Books.open(spark, source_dir, policy), TableStore.for_job(spark, output_dir, "waived")
+    return publish_waived(books, waiver_table(spark, waivers), store)

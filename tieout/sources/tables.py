@@ -63,6 +63,15 @@ def open_sources(spark: SparkSession, folder: str) -> Sources:
     return SourceFolder(spark, folder)
 
 
+def stored_tables(spark: SparkSession, folder: str) -> Sources:
+    """Like :func:`open_sources`, but with every table that is there, whether it is declared or not."""
+    tables = open_sources(spark, folder)
+    if not isinstance(tables, SourceFolder):
+        return tables
+    names = (name.removesuffix(".parquet") for name in tables.folder.names() if name.endswith(".parquet"))
+    return {name: tables[name] if name in SCHEMAS else tables.as_written(name) for name in names}
+
+
 def require_declared_schemas(spark: SparkSession, sources: Sources) -> None:
     """Raise :class:`SchemaError` unless all ten tables exist and have their declared columns and types."""
 
