@@ -1,12 +1,14 @@
 """All pages here are made up, the broken ones on purpose."""
 
 import html
+import random
 import re
 
 from tests.llm.support import sample_table, with_clashing_columns
 from tests.support import bag, by_key, dicts, frame
 from tieout.llm import queries
-from tieout.llm.html_extraction import extract_main_text
+from tieout.llm.html_blocks import page_blocks
+from tieout.llm.html_extraction import STOP_WORDS, extract_main_text
 
 PAGES = "page_id BIGINT, html STRING"
 FIRST = "The river rose in the night and the people of the town moved to the hills with all that they had. " * 3
@@ -46,7 +48,7 @@ def test_the_same_article_is_found_in_every_layout(spark):
 
 def test_blocks_are_judged_by_their_words_and_then_by_their_neighbours(spark):
     core, good, links = f"<div><p>{FIRST * 3}</p></div>", f"<p>{SECOND}</p>", "<p><a href=/>Home</a></p>"
-    keywords, nearly = "cheap watches bags shoes discount outlet " * 6, NOTICE
+    keywords, nearly = "cheap watches bags shoes discount outlet " * 6, FIRST[:97]
     cases = {
         f"{good}<p>Short</p>{good}": f"{SECOND}Short {SECOND}",
         f"{good}<p>Short</p>": SECOND,
@@ -54,6 +56,7 @@ def test_blocks_are_judged_by_their_words_and_then_by_their_neighbours(spark):
         f"<p>Short</p><h2>Head</h2><p>Short</p>{good}": f"Head Short {SECOND}",
         f"{good}<p>Short</p><p>{nearly}</p><p>Tail</p>": f"{SECOND}Short {nearly}",
         f"<p>{nearly}</p>": "",
+        f"{good}<p>{NOTICE}</p>{good}": SECOND * 2,
         f"{good}<p>{keywords}</p>{good}": SECOND * 2,
         f"<p>{FIRST}<a href=/>{SECOND}</a></p>": "",
     }
@@ -70,6 +73,77 @@ def test_a_body_outside_the_article_that_holds_headline_and_teaser_is_kept(spark
         assert texts_of(spark, pages) == expected
 
 
+def test_long_prose_stays_whatever_its_container_is_called_and_wherever_the_article_ends(spark):
+    russian = "Ночью река поднялась, и жители города ушли на холмы со всем, что у них было. " * 4
+    title, goes_on = "<h1>The flood</h1>", f"<p>{SECOND}</p><p>{FIRST}</p>"
+    names = ("related-work", "side-effects", "discussion", "market-share", "ad-hoc-networks")
+    sections = "".join(f"<section id={name}><h2>Part</h2><p>{FIRST}</p></section>" for name in names)
+    adverts = f"<p>{'cheap watches bags shoes discount outlet ' * 6}</p><div class=share-buttons>Share this</div>"
+    cases = {
+        f"<article>{BODY}</article><div>{goes_on}</div><div>{NOTICE}</div>": f"{ARTICLE} {SECOND}{FIRST}",
+        f"<article>{title}{sections}</article>": "The flood " + f"Part {FIRST}" * len(names),
+        f"{title}<div class=content-sidebar-wrap>{goes_on}</div>": f"The flood {SECOND}{FIRST}",
+        f"<article>{title}</article><div><p>{russian}<p>{russian}</div>{MENU}": f"The flood {russian * 2}",
+        f"<article>{BODY}{adverts}<p>© 2026 The Site and all of its writers</p></article>": ARTICLE,
+        f"<main><article>{BODY}</article><div class=discussion><p>{COMMENT}</div></main>": ARTICLE,
+    }
+    assert texts_of(spark, list(cases)) == [text.strip() for text in cases.values()]
+
+
+def plain_label(block, has_stop_list):
+    text, tag, in_core = block["text"], block["tag"], block["zone"] == "core"
+    if block["zone"] in ("edge", "fence", "post"):
+        return "G" if block["zone"] == "edge" else "B"
+    words, links = re.findall(r"\w+", text.lower()), block["link_chars"] / len(text)
+    density = sum(word in STOP_WORDS for word in words) / len(words) if has_stop_list else "." in text
+    if tag == "h1" and (in_core or not links):
+        return "H"
+    if links > 0.3 and not in_core or links > 0.5 and not (tag == "p" and text[-1] in ".!?"):
+        return "B"
+    if tag == "h2":
+        return "H"
+    if text.startswith("©") or not in_core and "use cookies" in text:
+        return "B"
+    if len(text) < 70:
+        return "N" if in_core and tag != "div" else "S"
+    if density >= 0.2 and len(text) > 200:
+        return "G"
+    are_keywords = has_stop_list and not density and text.replace(" ", "").isalnum()
+    return "N" if density >= 0.12 or in_core and not are_keywords else "B"
+
+
+def plain_text(page):
+    """Both passes, block by block."""
+    blocks = page_blocks(page)
+    words = re.findall(r"\w+", " ".join(block["text"] for block in blocks).lower())
+    has_stop_list = sum(word in STOP_WORDS for word in words) >= 0.06 * len(words)
+    labels, kept = ["B", *(plain_label(block, has_stop_list) for block in blocks), "B"], []
+    for at, block in enumerate(blocks, 1):
+        before = next(place for place in range(at, -1, -1) if labels[place] in "GB")
+        after = next(place for place in range(at, len(labels)) if labels[place] in "GB")
+        reached_from_before = labels[before] == "G" and "N" in labels[at:after]
+        reached_from_after = labels[after] == "G" and {"N", "H"} & set(labels[before : at + 1])
+        if labels[before] == labels[after] == "G" or reached_from_before or reached_from_after:
+            kept.append(block["text"])
+    return " ".join(filter(None, kept))
+
+
+def test_random_pages_equal_a_plain_version_of_both_passes(spark):
+    chance = random.Random(1)
+    texts = [FIRST, SECOND[:93], NOTICE, "Short", "© Site", "cheap red hats bags shoes " * 4, "Река поднялась. " * 30]
+
+    def block():
+        tag, text = chance.choice(["p", "p", "p", "div", "h1", "h2"]), chance.choice(texts)
+        return f"<{tag}>{text}{chance.choice(['', '', ' <a href=/>More on this</a>'])}</{tag}>"
+
+    def part():
+        tag = chance.choice(["div", "div", "article", "main", "div class=discussion"])
+        return f"<{tag}>{''.join(chance.choice([block] * 5 + [part])() for _ in range(4))}</{tag.split()[0]}>"
+
+    pages = ["".join(part() for _ in range(chance.randint(1, 3))) for _ in range(500)]
+    assert texts_of(spark, pages) == list(map(plain_text, pages))
+
+
 def test_odd_pages_have_a_defined_text(spark):
     cases = {
         None: "",

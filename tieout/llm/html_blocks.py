@@ -26,15 +26,27 @@ _BLOCK_TAGS = frozenset(
 )
 _ENDED_BY_SIBLING = frozenset("li dd dt td th tr".split())
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_POST_TAGS = frozenset(("div", "li"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Tags, roles and parts of class or id names that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
-    commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo rail recommended related replies reply respond
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo sidebar signup sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Words that name furniture, but topics just as well.
+_EVERYDAY_NAMES = frozenset(
+    "aside discussion foot rail recommended related replies reply respond share sharing side social".split()
+)
+# Words that only say where or how something is laid out.
+_FRAME_NAMES = frozenset("container grid layout wrap wrapper".split())
+_LAYOUT_NAMES = _FRAME_NAMES | frozenset(
+    """area article articles bar block body bottom box buttons col column content entry form icons inline inner item
+    left links list main page panel post posts primary reader right section site slot stories text thread top unit
+    user""".split()
 )
 # A masthead or a form has less unlinked text than this, so one with more is the layout around a story.
 _STORY_LENGTH = 300
@@ -47,6 +59,8 @@ class _Element:
     role: str = ""
     block: "_Element | None" = None
     in_link: bool = False
+    in_content: bool = False
+    is_doubted: bool = False
     is_furniture: bool = False
     has_title: bool = False
     has_main: bool = False
@@ -54,8 +68,17 @@ class _Element:
     zone: str = "outside"
 
 
-def _role(tag: str, source: str) -> str:
-    """One of furniture, suspect (furniture unless it wraps the page), header, article, main, or nothing."""
+def _suspicion(name: str) -> int:
+    """2 if a class or id as a whole names furniture, 1 if it only may, and 0 if it does not."""
+    parts = {part.lower() for part in _NAME_PART.findall(name)}
+    if parts & _FRAME_NAMES and parts & {"content", "main"}:
+        return 0
+    telling = parts - _LAYOUT_NAMES
+    return bool(telling & _FURNITURE_NAMES) + bool(telling and not telling - _FURNITURE_NAMES - _EVERYDAY_NAMES)
+
+
+def _role(tag: str, source: str, in_content: bool) -> str:
+    """One of furniture, suspect (furniture unless it wraps the page), doubted, header, article, main, or nothing."""
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     role = attributes.get("role", "").lower()
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").lower().replace(" ", "")
@@ -64,12 +87,14 @@ def _role(tag: str, source: str) -> str:
     if "main" in (tag, role):
         return "main"
     names = _DESCRIBES_PAGE.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}") if attributes else ""
-    parts = {part.lower() for part in _NAME_PART.findall(names)}
-    if tag == "form" or parts & _FURNITURE_NAMES:
+    suspicion = max(map(_suspicion, names.split()), default=0)
+    if tag == "form" or suspicion == 2 or suspicion and not in_content:
         return "suspect"
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
         return "article"
-    return "header" if tag == "header" or "header" in parts else ""
+    if suspicion:
+        return "doubted"
+    return "header" if tag == "header" or "header" in map(str.lower, _NAME_PART.findall(names)) else ""
 
 
 def _parse(page: str) -> tuple[list[_Element], list[list[tuple[_Element, str]]]]:
@@ -105,7 +130,8 @@ def _parse(page: str) -> tuple[list[_Element], list[list[tuple[_Element, str]]]]
         elif tag not in _VOID_TAGS and tag not in ("", "html", "head", "body"):
             if tag != "a" and markup["attributes"].endswith("/"):
                 continue
-            top = _Element(tag, top, _role(tag, markup["attributes"]), top.block, top.in_link)
+            top = _Element(tag, top, _role(tag, markup["attributes"], top.in_content), top.block, top.in_link)
+            top.in_content = top.parent.in_content or top.role in ("article", "main")
             top.in_link |= tag == "a" and "href" in markup["attributes"].lower()
             if tag in _BLOCK_TAGS:
                 top.block = top
@@ -127,12 +153,10 @@ def _mark_furniture(elements: list[_Element]) -> None:
             element.parent.prose += element.prose
             element.parent.has_title |= element.has_title
             element.parent.has_main |= element.has_main
-    in_content = set()
     for element in elements[1:]:
-        if element.role in ("article", "main") or element.parent in in_content:
-            in_content.add(element)
-        heads_page = element.role == "header" and element not in in_content and not element.has_main
+        heads_page = element.role == "header" and not element.in_content and not element.has_main
         element.is_furniture |= element.parent.is_furniture or heads_page
+        element.is_doubted = element.parent.is_doubted or element.role == "doubted" and not element.has_title
 
 
 def _mark_zones(elements: list[_Element]) -> None:
@@ -171,23 +195,55 @@ def _mark_zones(elements: list[_Element]) -> None:
             element.zone = element.parent.zone
 
 
+def _mark_posts(elements: list[_Element], paragraphs: list[_Element]) -> None:
+    """Give the zone ``post`` to comments and teasers outside the core that no name declares.
+
+    Such a post is an article of its own, or one of a list of like containers, and has fewer paragraphs than the
+    core. A story that goes on in a container beside the core is neither.
+    """
+    counts, in_core, siblings = Counter(paragraphs), Counter(p for p in paragraphs if p.zone == "core"), Counter()
+    for element in reversed(elements[1:]):
+        counts[element.parent] += counts[element]
+        in_core[element.parent] += in_core[element]
+        siblings[element.parent, element.tag] += element.tag in _POST_TAGS and counts[element] > 0
+    for element in elements[1:]:
+        is_listed = siblings[element.parent, element.tag] > 1 and not in_core[element.parent]
+        is_post = (element.role == "article" or is_listed) and counts[element] < in_core[elements[0]]
+        if element.zone == "outside" and (is_post or element.is_doubted or element.parent.zone == "post"):
+            element.zone = "post"
+
+
+def _marks_between(before: tuple[str, bool], after: tuple[str, bool]) -> list[str]:
+    """What parts two blocks, each given as its zone and whether it is doubted."""
+    if before == after:
+        return []
+    trusted, is_fenced = ("core", False), before[1] or after[1] or before[0] == "outside"
+    return ["edge"] * (before == trusted) + ["fence"] * is_fenced + ["edge"] * (after == trusted)
+
+
 def page_blocks(page: str) -> list[dict]:
     """The blocks of a page in order, without furniture: ``text``, ``tag``, ``link_chars`` and ``zone``.
 
-    An empty block of zone ``edge`` stands wherever the core begins or ends.
+    An empty block of zone ``edge`` stands wherever the core begins or ends. One of zone ``fence`` stands between
+    the story and what precedes it, and around a part of the core that is ``doubted`` for its name.
     """
     elements, pieces_by_block = _parse(page.removeprefix("\N{BYTE ORDER MARK}"))
     _mark_furniture(elements)
     _mark_zones(elements)
-    edge = {"text": "", "tag": "", "link_chars": 0, "zone": "edge"}
-    blocks, in_core = [], False
+    found = []
     for pieces in pieces_by_block:
         pieces = [(element, piece) for element, piece in pieces if not element.is_furniture]
         if text := " ".join("".join(piece for _, piece in pieces).split()):
-            holder = pieces[0][0]
-            if in_core != (holder.zone == "core"):
-                in_core = not in_core
-                blocks.append(edge)
             link_chars = sum(len(" ".join(piece.split())) for element, piece in pieces if element.in_link)
-            blocks.append({"text": text, "tag": holder.block.tag, "link_chars": link_chars, "zone": holder.zone})
-    return blocks + [edge] * in_core
+            found.append((pieces[0][0], text, link_chars))
+    if any(holder.zone == "outside" for holder, _, _ in found):
+        _mark_posts(elements, [holder for holder, _, _ in found if holder.block.tag not in _HEADINGS])
+
+    blocks, place = [], ("outside", False)
+    for holder, text, link_chars in [*found, (_Element("", block=elements[0]), "", 0)]:
+        is_title = holder.block.tag == "h1" and holder.zone == "outside"
+        before, place = place, ("near" if is_title else holder.zone, holder.is_doubted)
+        blocks += [{"text": "", "tag": "", "link_chars": 0, "zone": mark} for mark in _marks_between(before, place)]
+        zone = "doubted" if place == ("core", True) else place[0]
+        blocks.append({"text": text, "tag": holder.block.tag, "link_chars": link_chars, "zone": zone})
+    return blocks[:-1]

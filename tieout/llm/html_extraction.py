@@ -4,8 +4,8 @@ The first pass labels each block from its length, its share of stop words and it
 (G), bad (B), or one of three undecided labels: nearly good (N), heading (H) and short (S). In the second,
 undecided blocks inherit from the nearest decided ones. This follows Pomikálek, "Removing Boilerplate and
 Duplicate Content from Web Corpora" (2011), and adds the evidence of the markup: declared furniture never
-becomes a block, and the edges of the page's core count as good neighbours. If the core holds a body of several long
-blocks, the prose outside it is taken for comments and notices; otherwise that is judged like any other.
+becomes a block, and a list of posts is bad. The edges of the page's core count as good neighbours, and those of a
+part with a doubtful name as bad ones. Long prose with few links is good inside the core and outside it.
 
 A page never leaves its row, so nothing is shuffled.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.sql import one_of
+from tieout.functions.sql import literal, one_of
 from tieout.llm.batches import per_chunk, spare_name, whole_text
 from tieout.llm.html_blocks import page_blocks
 
@@ -29,11 +29,20 @@ STOP_WORDS = frozenset(
     au avec ce dans de du elle en est et il la le les mais ne nous ou par pas plus pour que qui se sont sur un une à
     al como con del el ha las lo los más no o para pero por su sus una y""".split()
 )
+# The marks that end a sentence in Latin, Cyrillic, Chinese, Arabic and Indic writing, and the phrases of notices.
+_SENTENCE_END = literal("[.!?](?: |$)|[。！？؟।]")
+_COPYRIGHT_LINE = literal("(?i)^(?:copyright )?©")
+_NOTICE = literal("(?i)©|all rights reserved|uses? cookies")
+_UNLIKE_KEYWORDS = literal(r"(?U)[^\w, ]|\b(\w++) \1\b")
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """The limits of the first pass. Lengths are in characters; the densities suit a short stop list."""
+    """The limits of the first pass. Lengths are in characters, and the densities suit a short stop list.
+
+    A run of keywords has ``keyword_run`` different words or more, none twice in a row, and neither a stop word nor
+    any punctuation but commas.
+    """
 
     short_length: int = 70
     long_length: int = 200
@@ -41,28 +50,47 @@ class BlockRules:
     high_stop_density: float = 0.2
     link_density: float = 0.3
     core_link_density: float = 0.5
+    keyword_run: int = 5
     stop_words: frozenset[str] = STOP_WORDS
 
 
-def _first_pass(rules: BlockRules) -> str:
-    """The label of ``block``. In the core, a lack of stop words is a doubt, not a verdict: it may be a table."""
+def _with_word_counts(blocks: str, rules: BlockRules) -> str:
+    """The blocks with their ``n_words``, ``n_distinct`` words and ``n_stop`` words."""
     words = r"regexp_extract_all(lower(block.text), r'[\p{L}\p{M}\p{N}]+', 0)"
-    stop_density = f"try_divide(size(filter(words, w -> {one_of('w', sorted(rules.stop_words))})), size(words))"
-    by_stop_words = f"""transform(transform(array({words}), words -> {stop_density}), density -> CASE
-        WHEN density >= {rules.high_stop_density} AND length(block.text) > {rules.long_length} THEN 'G'
-        WHEN density >= {rules.low_stop_density} OR block.zone = 'core' THEN 'N'
-        ELSE 'B' END)[0]"""
+    counted = f"""struct(block.text, block.tag, block.link_chars, block.zone, size(words) AS n_words,
+        size(array_distinct(words)) AS n_distinct,
+        size(filter(words, w -> {one_of("w", sorted(rules.stop_words))})) AS n_stop)"""
+    return f"transform({blocks}, block -> transform(array({words}), words -> {counted})[0])"
+
+
+def _first_pass(blocks: str, rules: BlockRules) -> str:
+    """The labels of a page's blocks, as one string.
+
+    A page with hardly any stop word is in a language that the list lacks, and there a block is prose if it ends a
+    sentence. In the core, a lack of stop words is only a doubt, as it may be a table, unless the block is a
+    paragraph of bare keywords.
+    """
+    n_stop, n_words = (f"aggregate({blocks}.{name}, 0L, (total, n) -> total + n)" for name in ("n_stop", "n_words"))
+    density = f"IF(has_stop_list, try_divide(block.n_stop, block.n_words), INT(block.text RLIKE {_SENTENCE_END}))"
     link_density = "block.link_chars / length(block.text)"
     is_sentence = "block.tag = 'p' AND block.text RLIKE '[.!?]$'"
-    return f"""CASE
+    is_notice = f"block.text RLIKE {_COPYRIGHT_LINE} OR block.zone != 'core' AND block.text RLIKE {_NOTICE}"
+    are_keywords = f"""has_stop_list AND block.n_stop = 0 AND block.n_distinct >= {rules.keyword_run}
+        AND block.tag IN ('p', 'div') AND NOT block.text RLIKE {_UNLIKE_KEYWORDS}"""
+    label = f"""CASE
         WHEN block.zone = 'edge' THEN 'G'
+        WHEN block.zone IN ('fence', 'post') THEN 'B'
         WHEN block.tag = 'h1' AND (block.zone = 'core' OR block.link_chars = 0) THEN 'H'
-        WHEN block.zone = 'outside' AND core_has_body THEN 'B'
-        WHEN block.zone != 'core' AND ({link_density} > {rules.link_density} OR contains(block.text, '©')) THEN 'B'
+        WHEN block.zone != 'core' AND {link_density} > {rules.link_density} THEN 'B'
         WHEN {link_density} > {rules.core_link_density} AND NOT ({is_sentence}) THEN 'B'
         WHEN block.tag RLIKE '^h[2-6]$' THEN 'H'
+        WHEN {is_notice} THEN 'B'
         WHEN length(block.text) < {rules.short_length} THEN IF(block.zone = 'core' AND block.tag != 'div', 'N', 'S')
-        ELSE {by_stop_words} END"""
+        WHEN {density} >= {rules.high_stop_density} AND length(block.text) > {rules.long_length} THEN 'G'
+        WHEN {density} >= {rules.low_stop_density} OR block.zone = 'core' AND NOT ({are_keywords}) THEN 'N'
+        ELSE 'B' END"""
+    return f"""transform(array(2 * {n_stop} >= {rules.low_stop_density} * {n_words}),
+        has_stop_list -> array_join(transform({blocks}, block -> {label}), ''))[0]"""
 
 
 def _second_pass(labels: str) -> str:
@@ -85,8 +113,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, white space inside a block becomes one space, and ``text`` joins the
     blocks with one space. Null or empty html and a page of nothing but furniture give the empty text. Broken
-    markup is read as far as it goes, at any length. Every row is kept, repeated or not, and columns with the
-    names of the results are replaced.
+    markup is read as far as it goes, at any length. Every row is kept, repeated or not, so an empty table gives
+    no rows, and columns with the names of the results are replaced.
     """
     block_type = pa.struct({"text": pa.string(), "tag": pa.string(), "link_chars": pa.int32(), "zone": pa.string()})
 
@@ -95,13 +123,11 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         return pa.array(map(page_blocks, sources.to_pylist()), pa.list_(block_type))
 
     found = spare_name(pages, "_blocks")
-    body = f"filter({found}, block -> block.zone = 'core' AND length(block.text) > {rules.long_length})"
-    labels = f"""transform(array(size({body}) > 1),
-        core_has_body -> array_join(transform({found}, block -> {_first_pass(rules)}), ''))[0]"""
+    counted, labels = _with_word_counts(found, rules), _first_pass("counted", rules)
     kept = f"zip_with({found}, {_second_pass(labels)}, (block, stays) -> IF(stays, nullif(block.text, ''), NULL))"
     return (
         pages.withColumn(found, split_into_blocks(whole_text("html")))
-        .withColumn("blocks", F.expr(f"array_compact({kept})"))
+        .withColumn("blocks", F.expr(f"transform(array({counted}), counted -> array_compact({kept}))[0]"))
         .withColumn("text", F.array_join("blocks", " "))
         .withColumn("n_chars", F.length("text").cast("long"))
         .drop(found)
