@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import TEXTS, prose, sample_table, texts_frame, with_clashing_columns
 from tests.support import bag, dicts, frame
-from tieout.llm import queries
+from tieout.llm import queries, toxicity
 from tieout.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -50,6 +53,35 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert row["score"] == pytest.approx(1 - math.prod(1 - score for score in scores))
 
 
+def plain_score(sentences, weight_of):
+    """The noisy-or of sentences that are given as lists of features."""
+    sums = (sum(map(weight_of, sentence)) for sentence in sentences)
+    return 1 - math.prod(1 - 1 / (1 + math.exp(8 - total)) for total in sums if total)
+
+
+def test_scores_equal_a_plain_version_word_by_word(spark):
+    chance, weights = random.Random(3), {"ugh": 2.0, "bah": 3.5, "pfui": 7.0}
+    features = toxicity._Sentences(pa.array([" ".join(weights)])).features[:, -1]
+    pieces = [word + gap for word in (*weights, "UGH", "fine", "pfuii") for gap in (" ", ", ", ". ", "!", "?\n", "\n")]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(300)]
+    model = ToxicityModel(features, np.array(list(weights.values())))
+    for row in dicts(score_toxicity(texts_frame(spark, texts), model)):
+        sentences = [re.findall(r"\w+", part) for part in re.split(r"[.!?](?!\w)|\n", row["text"].lower())]
+        assert row["score"] == pytest.approx(plain_score(sentences, lambda word: weights.get(word, 0)))
+
+
+def test_the_gradient_equals_the_slope_of_a_plain_loss():
+    chance = np.random.default_rng(4)
+    documents, is_toxic, weights = chance.integers(0, 6, (20, 3, 2)), chance.random(20) < 0.4, chance.uniform(1, 5, 6)
+
+    def loss(at):
+        scores = (plain_score(document, at.__getitem__) for document in documents)
+        return -sum(math.log(0.003 + (score if toxic else 1 - score)) for score, toxic in zip(scores, is_toxic))
+
+    slope = toxicity._loss_slope(weights, documents.ravel(), np.arange(120) // 2, np.arange(60) // 3, is_toxic)
+    assert slope == pytest.approx([(loss(weights + step) - loss(weights - step)) / 2e-5 for step in 1e-5 * np.eye(6)])
+
+
 def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     long = "Fine words. " * 200_000
     rows = [(1, None), (2, ""), (3, "?!"), (4, long), (5, long + "“ZZYX”"), (None, "zzyx"), (None, "zzyx")]

@@ -98,11 +98,11 @@ def _count_features(examples: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"feature": features, "a": a, "b": b, "support": support, "width": width})
 
 
-def _candidates(examples: DataFrame, max_features: int) -> pa.Table:
-    """The ``feature`` hashes that lean most clearly towards toxic documents, with their ``evidence``.
+def _candidates(examples: DataFrame) -> pa.Table:
+    """The ``feature`` hashes that clearly lean towards toxic documents, with their ``evidence``.
 
     Of features that occur in the very same documents only the most specific stays: "path" does not inherit
-    the weight of "pathetic".
+    the weight of "pathetic". All others are kept; the sample of documents bounds their number.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +121,8 @@ def _candidates(examples: DataFrame, max_features: int) -> pa.Table:
         .where(f"feature != 0 AND a * {clean} >= {_MIN_LIFT} * b * {toxic} AND evidence >= {_MIN_EVIDENCE}")
         .groupBy("support", "evidence")
         .agg(*named(feature="max(struct(width, feature)).feature"))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("feature", "ascending")])
     )
 
 
@@ -142,6 +141,22 @@ def _bags(examples: DataFrame, known: pd.Index) -> pa.Table:
     return examples.select("example", "toxic", encode("text").alias("uses")).toArrow().sort_by("example")
 
 
+def _loss_slope(
+    weights: np.ndarray,
+    feature: np.ndarray,
+    sentence: np.ndarray,
+    bag: np.ndarray,
+    is_toxic: np.ndarray,
+    is_shown: np.ndarray | bool = True,
+) -> np.ndarray:
+    """The gradient of the labels' log loss, where ``sentence[i]`` has ``feature[i]`` and ``bag`` names its document."""
+    # A sentence's hazard is -log(1 - p), so a document's hazard is the sum over its sentences.
+    hazards = np.logaddexp(0, _BIAS + np.bincount(sentence, weights[feature], len(bag))) * is_shown
+    p_clean = np.exp(-np.bincount(bag, hazards, len(is_toxic)))
+    by_hazard = np.where(is_toxic, -p_clean / (1 - p_clean + _LABEL_NOISE), p_clean / (p_clean + _LABEL_NOISE))
+    return np.bincount(feature, (by_hazard[bag] * -np.expm1(-hazards))[sentence], len(weights))
+
+
 def _fit(bags: pa.Table, evidence: np.ndarray, penalty: float, steps: int) -> np.ndarray:
     """Maximise the noisy-or likelihood by projected Adam. The weaker a feature's evidence, the more it costs."""
     is_toxic, uses = bags["toxic"].to_numpy(), bags["uses"].combine_chunks()
@@ -150,11 +165,7 @@ def _fit(bags: pa.Table, evidence: np.ndarray, penalty: float, steps: int) -> np
     bag, cost = marked >> 32, penalty * (_MIN_EVIDENCE / evidence) ** 2
 
     def loss_slope(is_shown: np.ndarray | bool) -> np.ndarray:
-        # A sentence's hazard is -log(1 - p), so a document's hazard is the sum over its sentences.
-        hazards = np.logaddexp(0, _BIAS + np.bincount(sentence, weights[feature], len(bag))) * is_shown
-        p_clean = np.exp(-np.bincount(bag, hazards, len(is_toxic)))
-        by_hazard = np.where(is_toxic, -p_clean / (1 - p_clean + _LABEL_NOISE), p_clean / (p_clean + _LABEL_NOISE))
-        return np.bincount(feature, (by_hazard[bag] * -np.expm1(-hazards))[sentence], len(cost)) + cost
+        return _loss_slope(weights, feature, sentence, bag, is_toxic, is_shown) + cost
 
     chance = np.random.default_rng(0)
     weights, momentum, spread = np.zeros((3, len(cost)))
@@ -172,7 +183,6 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_per_label: int = 10_000,
-    max_features: int = 4096,
     penalty: float = 0.3,
     steps: int = 200,
 ) -> ToxicityModel:
@@ -183,7 +193,7 @@ def train_toxicity(
     texts count once. With nothing to learn from, the model finds nothing toxic.
     """
     examples = _examples(docs, labels, max_per_label)
-    candidates = _candidates(examples, max_features)
+    candidates = _candidates(examples)
     features = candidates["feature"].to_numpy()
     if not len(features):
         return ToxicityModel(features, np.zeros(0))
@@ -197,7 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
     These are ``(start, end, score)`` for each sentence that reaches ``min_sentence_score``, in code points from
     its first word to its last. A sentence without any feature of the model counts as harmless, so length alone
     cannot make a text toxic, and a text that is null or has no words scores 0. Every row is kept, repeated or
-    not, and columns with the names of the results are replaced.
+    not, so an empty table gives no rows, and columns with the names of the results are replaced.
     """
     known, weights = pd.Index(model.features), np.append(model.weights, 0)
 
