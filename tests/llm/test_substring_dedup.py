@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tests.llm.support import TEXTS, prose, sample_table, texts_frame, with_clashing_columns
 from tests.support import bag, by_key, dicts, frame
 from tieout.llm import queries
@@ -29,28 +31,18 @@ def repeated_characters(texts, line_words, run_words):
     return repeated
 
 
-def chance_characters(texts):
-    """For each text, the offsets inside a line of under 12 bytes that occurs just twice, in different texts."""
-    holders, spared = {}, [set() for _ in texts]
-    for number, text in enumerate(texts):
-        for line in re.finditer(r"\S(?:.*\S)?", text, re.ASCII):
-            holders.setdefault(tuple(line[0].lower().encode().split()), []).append((number, line.span()))
-    for words, found in holders.items():
-        if sum(map(len, words)) < 12 and len(found) == len({texts[number] for number, _ in found}) == 2:
-            spared[found[1][0]].update(range(*found[1][1]))
-    return spared
-
-
 def removed_characters(row):
     return {at for span in row["removed_spans"] for at in range(span["start"], span["end"])}
 
 
-def test_removal_equals_brute_force_when_every_run_is_a_unit(spark):
+@pytest.mark.parametrize("run_words", [8, 2])
+def test_removal_equals_brute_force_at_any_length_of_anchor(spark, run_words):
     chance = random.Random(1)
     stock = [prose(chance, chance.randint(1, 14), "xb") for _ in range(40)]
     texts = ["".join(chance.choice(stock) + chance.choice("\n  ") for _ in range(6)) for _ in range(60)]
+    texts += [" ".join(chance.choices("ab", [5, 1], k=40)) for _ in range(10)]
     expected = repeated_characters(texts, line_words=3, run_words=8)
-    for row in dicts(remove_repeats(texts_frame(spark, texts), Units(line_words=3, passage_words=8, run_words=8))):
+    for row in dicts(remove_repeats(texts_frame(spark, texts), Units(3, 8, run_words))):
         gone = expected[row["doc_id"]]
         assert removed_characters(row) == gone and row["n_removed_chars"] == len(gone)
         assert row["text"] == "".join(char for at, char in enumerate(texts[row["doc_id"]]) if at not in gone)
@@ -58,7 +50,7 @@ def test_removal_equals_brute_force_when_every_run_is_a_unit(spark):
 
 def test_a_passage_goes_whole_from_the_middle_of_a_line_and_other_words_stay(spark):
     chance = random.Random(2)
-    passages = [prose(chance, 50, "xb") for _ in range(40)] + [prose(chance, 31, "xb")]
+    passages = [prose(chance, 50, "xb") for _ in range(40)] + [prose(chance, 49, "xb")]
     texts = [f"{prose(chance, chance.randrange(40))} {passage} {prose(chance, 30)}" for passage in passages * 2]
     for row in dicts(remove_repeats(texts_frame(spark, texts))):
         number, original = row["doc_id"], row["doc_id"] - len(passages)
@@ -85,17 +77,17 @@ def test_odd_rows_have_a_defined_result(spark):
     rows += [(4, "😀\n EIN GRÜßE\tline of  six words\r\nHi."), (5, "own line of five words\n" * 20_000)]
     docs = with_clashing_columns(frame(spark, rows, TEXTS), "removed_spans", "_repeats", "document", "span")
     cleaned = remove_repeats(docs).where("_repeats = 'clash'").selectExpr("doc_id", r"trim(TRAILING '\n' FROM text)")
-    assert bag(cleaned) == Counter([*rows[:4], (None, ""), (4, "😀\n \r\nHi."), (5, "own line of five words")])
+    assert bag(cleaned) == Counter([*rows[:4], (None, ""), (4, "😀\n \r"), (5, "own line of five words")])
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_lines_of_few_words_go_unless_tiny_and_met_just_twice_in_different_texts(spark):
+def test_a_repeated_line_goes_however_short_it_is(spark):
     # The notice and the other lines are made up for the test.
     notice, unspaced = "All rights reserved.", "河水在夜里上涨，镇上的人都搬到了山上。"
     cases = [
         (f"{notice}\n{unspaced}\nShare\nYes.",) * 2,
         (f"one\n{notice}\nShare", "one\n\n"),
-        (f"two\n{unspaced}\nShare\nYes.", "two\n\n\nYes."),
+        (f"two\n{unspaced}\nShare\nYes.", "two\n\n\n"),
         ("So be\nit.",) * 2,
         ("So be\nit.", "\n"),
         ("again\nagain", "again\n"),
@@ -109,10 +101,9 @@ def test_a_rank_column_decides_who_keeps_a_line(spark):
     assert by_key(remove_repeats(docs, rank="age"), "doc_id", "text") == {1: "", 2: "", 3: LINE, 4: ""}
 
 
-def test_sample_documents_lose_all_repeated_lines_and_nothing_unrepeated(spark, sample_dir):
+def test_sample_documents_lose_exactly_their_repeated_lines_and_passages(spark, sample_dir):
     docs = sorted(sample_table(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
     texts = [doc["text"] for doc in docs]
     cleaned = {row["doc_id"]: row for row in dicts(queries.substring_dedup(spark, sample_dir))}
-    repeated = repeated_characters(texts, 1, 10**9), repeated_characters(texts, 1, 32)
-    for doc, lines, runs, spared in zip(docs, *repeated, chance_characters(texts)):
-        assert lines - spared <= removed_characters(cleaned[doc["doc_id"]]) <= runs
+    for doc, repeated in zip(docs, repeated_characters(texts, 1, 50)):
+        assert removed_characters(cleaned[doc["doc_id"]]) == repeated

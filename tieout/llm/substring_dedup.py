@@ -4,195 +4,156 @@ Every text is cut into units. A unit is normalised (case and white space do not
 digests are grouped over the whole corpus, and all occurrences but the first in rank are removed. The spans
 that go are reported at their offsets in the original text.
 
-Lines are units, but a passage pasted into the middle of a line changes that line's digest. So runs of words
-are units too, chosen by their content so that both copies choose the same ones (Schleimer, Wilkerson and
-Aiken, "Winnowing", 2003). The chosen runs may stop short of a passage's ends, so the outermost are widened for
-as long as the words beside them agree with those beside their first occurrence.
+Lines are units, but a passage pasted into the middle of a line changes that line's digest. So every window of a
+passage's length is a unit too. To spare a row per word, neighbouring windows travel as one stretch: those that
+have the same *anchor*, their run of words with the least hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+Equal windows have equal anchors, so only where the stretches of an anchor differ are they compared window by window.
 
 The first occurrence is an aggregate, so a unit may be in any share of all texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.sql import named
-from tieout.llm.batches import chunks, lists_of, spare_name, whole_text
+from tieout.llm.batches import chunks, spare_name, whole_text
 from tieout.llm.scratch import stored
 from tieout.llm.spans import text_without
 from tieout.llm.words import NOT_SPACE, Words, places, run_hashes
-from tieout.operators.joins import broadcast_if_small, lookup_join
+from tieout.operators.joins import broadcast_if_small, union_all
+
+# Some units of a chunk of texts: the number of each one's first word, of the word after its last, and its anchor.
+Cut = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_DIGEST = ("anchor", "wording")
+_PLACE = "struct(document, start, end)"
 
 
 @dataclass(frozen=True)
 class Units:
     """What counts as a repeat.
 
-    A line does if it has ``line_words`` words, so by default every line that is not blank. It is put down to
-    chance only if its words have fewer than ``chance_bytes`` in all and it occurs just twice, in texts that differ.
-
-    A repeated passage of ``passage_words`` or more is always found, wherever it stands, and goes from its first
-    word to its last. Only where a still earlier text holds just a part of it may up to ``passage_words - run_words``
-    words stay at an end. Inside a line, fewer than ``run_words`` are never removed.
+    A line does if it has ``line_words`` words, so by default every line that is not blank. Anywhere else a word
+    goes exactly if it lies in ``passage_words`` consecutive words that have occurred before. ``run_words``, the
+    length of an anchor, changes the cost but not the result.
     """
 
     line_words: int = 1
     passage_words: int = 50
-    run_words: int = 32
-    chance_bytes: int = 12
+    run_words: int = 24
 
     def __post_init__(self):
         if self.line_words < 1 or not 1 <= self.run_words <= self.passage_words:
             raise ValueError("units need a word at least, and a run must fit into a passage")
 
 
-def _lines(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
+def _lines(words: Words, hashes: np.ndarray, units: Units) -> Cut:
     first = words.openers(np.flatnonzero(words.data == ord("\n")))
-    lengths = np.diff(first, append=len(words.starts))
-    is_long = lengths >= units.line_words
-    return first[is_long], (first + lengths)[is_long]
+    stop = first + np.diff(first, append=len(words.starts))
+    is_long = stop - first >= units.line_words
+    return first[is_long], stop[is_long], run_hashes(hashes, first[is_long], stop[is_long], 1)
+
+
+def _window_starts(words: Words, units: Units) -> np.ndarray:
+    counts = np.maximum(words.counts - units.passage_words + 1, 0)
+    return np.repeat(words.first[:-1], counts) + places(counts)
 
 
-def _runs(words: Words, hashes: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """From every stretch of ``passage_words`` words of a text, the run with the least hash, the first on a tie."""
+def _windows(words: Words, hashes: np.ndarray, units: Units) -> Cut:
+    first = _window_starts(words, units)
+    return first, first + units.passage_words, run_hashes(hashes, first, first + units.passage_words, 1)
+
+
+def _stretches(words: Words, hashes: np.ndarray, units: Units) -> Cut:
+    """The windows, joined wherever neighbours have the same run with the least hash, the first on a tie."""
     starts = np.arange(max(len(hashes) - units.run_words + 1, 0))
-    least = run_hashes(hashes, starts, starts + units.run_words) >> 32 << 32 | starts.view(np.uint64)
-    width, choices = 1, units.passage_words - units.run_words + 1
+    runs = run_hashes(hashes, starts, starts + units.run_words)
+    least, width, choices = runs >> 32 << 32 | starts.view(np.uint64), 1, units.passage_words - units.run_words + 1
     while width < choices:
         step = min(width, choices - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    stretches = np.maximum(words.counts - units.passage_words + 1, 0)
-    chosen = (least[np.repeat(words.first[:-1], stretches) + places(stretches)] & 0xFFFFFFFF).view(np.int64)
-    first = chosen[np.diff(chosen, prepend=-1) != 0]
-    return first, first + units.run_words
+    first = _window_starts(words, units)
+    chosen = (least[first] & 0xFFFFFFFF).view(np.int64)
+    opens, closes = np.diff(chosen, prepend=-1) != 0, np.diff(chosen, append=-1) != 0
+    return first[opens], first[closes] + units.passage_words, runs[chosen[opens]]
 
 
-def _occurrences(texts: DataFrame, units: Units) -> DataFrame:
-    """One row per unit of each text: its digest (``low``, ``high``), its ``document`` and its offsets."""
+def _occurrences(texts: DataFrame, units: Units, *kinds: Callable[[Words, np.ndarray, Units], Cut]) -> DataFrame:
+    """One row per unit of each text, which begins at an ``offset`` of its ``document``.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                words = Words(pc.utf8_lower(batch["text"][part]), NOT_SPACE)
-                hashes = words.hashes()
-                first, stop = np.hstack((_lines(words, units), _runs(words, hashes, units)))
-                low, high = (run_hashes(hashes, first, stop, variant).view(np.int64) for variant in (1, 2))
-                start, end = words.spans(first, stop)
-                owners, is_passage = batch["document"][part].take(words.owners[first]), stop - first >= units.run_words
-                bytes_before = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
-                is_tiny = (bytes_before[stop] - bytes_before[first] < units.chance_bytes) & ~is_passage
-                place = {"document": owners, "start": start, "end": end}
-                yield pa.record_batch({"low": low, "high": high, "is_passage": is_passage, "is_tiny": is_tiny, **place})
+    A unit's digest is its ``anchor`` together with the hash of its whole ``wording``.
+    """
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
+            words = Words(pc.utf8_lower(rows["text"]), NOT_SPACE)
+            hashes = words.hashes()
+            first, stop, anchor = map(np.concatenate, zip(*(kind(words, hashes, units) for kind in kinds)))
+            digest = {"anchor": anchor.view(np.int64), "wording": run_hashes(hashes, first, stop, 2).view(np.int64)}
+            start, end = words.spans(first, stop) + rows["offset"].to_numpy()[words.owners[first]]
+            place = {"document": rows["document"].take(words.owners[first]), "start": start, "end": end}
+            yield pa.record_batch({**digest, "is_passage": stop - first >= units.passage_words, **place})
+
+    place = f"document {texts.schema['document'].dataType.simpleString()}, start int, end int"
+    return texts.mapInArrow(cut, f"anchor long, wording long, is_passage boolean, {place}")
+
+
+def _repeated(occurrences: DataFrame, *digest: str) -> DataFrame:
+    """The occurrences that share a digest, with the ``first`` of them and whether their wordings differ."""
+    summary = named(n="count(*)", first=f"min({_PLACE})", is_mixed="min(wording) != max(wording)")
+    shared = stored(occurrences.groupBy(*digest).agg(*summary).where("n > 1").drop("n"))
+    return occurrences.join(shared, list(digest))
+
+
+def _excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``text`` and ``offset`` of each span (``document``, ``start``, ``end``)."""
+
+    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
+            wholes, owners = rows["text"].to_pylist(), pc.list_parent_indices(rows["spans"])
+            starts, ends = rows["spans"].flatten().flatten()
+            cuts = zip(owners.to_pylist(), starts.to_pylist(), ends.to_pylist())
+            found = {"offset": starts, "text": [wholes[owner][start:end] for owner, start, end in cuts]}
+            yield pa.record_batch({"document": rows["document"].take(owners), **found})
+
+    asked = stored(spans.groupBy("document").agg(*named(spans="collect_list(struct(start, end))")))
     kind = texts.schema["document"].dataType.simpleString()
-    unit = "low long, high long, is_passage boolean, is_tiny boolean"
-    return texts.mapInArrow(cut, f"{unit}, document {kind}, start int, end int")
-
-
-def _later(occurrences: DataFrame) -> DataFrame:
-    """Every occurrence of a unit but the ``first``, and where that one is."""
-    earliest = stored(
-        occurrences.groupBy("low", "high")
-        .agg(*named(n="count(*)", first="min(struct(document, start, end))"))
-        .where("n > 1")
-        .drop("n")
-    )
-    return (
-        occurrences.join(earliest, ["low", "high"])
-        .where("struct(document, start, end) != first")
-        .select("document", "start", "end", "is_passage", "is_tiny", "first")
-        .distinct()
-        .withColumn("first_doc_id", F.col("first.document.doc_id"))
-    )
-
-
-def _beyond_chance(later: DataFrame) -> DataFrame:
-    """The ``later`` occurrences, less any that is the only one of a tiny line and in a text unlike the first's."""
-    tiny = later.where("is_tiny")
-    by_chance = (
-        tiny.groupBy("first")
-        .agg(*named(n="count(*)", content="min(document.content)"))
-        .where("n = 1 AND content != first.document.content")
-        .select("first")
-    )
-    return later.where("NOT is_tiny").unionByName(lookup_join(tiny, by_chance, "first", how="left_anti"))
-
-
-def _joined(pieces: DataFrame, **further: str) -> DataFrame:
-    """One row per span of overlapping pieces of a ``document``, with any ``further`` aggregates of them."""
-    in_order = "PARTITION BY document ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING"
-    summary = named(start="min(start)", end="max(end)", is_passage="max(is_passage)", first_doc_id="min(first_doc_id)")
-    return (
-        pieces.selectExpr("*", f"coalesce(start > max(end) OVER ({in_order} AND 1 PRECEDING), true) AS opens")
-        .selectExpr("*", f"count_if(opens) OVER ({in_order} AND CURRENT ROW) AS span")
-        .groupBy("document", "span")
-        .agg(*summary, *named(**further))
-    )
+    wanted = texts.join(broadcast_if_small(asked), "document")
+    return wanted.mapInArrow(excerpt, f"document {kind}, offset int, text string")
 
 
-def _neighbours(texts: DataFrame, edges: DataFrame, n_words: int) -> DataFrame:
-    """For each ``edge``, the ``hashes`` of the words beyond it, nearest first, and the offsets that they ``reach``.
+def _later(texts: DataFrame, units: Units) -> DataFrame:
+    """Pieces that together cover every occurrence of a line or a window but its first.
 
-    An edge is ``at`` an offset of a ``document``, and its ``step`` is -1 to look back and 1 to look ahead.
+    The first occurrence of a window lies in the first occurrence of some stretch, so only those are cut up.
     """
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                words, asked = Words(pc.utf8_lower(batch["text"][part]), NOT_SPACE), batch["edges"][part]
-                edge, owners = asked.flatten(), np.repeat(np.arange(len(asked)), pc.list_value_length(asked))
-                at, step = (edge.field(name).to_numpy() for name in ("at", "step"))
-                starts, ends = words.spans(np.arange(len(words.starts)), np.arange(len(words.starts)) + 1)
-                following = np.searchsorted(words.owners << 32 | starts, owners << 32 | at)
-                counts = np.minimum(np.abs(words.first[owners + (step > 0)] - following), n_words)
-                which = np.repeat(np.arange(len(edge)), counts)
-                beyond = (following - (step < 0))[which] + step[which] * places(counts)
-                found = words.hashes()[beyond].view(np.int64), np.where(step[which] < 0, starts[beyond], ends[beyond])
-                hashes, reach = (lists_of(values, which, len(edge)) for values in found)
-                yield pa.record_batch({"edge": edge, "hashes": hashes, "reach": reach})
-
-    kind = edges.schema["edge"].dataType.simpleString()
-    asked = stored(edges.distinct().groupBy("edge.document").agg(*named(edges="collect_list(edge)")))
-    wanted = texts.join(broadcast_if_small(asked), "document")
-    return wanted.mapInArrow(look, f"edge {kind}, hashes array<long>, reach array<int>").dropDuplicates(["edge"])
-
-
-def _fringes(texts: DataFrame, ends: DataFrame, units: Units) -> DataFrame:
-    """The pieces beyond each ``edge`` of a repeated passage whose words also lie beyond its ``first_edge``."""
-    edges = ends.selectExpr("explode(array(edge, first_edge)) AS edge")
-    beyond = stored(_neighbours(texts, edges, units.passage_words - units.run_words).where("size(hashes) > 0"))
-    originals = beyond.selectExpr("edge AS first_edge", "hashes AS first_hashes")
-    agreements = "array_append(zip_with(hashes, first_hashes, (own, first) -> own <=> first), false)"
+    anchored = stored(_repeated(_occurrences(texts, units, _lines, _stretches), "anchor"))
+    mixed = anchored.where("is_mixed").drop("first", "is_mixed")
+    variants = mixed.groupBy(*_DIGEST).agg(*named(first=f"min({_PLACE})")).select("first.*")
+    windows = stored(_occurrences(_excerpts(texts, variants), units, _windows))
     return (
-        lookup_join(ends.join(beyond, "edge"), originals, "first_edge", how="inner")
-        .withColumn("farthest", F.expr(f"get(reach, INT(array_position({agreements}, false)) - 2)"))
-        .where("farthest IS NOT NULL")
-        .select(
-            "edge.document",
-            *named(start="least(edge.at, farthest)", end="greatest(edge.at, farthest)", is_passage="true"),
-            F.col("first_edge.document.doc_id").alias("first_doc_id"),
-        )
+        union_all([anchored.where("NOT is_mixed"), _repeated(mixed, *_DIGEST), _repeated(windows, *_DIGEST)])
+        .where(f"{_PLACE} != first")
+        .selectExpr("document", "start", "end", "is_passage", "first.document.doc_id AS first_doc_id")
     )
 
 
 def _repeats(texts: DataFrame, units: Units) -> DataFrame:
     """Per ``document`` that has any, its ``spans`` of later occurrences, with overlapping ones joined."""
-
-    def passage_end(side: str, step: int) -> str:
-        own, first = (f"struct({of}document, {of}{side} AS at, {step} AS step)" for of in ("", "first."))
-        return f"IF(is_passage, struct({own} AS edge, {first} AS first_edge), NULL)"
-
-    outermost = f"array_compact(array(min({passage_end('start', -1)}), max({passage_end('end', 1)})))"
-    later = stored(_later(_occurrences(texts, units)))
-    spans = stored(_joined(_beyond_chance(later), ends=outermost))
-    fringes = _fringes(texts, spans.selectExpr("inline(ends)"), units)
+    in_order = "PARTITION BY document ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING"
+    summary = named(start="min(start)", end="max(end)", is_passage="max(is_passage)", first_doc_id="min(first_doc_id)")
     return (
-        _joined(spans.select(*fringes.columns).union(fringes))
+        _later(texts, units)
+        .selectExpr("*", f"coalesce(start > max(end) OVER ({in_order} AND 1 PRECEDING), true) AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({in_order} AND CURRENT ROW) AS span")
+        .groupBy("document", "span")
+        .agg(*summary)
         .groupBy("document")
         .agg(*named(spans="sort_array(collect_list(struct(start, end, is_passage, first_doc_id)))"))
     )
@@ -208,12 +169,12 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = N
 
     A null or empty text stays as it is, and texts of any length are read whole. Rows that repeat a rank, id
     and text are one document and all get its result; if only the text differs, its hash breaks the tie. Every
-    row is kept, and columns with the names of the results are replaced.
+    row is kept, so an empty table gives no rows, and columns with the names of the results are replaced.
     """
     order = [F.isnull(rank).alias("has_no_rank"), F.col(rank).alias("rank")] if rank else []
     document = F.struct(*order, F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("content"))
     found = spare_name(docs, "_repeats")
-    texts = docs.select(document.alias("document"), whole_text().alias("text"))
+    texts = docs.select(document.alias("document"), F.lit(0).alias("offset"), whole_text().alias("text"))
     texts = texts.withColumn("document", F.col("document").cast(texts.schema["document"].dataType.simpleString()))
     repeats = stored(_repeats(texts, units).select(F.struct("*").alias(found)))
     return (
