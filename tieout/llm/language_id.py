@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import chunks, per_chunk, struct_of, sum_vectors, whole_text, with_fields
@@ -116,48 +116,25 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048, max_languages: int
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add to each row the nearest language, ``lang_pred``, and as ``score`` its cosine, raised to 0 if below.
 
+    Added too is ``n_trigrams``, the number of distinct ones, with which the score rises.
+
     The whole ``text`` is read, and nothing else. A text that is null or has no letter gets ``und`` and 0, as
     does every text if no language was learned. A tie goes to the language that sorts first. Every row is
-    kept, repeated or not, and columns with the names of the results are replaced.
+    kept, repeated or not, so an empty table gives no rows, and columns with the names of the results are replaced.
     """
     names, dimensions = [*profiles.languages, UNDETERMINED], profiles.prototypes.shape[1]
     shared = docs.sparkSession.sparkContext.broadcast(profiles.prototypes)
 
-    @per_chunk("lang_pred string, score double")
+    @per_chunk("lang_pred string, score double, n_trigrams long")
     def nearest_language(texts: pa.Array) -> pa.Array:
         prototypes, rows = shared.value, np.arange(len(texts))
-        vectors = _bundle(*_count_trigrams(texts, rows), np.zeros((len(texts), dimensions), np.float32))
+        trigrams, owners, counts = _count_trigrams(texts, rows)
+        vectors = _bundle(trigrams, owners, counts, np.zeros((len(texts), dimensions), np.float32))
         lengths = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(prototypes, axis=1))
         cosines = np.column_stack((vectors @ prototypes.T / np.maximum(lengths, 1), np.full(len(texts), -np.inf)))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, cosines.argmax(axis=1), len(prototypes))
-        return struct_of(lang_pred=pa.array(names).take(best), score=cosines[rows, best].clip(0, 1))
+        score, n_trigrams = cosines[rows, best].clip(0, 1), np.bincount(owners, minlength=len(texts))
+        return struct_of(lang_pred=pa.array(names).take(best), score=score, n_trigrams=n_trigrams)
 
     return with_fields(docs, nearest_language(whole_text()))
-
-
-def length_band() -> Column:
-    """The number of binary digits in the count of distinct trigrams of ``text``, which repetition does not raise."""
-
-    @per_chunk("int")
-    def band(texts: pa.Array) -> pa.Array:
-        _, owners, _ = _count_trigrams(texts, np.arange(len(texts)))
-        return pa.array(np.frexp(np.bincount(owners, minlength=len(texts)))[1])
-
-    return band(whole_text())
-
-
-def usual_scores(docs: DataFrame, profiles: LanguageProfiles) -> dict[str, list[float]]:
-    """For each language and each ``length_band``, the median score of all rows that are rightly labelled with it.
-
-    Scores rise with the number of trigrams, at most about as its root. So each band also sets a floor for the
-    others, which serves those that hold no labelled text or mostly junk.
-    """
-    scored = identify_languages(docs.selectExpr("STRING(lang) AS lang", "text").where("lang IS NOT NULL"), profiles)
-    right = scored.withColumn("band", length_band()).where("lang = lang_pred AND score > 0")
-    medians = right.groupBy("lang", "band").agg(F.median(F.round("score", 3)))
-    bands = np.arange(33)
-    usual = dict.fromkeys(profiles.languages, np.zeros(len(bands)))
-    for lang, band, median in medians.collect():
-        usual[lang] = np.maximum(usual[lang], median * np.sqrt(0.5 ** np.maximum(band - bands, 0)))
-    return {lang: scores.tolist() for lang, scores in usual.items()}
