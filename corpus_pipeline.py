@@ -2,12 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its result is
 written as Parquet to the shared checkpoint folder and read again as the next stage's ``docs``. All stages but
-the last return the columns that they are given, and no rows give no rows.
+the last return the columns that they are given, whatever those are called. Texts of any length are read whole, and
+no rows give no rows.
 
     spark-submit corpus_pipeline.py <corpus folder> <new folder for the shards>
 """
 
 import sys
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +17,13 @@ from pyspark.sql import functions as F
 from tieout import start_session
 from tieout.llm.decontamination import decontaminate
 from tieout.llm.jaccard_join import drop_near_duplicates
-from tieout.llm.language_id import identify_languages, learn_languages, length_band, usual_scores
+from tieout.llm.language_filter import keep_labelled_languages
 from tieout.llm.mixing import mix_sources
 from tieout.llm.queries import N_SHARDS, RECIPE, read_table
 from tieout.llm.scratch import stored
 from tieout.llm.sharding import shard_documents, write_shards
-
-# A text with no trigram of a language scores within about 0.022 of zero by chance; this is twice that.
-MIN_LANGUAGE_SCORE = 0.045
-# Another language in the same script reaches about a third of a language's usual score, its own odd texts half.
-MIN_SHARE_OF_USUAL_SCORE = 0.45
+from tieout.sources.files import SharedPath
+from tieout.sources.scratch import scratch_path, shared_folder, short_lived_scratch
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
@@ -35,38 +34,45 @@ def _beside_text(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that ``lang`` labels.
 
-    A text is held against the labelled texts of its nearest language that are about as long as it is.
-    If no row has a label, there is nothing to resemble, and every text with a letter stays.
+    A text is held against the labelled texts of its nearest language that are about as long as it is, and stays
+    if those are too few to tell. Empty texts go, and repeated rows stay or go together.
     """
-    profiles = learn_languages(docs)
-    if not profiles.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    usual = spark.createDataFrame(list(usual_scores(docs, profiles).items()), "lang_pred string, usual array<double>")
-    scored = identify_languages(_beside_text(docs), profiles).withColumn("band", length_band())
-    resembles = f"score >= greatest({MIN_LANGUAGE_SCORE}, {MIN_SHARE_OF_USUAL_SCORE} * usual[band])"
-    return scored.join(F.broadcast(usual), "lang_pred").where(resembles).select("doc.*")
+    return keep_labelled_languages(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, repeated rows included, keep that of the least id."""
+    """Of documents linked by 80% of their five-word shingles, repeated rows included, keep that of the least id.
+
+    Null and empty texts link with nothing, so they all stay. A null id is never the least.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote a benchmark item. They go whole, as the text around a question tends to answer it."""
+    """Drop documents that quote a benchmark item. They go whole, as the text around a question tends to answer it.
+
+    Null and empty texts quote nothing and stay, and repeated rows stay or go together.
+    """
     checked = decontaminate(_beside_text(docs), read_table(spark, sf_dir, "benchmark"))
     return checked.where("NOT contaminated").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, leave out or shorten documents so that each source meets its budget; ``n_chars`` follows the text."""
+    """Repeat, leave out or shorten documents so that each source meets its budget; ``n_chars`` follows the text.
+
+    A text that is null or has no word adds nothing to a budget and goes. Null is a source like any other, and a
+    repeated row is a further document.
+    """
     mixed = mix_sources(docs.select(F.struct("*").dropFields("text").alias("doc"), "doc_id", "source", "text"), RECIPE)
     rows = mixed.select("doc.*", "text").withColumn("n_chars", F.length("text"))
     return rows.to(docs.schema.toNullable())
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``size``, ``shard`` and ``slot``."""
+    """Add each document's ``size``, ``shard`` and ``slot``, in the place of any columns with those names.
+
+    Every row stays. A null text counts as empty, and equal texts share a shard but not a slot.
+    """
     return shard_documents(docs, N_SHARDS)
 
 
@@ -80,10 +86,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of a corpus folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Take the ``documents`` of a corpus folder through all stages. Each result is freed once the next is written."""
+    docs, shared = read_table(spark, sf_dir, "documents"), SharedPath(spark, shared_folder(spark))
+    with ExitStack() as unfinished:
+        previous = ExitStack()
+        for number, (name, stage) in enumerate(STAGES, 1):
+            current, path = unfinished.enter_context(ExitStack()), scratch_path(spark)
+            if number < len(STAGES):
+                path = str(current.enter_context(shared.temporary_folder(f"tieout-{name}")) / "docs")
+            with previous, short_lived_scratch(spark):
+                docs = stored(stage(spark, docs, sf_dir), path)
+            previous = current
     return docs
 
 
