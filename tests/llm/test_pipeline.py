@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, prose, with_clashing_columns, words_of
+from tests.llm.support import DOCUMENTS, prose, sample_table, with_clashing_columns, words_of
 from tests.support import arrow_table, dicts, frame
 from tieout.llm.scratch import stored
 
@@ -63,6 +64,37 @@ def test_an_unlearned_language_in_the_same_script_goes_and_short_known_texts_sta
     assert after[True, False] == before[True, False] and after[True, True] == before[True, True] > 0
 
 
+def test_one_short_label_per_language_costs_no_text(spark, data_root):
+    rows = sorted(sample_table(data_root / "sf0.01", "documents"), key=lambda row: -len(row["text"]))
+    shortest = {row["lang"]: row["doc_id"] for row in rows if len(row["text"]) > 40}
+    docs = [row if row["doc_id"] in shortest.values() else row | {"lang": None} for row in rows]
+    assert corpus_pipeline.keep_known_languages(spark, frame(spark, docs, DOCUMENTS), "").count() == len(rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 4, 4, None]),
+        ("jaccard_join", [1, 2, 3, 4, None]),
+        ("decontamination", [1, 2, 4, 4, None]),
+        ("source_mixing", [3, 4, None]),
+        ("sharding", [1, 2, 3, 4, 4, None]),
+    ],
+)
+def test_each_stage_alone_has_a_defined_result_for_odd_rows(spark, tmp_path, name, kept):
+    chance = random.Random(2)
+    texts = [(1, None), (2, ""), (3, f"{prose(chance, 150_000)} {QUESTION}"), *[(4, prose(chance, 30))] * 2]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in (*texts, (None, prose(chance, 30)))]
+    clashes = "doc", "score", "lang_pred", "key", "n_hit", "taken", "size", "shard", "slot"
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS), *clashes)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, []))
+    found, tally = dicts(result), set if name == "source_mixing" else Counter
+    assert tally(row["doc_id"] for row in found) == tally(kept)
+    assert sorted(result.columns) == sorted(docs.columns)
+    replaced = {column for column in clashes for row in found if row[column] != "clash"}
+    assert replaced == ({"size", "shard", "slot"} if name == "sharding" else set())
+
+
 def test_without_language_labels_every_text_with_a_letter_stays(spark):
     docs = frame(spark, [(1, "word", None, None, None), (2, "12", None, None, None)], DOCUMENTS)
     assert [row["doc_id"] for row in dicts(corpus_pipeline.keep_known_languages(spark, docs, ""))] == [1]
