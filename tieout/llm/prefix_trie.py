@@ -23,7 +23,7 @@ from tieout.functions.sql import named
 from tieout.llm.batches import lists_of, whole_text
 from tieout.llm.scratch import stored
 from tieout.llm.words import places
-from tieout.operators.joins import broadcast_if_small
+from tieout.operators.joins import broadcast_if_small, lookup_join
 from tieout.operators.ordering import with_running_total
 from tieout.sources.scratch import scratch_path, short_lived_scratch
 
@@ -34,7 +34,7 @@ _PANEL_COLUMNS = 256
 _SHARDS_PER_TASK = 8
 
 _NODE = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "n_tokens")
-_PIECE = ", ".join(f"{name} long" for name in (*_NODE, "shard")) + ", prefix binary, ended array<long>"
+_PIECE = ", ".join(f"{name} long" for name in (*_NODE, "shard", "next_shard")) + ", prefix binary, ended array<long>"
 
 
 class Trie(NamedTuple):
@@ -101,8 +101,11 @@ def _prefix_digests(path: bytes) -> list[bytes]:
 
 
 def _shard_nodes(shard: pa.Table) -> pa.Table:
-    """The trie of one shard as if it were all. Nodes on its first or last path have a ``prefix``."""
-    shard = shard.sort_by("conv_id")
+    """The trie of one shard as if it were all. Nodes on its first or last path have a ``prefix``.
+
+    A ``shard`` is known by the number of turns that sort before it.
+    """
+    shard, end = shard.sort_by("conv_id"), pc.max(shard["running_total"]).as_py()
     conv_ids, paths = shard["conv_id"].to_numpy(), shard["path"].to_pylist()
     sizes, lengths = pc.list_flatten(shard["sizes"]).to_numpy(), pc.list_value_length(shard["sizes"]).to_numpy()
     _, ranks = np.unique(np.frombuffer(b"".join(paths), f"S{_DIGEST_BYTES}"), return_inverse=True)
@@ -135,7 +138,8 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
             "n_leaves": per_node(np.repeat(opens_leaf, lengths)),
             "saved_tokens": per_node(repeated_from_here),
             "n_tokens": sizes[heads],
-            "shard": np.full(len(starts), shard["shard"][0].as_py()),
+            "shard": np.full(len(starts), end - len(cells)),
+            "next_shard": np.full(len(starts), end),
             "prefix": pa.array(prefixes, pa.binary()),
             "ended": lists_of(conv_ids[by_end], node_of[last][by_end], len(starts)),
         }
@@ -147,18 +151,16 @@ def _recombinable(pieces: DataFrame) -> DataFrame:
 
     A piece that continues a node of the shard before has counted some things a second time: the child that
     continues too, the first member of each continuing node below, and a leaf if that shard's last path ends there.
+
+    The root has a piece in every shard, so a piece is joined only to the one before it and to an aggregate.
     """
-    along, below = "PARTITION BY prefix ORDER BY shard", "PARTITION BY shard, continues ORDER BY depth DESC"
+    before = pieces.selectExpr("prefix", "next_shard AS shard", "n_children = 0 AS was_leaf")
+    whole_ids = stored(pieces.groupBy("prefix").agg(*named(whole_id="min(conv_id)")))
+    below = "PARTITION BY shard, continues ORDER BY depth DESC"
     return (
-        pieces.drop("ended")
-        .select(
-            "*",
-            *named(
-                whole_id="min(conv_id) OVER (PARTITION BY prefix)",
-                continues=f"row_number() OVER ({along}) > 1",
-                was_leaf=f"lag(n_children) OVER ({along}) = 0",
-            ),
-        )
+        lookup_join(pieces.drop("ended"), broadcast_if_small(whole_ids), "prefix")
+        .join(before, ["prefix", "shard"], "left")
+        .selectExpr("*", "was_leaf IS NOT NULL AS continues")
         .withColumns(
             {
                 "n_children": F.expr(f"n_children - INT(continues AND row_number() OVER ({below}) > 1)"),
@@ -195,7 +197,7 @@ def build_trie(
     shard = f"(running_total - 1) DIV least({shard_turns}, grand_total DIV {n_shards} + 1) AS shard"
     with short_lived_scratch(spark):
         paths = stored(_paths(turns, conv_ids, F.length(whole_text()) if n_tokens is None else n_tokens))
-        sharded = with_running_total(paths, "size(sizes)", ["path", "conv_id"]).selectExpr(*paths.columns, shard)
+        sharded = with_running_total(paths, "size(sizes)", ["path", "conv_id"]).selectExpr("*", shard)
         pieces = stored(sharded.groupBy("shard").applyInArrow(_shard_nodes, _PIECE), path)
 
     boundary = stored(_recombinable(pieces.where("prefix IS NOT NULL")))
