@@ -206,14 +206,14 @@ def tangled_business(seed, sales=160):
             if chance.random() < 0.04:
                 business.copy_of(table.name, row)
         for row in rows:
-            _damage(row, table, rows, chance)
+            damage(row, table, rows, chance)
         rows[:] = [row for row in rows if table.name == "products" or chance.random() > 0.03]
     business.tables["delivery_records"] = _tangled_runs(business, chance)
     business.tables["fx_files"] = _tangled_rate_files()
     return business
 
 
-def _damage(row, table, neighbours, chance):
+def damage(row, table, neighbours, chance):
     for column, kind in list(table.columns.items())[1:]:
         value, roll = row[column], chance.random()
         if roll < 0.015:
@@ -246,7 +246,7 @@ def _tangled_runs(business, chance):
             stored = business.tables[table.name]
             rows[table.name] = [dict(row) for row in chance.choices(stored[:12], k=6)]
             for row in rows[table.name]:
-                _damage(row, table, stored, chance)
+                damage(row, table, stored, chance)
                 if chance.random() < 0.4:
                     row[table.key] = f'late "{chance.randrange(5)}"'
                 if row.get("created_at"):

@@ -120,3 +120,12 @@ def test_entries_that_were_never_listed_write_nothing_when_they_balance(spark, t
     first = land_and_run(0, ("broken", 5))
     assert land_and_run(1, ("sound", 7), ("sound", -7)) == first
     assert first[0] and not land_and_run(2, ("broken", -5))[0]
+
+
+def test_a_long_stream_merges_its_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.streaming.sink.BATCHES_PER_COMPACTION", 2)
+    for entry in "ab":
+        rows = [{"journal_entry_id": entry, "debit_eur_minor": 5}]
+        write_table(tmp_path / "journal_lines.parquet" / f"{entry}.parquet", rows, "journal_lines")
+        listed = streams.stream_journal_balance(spark, tmp_path, output_dir=tmp_path / "out")
+    assert listed.count() == 2 and len(files_of(listed)) == 1

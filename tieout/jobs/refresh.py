@@ -78,7 +78,9 @@ class _Follower:
     def _rebuild(self, name: str, model: DataFrame) -> DataFrame:
         earlier = self.store.get(name)
         rows = _table(self.store, name).replace(materialize(model))
-        return signed(rows.limit(0), rows) if earlier is None else net_changes(signed(earlier, rows), rows.columns)
+        if earlier is None:
+            return signed(rows.limit(0), rows)
+        return net_changes(signed(earlier.select(*rows.columns), rows), rows.columns)
 
     def _patch(self, name: str, model: DataFrame) -> DataFrame:
         """Only the files with a row that really differs are rewritten."""
@@ -90,6 +92,9 @@ class _Follower:
         return changes
 
     def commit(self) -> None:
+        """Publish the marts, without any test results of an earlier build, which no longer describe them."""
+        for name in ("findings", "summary"):
+            self.store.forget(name)
         self.store.commit(built_from=self._subject, warehouse_version=self.warehouse.version)
 
 

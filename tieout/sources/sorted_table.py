@@ -76,3 +76,15 @@ class SortedTable:
     def _files(rows: DataFrame) -> list[str]:
         """No more names than Spark's driver holds anyway to plan a scan of the table."""
         return [file for (file,) in rows.select("_file").distinct().collect()]
+
+
+def compact_tables(store: TableStore, small_file_rows: int = SMALL_FILE_ROWS) -> list[tuple[str, int, int]]:
+    """Compact every sorted table of a store, and return each one's name and its files before and after."""
+
+    def compact(name: str) -> tuple[str, int, int]:
+        n_files = store.file_count(name)
+        SortedTable(store, name, *store.layout(name)).compact(small_file_rows)
+        return name, n_files, store.file_count(name)
+
+    names = [name for name in store if store.layout(name).sorted_by]
+    return list(map_concurrently(store.spark, compact, names).values())

@@ -5,10 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tieout.sources.scratch import short_lived_scratch
+from tieout.sources.sorted_table import compact_tables
 from tieout.sources.store import TableStore
 
 ApplyBatch = Callable[[DataFrame, TableStore], None]
 
+# Every batch adds small files. They are merged after this many, so a stream that never ends does not drown in them.
+BATCHES_PER_COMPACTION = 100
+
 
 def run_into_store(stream: DataFrame, output_dir: str, apply: ApplyBatch, every: str | None = None) -> TableStore:
     """Hand each micro-batch to ``apply``, commit what it writes, and return the store when the stream ends.
@@ -26,6 +30,8 @@ def run_into_store(stream: DataFrame, output_dir: str, apply: ApplyBatch, every:
         if batch_no > store.notes.get("last_batch_no", -1):
             with short_lived_scratch(store.spark):
                 apply(batch, store)
+            if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+                compact_tables(store)
             store.commit(last_batch_no=batch_no)
         else:
             # A stateful stream saves its state only when the batch is consumed.
