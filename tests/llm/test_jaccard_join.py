@@ -83,6 +83,23 @@ def test_a_crowd_of_near_copies_is_reduced_to_one_row_without_pairing_them_all(s
     assert sum(tried) < 2 * 2000
 
 
+def test_texts_of_one_template_meet_once_in_small_tiles_and_lose_no_link(spark, monkeypatch):
+    chance, tests, merge = random.Random(4), [], jaccard_join._Join._merge_long_lists
+
+    def counted_merge(join, listed):
+        merged = merge(join, listed)
+        tests.extend(sum(n for _, n in bag(rows.select("token", "n_tests"))) for rows in (listed, merged))
+        return merged
+
+    monkeypatch.setattr(jaccard_join, "_TILE_SETS", 40)
+    monkeypatch.setattr(jaccard_join._Join, "_merge_long_lists", counted_merge)
+    slots = [(prose(chance, 9), (f"left{slot}", f"right{slot}")) for slot in range(22)]
+    texts = sorted({" ".join(f"{fixed} {chance.choice(ways)}" for fixed, ways in slots) for _ in range(400)})
+    links = links_of([shingle_set(text, 3) for text in texts], 0.9)
+    assert links and bag(similar_pairs(texts_frame(spark, texts), 3, 0.9)) == Counter((j, i, False) for i, j in links)
+    assert tests[1] < 1.5 * len(texts) ** 2 < tests[0] / 3
+
+
 def test_sample_documents_are_grouped_as_by_brute_force(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_table(sample_dir, "documents")]
     assert bag(queries.jaccard_join(spark, sample_dir)) == expected_groups(rows, 3, 0.9)

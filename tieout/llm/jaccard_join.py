@@ -6,6 +6,9 @@ Processing of String Similarity Join", 2013). No filter can reject a similar pai
 
 Equal sets are joined once. To group near copies without pairing them all, each set is first tried against
 one central set that shares its prefix. After that, only pairs from two different groups are left to try.
+
+Texts from one template fill the same long lists without being similar. Such lists are merged, so that a pair meets
+once and not on each of them, and every long list is searched in tiles of bounded size.
 """
 
 from fractions import Fraction
@@ -21,6 +24,9 @@ from tieout.llm.shingles import PARITY_WORDS, Shingling, are_similar, commonness
 from tieout.operators.graph import connected_components
 from tieout.operators.joins import broadcast_if_small, lookup_join
 
+# A tile tries this many sets against as many others. A list is long if it takes more tests than one tile.
+_TILE_SETS = 1024
+
 
 def _row_key() -> Column:
     """Finds a row again in the corpus; only repeats of a row share it."""
@@ -87,32 +93,61 @@ class _Join:
             .agg(*named(neighbour="max_by(partner, struct(votes, -position, partner))"))
         )
 
-    def pairs_between(self, postings: DataFrame) -> DataFrame:
-        """All candidate pairs whose postings differ in ``component``.
+    def _lists(self, postings: DataFrame) -> DataFrame:
+        """Each ``token`` whose list can hold a pair, with its ``n`` sets and the ``n_tests`` that it takes.
 
-        The largest component on a shingle's list never looks for partners there, it is only found by the
+        The ``largest`` component on a list never looks for partners there, it is only found by the ``n_seekers``
         others. So a list that one group of near copies fills costs nothing.
         """
-        lists = (
+        return (
             postings.selectExpr("token", "component", "struct(size, position) AS member")
             .groupBy("token", "component")
-            .agg(*named(n="count(*)", can_pair=f"bool_or({self._leaves_room('member', 'member')})"))
+            .agg(*named(own="count(*)", can_pair=f"bool_or({self._leaves_room('member', 'member')})"))
             .groupBy("token")
-            .agg(*named(largest="max(struct(n, component)).component", is_open="count(*) > 1 AND bool_or(can_pair)"))
+            .agg(*named(n="sum(own)", top="max(struct(own, component))", is_open="count(*) > 1 AND bool_or(can_pair)"))
             .where("is_open")
+            .select("token", "n", *named(largest="top.component", n_seekers="n - top.own"))
+            .selectExpr("*", "DOUBLE(n) * n_seekers AS n_tests")
+        )
+
+    def _merge_long_lists(self, listed: DataFrame) -> DataFrame:
+        """Join the long lists that share sets into one, wherever that takes fewer tests. It can only add candidates."""
+        long = listed.where(f"n_tests > {_TILE_SETS**2}")
+        if long.isEmpty():
+            return listed
+        reached = long.join(long.groupBy("node").agg(*named(least="min(token)")), "node")
+        crowds = stored(reached.groupBy("token", "n_tests").agg(*named(crowd="min(least)")))
+        merged = stored(
+            long.join(broadcast_if_small(crowds), "token")
+            .groupBy(F.col("crowd").alias("token"), "node", "size", "component")
+            .agg(*named(position="min(position)"))
         )
-        contested = stored(lookup_join(postings, lists, "token", how="inner"))
-        parities = self.profiles.selectExpr("row AS node", "parity").join(contested, "node", "left_semi")
-        members = contested.join(stored(parities), "node")
+        apart = crowds.groupBy(F.col("crowd").alias("token")).agg(*named(n_apart="sum(n_tests)"))
+        cheaper = stored(self._lists(merged).join(apart, "token").where("n_tests < n_apart").drop("n_apart"))
+        absorbed = stored(crowds.join(cheaper.selectExpr("token AS crowd"), "crowd", "left_semi"))
+        others = listed.join(broadcast_if_small(absorbed), "token", "left_anti")
+        return others.unionByName(merged.join(broadcast_if_small(cheaper), "token"))
+
+    def pairs_between(self, postings: DataFrame) -> DataFrame:
+        """All candidate pairs whose postings differ in ``component``."""
+        listed = self._merge_long_lists(stored(lookup_join(postings, self._lists(postings), "token", how="inner")))
+        parities = self.profiles.selectExpr("row AS node", "parity").join(listed, "node", "left_semi")
+        members = listed.join(stored(parities), "node")
+
+        def tiled(sets: DataFrame, own: str, across: str) -> DataFrame:
+            one_band = f"pmod(xxhash64(node), {own} DIV {_TILE_SETS} + 1) AS {own}_band"
+            return sets.selectExpr("*", one_band, f"explode(sequence(0, {across} DIV {_TILE_SETS})) AS {across}_band")
+
         differing = " + ".join(f"bit_count(one.parity[{i}] ^ other.parity[{i}])" for i in range(PARITY_WORDS))
-        may_pair = f"""one.token = other.token AND one.component != other.component
+        may_pair = f"""one.token = other.token AND one.n_band = other.n_band
+            AND one.n_seekers_band = other.n_seekers_band AND one.component != other.component
             AND (one.component < other.component OR other.component = other.largest)
             AND {self._leaves_room("one", "other")}
             AND {self.shared + self.of}L * ({differing}) <= {self.of - self.shared} * (one.size + other.size)"""
         return (
-            members.where("component != largest")
+            tiled(members.where("component != largest"), "n_seekers", "n")
             .alias("one")
-            .join(members.alias("other"), F.expr(may_pair))
+            .join(tiled(members, "n", "n_seekers").alias("other").hint("merge"), F.expr(may_pair))
             .selectExpr("greatest(one.node, other.node) AS node", "least(one.node, other.node) AS neighbour")
             .distinct()
         )
