@@ -10,8 +10,7 @@ import pytest
 from tests.llm.support import TEXTS, lower_ascii, prose, sample_table, texts_frame, with_clashing_columns
 from tests.support import bag, dicts, frame
 from tieout.llm import queries
-from tieout.llm.decontamination import decontaminate
-from tieout.llm.scratch import stored
+from tieout.llm.decontamination import _suspects, decontaminate
 
 ITEMS = "item_id BIGINT, text STRING"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -89,13 +88,14 @@ def test_many_blocks_store_only_the_texts_that_the_filter_cannot_clear(spark, mo
     leaks = [f"{prose(chance, 20)} {question.upper()}, {question} {prose(chance, 20)}" for question in questions]
     docs = texts_frame(spark, [*leaks, None, "", *(prose(chance, 60, "xb") for _ in range(200))])
 
-    def note_size(rows):
-        rows = stored(rows)
+    def note_size(*arguments):
+        rows = _suspects(*arguments)
         sizes.append(rows.count())
         return rows
 
-    monkeypatch.setattr("tieout.llm.decontamination.stored", note_size)
+    monkeypatch.setattr("tieout.llm.decontamination._suspects", note_size)
+    monkeypatch.setattr("tieout.llm.decontamination._SUSPECT_BYTES_PER_TASK", 700)
     in_blocks = decontaminate(docs, items, block_bytes=2500, filter_bytes=filter_bytes).orderBy("doc_id").collect()
     assert in_blocks == decontaminate(docs, items).orderBy("doc_id").collect()
     assert [row.doc_id for row in in_blocks if row.contaminated] == list(range(20))
-    assert len(sizes) > 1 and set(sizes) == {n_stored}
+    assert sizes == [n_stored]

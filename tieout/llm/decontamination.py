@@ -4,44 +4,36 @@ The normalised items go into a generalised suffix automaton. The words of each t
 which gives at every word the longest match that ends there. A match counts once it reaches the length limit
 or covers enough of its item.
 
-The corpus is read in place and never shuffled. An automaton holds a block of items of bounded size. If there are
-several blocks, a filter of all items first clears most texts, and only the others meet each block in turn.
+An automaton holds a block of items of bounded size. A benchmark of one block is broadcast, and the corpus is read in
+place. A larger one stays on the executors: a filter of all items clears most texts in one pass, and each of the
+others is sent to the blocks with which it shares a window, whose automata are built there.
 """
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import chain
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import lists_of, per_chunk, spare_name, struct_of, whole_text, with_fields
+from tieout.functions.sql import named
+from tieout.llm.batches import chunks, lists_of, per_chunk, spare_name, struct_of, whole_text, with_fields
 from tieout.llm.scratch import stored
 from tieout.llm.spans import text_without
 from tieout.llm.suffix_automaton import SuffixAutomaton
-from tieout.llm.window_filter import WindowFilter, window_filter
+from tieout.llm.window_filter import WindowFilter, item_windows, window_filter
 from tieout.llm.words import ALPHANUMERIC, Words
+from tieout.operators.joins import broadcast_if_small
+from tieout.operators.ordering import with_running_total
 
 _OVERLAP = """struct<n_words: long, n_hit: long, item_ids: array<string>,
     spans: array<struct<start: int, end: int, first_word: long, n_words: long>>>"""
-
-
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The items in blocks that end as soon as they hold ``block_bytes``; one empty block if there is none."""
-    block, size = [], 0
-    named = items.select(whole_text("item_id").alias("item_id"), whole_text().alias("text"))
-    for item_id, text in named.toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text.encode()) + len(item_id) + 1
-    yield block
+# A block that more suspect text than this is sent to is matched by several tasks.
+_SUSPECT_BYTES_PER_TASK = 32 << 20
 
 
 def _word_pairs(numbers: np.ndarray) -> np.ndarray:
@@ -92,54 +84,62 @@ def _hits(words: Words, index: dict, max_words: int) -> Iterator[tuple[int, int,
                 length = automaton.longest[state]
 
 
-def _matcher(spark: SparkSession, index: dict, max_words: int) -> Callable[[Column, Column], Column]:
-    """A function of a text and of what earlier blocks found in it, which adds the findings of this block."""
-    shared = spark.sparkContext.broadcast(index)
-
-    @per_chunk(_OVERLAP)
-    def match_items(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
-        is_hit, item_ids = np.zeros(len(words.starts), bool), [set() for _ in range(len(texts))]
-        for text, found in enumerate(earlier.to_pylist()):
-            if found:
-                item_ids[text].update(found["item_ids"])
-                for span in found["spans"]:
-                    is_hit[words.first[text] + span["first_word"] :][: span["n_words"]] = True
-        occurring = set()
-        for stop, width, state in _hits(words, shared.value, max_words):
-            is_hit[stop - width : stop] = True
-            occurring.add((words.owners[stop - 1], state, width))
-        for text, state, width in occurring:
-            item_ids[text] |= shared.value["windows"][state][width]
-
-        hit = np.flatnonzero(is_hit)
-        opening = np.flatnonzero(np.diff(hit + words.owners[hit], prepend=-2) != 1)
-        first, lengths = hit[opening], np.diff(opening, append=len(hit))
-        (start, end), owners = words.spans(first, first + lengths), words.owners[first]
-        spans = struct_of(start=start, end=end, first_word=first - words.first[owners], n_words=lengths)
-        return struct_of(
-            n_words=words.counts,
-            n_hit=np.bincount(words.owners[hit], minlength=len(texts)),
-            item_ids=pa.array(map(sorted, item_ids), pa.list_(pa.string())),
-            spans=lists_of(spans, owners, len(texts)),
-        )
-
-    return match_items
-
-
-def _cleared(spark: SparkSession, windows: WindowFilter) -> Column:
-    """The findings for a text that cannot hold any of the windows, and null for one that may."""
-    shared = spark.sparkContext.broadcast(tuple(windows))
-
-    @per_chunk("long")
-    def words_if_clear(texts: pa.Array) -> pa.Array:
-        words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
-        return pa.array(words.counts, mask=WindowFilter(*shared.value).may_occur(words))
-
-    def nothing_found(n_words: Column) -> Column:
-        return F.when(n_words.isNotNull(), F.struct(n_words, F.lit(0), F.array(), F.array()).cast(_OVERLAP))
-
-    return F.transform(F.array(words_if_clear(whole_text())), nothing_found)[0]
+def _overlaps(texts: pa.Array, elsewhere: pa.Array, index: dict, max_words: int) -> pa.StructArray:
+    """What each text shares with the items of an index, together with what was found ``elsewhere``, if anything."""
+    words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
+    is_hit, item_ids = np.zeros(len(words.starts), bool), [set() for _ in range(len(texts))]
+    for text, found in enumerate(elsewhere.to_pylist()):
+        if found:
+            item_ids[text].update(found["item_ids"])
+            for span in found["spans"]:
+                is_hit[words.first[text] + span["first_word"] :][: span["n_words"]] = True
+    occurring = set()
+    for stop, width, state in _hits(words, index, max_words):
+        is_hit[stop - width : stop] = True
+        occurring.add((words.owners[stop - 1], state, width))
+    for text, state, width in occurring:
+        item_ids[text] |= index["windows"][state][width]
+
+    hit = np.flatnonzero(is_hit)
+    opening = np.flatnonzero(np.diff(hit + words.owners[hit], prepend=-2) != 1)
+    first, lengths = hit[opening], np.diff(opening, append=len(hit))
+    (start, end), owners = words.spans(first, first + lengths), words.owners[first]
+    spans = struct_of(start=start, end=end, first_word=first - words.first[owners], n_words=lengths)
+    return struct_of(
+        n_words=words.counts,
+        n_hit=np.bincount(words.owners[hit], minlength=len(texts)),
+        item_ids=pa.array(map(sorted, item_ids), pa.list_(pa.string())),
+        spans=lists_of(spans, owners, len(texts)),
+    )
+
+
+def _content(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _suspects(docs: DataFrame, windows: WindowFilter) -> DataFrame:
+    """Each distinct ``text`` that the filter cannot clear, with its ``content`` digest and those ``windows``."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(windows))
+
+    @per_chunk("array<long>")
+    def screen(texts: pa.Array) -> pa.Array:
+        return WindowFilter(*shared.value).suspicious(Words(pc.ascii_lower(texts), ALPHANUMERIC))
+
+    screened = docs.select(whole_text().alias("text")).withColumn("windows", screen("text")).where("size(windows) > 0")
+    return stored(screened.withColumn("content", _content(F.col("text"))).dropDuplicates(["content"]))
+
+
+def _match_in_blocks(suspects: DataFrame, items: DataFrame, windows: DataFrame, match: Callable) -> DataFrame:
+    """Per ``content`` that shares a window with any block, the ``item_ids`` and ``spans`` that those blocks find."""
+    routes = suspects.selectExpr("content", "explode(windows) AS window").join(windows, "window")
+    sent = stored(routes.select("content", "block").distinct()).join(suspects.drop("windows"), "content")
+    n_shares = f"sum(octet_length(text)) DIV {_SUSPECT_BYTES_PER_TASK} + 1"
+    shares = broadcast_if_small(stored(sent.groupBy("block").agg(*named(n_shares=n_shares))))
+    texts = sent.join(shares, "block").selectExpr("*", "pmod(xxhash64(content), n_shares) AS share")
+    copies = items.join(shares, "block").selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share")
+    met = texts.drop("n_shares").groupBy("block", "share").cogroup(copies.drop("n_shares").groupBy("block", "share"))
+    gathered = {field: f"flatten(collect_list(found.{field}))" for field in ("item_ids", "spans")}
+    return met.applyInArrow(match, f"content binary, found {_OVERLAP}").groupBy("content").agg(*named(**gathered))
 
 
 def decontaminate(
@@ -159,8 +159,10 @@ def decontaminate(
 
     A null or empty text has no words and stays as it is. Items without words match nothing, and a null
     ``item_id`` is reported as the empty string. Texts of any length are read whole. Every row is kept,
-    repeated or not, and columns with the names of the results are replaced. The executors are sent a filter of
-    ``filter_bytes`` and automata of at most ``block_bytes`` of items plus one item; neither size changes the result.
+    repeated or not, so an empty table gives no rows, and columns with the names of the results are replaced.
+
+    An automaton holds at most ``block_bytes`` of items plus one item. The executors are sent either one of those or
+    a filter of ``filter_bytes``; neither size changes the result.
     """
     if max_words < 1 or not 0 < max_coverage <= 1:
         raise ValueError("max_words must be positive, and max_coverage above 0 and at most 1")
@@ -169,19 +171,30 @@ def decontaminate(
     def width_of(n_words: int) -> int:
         return min(max_words, ceil(coverage * n_words))
 
-    def matched(rows: DataFrame, block: list[tuple[str, str]]) -> DataFrame:
-        match_items = _matcher(spark, _index(block, max_words, width_of), max_words)
-        return rows.withColumn(found, match_items(whole_text(), found))
+    def match_block(texts: pa.Table, block: pa.Table) -> pa.Table:
+        index = _index(list(zip(block["item_id"].to_pylist(), block["text"].to_pylist())), max_words, width_of)
+        parts = (batch["text"][part] for batch in texts.to_batches() for part in chunks(batch["text"]))
+        results = [_overlaps(part, pa.nulls(len(part)), index, max_words) for part in parts]
+        return pa.table({"content": texts["content"], "found": pa.chunked_array(results)} if results else {})
 
-    blocks = _blocks(items, block_bytes)
-    first, second = next(blocks), next(blocks, None)
-    if second is None:
-        rows = matched(docs.withColumn(found, F.lit(None).cast(_OVERLAP)), first)
+    items = items.select(whole_text("item_id").alias("item_id"), whole_text().alias("text"))
+    size = "octet_length(item_id) + octet_length(text) + 1"
+    if items.selectExpr(f"coalesce(sum({size}), 0)").first()[0] <= block_bytes:
+        rows, broadcast_items = docs.withColumn(found, F.lit(None).cast(_OVERLAP)), items.collect()
     else:
-        screened = docs.withColumn(found, _cleared(spark, window_filter(items, width_of, filter_bytes)))
-        suspects = screened.where(F.isnull(found))
-        for block in chain((first, second), blocks):
-            suspects = matched(stored(suspects), block)
-        rows = suspects.union(screened.where(F.isnotnull(found)))
+        items = with_running_total(items.distinct(), size, ["item_id", "text"])
+        items = stored(items.selectExpr("item_id", "text", f"running_total DIV {block_bytes} AS block"))
+        windows = stored(item_windows(items, width_of).distinct())
+        suspects = _suspects(docs, window_filter(windows, filter_bytes))
+        matches = stored(_match_in_blocks(suspects, items, windows, match_block).select(F.struct("*").alias(found)))
+        is_about_text = _content(whole_text()) == F.col(found)["content"]
+        rows, broadcast_items = docs.join(broadcast_if_small(matches), is_about_text, "left"), []
+    shared = spark.sparkContext.broadcast(_index(broadcast_items, max_words, width_of))
+
+    @per_chunk(_OVERLAP)
+    def match_items(texts: pa.Array, elsewhere: pa.Array) -> pa.Array:
+        return _overlaps(texts, elsewhere, shared.value, max_words)
+
+    rows = rows.withColumn(found, match_items(whole_text(), found))
     rows = with_fields(rows, F.col(found)).drop(found)
     return rows.withColumns({"contaminated": F.col("n_hit") > 0, "clean_text": text_without("spans")})

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tieout.functions.sql import named
-from tieout.llm.batches import chunks, whole_text
+from tieout.llm.batches import chunks, lists_of
 from tieout.llm.words import ALPHANUMERIC, Words, places, run_hashes, scramble
 
 _BITS_PER_WINDOW = 8
@@ -38,33 +38,44 @@ class WindowFilter(NamedTuple):
     bits: np.ndarray
     widths: np.ndarray
 
-    def may_occur(self, words: Words) -> np.ndarray:
-        """For each text, whether it may hold a window."""
-        hashes, suspected = words.hashes(), np.zeros(len(words.counts), bool)
+    def suspicious(self, words: Words) -> pa.ListArray:
+        """For each text, the hashes of its runs that may be windows."""
+        hashes, found = words.hashes(), [np.zeros((2, 0), np.int64)]
         for width in self.widths:
-            windows, owners = _windows(words, hashes, np.full(len(suspected), width))
+            windows, owners = _windows(words, hashes, np.full(len(words.counts), width))
             for turn in range(_BITS_PER_WINDOW):
                 slot, mask = _bit(windows, turn, len(self.bits))
                 is_set = self.bits[slot] & mask != 0
                 windows, owners = windows[is_set], owners[is_set]
-            suspected[owners] = True
-        return suspected
+            found.append((owners, windows.view(np.int64)))
+        owners, windows = np.unique(np.hstack(found), axis=1)
+        return lists_of(windows.copy(), owners, len(words.counts))
 
 
-def window_filter(items: DataFrame, width_of: Callable[[int], int], n_bytes: int) -> WindowFilter:
-    """A filter of ``n_bytes`` for all runs of ``width_of(n)`` words in each ``text`` of ``n`` words."""
+def item_windows(items: DataFrame, width_of: Callable[[int], int]) -> DataFrame:
+    """The hash (``window``), ``width`` and ``block`` of every run of ``width_of(n)`` words in a ``text`` of ``n``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
+            words = Words(pc.ascii_lower(rows["text"]), ALPHANUMERIC)
+            widths = np.array([width_of(n) for n in words.counts.tolist()])
+            windows, owners = _windows(words, words.hashes(), widths)
+            columns = [windows.view(np.int64), widths[owners], rows["block"].take(owners)]
+            yield pa.record_batch(columns, ["window", "width", "block"])
+
+    return items.select("text", "block").mapInArrow(cut, "window long, width long, block long")
+
+
+def window_filter(windows: DataFrame, n_bytes: int) -> WindowFilter:
+    """A filter of ``n_bytes`` for some :func:`item_windows`."""
     n_slots = max(n_bytes // 8, 1)
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                words = Words(pc.ascii_lower(batch["text"][part]), ALPHANUMERIC)
-                widths = np.array([width_of(n) for n in words.counts.tolist()])
-                windows, owners = _windows(words, words.hashes(), widths)
-                for turn in range(_BITS_PER_WINDOW):
-                    yield pa.record_batch([*_bit(windows, turn, n_slots), widths[owners]], ["slot", "mask", "width"])
-
-    marks = items.select(whole_text().alias("text")).mapInArrow(set_bits, "slot long, mask long, width long")
+        for hashes in (batch["window"].to_numpy().view(np.uint64) for batch in batches):
+            for turn in range(_BITS_PER_WINDOW):
+                yield pa.record_batch([*_bit(hashes, turn, n_slots)], ["slot", "mask"])
+
+    marks = windows.select("window").mapInArrow(set_bits, "slot long, mask long")
     slots, bits = marks.groupBy("slot").agg(*named(mask="bit_or(mask)")).toArrow(), np.zeros(n_slots, np.int64)
     bits[slots["slot"].to_numpy()] = slots["mask"].to_numpy()
-    return WindowFilter(bits, marks.select("width").distinct().toArrow()["width"].to_numpy())
+    return WindowFilter(bits, windows.select("width").distinct().toArrow()["width"].to_numpy())
