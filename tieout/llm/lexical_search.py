@@ -138,18 +138,19 @@ class _Scorer:
         return scores
 
 
-def _leading_classes(classes: DataFrame, scorer: Broadcast, item_numbers: np.ndarray, k: int) -> DataFrame:
+def _leading_classes(classes: DataFrame, block: Broadcast, bm25: Bm25, k: int) -> DataFrame:
     """Each task's ``k`` best classes for every item, by score and then by their least member.
 
     The members of any further class rank behind the least members of those, so they cannot be among the best.
     """
-    step = max(_SCORES_AT_ONCE // len(item_numbers), 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item_numbers, *statistics = block.value
+        scorer, step = _Scorer(*statistics, bm25), max(_SCORES_AT_ONCE // len(item_numbers), 1)
         best, needed = np.zeros((4, 0), np.int64), np.ones(len(item_numbers), np.int64)
         parts = (batch[part] for batch in batches for part in chunks(batch["bag"]))
         for part in (part[at : at + step] for part in parts for at in range(0, len(part), step)):
-            scores = scorer.value.scores(part["bag"], part["m"].to_numpy())
+            scores = scorer.scores(part["bag"], part["m"].to_numpy())
             row, item = np.nonzero(scores >= needed)
             found = item, scores[row, item], part["first_id"].to_numpy()[row], part["class_no"].to_numpy()[row]
             best = np.hstack((best, found))
@@ -196,10 +197,10 @@ def _search_block(docs: DataFrame, items: DataFrame, k: int, bm25: Bm25) -> Data
 
     frequencies = _document_frequencies(classes, len(terms.dictionary))
     askers = pc.list_parent_indices(asked).to_numpy()
-    scorer = context.broadcast(_Scorer(askers, terms.indices.to_numpy(), frequencies, n_docs, bm25))
-    leading = _leading_classes(classes, scorer, block["item"].to_numpy(), k)
-    winners = stored(_first(leading, k, "item", "score DESC, first_id").drop("rank"))
-    scorer.destroy()
+    # A broadcast may hold only plain values, as the executors need not have this library's classes.
+    shared = context.broadcast((block["item"].to_numpy(), askers, terms.indices.to_numpy(), frequencies, n_docs))
+    winners = stored(_first(_leading_classes(classes, shared, bm25, k), k, "item", "score DESC, first_id").drop("rank"))
+    shared.destroy()
     return _first(_expand(winners, classes, members, k), k, "item", "score DESC, doc_id")
 
 
