@@ -25,6 +25,7 @@ results = run_concurrently(
     lambda: queries.warc_round_trip(spark, corpus).collect(),
     lambda: queries.substring_dedup(spark, corpus).collect(),
     lambda: queries.html_extraction(spark, corpus).collect(),
+    lambda: queries.lm_scoring(spark, corpus).collect(),
     lambda: queries.shared_prefixes(turns).collect(),
     lambda: decontaminate(docs, items, block_bytes=1000).collect(),
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import TEXTS, sample_table, with_clashing_columns, words_of
 from tests.support import bag, dicts, frame
-from tieout.llm import queries
+from tieout.llm import context_tree, queries
 from tieout.llm.lm_scoring import score_texts
 
 WORD_FIGURES = ("n_tokens", "n_known", "train_tokens", "base_score")
@@ -42,7 +42,7 @@ def word_figures(text, counts):
     return [len(tokens), sum(token in counts for token in tokens), counts.total(), pytest.approx(base)]
 
 
-@pytest.mark.parametrize(("depth", "max_common_entries"), [(4, 40), (2, 0)])
+@pytest.mark.parametrize(("depth", "max_common_entries"), [(4, 40), (2, 0), (3, 1000), (6, 40)])
 def test_scores_equal_the_definitions(spark, depth, max_common_entries):
     chance = random.Random(1)
     texts = [" ".join(chance.choices(["ab", "Abc", "é", "ba"], k=5)) for _ in range(5)]
@@ -72,6 +72,21 @@ def test_scores_equal_the_definitions(spark, depth, max_common_entries):
         assert [row[name] for name in WORD_FIGURES] == word_figures(text, counts)
 
 
+def test_a_context_that_all_grams_share_is_split_and_its_predictions_add_up_to_one(spark, monkeypatch):
+    deal, largest = context_tree._subtrees, []
+
+    def measured(*band):
+        largest.append(deal(*band).groupBy("subtree").count().agg(F.max("count")).first()[0])
+        return deal(*band)
+
+    monkeypatch.setattr(context_tree, "_subtrees", measured)
+    key = f"shiftleft(id % 256, 32) + {int.from_bytes(b' e') << 16} + id DIV 256 * 128 AS key"
+    grams = spark.range(256 * 200).selectExpr(key, "pmod(xxhash64(id), 7) * (id % 3) AS n_train", "1L AS n_all")
+    totals = context_tree.with_log_probability(grams, 4).groupBy(F.expr("key & 65535"))
+    assert [total for _, total in totals.agg(F.sum(F.pow(10, "log10_p"))).collect()] == pytest.approx([1] * 200)
+    assert largest == [512, 256]
+
+
 def test_without_training_a_byte_costs_eight_bits_at_any_length(spark):
     docs = frame(spark, [(1, "word " * 300_000), (2, None)], TEXTS)
     scored = score_texts(docs, F.lit(False)).selectExpr("n_bytes", "n_known", "round(bits_per_byte, 6)")

@@ -5,9 +5,13 @@ contexts: no byte, the last byte, the last two, and so on. Every node holds the
 of its own zeros and ones, and weighs it half and half against the product of its children. A prediction
 therefore mixes the estimates of all depths, each by how well it explains the training data.
 
-A gram is one number: the coded byte on top, then the bytes before it from the nearest down. Subtrees below
-the last two bytes are independent, and Spark weighs them apart. The two levels above them have fewer than
-2^17 nodes whatever the corpus.
+A gram is one number: the coded byte on top, then the bytes before it from the nearest down. The trees are weighed
+from their leaves up, in bands of at most two levels. Within a band the subtrees are independent, and none has more
+than 256^2 grams, however deep the tree and however common its context. Spark adds a band's results up into the
+shorter grams of the band above, and on the way back joins each band to the mixture of all levels above it.
+
+Each band has three columns per decision. Its levels give a gram's bit the probability ``own + rest * deeper``, where
+``deeper`` is that of the band below. ``weighted`` credits the log probability of each top node to one of its grams.
 """
 
 from collections.abc import Iterator
@@ -17,10 +21,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.functions.sql import named
+from tieout.llm.scratch import stored
 
-_SUBTREE_DEPTH = 2
+_DECISIONS = range(8)
+_FIGURES = [f"{figure}_{decided}" for decided in _DECISIONS for figure in ("own", "rest", "weighted")]
+_BAND = ", ".join(["key long", "n_train long", "n_all long", *(f"{figure} double" for figure in _FIGURES)])
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
@@ -55,72 +63,66 @@ def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _decisions(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, dict]]:
-    """Weigh whole subtrees from their leaves up, for each of the eight decisions.
+def _weigh_band(grams: pa.Table, depth: int, n_levels: int) -> pa.Table:
+    """Weigh whole subtrees of ``n_levels``, from the contexts of ``depth`` bytes up.
 
-    Yields every gram's bit, that bit's probability at the top of its subtree and the node above that top, and
-    then what each top passes up to that node. A node is its context followed by the bits already decided.
+    A node is its context followed by the bits already decided. Grams that bring no ``children`` lie at the leaves.
     """
-    keys, counts = grams["key"].to_numpy(), grams["n_train"].to_numpy()
+    keys, counts, band = grams["key"].to_numpy(), grams["n_train"].to_numpy(), grams.select(["key", "n_train", "n_all"])
     marked_byte, context = keys >> 8 * depth | 256, keys & (1 << 8 * depth) - 1
-    for decided in range(8):
+    for decided in _DECISIONS:
         prefix, bit = marked_byte >> 8 - decided, marked_byte >> 7 - decided & 1
-        node, names = pd.factorize(context << 8 | prefix)
-        zeros, ones = np.bincount(node, counts * (1 - bit)), np.bincount(node, counts * bit)
-        weighted, share = _weigh(zeros, ones, None)
-        probability = _mix(bit, zeros[node], ones[node], share[node], np.zeros(len(bit)))
-        for _ in range(depth - _SUBTREE_DEPTH):
-            parent, names = pd.factorize(names >> 16 << 8 | names & 255)
+        node, names, zeros, ones = np.arange(len(keys)), context << 8 | prefix, counts * (1 - bit), counts * bit
+        weighted = grams[f"children_{decided}"].to_numpy() if "children_0" in grams.column_names else None
+        own, rest = np.zeros(len(keys)), np.ones(len(keys))
+        for _ in range(n_levels):
+            parent, names = pd.factorize(names)
             node, zeros, ones = parent[node], np.bincount(parent, zeros), np.bincount(parent, ones)
-            weighted, share = _weigh(zeros, ones, np.bincount(parent, weighted))
-            probability = _mix(bit, zeros[node], ones[node], share[node], probability)
-        above = names >> 16 << 8 | names & 255
-        yield bit, probability, above[node], {"node": above, "zeros": zeros, "ones": ones, "children": weighted}
-
-
-def _upper_levels(subtrees: DataFrame, depth: int) -> list[np.ndarray]:
-    """Zeros, ones and share of every node with one byte of context, and then of those with none."""
-
-    def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams in _whole_subtrees(batches):
-            yield from (pa.record_batch(passed_up) for *_, passed_up in _decisions(grams, depth))
-
-    sums = (
-        subtrees.mapInArrow(tops, "node long, zeros double, ones double, children double")
-        .groupBy("node")
-        .agg(*named(zeros="sum(zeros)", ones="sum(ones)", children="sum(children)"))
-        .toArrow()
+            weighted, share = _weigh(zeros, ones, None if weighted is None else np.bincount(parent, weighted))
+            own, rest = _mix(bit, zeros[node], ones[node], share[node], own), rest * (1 - share[node])
+            names = names >> 16 << 8 | names & 255
+        credited = np.where(pd.Index(node).duplicated(), 0.0, weighted[node])
+        for figure, values in {"own": own, "rest": rest, "weighted": credited}.items():
+            band = band.append_column(f"{figure}_{decided}", [values])
+    return band
+
+
+def _subtrees(grams: DataFrame, depth: int, n_levels: int) -> DataFrame:
+    """The grams dealt out and sorted by ``subtree``, their context at the top of a band of ``n_levels``."""
+    subtree = f"shiftright(key & {(1 << 8 * depth) - 1}, {8 * (n_levels - 1)}) AS subtree"
+    return grams.selectExpr("*", subtree).repartition("subtree").sortWithinPartitions("subtree", "key")
+
+
+def _mixtures(grams: DataFrame, depth: int) -> DataFrame:
+    """The grams with the ``own`` and ``rest`` of all levels from the root down to ``depth`` bytes."""
+    if depth == 1:
+        # The band at the root has at most 256^2 grams in all.
+        root = _weigh_band(grams.toArrow().sort_by("key"), depth, n_levels=2)
+        return F.broadcast(grams.sparkSession.createDataFrame(root, _BAND))
+    n_levels = min(2, depth - 1)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_subtrees(batches):
+            yield from _weigh_band(table, depth, n_levels).to_batches()
+
+    band = stored(_subtrees(grams, depth, n_levels).mapInArrow(weigh, _BAND)).alias("band")
+    shorter = F.shiftright("band.key", 8 * n_levels)
+    children = {f"children_{decided}": f"sum(weighted_{decided})" for decided in _DECISIONS}
+    passed_up = band.groupBy(shorter.alias("key")).agg(*named(n_train="sum(n_train)", n_all="sum(n_all)", **children))
+    above = _mixtures(passed_up, depth - n_levels).alias("above")
+    return band.join(above, shorter == F.col("above.key")).selectExpr(
+        *("band.key", "band.n_train", "band.n_all"),
+        *(f"above.own_{at} + above.rest_{at} * band.own_{at} AS own_{at}" for at in _DECISIONS),
+        *(f"above.rest_{at} * band.rest_{at} AS rest_{at}" for at in _DECISIONS),
     )
-    node, *totals = (column.to_numpy() for column in sums.columns)
-    zeros, ones, children = (np.bincount(node, total, 1 << 16) for total in totals)
-    weighted, share = _weigh(zeros, ones, children)
-    root_zeros, root_ones, root_children = (level.reshape(256, 256).sum(axis=0) for level in (zeros, ones, weighted))
-    root_share = _weigh(root_zeros, root_ones, root_children)[1]
-    return [np.stack((zeros, ones, share)), np.stack((root_zeros, root_ones, root_share))]
 
 
 def with_log_probability(grams: DataFrame, depth: int) -> DataFrame:
-    """Add to each distinct gram (``key``, ``n_train``) ``log10_p``, that of its byte after its ``depth`` bytes.
+    """Each distinct gram's ``key``, ``n_train`` and ``n_all``, and ``log10_p`` of its byte after its ``depth`` bytes.
 
-    A gram with a training count of zero is predicted like any other and leaves the model unchanged. A task
-    holds one subtree at a time, which has at most 256^(depth - 1) grams however large the corpus is.
+    A gram with a training count of zero is predicted like any other and leaves the model unchanged.
     """
-    if not _SUBTREE_DEPTH <= depth <= 6:
-        raise ValueError(f"the depth must be from {_SUBTREE_DEPTH} to 6 bytes")
-    subtrees = (
-        grams.selectExpr("*", f"shiftright(key, {8 * (depth - _SUBTREE_DEPTH)}) & 65535 AS subtree")
-        .repartition("subtree")
-        .sortWithinPartitions("subtree", "key")
-    )
-    upper = grams.sparkSession.sparkContext.broadcast(_upper_levels(subtrees, depth))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        after_one_byte, at_root = upper.value
-        for table in _whole_subtrees(batches):
-            log10_p = np.zeros(len(table))
-            for bit, probability, node, _ in _decisions(table, depth):
-                probability = _mix(bit, *after_one_byte[:, node], probability)
-                log10_p += np.log10(_mix(bit, *at_root[:, node & 255], probability))
-            yield from table.append_column("log10_p", [log10_p]).to_batches()
-
-    return subtrees.mapInArrow(predict, f"{subtrees.schema.toDDL()}, log10_p double").drop("subtree")
+    if not 2 <= depth <= 6:
+        raise ValueError("the depth must be from 2 to 6 bytes")
+    log10_p = " + ".join(f"log10(own_{decided})" for decided in _DECISIONS)
+    return _mixtures(grams, depth).selectExpr("key", "n_train", "n_all", f"{log10_p} AS log10_p")
