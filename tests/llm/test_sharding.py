@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import TEXTS, sample_table, texts_frame, with_clashing_columns
 from tests.support import bag, dicts, frame
-from tieout.llm import queries
+from tieout.llm import queries, sharding
 from tieout.llm.sharding import assign_shards, shard_documents, write_shards
 
 
@@ -50,6 +50,15 @@ def test_small_groups_next_to_a_giant_are_still_told_apart(spark, monkeypatch):
     assert_optimal(dicts(assign_shards(texts_frame(spark, texts), 4)), texts, 4)
 
 
+@pytest.mark.parametrize("n_edges", [0, 1, 2, 15, 16, 100_000])
+def test_edges_are_searched_exactly_and_without_a_python_worker(spark, n_edges):
+    edges = np.sort(np.random.default_rng(n_edges).integers(-90, 90, n_edges)) << 56
+    values = spark.range(-100, 100).selectExpr("shiftleft(id, 56) AS end")
+    passed = values.withColumn("n", sharding._edges_passed(edges, "end"))
+    assert all(n == np.searchsorted(edges, value, side="right") for value, n in passed.collect())
+    assert "Python" not in passed._jdf.queryExecution().simpleString()
+
+
 def test_odd_rows_keep_their_text_and_columns_and_are_written_in_order(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, "x" * 3_000_000), (4, "twice"), (4, "twice"), (None, "twice"), (4, "same id")]
     sharded = shard_documents(with_clashing_columns(frame(spark, rows, TEXTS), "shard", "digest", "_key", "placed"), 9)

@@ -12,7 +12,6 @@ places, until every cut is a real boundary, and so is optimal.
 from bisect import bisect_left, bisect_right
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +26,12 @@ _CELLS_PER_REFINEMENT = 1 << 17
 
 
 def _edges_passed(edges: np.ndarray, column: str) -> Column:
-    """How many of the sorted ``edges`` are at most the column's value."""
-
-    @F.arrow_udf("int")
-    def edges_passed(values: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(edges, values.to_numpy(), side="right"), pa.int32())
-
-    return edges_passed(column)
+    """How many of the sorted ``edges`` are at most the column's value, by a binary search with halving steps."""
+    # Spark folds the text into one array constant, far faster than it parses as many literals.
+    listed = f"try_cast(split('{','.join(map(str, edges))}', ',') AS ARRAY<BIGINT>)"
+    steps = ", ".join(str(1 << power) for power in reversed(range(max(len(edges).bit_length(), 1))))
+    advance = f"(n, step) -> IF(get({listed}, n + step - 1) <= `{column}`, n + step, n)"
+    return F.expr(f"aggregate(array({steps}), 0, {advance})")
 
 
 class _Boundaries:
@@ -41,7 +39,8 @@ class _Boundaries:
 
     def __init__(self, groups: DataFrame, edges: np.ndarray):
         summary = named(low="min(end)", high="max(end)", n="count(*)", first="min(digest)", last="max(digest)")
-        cells = groups.groupBy(_edges_passed(edges, "end")).agg(*summary).toArrow().sort_by("low").to_pydict()
+        by_cell = groups.withColumn("cell", _edges_passed(edges, "end")).groupBy("cell")
+        cells = by_cell.agg(*summary).toArrow().sort_by("low").to_pydict()
         self.low, self.high, self.n = [0, *cells["low"]], [0, *cells["high"]], [1, *cells["n"]]
         self.digest_ending_at = dict(zip(cells["low"] + cells["high"], cells["first"] + cells["last"]))
         self.total = self.high[-1]
