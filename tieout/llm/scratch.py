@@ -1,25 +1,44 @@
 """Intermediate tables in the shared checkpoint folder, whose disk space is given back early."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sources.scratch import scratch_path, short_lived_scratch
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session with writes under way: their number, and the caller's own value of the setting.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = Lock()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so of writes that overlap, only the last to end puts it back."""
+    with _writes_lock:
+        n_writes, setting = _writes.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _writes[spark] = n_writes + 1, setting
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if n_writes := _writes.pop(spark)[0] - 1:
+                _writes[spark] = n_writes, setting
+            else:
+                spark.conf.set(_FREE_SHUFFLES, setting)
+
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a table that outlives any executor; free the shuffles it took."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    setting = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 
