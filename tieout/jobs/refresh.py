@@ -4,26 +4,33 @@ A store notes the version of the warehouse that it shows. A refresh finds what h
 that the two versions do not share, matches only the entities that those rows can affect, and puts the results in
 the place of the old ones. The daily figures are sums, so they are corrected by the difference. Everything is
 committed together, and equals a full rebuild.
+
+Another as-of date adds the entities of the days in between to those that are matched. All other exceptions are aged
+where they stand, and new or expired waivers are applied to them, in one pass over the queue and none over the sources.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.functions.sql import literal, named
+from tieout.functions.sql import literal, named, one_of
 from tieout.jobs.layers import FACTS
 from tieout.jobs.loading import copy_sources, load_runs
 from tieout.jobs.rates import load_rates
-from tieout.operators import kpis
+from tieout.jobs.waivers import WAIVERS, read_waivers, record_waivers
+from tieout.operators import controls, kpis
 from tieout.operators.insights import queue
 from tieout.operators.joins import union_all
 from tieout.operators.key_sets import KeySet, rows_with
 from tieout.operators.matching import payments
 from tieout.operators.staging import stage
+from tieout.operators.waivers import with_waivers, without_waivers
 from tieout.parallel import map_concurrently, run_concurrently
 from tieout.plans.books import RECONCILED_TABLES, Books
 from tieout.plans.impact import Impact, ids_in, net_changes, signed
-from tieout.policy import DEFAULT_POLICY, Policy
+from tieout.policy import DEFAULT_POLICY, Period, Policy
 from tieout.session import configure
 from tieout.shapes import SHAPES
 from tieout.sources.catalog import DELIVERED
@@ -55,16 +62,30 @@ def _table(store: TableStore, name: str) -> SortedTable:
     return SortedTable(store, name, _SORT_KEYS[name], FACTS.get(name))
 
 
+def _exchange_waivers(store: TableStore, granted: DataFrame | None) -> bool:
+    """Put ``granted`` in the place of a store's waivers, and return whether they differ from those."""
+    earlier = store.get(WAIVERS)
+    if granted is None:
+        store.forget(WAIVERS)
+        return earlier is not None
+    granted = record_waivers(granted, store)
+    return earlier is None or not net_changes(signed(earlier, granted), granted.columns).isEmpty()
+
+
 class _Follower:
     """One refresh of some marts in ``store``. Without an ``impact``, there is nothing sound to start from."""
 
-    def __init__(self, warehouse: TableStore, store: TableStore, policy: Policy, marts: list[str]):
+    def __init__(
+        self, warehouse: TableStore, store: TableStore, policy: Policy, marts: list[str], waivers: DataFrame | None
+    ):
         self.warehouse, self.store, self.policy, self.marts = warehouse, store, policy, marts
-        self._subject = [str(warehouse.root), repr(policy), marts]
-        self.impact = None
+        self._subject = [str(warehouse.root), repr(replace(policy, as_of=date.min)), marts]
+        self._has_other_waivers = _exchange_waivers(store, waivers)
+        self.impact = self.earlier_policy = None
         if store.notes.get("built_from") == self._subject:
             shown = TableStore(warehouse.spark, str(warehouse.root), store.notes["warehouse_version"])
-            self.impact = Impact.between(shown, warehouse)
+            self.earlier_policy = replace(policy, as_of=date.fromisoformat(store.notes["marts_as_of"]))
+            self.impact = Impact.between(shown, warehouse, Period.crossed(self.earlier_policy.as_of, policy.as_of))
 
     def update(self) -> dict[str, DataFrame]:
         """Write the marts, and return the rows that each lost and gained. A new mart has gained all."""
@@ -72,21 +93,30 @@ class _Follower:
         if len(self.marts) > 1:
             books.share_ledger()
         models = {name: getattr(books, name) for name in self.marts}
+        models[QUEUE] = self._waived(models[QUEUE])
         write = self._patch if self.impact else self._rebuild
         return map_concurrently(self.store.spark, lambda name: write(name, models[name]), models)
 
+    def _waived(self, exceptions: DataFrame) -> DataFrame:
+        return with_waivers(exceptions, self.store[WAIVERS], self.policy) if WAIVERS in self.store else exceptions
+
     def _rebuild(self, name: str, model: DataFrame) -> DataFrame:
         earlier = self.store.get(name)
-        rows = _table(self.store, name).replace(materialize(model))
+        rows = _table(self.store, name).replace(materialize(model)).select(*SHAPES[name].columns)
         if earlier is None:
             return signed(rows.limit(0), rows)
         return net_changes(signed(earlier.select(*rows.columns), rows), rows.columns)
 
     def _patch(self, name: str, model: DataFrame) -> DataFrame:
-        """Only the files with a row that really differs are rewritten."""
+        """Only the files with a row that really differs are rewritten, or the queue for another date or waivers."""
         key, impact = _SORT_KEYS[name], self.impact
         affected = {QUEUE: impact.entities, CAPTURES: impact.events, PAYOUTS: impact.payouts}[name]
-        old, new = (affected.among(rows, *key[: len(affected.keys.columns)]) for rows in (self.store[name], model))
+        entity = key[: len(affected.keys.columns)]
+        old, new = (affected.among(rows, *entity) for rows in (self.store[name], model))
+        if name == QUEUE and (impact.crossed or self._has_other_waivers):
+            others = without_waivers(affected.apart_from(self.store[name], *entity))
+            standing = self._waived(controls.carried_over(others, self.policy))
+            return materialize(self._rebuild(name, new.unionByName(standing)))
         changes = materialize(net_changes(signed(old, new), model.columns))
         _table(self.store, name).exchange(KeySet(changes.select(*key)), changes.where("_sign > 0").drop("_sign"))
         return changes
@@ -95,12 +125,14 @@ class _Follower:
         """Publish the marts, without any test results of an earlier build, which no longer describe them."""
         for name in ("findings", "summary"):
             self.store.forget(name)
-        self.store.commit(built_from=self._subject, warehouse_version=self.warehouse.version)
+        self.store.commit(
+            built_from=self._subject, warehouse_version=self.warehouse.version, marts_as_of=str(self.policy.as_of)
+        )
 
 
 def refresh_queue(warehouse: TableStore, store: TableStore, policy: Policy) -> DataFrame:
     """Bring the queue in ``store`` up to the warehouse, and return the exceptions that open, close or change."""
-    follower = _Follower(warehouse, store, policy, [QUEUE])
+    follower = _Follower(warehouse, store, policy, [QUEUE], waivers=None)
     changes = follower.update()[QUEUE]
     follower.commit()
     before, after = (changes.where(side).drop("_sign") for side in ("_sign < 0", "_sign > 0"))
@@ -123,11 +155,12 @@ def _restated_captures(impact: Impact, captures: DataFrame, queue_changes: DataF
     turned = net_changes(queue_changes, ["entity_type", "entity_id", "exception_status"])
     invoices, payouts, events = map_concurrently(
         captures.sparkSession,
-        lambda kind: ids_in(turned.where(f"entity_type = {literal(kind)}").select("entity_id")),
-        ("INVOICE", "SETTLEMENT", "FINANCIAL_EVENT"),
+        lambda kinds: ids_in(turned.where(one_of("entity_type", kinds)).select("entity_id")),
+        (("INVOICE",), ("SETTLEMENT",), ("CAPTURE", "FINANCIAL_EVENT")),
     ).values()
     return ids_in(
         impact.events.keys,
+        events.keys,
         rows_with(captures, invoice_id=invoices, settlement_id=payouts).select("capture_id"),
         events.among(impact.after["financial_events"], "financial_event_id").select("original_capture_id"),
     )
@@ -151,12 +184,14 @@ def _corrected_parts(follower: _Follower, earlier: Sources, queue_changes: DataF
     impact, store = follower.impact, follower.store
     captures = _restated_captures(impact, store[CAPTURES], queue_changes)
 
-    def share(sources: Sources, marts: Sources, side: str) -> Sources:
+    def share(sources: Sources, marts: Sources, policy: Policy, side: str) -> Sources:
         exceptions = kpis.exception_daily(queue_changes.where(side))
-        return {**_share_of(impact.invoices, captures, sources, marts, follower.policy), "exception_daily": exceptions}
+        return {**_share_of(impact.invoices, captures, sources, marts, policy), "exception_daily": exceptions}
 
     old, new = run_concurrently(
-        store.spark, lambda: share(impact.before, earlier, "_sign < 0"), lambda: share(impact.after, store, "_sign > 0")
+        store.spark,
+        lambda: share(impact.before, earlier, follower.earlier_policy, "_sign < 0"),
+        lambda: share(impact.after, store, follower.policy, "_sign > 0"),
     )
 
     def corrected(name: str) -> DataFrame:
@@ -185,13 +220,16 @@ def _tally(name: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def refresh_marts(warehouse: TableStore, store: TableStore, policy: Policy) -> DataFrame:
+def refresh_marts(
+    warehouse: TableStore, store: TableStore, policy: Policy, waivers: DataFrame | None = None
+) -> DataFrame:
     """Bring the four marts in ``store`` up to the warehouse, and return how many rows of each that changed.
 
-    They are built in full the first time, and whenever the policy or the warehouse is another one than before.
+    They are built in full the first time, and whenever the warehouse or a limit of the policy is another one than
+    before. Under ``waivers``, the queue also has each exception's ``original_status`` and ``waiver_id``.
     """
     earlier = TableStore(store.spark, str(store.root), store.version)
-    follower = _Follower(warehouse, store, policy, list(_SORT_KEYS))
+    follower = _Follower(warehouse, store, policy, list(_SORT_KEYS), waivers)
     changes = follower.update()
     if follower.impact:
         parts = _corrected_parts(follower, earlier, changes[QUEUE])
@@ -205,15 +243,20 @@ def refresh_marts(warehouse: TableStore, store: TableStore, policy: Policy) -> D
     return union_all(_tally(name, store[name], rows) for name, rows in changes.items())
 
 
+def _warehouse_beside(store: TableStore, inputs: Sources) -> TableStore:
+    warehouse = TableStore(store.spark, str(store.root / "warehouse"))
+    if not warehouse:
+        copy_sources(inputs, warehouse, RECONCILED_TABLES)
+    return warehouse
+
+
 def load_and_refresh(inputs: Sources, store: TableStore, policy: Policy, refresh: Refresh) -> DataFrame:
     """Load the landed files among ``inputs`` into a ``warehouse`` beside the store, and refresh the store from that.
 
     The first call starts the warehouse as a copy of the source tables, and the store from that copy. Each step
     commits on its own, so a stopped call is simply made again. The inputs are never changed.
     """
-    warehouse = TableStore(store.spark, str(store.root / "warehouse"))
-    if not warehouse:
-        copy_sources(inputs, warehouse, RECONCILED_TABLES)
+    warehouse = _warehouse_beside(store, inputs)
     started_with = TableStore(store.spark, str(warehouse.root), version=1)
 
     def load() -> None:
@@ -225,8 +268,29 @@ def load_and_refresh(inputs: Sources, store: TableStore, policy: Policy, refresh
     return refresh(warehouse, store, policy)
 
 
+def move_marts(inputs: Sources, store: TableStore, opening: date, policy: Policy, waivers: DataFrame) -> DataFrame:
+    """Move the marts from the as-of date ``opening`` to the policy's, and return the queue as it then stands.
+
+    The first call copies the source tables into a ``warehouse`` beside the store, and builds the opening marts.
+    """
+    warehouse = _warehouse_beside(store, inputs)
+    if not store:
+        refresh_marts(warehouse, store, replace(policy, as_of=opening), waivers)
+    refresh_marts(warehouse, store, policy, waivers)
+    return store[QUEUE]
+
+
 def follow_warehouse(
-    spark: SparkSession, warehouse_dir: str, marts_dir: str, *, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    warehouse_dir: str,
+    marts_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    waiver_file: str | None = None,
 ) -> DataFrame:
-    """Bring the marts in a folder up to a warehouse, matching again only what its loads have affected."""
-    return refresh_marts(TableStore(configure(spark), warehouse_dir), TableStore(spark, marts_dir), policy)
+    """Bring the marts in a folder up to a warehouse, matching again only what its loads and the as-of date affect.
+
+    Only the waivers in ``waiver_file`` hold afterwards, so a call without one withdraws all.
+    """
+    warehouse, store = TableStore(configure(spark), warehouse_dir), TableStore(spark, marts_dir)
+    return refresh_marts(warehouse, store, policy, read_waivers(spark, waiver_file) if waiver_file else None)

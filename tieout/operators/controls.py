@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.functions.aggregates import only_if
 from tieout.functions.money import MONEY, convert, largest_gap
@@ -86,6 +87,10 @@ def _aging(day: str, allowance: int, policy: Policy) -> dict[str, str]:
     }
 
 
+# The codes that age, each with the field of the policy that holds its allowance.
+_ALLOWANCES = {"MISSING_SETTLEMENT": "settlement_days", "MISSING_BANK_RECEIPT": "bank_days"}
+
+
 def _if_billed_in_eur(amount: str) -> str:
     """Invoices have no rate of their own, so their amounts are reported only when they are EUR already."""
     return only_if(amount, "invoice_currency = 'EUR'")
@@ -353,6 +358,16 @@ def evaluate(
     )
 
 
+def carried_over(exceptions: DataFrame, policy: Policy) -> DataFrame:
+    """Rows of a queue that still stand on the policy's as-of date, with the age, status and severity of that day."""
+    aging = {code: _aging("business_date", getattr(policy, limit), policy) for code, limit in _ALLOWANCES.items()}
+    restated = {"as_of_date": literal(policy.as_of)}
+    for column, field in {"age_days": "age_days", "exception_status": "status", "severity": "severity"}.items():
+        by_code = case_of("exception_code", {code: fields[field] for code, fields in aging.items()})
+        restated[column] = f"coalesce({by_code}, {column})"
+    return exceptions.withColumns({column: F.expr(sql) for column, sql in restated.items()})
+
+
 def restate(exceptions: DataFrame, scenarios: Iterable[tuple[Policy, Mapping[str, str]]]) -> DataFrame:
     """Repeat each exception for every policy, with the ``status`` that it has there; null if it is not raised.
 
@@ -374,7 +389,7 @@ def restate(exceptions: DataFrame, scenarios: Iterable[tuple[Policy, Mapping[str
     }
     aged = {
         code: f"IF(business_date + {allowance} >= as_of, 'PENDING', 'OPEN_BREAK')"
-        for code, allowance in (("MISSING_SETTLEMENT", "settlement_days"), ("MISSING_BANK_RECEIPT", "bank_days"))
+        for code, allowance in _ALLOWANCES.items()
     }
     status = only_if(
         f"coalesce({case_of('exception_code', aged)}, exception_status)",

@@ -2,6 +2,8 @@
 
 Every link is followed from the old and from the new version of a row, so an item that moves to another payout
 affects both. Each step is a lookup of a set of keys, so no source table is shuffled unless that set is large.
+
+Moving the as-of date, either way, affects what is dated on the days that it crosses, and the events paid out on them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tieout.functions.dates import within
 from tieout.functions.sql import literal, named
 from tieout.operators.joins import asof_join, union_all
 from tieout.operators.key_sets import KeySet, rows_with
@@ -17,6 +20,7 @@ from tieout.operators.matching.valuation import with_reference_rate
 from tieout.operators.staging import stage
 from tieout.parallel import map_concurrently, run_concurrently
 from tieout.plans.books import RECONCILED_TABLES
+from tieout.policy import Period
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 from tieout.sources.tables import Sources
@@ -51,13 +55,15 @@ def ids_in(*columns: DataFrame) -> KeySet:
 class Impact:
     """The reach of the ``changes`` that lead from the tables ``before`` to those ``after``.
 
+    ``crossed`` are the days by which the as-of date has moved in the meantime, if it has.
+
     Attributes:
-        invoices, events, payouts: The ids whose exceptions or facts may differ. No others can.
+        invoices, events, payouts: The ids whose exceptions or facts may differ. Those of all others can only age.
         entities: All of those as the queue names them, by id and type.
     """
 
-    def __init__(self, before: Sources, after: Sources, changes: Mapping[str, DataFrame]):
-        self.before, self.after, self._changes = before, after, changes
+    def __init__(self, before: Sources, after: Sources, changes: Mapping[str, DataFrame], crossed: Period | None):
+        self.before, self.after, self._changes, self.crossed = before, after, changes, crossed
         self._spark = after["invoices"].sparkSession
         self._moved_events, self._edited_invoices, self._touched_lines = run_concurrently(
             self._spark, self._find_moved_events, self._find_edited_invoices, self._find_touched_lines
@@ -69,10 +75,24 @@ class Impact:
         self.entities = KeySet(*(ids.keys.selectExpr("*", literal(kind)) for kind, ids in kinds.items()))
 
     @classmethod
-    def between(cls, before: TableStore, after: TableStore) -> "Impact":
+    def between(cls, before: TableStore, after: TableStore, crossed: Period | None = None) -> "Impact":
         """The reach of everything that happened between two versions of a warehouse."""
         changes = map_concurrently(after.spark, lambda name: changed_rows(before, after, name), RECONCILED_TABLES)
-        return cls(before, {name: after[name] for name in RECONCILED_TABLES}, changes)
+        return cls(before, {name: after[name] for name in RECONCILED_TABLES}, changes, crossed)
+
+    def _on_crossed_days(self, name: str, day: str) -> DataFrame:
+        return self.after[name].where(within(day, self.crossed) if self.crossed else "false")
+
+    def _crossed_events(self) -> DataFrame:
+        """These are found by their instants, whose bounds reach the Parquet scan."""
+        if not self.crossed:
+            return self.after["financial_events"].limit(0)
+        first, last = literal(self.crossed.start), literal(self.crossed.end)
+        in_days = f"event_at >= TIMESTAMP({first}) AND event_at < TIMESTAMP({last} + 1)"
+        return self.after["financial_events"].where(in_days)
+
+    def _crossed_payouts(self) -> DataFrame:
+        return self._on_crossed_days("settlements", "settlement_date").select("settlement_id")
 
     def _revalued_events(self) -> DataFrame:
         """The events that get another rate. Only those from the first day with such a rate on are read."""
@@ -113,20 +133,23 @@ class Impact:
         return self._touched_lines.where(may_be_of_type).select("source_reference")
 
     def _find_invoices(self) -> KeySet:
-        naming = (self._changes["payment_attempts"], self._moved_events.where(IS_CAPTURE))
+        crossed = self._on_crossed_days("invoices", "invoice_date")
+        naming = (self._changes["payment_attempts"], self._moved_events.where(IS_CAPTURE), crossed)
         return ids_in(self._edited_invoices.keys, *(rows.select("invoice_id") for rows in naming))
 
     def _find_events(self) -> KeySet:
         changed, events = self._changes["financial_events"], self.after["financial_events"]
         shown = ["settlement_id", "settlement_date", "status", "bank_reference"]
+        edited = net_changes(self._changes["settlements"], shown).select("settlement_id")
         parents, recounted, headers = run_concurrently(
             self._spark,
             lambda: ids_in(changed.where(IS_CAPTURE).select(_EVENT_ID)),
             lambda: ids_in(changed.where(IS_CAPTURE).select("invoice_id"), self._edited_invoices.keys),
-            lambda: ids_in(net_changes(self._changes["settlements"], shown).select("settlement_id")),
+            lambda: ids_in(edited, self._crossed_payouts()),
         )
         naming = (
             self._moved_events,
+            self._crossed_events(),
             self._changes["settlement_items"],
             parents.among(events, "original_capture_id"),
             recounted.among(events, "invoice_id"),
@@ -141,7 +164,7 @@ class Impact:
     def _find_payouts(self) -> KeySet:
         quoted = ids_in(self._changes["statement_transactions"].select("payment_reference"))
         credited = quoted.among(self.after["settlements"], "bank_reference")
-        naming = (self._changes["settlements"], self._changes["settlement_items"], credited)
+        naming = (self._changes["settlements"], self._changes["settlement_items"], credited, self._crossed_payouts())
         return ids_in(*(rows.select("settlement_id") for rows in naming), self._reposted("SETTLEMENT"))
 
     def _billing_evidence(self) -> dict[str, DataFrame]:

@@ -1,7 +1,7 @@
 """The parameters that Finance sets: control thresholds, provider terms, waivers and reporting periods."""
 
 from dataclasses import dataclass, fields
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 
@@ -95,6 +95,11 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends on {self.end}, before its start on {self.start}")
 
+    @classmethod
+    def crossed(cls, one: date, other: date) -> "Period | None":
+        """The days that only the later of two as-of dates covers; ``None`` if they are the same."""
+        return None if one == other else cls(min(one, other) + timedelta(days=1), max(one, other))
+
 
 DEFAULT_POLICY = Policy()
 DEFAULT_TERMS = Terms()

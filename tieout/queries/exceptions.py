@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.layers import publish_model
-from tieout.jobs.refresh import load_and_refresh, refresh_queue
+from tieout.jobs.refresh import load_and_refresh, move_marts, refresh_queue
 from tieout.jobs.waivers import publish_waived
 from tieout.operators import controls
 from tieout.operators.insights import cases, queue
@@ -165,3 +165,19 @@ def apply_exception_waivers(
     """Every exception's status under the waivers, and the captures that it excludes; publishes what follows."""
     books, store = Books.open(spark, source_dir, policy), TableStore.for_job(spark, output_dir, "waived")
     return publish_waived(books, waiver_table(spark, waivers), store)
+
+
+def advance_marts(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    opening: date = date(2026, 1, 29),
+    waivers: Sequence[Waiver] = STANDING_WAIVERS,
+    policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Move the four marts from ``opening`` to the as-of date without a rebuild; return how each exception stands."""
+    store, granted = TableStore.for_job(spark, output_dir, "marts"), waiver_table(spark, waivers)
+    return move_marts(open_sources(spark, source_dir), store, opening, policy, granted).select(
+        "exception_id", "as_of_date", "age_days", "severity", "original_status", "exception_status", "waiver_id"
+    )
