@@ -6,7 +6,7 @@ the place of the old ones. The daily figures are sums, so they are corrected by
 committed together, and equals a full rebuild.
 
 Another as-of date adds the entities of the days in between to those that are matched. All other exceptions are aged
-where they stand, and new or expired waivers are applied to them, in one pass over the queue and none over the sources.
+where they stand, and new or expired waivers are applied to them, without matching any of them again.
 """
 
 from collections.abc import Callable
