@@ -9,12 +9,13 @@ from datetime import UTC, datetime
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from tests.llm.support import prose, sample_table, with_clashing_columns
 from tests.support import bag, by_key, dicts, frame
 from tieout.llm import queries
 from tieout.llm.warc import read_archives, resolve_revisits, write_archives
-from tieout.llm.warc_format import parse_archive
+from tieout.llm.warc_format import cut_archive, parse_archive
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 HEAD = "WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Date: 2026-01-02T03:04:05Z\r\n"
@@ -111,6 +112,40 @@ def test_no_damaged_byte_or_cut_gives_wrong_content_or_costs_another_record(dict
     assert outcomes(skippable(13, b"not a dictionary") + first) == ["BAD_DICTIONARY", "BAD_FRAME"]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 300, 10_000])
+def test_the_parts_of_a_cut_archive_hold_its_records_at_their_offsets_whatever_is_damaged(dictionary, part_bytes):
+    chance = random.Random(4)
+    nested = chance.randbytes(400) + compressed(record(b"inner")) + chance.randbytes(400)
+    blocks = [prose(chance, 20).encode(), b"", nested, *(prose(chance, 30).encode() for _ in range(6))]
+    frames = [compressed(record(block), dictionary) for block in blocks]
+    sound = skippable(13, compressed(dictionary.as_bytes())) + skippable(0, b"\n").join(frames)
+
+    def places(parts):
+        found = (row for shift, part in parts for row in parse_archive([part], 1 << 20, shift))
+        return [(row["offset"], row["length"], row.get("payload")) for row in found]
+
+    assert [payload for _, _, payload in places(cut_archive([sound], part_bytes, 1 << 20))] == blocks
+    for at in range(0, len(sound), 3):
+        for archive in (sound[:at] + bytes([sound[at] ^ 0xFF]) + sound[at + 1 :], sound[:at]):
+            pieces = (archive[start : start + 97] for start in range(0, len(archive), 97))
+            assert places(cut_archive(pieces, part_bytes, 1 << 20)) == places([(0, archive)])
+
+
+def test_a_large_archive_is_decoded_by_many_tasks_into_the_same_rows(spark, tmp_path, dictionary):
+    chance, head = random.Random(5), skippable(13, dictionary.as_bytes())
+    frames = [compressed(record(prose(chance, 200).encode()), dictionary) for _ in range(1500)]
+    (tmp_path / "large.warc.zst").write_bytes(b"".join([head, *frames[:700], b"junk", *frames[700:]]))
+    (tmp_path / "small.warc.zst").write_bytes(head + frames[0])
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    whole, spread = (
+        read_archives(session, tmp_path, strict=False, **options).withColumn("headers", F.to_json("headers"))
+        for options in ({}, {"task_bytes": 8000})
+    )
+    assert bag(spread) == bag(whole) and whole.count() == 1502
+    assert max(bag(spread.select(F.spark_partition_id())).values()) < 750
+
+
 def test_damage_stops_a_strict_read_and_is_a_row_otherwise(spark, tmp_path):
     sound = compressed(record(b"sound"))
     (tmp_path / "a.warc.zst").write_bytes(sound + b"junk" + sound)

@@ -1,14 +1,15 @@
 """Read and write Zstandard-compressed web archives (``.warc.zst``).
 
 Spark itself opens and commits the files, so they may lie on any storage that it reaches, and a task that is lost
-leaves nothing behind. An archive is one task, because its frames need the dictionary at its head. It is streamed
-in both directions, so its size costs no memory.
+leaves nothing behind. An archive is streamed in both directions, so its size costs no memory. One task opens it,
+because its frames need the dictionary at its head. If it is large, that task only cuts it between frames, and the
+parts, still compressed and each with the dictionary, are decoded all over the cluster.
 """
 
 import base64
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -28,6 +29,7 @@ from tieout.sources.file_bytes import each_file, read_pieces
 from tieout.sources.files import SharedPath
 
 _DICTIONARY_BYTES = 32 * 1024
+_PART_BYTES = 8 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7F<>]")
 # Spark's text writer ends every row with a line feed, which this turns into the content of a skippable frame.
@@ -47,7 +49,9 @@ _PARSED = pa.schema(
 )
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30, task_bytes: int = 1 << 28
+) -> DataFrame:
     """One row per record of the ``.zst`` archive at ``path``, or of all those under it. None give no rows.
 
     A row has its ``archive`` and its frame's ``offset`` and ``length`` there, its ``headers`` by lower-case name,
@@ -59,12 +63,17 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
     next frame. The errors are ``BAD_DICTIONARY``, ``BAD_FRAME``, ``TRUNCATED``, ``TOO_LARGE`` (beyond
     ``max_record_bytes``), ``BAD_VERSION``, ``BAD_HEADER``, ``MISSING_HEADER``, ``BAD_DATE``, ``BAD_LENGTH`` (also for
     a frame with more or less than one record) and ``BAD_DIGEST``.
+
+    An archive of more than ``task_bytes`` is shuffled in parts, so that many tasks decode it. That changes no record,
+    but a frame whose damaged length leads beyond the end of its part is called ``TRUNCATED``.
     """
+    if task_bytes < 1:
+        raise ValueError(f"task_bytes must be positive, got {task_bytes}")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(archives: Iterable[tuple[str, int, Iterable[bytes]]]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for archive, _, content in each_file(batches, FRAME_MAGIC):
-            for record in warc_format.parse_archive(content, max_record_bytes):
+        for archive, shift, content in archives:
+            for record in warc_format.parse_archive(content, max_record_bytes, shift):
                 if strict and "error" in record:
                     raise ValueError(f"{record['error']} at byte {record['offset']} of {archive}")
                 rows.append(record | {"archive": archive})
@@ -74,8 +83,23 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
                     rows, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(rows, _PARSED)
 
-    records = read_pieces(spark, path, ".zst", FRAME_MAGIC).mapInArrow(parse, from_arrow_schema(_PARSED))
-    return records.select(
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive, _, content in each_file(batches, FRAME_MAGIC):
+            for shift, part in warc_format.cut_archive(content, min(task_bytes, _PART_BYTES), max_record_bytes):
+                yield pa.record_batch({"archive": [archive], "shift": [shift], "part": [part]})
+
+    def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return parse((archive, 0, content) for archive, _, content in each_file(batches, FRAME_MAGIC))
+
+    def parse_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return parse((row["archive"], row["shift"], [row["part"]]) for batch in batches for row in batch.to_pylist())
+
+    # Spark applies a condition on the size while it lists the files, so each is opened once.
+    pieces, schema = read_pieces(spark, path, ".zst", FRAME_MAGIC), from_arrow_schema(_PARSED)
+    parts = pieces.where(f"size > {task_bytes}").mapInArrow(cut, "archive string, shift long, part binary")
+    of_large = parts.hint("rebalance", "archive", "shift").mapInArrow(parse_parts, schema)
+    of_small = pieces.where(f"size <= {task_bytes}").mapInArrow(parse_files, schema)
+    return of_small.union(of_large).select(
         "*",
         *named(
             record_type="headers['warc-type']",

@@ -126,8 +126,8 @@ class _Frames:
         del self._ahead[:n_bytes]
         self.offset += n_bytes
 
-    def _decode(self) -> bytes:
-        """Find the frame's end from the headers of its blocks, then decode it and verify its checksum."""
+    def _measure(self) -> tuple[int, int]:
+        """The frame's length, from the headers of its blocks, and the most bytes that it can decode to."""
         self.has(18)
         header = bytes(self._ahead[:18])
         stated, end = zstandard.get_frame_parameters(header), zstandard.frame_header_size(header)
@@ -141,9 +141,7 @@ class _Frames:
         size = room if stated.content_size == zstandard.CONTENTSIZE_UNKNOWN else stated.content_size
         if size > self._max_bytes:
             raise Damage("TOO_LARGE")
-        content = self._decoder.decompress(self._peek(0, end), max_output_size=size)
-        self._advance(end)
-        return content
+        return end, size
 
     def _load_dictionary(self, content: bytes) -> None:
         try:
@@ -154,8 +152,8 @@ class _Frames:
         except (Damage, zstandard.ZstdError):
             raise Damage("BAD_DICTIONARY") from None
 
-    def take(self) -> bytes | None:
-        """The content of the next frame; ``None`` if it is a skippable one. A damaged frame is not consumed."""
+    def take(self, decode: bool = True) -> bytes | None:
+        """The next frame, decoded or as stored; ``None`` if it is a skippable one. A damaged frame is not consumed."""
         magic = self._number(0, 4)
         if magic & ~0xF == SKIPPABLE_MAGIC:
             content = self._peek(8, 8 + self._number(4, 4))
@@ -164,9 +162,13 @@ class _Frames:
             self._advance(8 + len(content))
             return None
         try:
-            return self._decode()
+            end, size = self._measure()
+            frame = self._peek(0, end)
+            content = self._decoder.decompress(frame, max_output_size=size) if decode else frame
         except zstandard.ZstdError:
             raise Damage("BAD_FRAME") from None
+        self._advance(end)
+        return content
 
     def skip_damage(self) -> None:
         """Go on to the next place that looks like the start of a frame, or to the end."""
@@ -179,7 +181,41 @@ class _Frames:
         self._advance(found)
 
 
-def parse_archive(pieces: Iterable[bytes], max_record_bytes: int) -> Iterator[dict]:
+def cut_archive(pieces: Iterable[bytes], part_bytes: int, max_record_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Cut an archive between its frames, without decoding any, into archives of about ``part_bytes``.
+
+    Each begins with the dictionary, and comes with the ``shift`` that turns its offsets into those of the whole.
+    Every byte goes into a part, damaged or not.
+    """
+    held, head, start = bytearray(), b"", 0
+
+    def holding() -> Iterator[bytes]:
+        for piece in pieces:
+            held.extend(piece)
+            yield piece
+
+    def part_before(offset: int) -> tuple[int, bytes]:
+        lead = head if start else b""
+        return start - len(lead), lead + held[: offset - start]
+
+    frames = _Frames(holding(), max_record_bytes)
+    while frames.has(1):
+        offset = frames.offset
+        try:
+            is_record = frames.take(decode=False) is not None
+        except Damage:
+            frames.skip_damage()
+            continue
+        if is_record and offset - start >= part_bytes:
+            yield part_before(offset)
+            del held[: offset - start]
+            start = offset
+        elif not is_record and offset == 0:
+            head = bytes(held[: frames.offset])
+    yield part_before(frames.offset)
+
+
+def parse_archive(pieces: Iterable[bytes], max_record_bytes: int, shift: int = 0) -> Iterator[dict]:
     """Each record as :func:`parse_record` gives it, or else an ``error``, with its ``offset`` and ``length``."""
     frames = _Frames(pieces, max_record_bytes)
     while frames.has(1):
@@ -192,4 +228,4 @@ def parse_archive(pieces: Iterable[bytes], max_record_bytes: int) -> Iterator[di
             record = {"error": str(damage)}
             if frames.offset == offset:
                 frames.skip_damage()
-        yield record | {"offset": offset, "length": frames.offset - offset}
+        yield record | {"offset": shift + offset, "length": frames.offset - offset}
