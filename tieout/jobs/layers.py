@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import DataTestError
+from tieout.jobs import mart_checks
 from tieout.operators.joins import union_all
 from tieout.operators.matching.payments import IS_CAPTURE
 from tieout.operators.quality import findings, gate, invariants, tables, totals, types
@@ -38,7 +39,6 @@ _CONTROL_COLUMNS = {
 
 # The fact tables, each with the date by whose month it is laid out.
 FACTS = {"payment_reconciliation": "capture_date", "settlement_reconciliation": "settlement_date"}
-_SUMMARIES = ("reconciliation_exceptions", "finance_daily")
 
 
 def publish(
@@ -53,10 +53,8 @@ def publish(
     is_current = built_from is not None and store.notes.get("built_from") == built_from
     if not is_current:
         layer(books, store)
-    if stop_on_failure and (failure := store["findings"].first()) is not None:
-        raise DataTestError(
-            f"{failure.model_name} fails {failure.check_name}; all findings are in {store.folders('findings')[0]}"
-        )
+    if stop_on_failure:
+        require_no_findings(store)
     if is_current:
         books.adopt(store)
     else:
@@ -64,6 +62,13 @@ def publish(
     return store["summary"]
 
 
+def require_no_findings(store: TableStore) -> None:
+    """Raise :class:`DataTestError` if any row of a store has failed a test."""
+    if (failure := store["findings"].first()) is not None:
+        folders = " and ".join(store.folders("findings"))
+        raise DataTestError(f"{failure.model_name} fails {failure.check_name}; all findings are in {folders}")
+
+
 def publish_model(books: Books, name: str, output_dir: str | None) -> DataFrame:
     """Replace a single model in a store, without tests, and return it as stored."""
     rows = getattr(books, name)
@@ -109,7 +114,7 @@ def matching(books: Books, store: TableStore) -> None:
     failures = [
         findings.key_findings(census),
         invariants.skipped_rates(books.events_with_fx, books.staged("fx_rates")),
-        _violations(store, _CONTROL_COLUMNS, invariants.MATCHING),
+        invariants.row_findings({name: store[name] for name in _CONTROL_COLUMNS}, invariants.MATCHING),
     ]
     _report(store, failures, totals.model_totals(store, _CONTROL_COLUMNS, census))
 
@@ -119,14 +124,7 @@ def marts(books: Books, store: TableStore) -> None:
     books.share_ledger()
     _store_models(books, store, [*FACTS, "reconciliation_exceptions"])
     _store_models(books, store, ["finance_daily"])
-    failures = [
-        findings.key_findings(_key_census(books, FACTS)),
-        *(findings.repeated_keys(store[name], name, SHAPES[name].key) for name in _SUMMARIES),
-        _violations(store, [*FACTS, *_SUMMARIES], invariants.marts(books.policy)),
-    ]
-    _report(store, failures, totals.conservation(books.sources, store, books.policy))
-    leaks = findings.violations(store["summary"], "marts", ["measure_name"], not_conserved="NOT is_conserved")
-    store.append("findings", leaks)
+    mart_checks.check_all(store, books.sources, books.policy)
 
 
 def close_gate(books: Books, store: TableStore) -> None:
@@ -156,14 +154,6 @@ def _report(store: TableStore, failures: Iterable[DataFrame], summary: DataFrame
     store.replace_all({"findings": union_all(failures), "summary": summary})
 
 
-def _violations(store: TableStore, models: Iterable[str], checks: invariants.Invariants) -> DataFrame:
-    def of_model(name: str) -> DataFrame:
-        conditions = invariants.missing_values(name) | checks.get(name, {})
-        return findings.violations(store[name], name, SHAPES[name].key, **conditions)
-
-    return union_all(map(of_model, models))
-
-
 def _key_census(books: Books, models: Iterable[str]) -> DataFrame:
     return union_all(
         findings.key_census(getattr(books, name), name, SHAPES[name].key, _driving_keys(books, SHAPES[name].key))

@@ -3,7 +3,7 @@
 A store notes the version of the warehouse that it shows. A refresh finds what has changed since from the files
 that the two versions do not share, matches only the entities that those rows can affect, and puts the results in
 the place of the old ones. The daily figures are sums, so they are corrected by the difference. Everything is
-committed together, and equals a full rebuild.
+tested (:mod:`tieout.jobs.mart_checks`) and committed together, and equals a full rebuild.
 
 Another as-of date adds the entities of the days in between to those that are matched. All other exceptions are aged
 where they stand, and new or expired waivers are applied to them, without matching any of them again.
@@ -16,8 +16,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.sql import literal, named, one_of
-from tieout.jobs.layers import FACTS
+from tieout.jobs.layers import FACTS, require_no_findings
 from tieout.jobs.loading import copy_sources, load_runs
+from tieout.jobs.mart_checks import CAPTURES, DAILY, PAYOUTS, QUEUE, Edition, check_all, check_changes
 from tieout.jobs.rates import load_rates
 from tieout.jobs.waivers import WAIVERS, read_waivers, record_waivers
 from tieout.operators import controls, kpis
@@ -39,9 +40,6 @@ from tieout.sources.sorted_table import SortedTable
 from tieout.sources.store import TableStore
 from tieout.sources.tables import Sources
 
-QUEUE, CAPTURES, PAYOUTS = "reconciliation_exceptions", "payment_reconciliation", "settlement_reconciliation"
-DAILY = "finance_daily"
-
 Refresh = Callable[[TableStore, TableStore, Policy], DataFrame]
 
 # The marts that have a row per entity, sorted so that an entity's rows are found together.
@@ -81,11 +79,12 @@ class _Follower:
         self.warehouse, self.store, self.policy, self.marts = warehouse, store, policy, marts
         self._subject = [str(warehouse.root), repr(replace(policy, as_of=date.min)), marts]
         self._has_other_waivers = _exchange_waivers(store, waivers)
-        self.impact = self.earlier_policy = None
+        self.impact = self.earlier = None
         if store.notes.get("built_from") == self._subject:
             shown = TableStore(warehouse.spark, str(warehouse.root), store.notes["warehouse_version"])
-            self.earlier_policy = replace(policy, as_of=date.fromisoformat(store.notes["marts_as_of"]))
-            self.impact = Impact.between(shown, warehouse, Period.crossed(self.earlier_policy.as_of, policy.as_of))
+            earlier_policy = replace(policy, as_of=date.fromisoformat(store.notes["marts_as_of"]))
+            self.earlier = Edition(TableStore(store.spark, str(store.root), store.version), shown, earlier_policy)
+            self.impact = Impact.between(shown, warehouse, Period.crossed(earlier_policy.as_of, policy.as_of))
 
     def update(self) -> dict[str, DataFrame]:
         """Write the marts, and return the rows that each lost and gained. A new mart has gained all."""
@@ -121,10 +120,14 @@ class _Follower:
         _table(self.store, name).exchange(KeySet(changes.select(*key)), changes.where("_sign > 0").drop("_sign"))
         return changes
 
+    def check(self) -> None:
+        """Test what has changed, or everything if there are no earlier results to start from."""
+        if self.earlier and "findings" in self.earlier.marts:
+            check_changes(self.earlier, Edition(self.store, self.warehouse, self.policy))
+        else:
+            check_all(self.store, self.warehouse, self.policy)
+
     def commit(self) -> None:
-        """Publish the marts, without any test results of an earlier build, which no longer describe them."""
-        for name in ("findings", "summary"):
-            self.store.forget(name)
         self.store.commit(
             built_from=self._subject, warehouse_version=self.warehouse.version, marts_as_of=str(self.policy.as_of)
         )
@@ -134,6 +137,9 @@ def refresh_queue(warehouse: TableStore, store: TableStore, policy: Policy) -> D
     """Bring the queue in ``store`` up to the warehouse, and return the exceptions that open, close or change."""
     follower = _Follower(warehouse, store, policy, [QUEUE], waivers=None)
     changes = follower.update()[QUEUE]
+    # The test results of an earlier build no longer describe the queue.
+    for name in ("findings", "summary"):
+        store.forget(name)
     follower.commit()
     before, after = (changes.where(side).drop("_sign") for side in ("_sign < 0", "_sign > 0"))
     return queue.material_changes(queue.pair_up(before, after))
@@ -179,9 +185,9 @@ def _share_of(invoices: KeySet, captures: KeySet, sources: Sources, marts: Sourc
     return _daily_parts(own, {CAPTURES: facts, QUEUE: touching}, policy)
 
 
-def _corrected_parts(follower: _Follower, earlier: Sources, queue_changes: DataFrame) -> dict[str, DataFrame]:
+def _corrected_parts(follower: _Follower, queue_changes: DataFrame) -> dict[str, DataFrame]:
     """The stored sums, less the old share of the affected rows and plus their new one."""
-    impact, store = follower.impact, follower.store
+    impact, store, earlier = follower.impact, follower.store, follower.earlier.marts
     captures = _restated_captures(impact, store[CAPTURES], queue_changes)
 
     def share(sources: Sources, marts: Sources, policy: Policy, side: str) -> Sources:
@@ -190,7 +196,7 @@ def _corrected_parts(follower: _Follower, earlier: Sources, queue_changes: DataF
 
     old, new = run_concurrently(
         store.spark,
-        lambda: share(impact.before, earlier, follower.earlier_policy, "_sign < 0"),
+        lambda: share(impact.before, earlier, follower.earlier.policy, "_sign < 0"),
         lambda: share(impact.after, store, follower.policy, "_sign > 0"),
     )
 
@@ -221,23 +227,33 @@ def _tally(name: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def refresh_marts(
-    warehouse: TableStore, store: TableStore, policy: Policy, waivers: DataFrame | None = None
+    warehouse: TableStore,
+    store: TableStore,
+    policy: Policy,
+    waivers: DataFrame | None = None,
+    stop_on_failure: bool = False,
 ) -> DataFrame:
     """Bring the four marts in ``store`` up to the warehouse, and return how many rows of each that changed.
 
     They are built in full the first time, and whenever the warehouse or a limit of the policy is another one than
     before. Under ``waivers``, the queue also has each exception's ``original_status`` and ``waiver_id``.
+
+    The ``findings`` and ``summary`` of their data tests are published with them. With ``stop_on_failure``, any finding
+    raises :class:`~tieout.errors.DataTestError` instead, and the earlier version stays.
     """
     earlier = TableStore(store.spark, str(store.root), store.version)
     follower = _Follower(warehouse, store, policy, list(_SORT_KEYS), waivers)
     changes = follower.update()
     if follower.impact:
-        parts = _corrected_parts(follower, earlier, changes[QUEUE])
+        parts = _corrected_parts(follower, changes[QUEUE])
     else:
         parts = _daily_parts(warehouse, store, policy) | {"exception_daily": kpis.exception_daily(store[QUEUE])}
     sums = store.replace_all({name: parts[name].drop("amount_reconciliation_rate") for name in _DAILY_PARTS})
     labelled = payments.with_product(kpis.combine_daily(*sums.values()), warehouse["products"])
     daily = store.replace(DAILY, labelled.select(*SHAPES[DAILY].columns))
+    follower.check()
+    if stop_on_failure:
+        require_no_findings(store)
     follower.commit()
     changes[DAILY] = net_changes(signed(earlier.get(DAILY, daily.limit(0)), daily), daily.columns)
     return union_all(_tally(name, store[name], rows) for name, rows in changes.items())
@@ -287,10 +303,12 @@ def follow_warehouse(
     *,
     policy: Policy = DEFAULT_POLICY,
     waiver_file: str | None = None,
+    stop_on_failure: bool = False,
 ) -> DataFrame:
     """Bring the marts in a folder up to a warehouse, matching again only what its loads and the as-of date affect.
 
     Only the waivers in ``waiver_file`` hold afterwards, so a call without one withdraws all.
     """
     warehouse, store = TableStore(configure(spark), warehouse_dir), TableStore(spark, marts_dir)
-    return refresh_marts(warehouse, store, policy, read_waivers(spark, waiver_file) if waiver_file else None)
+    waivers = read_waivers(spark, waiver_file) if waiver_file else None
+    return refresh_marts(warehouse, store, policy, waivers, stop_on_failure)

@@ -4,14 +4,14 @@ They restate the models' arithmetic in other terms on purpose. A test that share
 model would pass whatever the model did.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.sql import any_of, case_of, literal, one_of
 from tieout.operators.controls import CODES
-from tieout.operators.joins import broadcast_if_small
+from tieout.operators.joins import broadcast_if_small, union_all
 from tieout.operators.kpis import CAPTURE_STATUSES
 from tieout.operators.matching.ledger import EVENT_GAPS, SETTLEMENT_GAPS
 from tieout.operators.matching.payments import IS_CAPTURE, IS_REVERSAL
@@ -69,6 +69,14 @@ def missing_values(model: str) -> dict[str, str]:
     return {f"null_in:{column}": f"{column} IS NULL" for column in required if column != "product_id"}
 
 
+def row_findings(models: Mapping[str, DataFrame], checks: Invariants) -> DataFrame:
+    """A finding for each row of some models that lacks a required value or meets one of its model's ``checks``."""
+    return union_all(
+        violations(rows, name, SHAPES[name].key, **missing_values(name), **checks.get(name, {}))
+        for name, rows in models.items()
+    )
+
+
 def skipped_rates(valued_events: DataFrame, rates: DataFrame) -> DataFrame:
     """A finding for each event for which the rate after the one it used, or the first, was already out."""
     successors = rates.selectExpr(

@@ -13,6 +13,8 @@ from tieout.operators.staging import amount_columns
 from tieout.policy import Policy
 from tieout.sources.tables import Sources
 
+_IS_CONSERVED = "abs(source_value - mart_value) <= 0.01 AS is_conserved"
+
 
 def row_count_gaps(built: Mapping[str, DataFrame], expected: Mapping[str, DataFrame]) -> DataFrame:
     """A finding for each built table that has more or fewer rows than the expected one of the same name."""
@@ -103,5 +105,16 @@ def conservation(sources: Sources, marts: Mapping[str, DataFrame], policy: Polic
         union_all(measured, fill_missing=True)
         .groupBy("measure_name")
         .agg(*named(source_value="max(before)", mart_value="max(after)"))
-        .selectExpr("*", "abs(source_value - mart_value) <= 0.01 AS is_conserved")
+        .selectExpr("*", _IS_CONSERVED)
+    )
+
+
+def corrected(stored: DataFrame, dropped: DataFrame, added: DataFrame) -> DataFrame:
+    """Stored :func:`conservation` totals, less those of some ``dropped`` rows and plus those of some ``added`` ones."""
+    taken_out = dropped.selectExpr("measure_name", "-source_value AS source_value", "-mart_value AS mart_value")
+    return (
+        union_all([stored, added, taken_out], fill_missing=True)
+        .groupBy("measure_name")
+        .agg(*named(source_value=total("source_value"), mart_value=total("mart_value")))
+        .selectExpr("*", _IS_CONSERVED)
     )
