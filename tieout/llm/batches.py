@@ -1,6 +1,7 @@
 """Run numpy and Arrow code over columns, in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1024
 
+OverBatches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -27,12 +30,31 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def _release_memory() -> None:
+    """Give back what Arrow and numpy have freed. Spark reuses its Python workers, which would stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releases_memory(work: OverBatches) -> OverBatches:
+    """Make a function for ``mapInArrow`` give its working memory back when its partition ends."""
+
+    @wraps(work)
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _release_memory()
+
+    return over_partition
+
+
 def per_chunk(returns: str) -> Callable:
     """Make a column function of ``work(texts, *other_columns)``, which maps one chunk to one Arrow array."""
 
     def decorate(work: Callable[..., pa.Array]) -> Callable[..., Column]:
         def over_batch(*columns: pa.Array) -> pa.Array:
-            return pa.concat_arrays([work(*(column[part] for column in columns)) for part in chunks(columns[0])])
+            results = [work(*(column[part] for column in columns)) for part in chunks(columns[0])]
+            _release_memory()
+            return pa.concat_arrays(results)
 
         over_batch.__name__ = work.__name__
         # The mark keeps the optimizer from running the work once for a filter and again for the result.
@@ -74,6 +96,7 @@ def sum_vectors(
     ``finish`` turns each sum into values of the SQL type ``element`` before it leaves its executor.
     """
 
+    @releases_memory
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:

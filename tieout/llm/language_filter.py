@@ -5,6 +5,7 @@ therefore halved by a hash of the text, and each half is scored, once, against w
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tieout.llm.scratch import stored
 
 _BAND = "length(bin(n_trigrams))"
 _BANDS = np.arange(65)
+_BARS = pa.schema({"lang_pred": pa.string(), "usual": pa.list_(pa.float64())})
 
 
 def _usual_scores(scored: DataFrame, min_examples: int) -> dict[str, list[float]]:
@@ -51,7 +53,8 @@ def keep_labelled_languages(
     scored = stored(one.union(other).where(F.col("text").rlike(r"\p{L}")).drop("text"))
 
     usual = _usual_scores(scored, min_examples)
-    bars = docs.sparkSession.createDataFrame(list(usual.items()), "lang_pred string, usual array<double>")
+    # Rows given as a list would start a second pool of Python workers on every executor.
+    bars = docs.sparkSession.createDataFrame(pa.table([list(usual), list(usual.values())], schema=_BARS))
     resembles = f"score >= greatest({min_score}, {min_share} * usual[{_BAND}])"
     stays = f"usual IS NULL OR NOT {one_of('lang', usual)} OR {resembles}"
     return scored.join(F.broadcast(bars), "lang_pred", "left").where(stays).select("doc.*")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import chunks, per_chunk, struct_of, sum_vectors, whole_text, with_fields
+from tieout.llm.batches import chunks, per_chunk, releases_memory, struct_of, sum_vectors, whole_text, with_fields
 from tieout.llm.words import scramble
 
 UNDETERMINED = "und"
@@ -95,12 +95,14 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048, max_languages: int
     if len(languages) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
 
+    @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
             for part in chunks(batch["text"]):
                 yield pa.record_batch(list(_count_trigrams(batch["text"][part], keys[part])), ["trigram", "key", "n"])
 
+    @releases_memory
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, rows = np.unique(batch["key"].to_numpy(), return_inverse=True)

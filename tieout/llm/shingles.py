@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
-from tieout.llm.batches import chunks, per_chunk, struct_of, sum_vectors
+from tieout.llm.batches import chunks, per_chunk, releases_memory, struct_of, sum_vectors
 from tieout.llm.words import NOT_SPACE, Words, places, run_hashes, scramble
 
 PARITY_WORDS = 8
@@ -60,13 +60,16 @@ def commonness(texts: DataFrame, shingling: Shingling) -> Broadcast:
     of level 0 is known to be in few documents.
     """
 
+    @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(_COUNTERS, np.int64)
         for batch in batches:
             for part in chunks(batch["text"]):
                 np.add.at(counters, shingling.occurrences(batch["text"][part])[0] % _COUNTERS, 1)
-        if counters.any():
-            yield pa.record_batch({"key": np.arange(_COUNTER_BLOCKS), "vector": np.split(counters, _COUNTER_BLOCKS)})
+        # A batch is copied several times outside the executor's heap, so the counters leave block by block.
+        for key, block in enumerate(np.split(counters, _COUNTER_BLOCKS)):
+            if block.any():
+                yield pa.record_batch({"key": [key], "vector": [block]})
 
     def to_levels(block: np.ndarray) -> np.ndarray:
         return np.frexp(block // (2 * np.median(block) + 8))[1].astype(np.int8)
