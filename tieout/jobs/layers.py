@@ -142,10 +142,11 @@ def is_clean(scorecard: DataFrame) -> bool:
 
 
 def _store_models(books: Books, store: TableStore, names: Iterable[str]) -> None:
+    """A finished fact row is wider than any that its joins move, so the task that made it also writes it."""
     models = {name: getattr(books, name) for name in names}
 
     def write(name: str) -> DataFrame:
-        return store.replace(name, models[name], layout=Layout(by_month_of=FACTS.get(name)))
+        return store.replace(name, models[name], layout=Layout(by_month_of=FACTS.get(name)), across_files=False)
 
     books.adopt(map_concurrently(store.spark, write, models))
 
