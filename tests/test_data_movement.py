@@ -1,10 +1,12 @@
 """Jobs over whole tables must not compute, shuffle or read the same rows more often than they need to."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql
 from tieout import Books
-from tieout.jobs import layers
+from tieout.jobs import layers, refresh
+from tieout.policy import DEFAULT_POLICY
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
@@ -35,3 +37,17 @@ def test_facts_are_packed_tightly_and_not_shuffled_by_month(spark, tmp_path, tan
     assert all("/month=" in file and ".zstd." in file for file in store[PAYOUTS].inputFiles())
     assert all(".zstd." in file for file in materialize(spark.range(3)).inputFiles())
     assert_matches_sql(store[PAYOUTS], tangled_dir, PAYOUTS)
+
+
+def has_sorted_files(rows, key):
+    keys = (pq.ParquetFile(file.removeprefix("file://")).read()[key].to_pylist() for file in rows.inputFiles())
+    return all(in_file == sorted(in_file) for in_file in keys)
+
+
+def test_rebuilt_facts_are_written_by_the_tasks_that_match_them(spark, tmp_path, tangled_dir, written_plans):
+    store = TableStore(spark, tmp_path / "marts")
+    follower = refresh._Follower(TableStore(spark, tmp_path / "warehouse"), store, DEFAULT_POLICY, [PAYOUTS], None)
+    follower._rebuild(PAYOUTS, Books.open(spark, tangled_dir).settlement_reconciliation)
+    assert "Join" in written_plans[PAYOUTS] and "rangepartitioning" not in written_plans[PAYOUTS]
+    assert has_sorted_files(store[PAYOUTS], "settlement_id")
+    assert_matches_sql(store[PAYOUTS], tangled_dir, PAYOUTS)

@@ -100,8 +100,10 @@ class _Follower:
         return with_waivers(exceptions, self.store[WAIVERS], self.policy) if WAIVERS in self.store else exceptions
 
     def _rebuild(self, name: str, model: DataFrame) -> DataFrame:
-        earlier = self.store.get(name)
-        rows = _table(self.store, name).replace(materialize(model)).select(*SHAPES[name].columns)
+        """The facts are wide, and their months keep related rows together, so each task writes those it matched."""
+        earlier, table = self.store.get(name), _table(self.store, name)
+        stored = table.replace(model, across_files=False) if name in FACTS else table.replace(materialize(model))
+        rows = stored.select(*SHAPES[name].columns)
         if earlier is None:
             return signed(rows.limit(0), rows)
         return net_changes(signed(earlier.select(*rows.columns), rows), rows.columns)

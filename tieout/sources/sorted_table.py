@@ -38,9 +38,13 @@ class SortedTable:
         """The rows in the ranges that cover the first column of ``keys``: all with those keys, and maybe more."""
         return self.store[self.name].where(cover(keys).admit(self.key[0]))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self.store.replace(self.name, rows, layout=self._layout)
+    def replace(self, rows: DataFrame, across_files: bool = True) -> DataFrame:
+        """Make ``rows`` the whole table.
+
+        Sorting ``across_files`` computes them twice, first for a sample, and shuffles them. Without it they stay
+        divided as they come. Lookups still skip the pages of each sorted file, but close keys may lie in many files.
+        """
+        return self.store.replace(self.name, rows, layout=self._layout, across_files=across_files)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without reading any, and return them as stored."""
