@@ -1,12 +1,15 @@
 """Jobs over whole tables must not compute, shuffle or read the same rows more often than they need to."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag, delivery_records, frame, run_files
 from tieout import Books
-from tieout.jobs import layers, refresh
+from tieout.jobs import layers, loading, refresh
 from tieout.policy import DEFAULT_POLICY
+from tieout.sources.catalog import TABLES
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 
@@ -51,3 +54,22 @@ def test_rebuilt_facts_are_written_by_the_tasks_that_match_them(spark, tmp_path,
     assert "Join" in written_plans[PAYOUTS] and "rangepartitioning" not in written_plans[PAYOUTS]
     assert has_sorted_files(store[PAYOUTS], "settlement_id")
     assert_matches_sql(store[PAYOUTS], tangled_dir, PAYOUTS)
+
+
+def invoices(numbers):
+    return [{"invoice_id": f"INV-{number:04d}"} for number in numbers]
+
+
+def load_invoices(spark, folder, numbers, initial=None):
+    records = frame(spark, delivery_records(R1=run_files(invoices=invoices(numbers))), "delivery_records")
+    warehouse = TableStore(spark, folder)
+    loading.load_runs(records, warehouse, initial, tables=[TABLES["invoices"]])
+    return warehouse["invoices"]
+
+
+def test_a_first_load_does_not_shuffle_the_table_that_it_starts_from(spark, tmp_path, written_plans):
+    initial = {"invoices": frame(spark, invoices(range(199, -1, -1)), "invoices")}
+    loaded = load_invoices(spark, tmp_path, range(190, 210), initial)
+    assert "rangepartitioning" not in written_plans["invoices"]
+    assert has_sorted_files(loaded, "invoice_id")
+    assert bag(loaded.select("invoice_id")) == Counter((row["invoice_id"],) for row in invoices(range(210)))
