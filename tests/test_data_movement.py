@@ -73,3 +73,11 @@ def test_a_first_load_does_not_shuffle_the_table_that_it_starts_from(spark, tmp_
     assert "rangepartitioning" not in written_plans["invoices"]
     assert has_sorted_files(loaded, "invoice_id")
     assert bag(loaded.select("invoice_id")) == Counter((row["invoice_id"],) for row in invoices(range(210)))
+
+
+def test_a_load_into_an_empty_warehouse_parses_its_records_after_dividing_them(spark, tmp_path, written_plans):
+    loaded = load_invoices(spark, tmp_path, range(99, -1, -1))
+    after_shuffle, before_shuffle = written_plans["invoices"].split("Exchange rangepartitioning")
+    assert "split(" in after_shuffle and "split(" not in before_shuffle
+    assert has_sorted_files(loaded, "invoice_id")
+    assert bag(loaded.select("invoice_id")) == Counter((row["invoice_id"],) for row in invoices(range(100)))
