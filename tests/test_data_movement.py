@@ -1,5 +1,6 @@
 """Jobs over whole tables must not compute, shuffle or read the same rows more often than they need to."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from tests.support import assert_matches_sql, bag, delivery_records, frame, run_files
 from tieout import Books
 from tieout.jobs import layers, loading, refresh
+from tieout.operators.ordering import with_row_number
 from tieout.policy import DEFAULT_POLICY
 from tieout.sources.catalog import TABLES
 from tieout.sources.scratch import materialize
@@ -81,3 +83,13 @@ def test_a_load_into_an_empty_warehouse_parses_its_records_after_dividing_them(s
     assert "split(" in after_shuffle and "split(" not in before_shuffle
     assert has_sorted_files(loaded, "invoice_id")
     assert bag(loaded.select("invoice_id")) == Counter((row["invoice_id"],) for row in invoices(range(100)))
+
+
+def test_sorted_rows_are_numbered_without_another_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(3000).selectExpr("id", "nullif(id % 3, 0) AS kind").repartition(5)
+    numbered = with_row_number(rows, ["id"], within=["kind"])
+    assert not re.search("Window|Exchange hash", plan_of(numbered))
+    assert bag(numbered.select("id", "row_no")) == Counter((number, number // 3 + 1) for number in range(3000))
