@@ -93,3 +93,15 @@ def test_sorted_rows_are_numbered_without_another_shuffle(spark):
     numbered = with_row_number(rows, ["id"], within=["kind"])
     assert not re.search("Window|Exchange hash", plan_of(numbered))
     assert bag(numbered.select("id", "row_no")) == Counter((number, number // 3 + 1) for number in range(3000))
+
+
+def test_the_stored_queue_rolls_the_ledger_up_once(spark, tangled_dir, monkeypatch):
+    inputs = []
+
+    def note_inputs(rows):
+        inputs.append(" ".join(rows.inputFiles()))
+        return materialize(rows)
+
+    monkeypatch.setattr("tieout.plans.books.materialize", note_inputs)
+    assert_matches_sql(Books.open(spark, tangled_dir).queue, tangled_dir, "reconciliation_exceptions")
+    assert sum("journal_lines" in files for files in inputs) == 1
