@@ -105,3 +105,11 @@ def test_the_stored_queue_rolls_the_ledger_up_once(spark, tangled_dir, monkeypat
     monkeypatch.setattr("tieout.plans.books.materialize", note_inputs)
     assert_matches_sql(Books.open(spark, tangled_dir).queue, tangled_dir, "reconciliation_exceptions")
     assert sum("journal_lines" in files for files in inputs) == 1
+
+
+def test_a_warehouse_starts_as_a_copy_without_a_shuffle(spark, tmp_path, written_plans):
+    given, warehouse = frame(spark, invoices(range(199, -1, -1)), "invoices"), TableStore(spark, tmp_path)
+    loading.copy_sources({"invoices": given}, warehouse, ["invoices"])
+    assert "Exchange" not in written_plans["invoices"]
+    assert has_sorted_files(warehouse["invoices"], "invoice_id")
+    assert bag(warehouse["invoices"]) == bag(given)
