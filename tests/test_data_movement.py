@@ -6,13 +6,14 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, bag, delivery_records, frame, run_files
+from tests.support import assert_matches_sql, bag, delivery_records, files_of, frame, run_files
 from tieout import Books
-from tieout.jobs import layers, loading, refresh
+from tieout.jobs import layers, load_audit, loading, refresh
 from tieout.operators.ordering import with_row_number
 from tieout.policy import DEFAULT_POLICY
 from tieout.sources.catalog import TABLES
 from tieout.sources.scratch import materialize
+from tieout.sources.sorted_table import SortedTable
 from tieout.sources.store import TableStore
 
 PAYOUTS = "settlement_reconciliation"
@@ -113,3 +114,24 @@ def test_a_warehouse_starts_as_a_copy_without_a_shuffle(spark, tmp_path, written
     assert "Exchange" not in written_plans["invoices"]
     assert has_sorted_files(warehouse["invoices"], "invoice_id")
     assert bag(warehouse["invoices"]) == bag(given)
+
+
+def test_a_reload_audit_hashes_only_the_files_that_differ(spark, tmp_path, monkeypatch):
+    hashed = set()
+
+    def note_inputs(rows):
+        hashed.update(file.rpartition("/")[2] for file in rows.inputFiles())
+        return materialize(rows)
+
+    monkeypatch.setattr("tieout.sources.store.ROWS_PER_SORTED_FILE", 10)
+    monkeypatch.setattr("tieout.operators.range_digests.materialize", note_inputs)
+    warehouse = TableStore(spark, tmp_path)
+    table = SortedTable(warehouse, "invoices", ["invoice_id"])
+    table.replace(frame(spark, invoices(range(50)), "invoices"))
+    warehouse.commit()
+    earlier = TableStore(spark, tmp_path)
+    table.merge(frame(spark, [{"invoice_id": "INV-0003", "total_minor": 5}, *invoices([4, 50])], "invoices"))
+
+    assert bag(load_audit._changes(TABLES["invoices"], earlier, warehouse)) == {("invoices", 51, 2): 1}
+    shared = {file.rpartition("/")[2] for file in files_of(earlier["invoices"]) & files_of(warehouse["invoices"])}
+    assert len(shared) == 4 and hashed and not hashed & shared

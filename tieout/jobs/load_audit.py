@@ -8,8 +8,9 @@ from tieout.functions.sql import literal, named
 from tieout.jobs.loading import current_table, load_runs
 from tieout.operators.joins import union_all
 from tieout.operators.merge import count_changes
+from tieout.parallel import map_concurrently
 from tieout.sources import deliveries
-from tieout.sources.catalog import DELIVERED, Table
+from tieout.sources.catalog import DELIVERED, TABLES, Table
 from tieout.sources.scratch import materialize
 from tieout.sources.store import TableStore
 from tieout.sources.tables import Sources
@@ -48,9 +49,9 @@ def audit_reload(records: DataFrame, warehouse: TableStore, initial: Sources) ->
         .join(log, "run_id", "left_semi")
         .selectExpr(f"{deliveries.TABLE_NAME} AS table_name", "expected_count AS manifest_count")
     )
-    changes = (_changes(table, between, warehouse) for table in DELIVERED)
+    changes = map_concurrently(warehouse.spark, lambda name: _changes(TABLES[name], between, warehouse), before)
     return (
-        union_all([batches, promised, log, union_all(changes)], fill_missing=True)
+        union_all([batches, promised, log, union_all(changes.values())], fill_missing=True)
         .groupBy("table_name")
         .agg(*named(**{measure: whole_total(measure) for measure in _MEASURES}))
     )
@@ -79,7 +80,14 @@ def _rows_per_batch(**moments: Sources) -> DataFrame:
     )
 
 
-def _changes(table: Table, before: Sources, after: Sources) -> DataFrame:
+def _changes(table: Table, before: TableStore, after: TableStore) -> DataFrame:
+    """Stored files never change, so those that both versions list are read only for their keys."""
+
+    def beyond(own: TableStore, other: TableStore) -> DataFrame:
+        rows = own.beyond(other, table.name)
+        return own[table.name].limit(0) if rows is None else rows
+
     compared = [column for column in table.stored_columns if column not in (table.key, "_loaded_at")]
-    counts = count_changes(before[table.name], after[table.name], table.key, compared)
+    unshared = beyond(before, after), beyond(after, before)
+    counts = count_changes(before[table.name], after[table.name], table.key, compared, unshared)
     return counts.selectExpr(f"{literal(table.name)} AS table_name", "*")
