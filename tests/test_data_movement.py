@@ -10,11 +10,13 @@ from tests.support import assert_matches_sql, bag, delivery_records, files_of, f
 from tieout import Books
 from tieout.jobs import layers, load_audit, loading, refresh
 from tieout.operators.ordering import with_row_number
+from tieout.plans.books import RECONCILED_TABLES
 from tieout.policy import DEFAULT_POLICY
 from tieout.sources.catalog import TABLES
 from tieout.sources.scratch import materialize
 from tieout.sources.sorted_table import SortedTable
 from tieout.sources.store import TableStore
+from tieout.sources.tables import SourceFolder
 
 PAYOUTS = "settlement_reconciliation"
 
@@ -59,6 +61,22 @@ def test_rebuilt_facts_are_written_by_the_tasks_that_match_them(spark, tmp_path,
     assert_matches_sql(store[PAYOUTS], tangled_dir, PAYOUTS)
 
 
+def test_a_first_build_reads_its_queue_off_the_stored_facts(spark, tmp_path, tangled_dir, monkeypatch):
+    inputs, rebuild = {}, refresh._Follower._rebuild
+
+    def note_inputs(follower, name, model):
+        inputs[name] = set(model.inputFiles())
+        return rebuild(follower, name, model)
+
+    monkeypatch.setattr(refresh._Follower, "_rebuild", note_inputs)
+    warehouse, marts = (TableStore(spark, tmp_path / name) for name in ("warehouse", "marts"))
+    loading.copy_sources(SourceFolder(spark, tangled_dir), warehouse, RECONCILED_TABLES)
+    refresh.refresh_marts(warehouse, marts, DEFAULT_POLICY)
+    assert all(inputs[refresh.QUEUE].isdisjoint(table.inputFiles()) for table in warehouse.values())
+    assert all(inputs[refresh.QUEUE].issuperset(marts[name].inputFiles()) for name in layers.FACTS)
+    assert_matches_sql(marts[refresh.QUEUE], tangled_dir, refresh.QUEUE)
+
+
 def invoices(numbers):
     return [{"invoice_id": f"INV-{number:04d}"} for number in numbers]
 

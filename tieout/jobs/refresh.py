@@ -30,7 +30,7 @@ from tieout.operators.staging import stage
 from tieout.operators.waivers import with_waivers, without_waivers
 from tieout.parallel import map_concurrently, run_concurrently
 from tieout.plans.books import RECONCILED_TABLES, Books
-from tieout.plans.impact import Impact, ids_in, net_changes, signed
+from tieout.plans.impact import EVENT_LINKS, Impact, ids_in, net_changes, signed
 from tieout.policy import DEFAULT_POLICY, Period, Policy
 from tieout.session import configure
 from tieout.shapes import SHAPES
@@ -54,6 +54,12 @@ _DAILY_PARTS = {
     "payment_daily": "capture_count",
     "exception_daily": "exception_count",
 }
+# What the daily figures read of a payment fact.
+_DAILY_CAPTURE_COLUMNS = tuple(
+    """capture_id invoice_id settlement_id product_id capture_date capture_currency capture_amount capture_amount_eur
+    refund_amount refund_amount_eur chargeback_amount chargeback_amount_eur net_capture_amount
+    net_capture_amount_eur""".split()
+)
 
 
 def _table(store: TableStore, name: str) -> SortedTable:
@@ -85,17 +91,32 @@ class _Follower:
             earlier_policy = replace(policy, as_of=date.fromisoformat(store.notes["marts_as_of"]))
             self.earlier = Edition(TableStore(store.spark, str(store.root), store.version), shown, earlier_policy)
             self.impact = Impact.between(shown, warehouse, Period.crossed(earlier_policy.as_of, policy.as_of))
+        self.books = Books(self.impact.evidence if self.impact else warehouse, policy)
 
     def update(self) -> dict[str, DataFrame]:
         """Write the marts, and return the rows that each lost and gained. A new mart has gained all."""
-        books = Books(self.impact.evidence if self.impact else self.warehouse, self.policy)
         if len(self.marts) > 1:
-            books.share_ledger()
-        models = {name: getattr(books, name) for name in self.marts}
+            if not self.impact:
+                return self._rebuild_all()
+            self.books.share_postings()
+        models = {name: getattr(self.books, name) for name in self.marts}
         models[QUEUE] = self._waived(models[QUEUE])
         write = self._patch if self.impact else self._rebuild
         return map_concurrently(self.store.spark, lambda name: write(name, models[name]), models)
 
+    def _rebuild_all(self) -> dict[str, DataFrame]:
+        """The facts come first and the queue is read off them, so each capture and payout is matched once."""
+        books, store = self.books, self.store
+        run_concurrently(store.spark, books.share_postings, books.share_invoices)
+        captures, payouts, others = run_concurrently(
+            store.spark,
+            lambda: self._rebuild(CAPTURES, books.payment_reconciliation),
+            lambda: self._rebuild(PAYOUTS, books.settlement_reconciliation),
+            books.exceptions_beyond_facts,
+        )
+        exceptions = self._waived(books.queue_from_facts(store[CAPTURES], store[PAYOUTS], others))
+        return {QUEUE: self._rebuild(QUEUE, exceptions), CAPTURES: captures, PAYOUTS: payouts}
+
     def _waived(self, exceptions: DataFrame) -> DataFrame:
         return with_waivers(exceptions, self.store[WAIVERS], self.policy) if WAIVERS in self.store else exceptions
 
@@ -147,10 +168,8 @@ def refresh_queue(warehouse: TableStore, store: TableStore, policy: Policy) -> D
     return queue.material_changes(queue.pair_up(before, after))
 
 
-def _daily_parts(sources: Sources, marts: Sources, policy: Policy) -> dict[str, DataFrame]:
-    """What some invoices and captures add to the daily figures, given the events and exceptions that touch them."""
-    events = sources["financial_events"]
-    invoices = payments.with_capture_count(stage("invoices", sources["invoices"]), events)
+def _daily_parts(invoices: DataFrame, events: DataFrame, marts: Sources, policy: Policy) -> dict[str, DataFrame]:
+    """What counted invoices and captures add to the daily figures, given the events and exceptions that touch them."""
     captures = kpis.with_status(marts[CAPTURES], "capture_id", marts[QUEUE], events)
     return {
         "invoice_daily": kpis.invoice_daily(invoices, policy),
@@ -176,15 +195,16 @@ def _restated_captures(impact: Impact, captures: DataFrame, queue_changes: DataF
 
 def _share_of(invoices: KeySet, captures: KeySet, sources: Sources, marts: Sources, policy: Policy) -> Sources:
     """:func:`_daily_parts` of just the given invoices and captures."""
+    links = sources["financial_events"].select(*EVENT_LINKS)
     events, facts = run_concurrently(
         invoices.keys.sparkSession,
-        lambda: materialize(rows_with(sources["financial_events"], invoice_id=invoices, original_capture_id=captures)),
-        lambda: materialize(captures.among(marts[CAPTURES], "capture_id")),
+        lambda: materialize(rows_with(links, invoice_id=invoices, original_capture_id=captures)),
+        lambda: materialize(captures.among(marts[CAPTURES].select(*_DAILY_CAPTURE_COLUMNS), "capture_id")),
     )
     linked = facts.selectExpr("explode(array(capture_id, invoice_id, settlement_id))")
     touching = ids_in(linked, events.select("financial_event_id")).among(marts[QUEUE], "entity_id")
-    own = {"financial_events": events, "invoices": invoices.among(sources["invoices"], "invoice_id")}
-    return _daily_parts(own, {CAPTURES: facts, QUEUE: touching}, policy)
+    counted = payments.with_capture_count(stage("invoices", invoices.among(sources["invoices"], "invoice_id")), events)
+    return _daily_parts(counted, events, {CAPTURES: facts, QUEUE: touching}, policy)
 
 
 def _corrected_parts(follower: _Follower, queue_changes: DataFrame) -> dict[str, DataFrame]:
@@ -249,7 +269,8 @@ def refresh_marts(
     if follower.impact:
         parts = _corrected_parts(follower, changes[QUEUE])
     else:
-        parts = _daily_parts(warehouse, store, policy) | {"exception_daily": kpis.exception_daily(store[QUEUE])}
+        parts = _daily_parts(follower.books.counted_invoices, warehouse["financial_events"], store, policy)
+        parts["exception_daily"] = kpis.exception_daily(store[QUEUE])
     sums = store.replace_all({name: parts[name].drop("amount_reconciliation_rate") for name in _DAILY_PARTS})
     labelled = payments.with_product(kpis.combine_daily(*sums.values()), warehouse["products"])
     daily = store.replace(DAILY, labelled.select(*SHAPES[DAILY].columns))

@@ -26,7 +26,7 @@ from tieout.sources.store import TableStore
 from tieout.sources.tables import Sources
 
 _EVENT_ID = "financial_event_id"
-_EVENT_LINKS = (_EVENT_ID, "event_type", "original_capture_id", "invoice_id")
+EVENT_LINKS = (_EVENT_ID, "event_type", "original_capture_id", "invoice_id")
 
 
 def net_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,7 +113,7 @@ class Impact:
     def _find_moved_events(self) -> DataFrame:
         """The links of the events that are new, changed, gone or worth another amount."""
         moved = (self._changes["financial_events"], self._revalued_events())
-        return materialize(union_all(events.select(*_EVENT_LINKS) for events in moved))
+        return materialize(union_all(events.select(*EVENT_LINKS) for events in moved))
 
     def _find_edited_invoices(self) -> KeySet:
         """The invoices that changed, or whose product came, went or was renamed. Sending it again is no change."""
@@ -169,7 +169,7 @@ class Impact:
 
     def _billing_evidence(self) -> dict[str, DataFrame]:
         events = self.after["financial_events"]
-        own = materialize(self.events.among(events.select(*_EVENT_LINKS), _EVENT_ID))
+        own = materialize(self.events.among(events.select(*EVENT_LINKS), _EVENT_ID))
         with_parents = ids_in(self.events.keys, own.select("original_capture_id"))
         billed = ids_in(self.invoices.keys, own.select("invoice_id"))
         kin = rows_with(events, financial_event_id=with_parents, original_capture_id=self.events, invoice_id=billed)
